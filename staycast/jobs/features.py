@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
 from staycast.learning.training import DEFAULT_OPTIONS, Holdout, TrainingOptions
-from staycast.operators.feature_schema import FeatureSchema, learn_levels, safe_column_names
+from staycast.operators.feature_schema import FeatureSchema, category_columns
 from staycast.operators.features import (
     build_features,
     screen_for_scoring,
@@ -39,8 +39,7 @@ def write_category_table(tickets: DataFrame, output: str) -> tuple[DataFrame, di
 
     Also returns, and stores in ``categories.json``, the category behind each column.
     """
-    levels = learn_levels((tickets, ["ticket_category"]))["ticket_category"]
-    categories = dict(zip(safe_column_names(f"count_{level}" for level in levels), levels))
+    categories = category_columns(tickets)
     files.write_json(tickets.sparkSession, f"{output}/categories.json", categories)
     counts = summarise_tickets(tickets, categories=categories).select("customerid", *categories)
     return write_table(counts, f"{output}/counts"), categories

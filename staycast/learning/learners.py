@@ -40,6 +40,7 @@ class BoostedTrees:
 
     model_type: ClassVar[str] = "boosted"
     ensemble_type: ClassVar[type] = GBTClassificationModel
+    size_param: ClassVar[str] = "maxIter"
 
     trees: int = 100
     max_depth: int = 3
@@ -62,6 +63,7 @@ class RandomForest:
 
     model_type: ClassVar[str] = "forest"
     ensemble_type: ClassVar[type] = RandomForestClassificationModel
+    size_param: ClassVar[str] = "numTrees"
 
     trees: int = 100
     max_depth: int = 10
@@ -123,14 +125,14 @@ class Classifier:
         if count == self.learner.trees:
             return self
         # The ensembles' constructors are not wrapped in Python, so they are called on the JVM.
-        jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
-        trees = jvm.java.util.Arrays.copyOf(whole.trees(), count)
-        parts: list[Any] = [whole.uid(), trees]
+        whole = self.ensemble._java_obj
+        parts: list[Any] = [whole.uid(), whole.trees()[:count]]
         if isinstance(self.learner, BoostedTrees):
-            parts.append(jvm.java.util.Arrays.copyOf(whole.treeWeights(), count))
-        construct = getattr(jvm, whole.getClass().getName())
-        shorter = self.ensemble.copy()
+            parts.append(whole.treeWeights()[:count])
+        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        shorter = self.ensemble.copy({self.ensemble.getParam(self.learner.size_param): count})
         shorter._java_obj = construct(*parts, whole.numFeatures(), whole.numClasses())
+        shorter._transfer_params_to_java()
         return Classifier(replace(self.learner, trees=count), shorter)
 
 
@@ -174,12 +176,11 @@ class TrainingSet:
         return TrainingSet(self.rows.where(F.col("fold") != fold))
 
     def fit(self, learner: Learner) -> Classifier:
-        estimator = learner.estimator().setParams(
-            featuresCol="_vector",
-            labelCol="churned",
-            probabilityCol="_classes",
-            rawPredictionCol="_margins",
-            predictionCol="_class",
+        estimator = (
+            learner.estimator()
+            .setParams(featuresCol="_vector", labelCol="churned", predictionCol="_class")
+            .setProbabilityCol("_classes")
+            .setRawPredictionCol("_margins")
         )
         if "weight" in self.rows.columns:
             estimator.setWeightCol("weight")

@@ -159,6 +159,12 @@ def learn_levels(
     }
 
 
+def category_columns(tickets: DataFrame) -> dict[str, str]:
+    """Column name to category, for every category that occurs in the tickets."""
+    levels = learn_levels((tickets, ["ticket_category"]))["ticket_category"]
+    return dict(zip(safe_column_names(f"count_{level}" for level in levels), levels, strict=True))
+
+
 def safe_column_names(names: Iterable[str]) -> list[str]:
     """Distinct lower-case identifiers for names made from data.
 

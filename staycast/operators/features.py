@@ -123,6 +123,11 @@ def attach_features(
     return joined.withColumns(columns)
 
 
+def has_level(column: str, level: str) -> Column:
+    """Whether a categorical column holds exactly this level; false for null."""
+    return F.col(column).cast("string").eqNullSafe(level)
+
+
 def _encode(feature: Feature, customer_types: dict[str, str]) -> tuple[Column | None, Column]:
     """A feature's own column, or None if the input already has it, and its entry in the vector.
 
@@ -135,8 +140,8 @@ def _encode(feature: Feature, customer_types: dict[str, str]) -> tuple[Column |
     name = _quoted(feature.source)
     value = F.col(name)
     if feature.source in CATEGORICAL_COLUMNS:
-        has_level = value.cast("string").eqNullSafe(feature.level)
-        return has_level.cast("int"), has_level.cast("double")
+        flag = has_level(feature.source, feature.level)
+        return flag.cast("int"), flag.cast("double")
     match customer_types.get(feature.source.lower()):
         case None:
             return F.lit(0.0), F.lit(0.0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.numeric import f1_score, ratio_or_zero, total
 from staycast.operators.ordering import number_rows, running_totals
+from staycast.sources.tables import small_table
 
 DECISION_THRESHOLD = 0.5
 
@@ -95,7 +96,11 @@ def segment_f1(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         for name, value in values.items()
     ]
     memberships = scored.select(F.inline(F.array(*segments)), "churned", "probability")
-    return confusion_matrix(memberships, ["dimension", "segment"])
+    # This row counts nowhere, but keeps ``all`` in the report of an empty table.
+    blank = small_table(scored.sparkSession, [("all",)], "dimension string")
+    return confusion_matrix(
+        memberships.unionByName(blank, allowMissingColumns=True), ["dimension", "segment"]
+    )
 
 
 def threshold_sweep(scored: DataFrame) -> DataFrame:

@@ -28,19 +28,21 @@ TICKET_COLUMNS = (
 PARTIAL_TOTALS = ("total_tickets", "hours_sum", "hours_count", "reopened_tkt_count")
 
 
-def typed_tickets(tickets: DataFrame) -> DataFrame:
-    """Check the columns, and accept ISO text for dates and 0/1 for the reopened flag.
+def typed_tickets(tickets: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Check the columns, and accept text for dates and 0/1 for the reopened flag.
 
-    Text that is no date fails the job. To set such rows aside, ingest the export first.
+    Dates are read as ISO 8601 unless a Spark ``date_format`` pattern is given. Text that is no
+    date fails the job; to set such rows aside instead, ingest the export first.
     """
     require_columns(tickets, TICKET_COLUMNS, "ticket")
-    return tickets.withColumns(
-        {
-            "date_created": F.col("date_created").cast("timestamp_ntz"),
-            "ticket_category": F.col("ticket_category").cast("string"),
-            "was_reopened": F.col("was_reopened").cast("boolean"),
-        }
-    )
+    created = F.col("date_created")
+    if date_format:
+        created = F.to_timestamp_ntz(created.cast("string"), F.lit(date_format))
+    types = {"date_created": "timestamp_ntz", "ticket_category": "string", "was_reopened": "boolean"}
+    values = {name: created if name == "date_created" else F.col(name) for name in types}
+    present = dict(tickets.dtypes)
+    casts = {name: values[name].cast(to) for name, to in types.items() if present.get(name) != to}
+    return tickets.withColumns(casts) if casts else tickets
 
 
 def summarise_tickets(

@@ -64,6 +64,8 @@ CRM_EXPORT = Layout(
     ),
 )
 
+UNLABELLED_CRM_EXPORT = Layout("crm", CRM_EXPORT.fields[:-1])
+
 TICKETS_EXPORT = Layout(
     "tickets",
     (
