@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staycast.functions.names import quoted
+
+
+def _is_finite_sql(name: str) -> str:
+    # Spark sorts NaN above infinity, so one comparison rules out both.
+    return f"abs(double({quoted(name)})) < double('inf')"
+
 
 def is_finite(name: str) -> Column:
     """True for a real number; false, never null, for null, NaN and the infinities."""
-    # Spark sorts NaN above infinity, so one comparison rules out both.
-    return F.coalesce(F.abs(F.col(name).cast("double")) < math.inf, F.lit(False))
+    return F.expr(f"coalesce({_is_finite_sql(name)}, false)")
 
 
 def finite(name: str) -> Column:
     """The column as a double, with NaN and the infinities turned into null."""
-    return F.when(is_finite(name), F.col(name).cast("double"))
+    return F.expr(f"if({_is_finite_sql(name)}, double({quoted(name)}), NULL)")
 
 
 def finite_or_zero(name: str) -> Column:
     """The column as a double, with 0 in place of anything that is not a real number."""
-    return finite(name).otherwise(0.0)
+    return F.expr(f"if({_is_finite_sql(name)}, double({quoted(name)}), 0)")
 
 
 def total(values: Column | str) -> Column:

@@ -3,12 +3,13 @@
 Spark's casts are too forgiving for validation: they read ``yes`` as true, ``1d`` as 1.0 and
 ``2025`` as a timestamp. Each conversion here checks the spelling first and gives null for
 anything else, so callers can tell unreadable text from missing text.
+
+The functions take a SQL expression for the text, such as a column name, and return SQL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
 # The texts that spreadsheets, databases and pandas write for a missing value.
 NULL_TEXTS = (
@@ -43,39 +44,39 @@ _SPELLINGS = {
 }
 
 
-def null_if_missing(text: Column, null_texts: tuple[str, ...] = NULL_TEXTS) -> Column:
+def null_if_missing(text: str, null_texts: Sequence[str] = NULL_TEXTS) -> str:
     """Null for a text that stands for a missing value; any other text verbatim."""
-    return F.when(~text.isin(*null_texts), text)
+    escaped = [null_text.replace("\\", "\\\\").replace("'", "\\'") for null_text in null_texts]
+    listed = ", ".join(f"'{null_text}'" for null_text in escaped)
+    return f"if({text} IN ({listed}), NULL, {text})" if listed else text
 
 
-def parse_text(text: Column, data_type: str) -> Column:
+def parse_text(text: str, data_type: str) -> str:
     """Read text as ``data_type``, ignoring spaces around it; null if it is spelled otherwise."""
     if data_type == "string":
         return text
-    spelled_right = text.rlike(rf"\A *(?:{_SPELLINGS[data_type]}) *\z")
-    value = F.trim(text).try_cast(data_type)
+    readable = rf"{text} RLIKE r'\A *(?:{_SPELLINGS[data_type]}) *\z'"
+    value = f"try_cast(trim({text}) AS {data_type})"
     if data_type == "double":
-        return F.when(spelled_right & (F.abs(value) < float("inf")), value)
-    return F.when(spelled_right, value)
+        readable += f" AND abs({value}) < double('inf')"
+    return f"if({readable}, {value}, NULL)"
 
 
-def inferred_type(text: Column) -> Column:
+def inferred_type(text: str) -> str:
     """Aggregate: the first of bigint, double, boolean and string that fits every non-null text.
 
     Only the words make a boolean; 1 and 0 are numbers. A column without values is a double.
     """
     # Numbered so that the smallest and the largest kind in a column decide its type.
     integer, decimal, truth_word, other = range(4)
-    kind = (
-        F.when(text.isNull(), None)
-        .when(parse_text(text, "bigint").isNotNull(), integer)
-        .when(parse_text(text, "double").isNotNull(), decimal)
-        .when(parse_text(text, "boolean").isNotNull(), truth_word)
-        .otherwise(other)
-    )
-    return (
-        F.when(F.max(kind) == integer, "bigint")
-        .when(F.max(kind).isNull() | (F.max(kind) == decimal), "double")
-        .when((F.min(kind) == truth_word) & (F.max(kind) == truth_word), "boolean")
-        .otherwise("string")
-    )
+    kind = f"""CASE
+        WHEN {text} IS NULL THEN NULL
+        WHEN {parse_text(text, "bigint")} IS NOT NULL THEN {integer}
+        WHEN {parse_text(text, "double")} IS NOT NULL THEN {decimal}
+        WHEN {parse_text(text, "boolean")} IS NOT NULL THEN {truth_word}
+        ELSE {other} END"""
+    return f"""CASE coalesce(max({kind}), {decimal})
+        WHEN {integer} THEN 'bigint'
+        WHEN {decimal} THEN 'double'
+        WHEN {truth_word} THEN if(min({kind}) = {truth_word}, 'boolean', 'string')
+        ELSE 'string' END"""

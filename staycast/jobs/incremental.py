@@ -5,20 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, DEFAULT_LOOKBACK_DAYS, Lookback, moment
 from staycast.learning.model import ChurnModel
 from staycast.operators.history import summary_snapshots
 from staycast.operators.joins import lookup_join
-from staycast.operators.tickets import (
-    PARTIAL_TOTALS,
-    merged_totals,
-    partial_totals,
-    recent_count,
-    typed_tickets,
-)
+from staycast.operators.tickets import PARTIAL_TOTALS, partial_totals, recent_count, typed_tickets
 from staycast.sources.stored_tables import SnapshotTable, UpsertTable
 from staycast.sources.workspace import cached
 
@@ -26,58 +20,82 @@ from staycast.sources.workspace import cached
 class TicketSummaryTable:
     """The per-customer ticket summary, updated from each load without rereading older tickets.
 
-    Next to its measures, a customer's row keeps ``cells``: sums and counts per category, to which
-    a load can simply be added. New categories need no change of schema. The recent counts hold
-    for one cutoff, so a table refuses loads with another.
+    It is stored as sums and counts, to which a load can simply be added. With ``by_category`` it
+    also counts rows per category, in a map, so that new categories need no change of schema. The
+    recent counts hold for one cutoff, so a table refuses loads with another.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, lookback: Lookback = DEFAULT_LOOKBACK
+        self,
+        spark: SparkSession,
+        location: str,
+        lookback: Lookback = DEFAULT_LOOKBACK,
+        by_category: bool = False,
     ) -> None:
         self.table = UpsertTable(spark, location, ["customerid"])
         self.lookback = lookback
+        self.by_category = by_category
 
     def merge(self, tickets: DataFrame, load_no: int) -> None:
         """Add a load. Load numbers must rise; one that has been applied is skipped."""
         if self.table.has_applied(load_no):
             return
-        self.table.pin({"recent_from": self.lookback.cutoff.isoformat()})
-        new_cells = (
-            typed_tickets(tickets)
-            .where(F.isnotnull("customerid"))
-            .groupBy("customerid", "ticket_category")
-            .agg(F.count("*").alias("ticket_rows"), *partial_totals(), recent_count(self.lookback))
-            .withColumn("first_load", F.lit(load_no))
+        cutoff = self.lookback.cutoff.isoformat()
+        self.table.pin({"recent_from": cutoff, "by_category": self.by_category})
+        changed = self._totals(tickets).select(
+            "*", F.lit(load_no).alias("first_load"), F.lit(load_no).alias("last_load")
         )
-        with cached(new_cells) as cells:
-            if self.table.exists():
-                known = self.table.read().join(cells, "customerid", "left_semi")
-                cells = cells.unionByName(known.select("customerid", F.inline("cells")))
-            changed = self._summarise(cells).withColumn("last_load", F.lit(load_no))
-            self.table.upsert(changed, load_no)
+        if self.table.exists():
+            changed = self._add_stored(changed)
+        self.table.upsert(changed, load_no)
 
     def read(self) -> DataFrame:
-        """The summary, with ``categories`` and ``category_rows``, and the first and last load."""
-        return self.table.read().drop("cells")
-
-    def _summarise(self, cells: DataFrame) -> DataFrame:
-        recent = self.lookback.column
-        amounts = ["ticket_rows", *PARTIAL_TOTALS, recent]
-        first_load = F.min("first_load").alias("first_load")
-        cell = F.struct("ticket_category", *amounts, "first_load")
-        named = F.filter("cells", lambda entry: entry.ticket_category.isNotNull())
+        """The summary with its first and last load, and any ``categories`` with their rows."""
+        shown = [
+            "customerid",
+            "total_tickets",
+            F.try_divide("hours_sum", "hours_count").alias("avg_res_time"),
+            "reopened_tkt_count",
+            self.lookback.column,
+        ]
+        if self.by_category:
+            entries = F.sort_array(F.map_entries("category_rows"))
+            shown += [entries["key"].alias("categories"), entries["value"].alias("category_rows")]
+        return self.table.read().select(*shown, "first_load", "last_load")
+
+    @property
+    def _amounts(self) -> list[str]:
+        return [*PARTIAL_TOTALS, self.lookback.column]
+
+    def _totals(self, tickets: DataFrame) -> DataFrame:
+        tickets = typed_tickets(tickets).where(F.isnotnull("customerid"))
+        totals = [*partial_totals(), recent_count(self.lookback)]
+        if not self.by_category:
+            return tickets.groupBy("customerid").agg(*totals)
+        entry = F.when(F.isnotnull("ticket_category"), F.struct("ticket_category", "ticket_rows"))
         return (
-            cells.repartition("customerid")
-            .groupBy("customerid", "ticket_category")
-            .agg(*[F.sum(name).alias(name) for name in amounts], first_load)
+            tickets.groupBy("customerid", "ticket_category")
+            .agg(*totals, F.count("*").alias("ticket_rows"))
             .groupBy("customerid")
             .agg(
-                *merged_totals(),
-                F.sum(recent).alias(recent),
-                F.sort_array(F.collect_list(cell)).alias("cells"),
-                first_load,
+                *[F.sum(name).alias(name) for name in self._amounts],
+                F.map_from_entries(F.collect_list(entry)).alias("category_rows"),
+            )
+        )
+
+    def _add_stored(self, load: DataFrame) -> DataFrame:
+        def add(new: Column, old: Column) -> Column:
+            return F.zeroifnull(new) + F.zeroifnull(old)
+
+        stored = self.table.read()
+        merged = {name: add(load[name], stored[name]) for name in self._amounts}
+        if self.by_category:
+            merged["category_rows"] = F.map_zip_with(
+                load.category_rows, stored.category_rows, lambda _, new, old: add(new, old)
             )
-            .withColumns({"categories": named.ticket_category, "category_rows": named.ticket_rows})
+        merged["first_load"] = F.least(load.first_load, stored.first_load)
+        return load.join(stored, "customerid", "left").select(
+            "customerid", *[value.alias(name) for name, value in merged.items()], load.last_load
         )
 
 

@@ -53,6 +53,10 @@ class CellTree:
                 nodes.extend((members[goes_left], members[~goes_left]))
         return cls(np.array(axes, np.int32), np.array(cuts), np.array(lefts, np.int32))
 
+    @property
+    def is_divided(self) -> bool:
+        return len(self.axis) > 1
+
     def graft(self, subtrees: Iterable[tuple[int, CellTree]]) -> CellTree:
         """Replace cells by the subtrees that divide them further."""
         axes, cuts, lefts = [self.axis.copy()], [self.cut.copy()], [self.left.copy()]

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from staycast.functions.names import safe_column_names
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
 from staycast.operators.tickets import TICKET_COLUMNS
 from staycast.sources import files
@@ -74,7 +74,8 @@ class FeatureSchema:
         ]
         for source in CATEGORICAL_COLUMNS:
             entries += [(f"{source}_{level}", source, level) for level in self.levels[source][1:]]
-        columns = safe_column_names(name for name, _, _ in entries)
+        reserved = (*NEVER_FEATURES, *CATEGORICAL_COLUMNS)
+        columns = safe_column_names([name for name, _, _ in entries], reserved)
         return tuple(
             Feature(name, column, source, level)
             for (name, source, level), column in zip(entries, columns, strict=True)
@@ -163,22 +164,3 @@ def category_columns(tickets: DataFrame) -> dict[str, str]:
     """Column name to category, for every category that occurs in the tickets."""
     levels = learn_levels((tickets, ["ticket_category"]))["ticket_category"]
     return dict(zip(safe_column_names(f"count_{level}" for level in levels), levels, strict=True))
-
-
-def safe_column_names(names: Iterable[str]) -> list[str]:
-    """Distinct lower-case identifiers for names made from data.
-
-    Spark ignores case in column names and reads a dot as nesting, but ``Billing``, ``billing``
-    and ``Add.Ons`` are all valid levels. Later names that collide get a numeric suffix.
-    """
-    taken = {*NEVER_FEATURES, *CATEGORICAL_COLUMNS}
-    columns = []
-    for name in names:
-        stem = column = re.sub(r"[^a-z0-9_]", "_", name.lower())
-        copy_no = 1
-        while column in taken:
-            copy_no += 1
-            column = f"{stem}_{copy_no}"
-        taken.add(column)
-        columns.append(column)
-    return columns

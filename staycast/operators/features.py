@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.names import quoted
 from staycast.functions.numeric import finite_or_zero, is_finite
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
 from staycast.operators.feature_schema import (
@@ -47,19 +50,18 @@ class TrainingData(NamedTuple):
 def screen(customers: DataFrame, filled: Sequence[str], finite: Sequence[str] = ()) -> Screened:
     """Reject rows with a null in a ``filled`` column or no real number in a ``finite`` one."""
     require_columns(customers, [*CUSTOMER_COLUMNS, *filled], "customer")
-    checks = [(F.isnull(_quoted(name)), "null_value", name) for name in (*filled, *finite)]
-    checks += [(~is_finite(_quoted(name)), "not_finite", name) for name in finite]
-    fault = F.coalesce(
-        *[
-            F.when(fails, F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("column_name")))
-            for fails, reason, name in checks
-        ]
+    checks = [(F.isnotnull(quoted(name)), "null_value", name) for name in (*filled, *finite)]
+    checks += [(is_finite(name), "not_finite", name) for name in finite]
+    passes, reasons, names = zip(*checks, strict=True)
+    is_usable = reduce(and_, passes)
+    first_fault = F.array_position(F.array(*passes), False).cast("int")
+    rejected = customers.where(~is_usable).withColumns(
+        {
+            "reason": F.element_at(F.lit(list(reasons)), first_fault),
+            "column_name": F.element_at(F.lit(list(names)), first_fault),
+        }
     )
-    usable = customers
-    for fails, _, _ in checks:
-        usable = usable.where(~fails)
-    rejected = customers.withColumn("_fault", fault).where(F.isnotnull("_fault"))
-    return Screened(usable, rejected.select("*", "_fault.*").drop("_fault"))
+    return Screened(customers.where(is_usable), rejected)
 
 
 def screen_labelled(customers: DataFrame) -> Screened:
@@ -125,7 +127,7 @@ def attach_features(
 
 def has_level(column: str, level: str) -> Column:
     """Whether a categorical column holds exactly this level; false for null."""
-    return F.col(column).cast("string").eqNullSafe(level)
+    return F.equal_null(F.expr(f"string({column})"), F.lit(level))
 
 
 def _encode(feature: Feature, customer_types: dict[str, str]) -> tuple[Column | None, Column]:
@@ -134,23 +136,22 @@ def _encode(feature: Feature, customer_types: dict[str, str]) -> tuple[Column |
     The entry is deliberately not derived from the column. A filter on the vector, or on a score,
     would then make the optimizer infer one constraint per subset of the features.
     """
-    if feature.source in (None, "ticket_category"):
-        value = F.col(feature.column)
-        return F.coalesce(value, F.lit(0)), F.coalesce(value, F.lit(0.0))
-    name = _quoted(feature.source)
-    value = F.col(name)
-    if feature.source in CATEGORICAL_COLUMNS:
-        flag = has_level(feature.source, feature.level)
+    source = feature.source
+    if source in (None, "ticket_category"):
+        return F.expr(f"coalesce({feature.column}, 0)"), F.expr(f"coalesce({feature.column}, 0D)")
+    if source in CATEGORICAL_COLUMNS:
+        flag = has_level(source, feature.level)
         return flag.cast("int"), flag.cast("double")
-    match customer_types.get(feature.source.lower()):
+    match customer_types.get(source.lower()):
         case None:
             return F.lit(0.0), F.lit(0.0)
         case "boolean":
-            return value.cast("int"), finite_or_zero(name)
+            shown = F.expr(f"int({quoted(source)})")
         case "float" | "double":
-            return F.when(~F.isnan(value), value), finite_or_zero(name)
+            shown = F.expr(f"nanvl({quoted(source)}, NULL)")
         case _:
-            return None if feature.source.lower() == feature.column else value, finite_or_zero(name)
+            shown = None if source.lower() == feature.column else F.col(quoted(source))
+    return shown, finite_or_zero(source)
 
 
 def training_data(
@@ -171,7 +172,7 @@ def with_row_ids(customers: DataFrame) -> DataFrame:
     """
     if "row_id" in (name.lower() for name in customers.columns):
         return customers
-    content = [F.col(_quoted(name)) for name in customers.columns]
+    content = [F.col(quoted(name)) for name in customers.columns]
     copies = materialize(customers.withColumn("_copy", F.monotonically_increasing_id()))
     return number_rows(copies, [*content, "_copy"], "row_id").drop("_copy")
 
@@ -193,8 +194,3 @@ def pack_levels(features: DataFrame, schema: FeatureSchema, keys: Sequence[str])
         packed("recent_plan_change", "int").alias("plan_flags"),
         "churned",
     )
-
-
-def _quoted(name: str) -> str:
-    """A caller's column name in a form that is safe even if it holds dots."""
-    return "`{}`".format(name.replace("`", "``"))

@@ -24,7 +24,7 @@ from staycast.sources.workspace import materialize
 REPORTED_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # An estimated quantile is off by at most one position in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 
 
 def feature_values(rows: DataFrame, *kept: Column | str) -> DataFrame:
@@ -100,9 +100,11 @@ def feature_correlation(matrix: DataFrame, schema: FeatureSchema) -> DataFrame:
         widths = [top - bottom for bottom, top in zip(low, high)]
         # Scaling to [0, 1] changes no correlation, but keeps tiny or huge values from
         # vanishing or overflowing when they are squared.
-        shifted = F.zip_with("values", F.lit(low), lambda value, bottom: value - bottom)
-        scaled = F.zip_with(shifted, F.lit([width or 1.0 for width in widths]), F.try_divide)
-        vectors = variables.select(array_to_vector(scaled).alias("vector"))
+        scaled = [
+            (F.col("values")[position] - bottom) / (width or 1.0)
+            for position, (bottom, width) in enumerate(zip(low, widths))
+        ]
+        vectors = variables.select(array_to_vector(F.array(*scaled)).alias("vector"))
         correlations = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1, 1)
     pairs = [
         (names[a], names[b], float(correlations[a, b]) if widths[a] and widths[b] else None)

@@ -108,7 +108,10 @@ def orphan_holders(
             F.max("date_created").alias("last_created"),
         )
     )
-    return holders.join(customers.select("customerid").distinct(), "customerid", "left_anti")
+    # The optimizer may move an anti join below the aggregation, and then shuffles the raw tickets
+    # of a hot customer to one task. An outer join stays where it is.
+    known = customers.select("customerid", F.lit(True).alias("is_known")).distinct()
+    return holders.join(known, "customerid", "left").where(F.isnull("is_known")).drop("is_known")
 
 
 def tickets_of(tickets: DataFrame, holders: DataFrame) -> DataFrame:

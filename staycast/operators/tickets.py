@@ -27,6 +27,8 @@ TICKET_COLUMNS = (
 # The columns of :func:`partial_totals`, which can be added up across loads.
 PARTIAL_TOTALS = ("total_tickets", "hours_sum", "hours_count", "reopened_tkt_count")
 
+_TYPES = {"date_created": "timestamp_ntz", "ticket_category": "string", "was_reopened": "boolean"}
+
 
 def typed_tickets(tickets: DataFrame, date_format: str | None = None) -> DataFrame:
     """Check the columns, and accept text for dates and 0/1 for the reopened flag.
@@ -35,13 +37,11 @@ def typed_tickets(tickets: DataFrame, date_format: str | None = None) -> DataFra
     date fails the job; to set such rows aside instead, ingest the export first.
     """
     require_columns(tickets, TICKET_COLUMNS, "ticket")
-    created = F.col("date_created")
     if date_format:
-        created = F.to_timestamp_ntz(created.cast("string"), F.lit(date_format))
-    types = {"date_created": "timestamp_ntz", "ticket_category": "string", "was_reopened": "boolean"}
-    values = {name: created if name == "date_created" else F.col(name) for name in types}
-    present = dict(tickets.dtypes)
-    casts = {name: values[name].cast(to) for name, to in types.items() if present.get(name) != to}
+        created = F.to_timestamp_ntz(F.col("date_created").cast("string"), F.lit(date_format))
+        tickets = tickets.withColumn("date_created", created)
+    types = dict(tickets.dtypes)
+    casts = {name: F.col(name).cast(to) for name, to in _TYPES.items() if types.get(name) != to}
     return tickets.withColumns(casts) if casts else tickets
 
 
@@ -58,7 +58,7 @@ def summarise_tickets(
     customer without a finite resolution time. Tickets without a customer are left out.
     """
     per_category = [
-        F.count_if(F.col("ticket_category") == category).alias(column)
+        F.count_if(F.equal_null("ticket_category", F.lit(category))).alias(column)
         for column, category in (categories or {}).items()
     ]
     return (

@@ -56,4 +56,4 @@ def ticket_summary_merge(
         summary.merge(pending.where(F.col("loaded_at") < moment(boundary)), load_no)
         pending = pending.where(F.col("loaded_at") >= moment(boundary))
     summary.merge(pending, len(boundaries) + 1)
-    return summary.read().drop("categories", "category_rows")
+    return summary.read()

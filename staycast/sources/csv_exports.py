@@ -104,27 +104,25 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     that applies of ``surplus_fields``, ``bad_value`` (unreadable as its type) and ``null_flag``
     (a required field is null). ``field_name`` is the leftmost field with that fault.
     """
-    values = {
-        field.column: parse_text(_text(field), field.data_type) for field in layout.fields
-    }
-    unreadable = [
-        F.when(_text(field).isNotNull() & F.isnull(field.column), _fault("bad_value", field))
-        for field in layout.fields
-        if field.data_type != "string"
+    values = [f"{parse_text(_text(f), f.data_type)} AS {f.column}" for f in layout.fields]
+    faults = ["WHEN _surplus THEN ('surplus_fields', string(NULL))"]
+    faults += [
+        f"WHEN {_text(f)} IS NOT NULL AND {f.column} IS NULL THEN ('bad_value', '{f.header}')"
+        for f in layout.fields
+        if f.data_type != "string"
     ]
-    absent = [
-        F.when(F.isnull(field.column), _fault("null_flag", field))
-        for field in layout.fields
-        if field.required
+    faults += [
+        f"WHEN {f.column} IS NULL THEN ('null_flag', '{f.header}')"
+        for f in layout.fields
+        if f.required
     ]
-    surplus = F.when(F.col("_surplus"), _fault("surplus_fields"))
-    fault = F.coalesce(surplus, *unreadable, *absent, _fault(None))
     # Filters are not pushed through a generator. Through a projection they would be, and would
     # split the line again for every field that they mention.
+    verdict = f"inline(array(CASE {' '.join(faults)} ELSE (NULL, NULL) END)) AS (reason, field_name)"
     return (
         _split_lines(lines, layout)
-        .withColumns(values)
-        .select(*lines.columns, *layout.columns, F.inline(F.array(fault)))
+        .selectExpr("*", *values)
+        .selectExpr(*lines.columns, *layout.columns, verdict)
     )
 
 
@@ -145,11 +143,12 @@ def infer_field_types(lines: DataFrame, layout: Layout) -> DataFrame:
     with surplus fields are left out, since their values cannot be matched to fields.
     """
     profiles = [
-        F.struct(
-            F.lit(field.header).alias("field_name"),
-            inferred_type(_text(field)).alias("inferred_type"),
-            (F.count("raw_line") - F.count(_text(field))).alias("null_values"),
-            F.count(_text(field)).alias("filled_values"),
+        F.expr(
+            f"""struct(
+                '{field.header}' AS field_name,
+                {inferred_type(_text(field))} AS inferred_type,
+                count(raw_line) - count({_text(field)}) AS null_values,
+                count({_text(field)}) AS filled_values)"""
         )
         for field in layout.fields
     ]
@@ -168,13 +167,13 @@ def _split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The data lines with one nullable text column per field, and a ``_surplus`` flag."""
     line = F.col("raw_line")
     texts = [
-        null_if_missing(F.get("_fields", position)).alias(_text_name(field))
+        f"{null_if_missing(f'get(_fields, {position})')} AS {_text(field)}"
         for position, field in enumerate(layout.fields)
     ]
     return (
         lines.where((line != layout.header) & (F.trim(line) != ""))
         .withColumn("_fields", _split_fields(line))
-        .select(*lines.columns, *texts, (F.size("_fields") > len(layout.fields)).alias("_surplus"))
+        .selectExpr(*lines.columns, *texts, f"size(_fields) > {len(layout.fields)} AS _surplus")
     )
 
 
@@ -192,16 +191,5 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _text_name(field: Field) -> str:
+def _text(field: Field) -> str:
     return f"_text_{field.column}"
-
-
-def _text(field: Field) -> Column:
-    return F.col(_text_name(field))
-
-
-def _fault(reason: str | None, field: Field | None = None) -> Column:
-    return F.struct(
-        F.lit(reason).cast("string").alias("reason"),
-        F.lit(field.header if field else None).cast("string").alias("field_name"),
-    )

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.functions.parsing import NULL_TEXTS, inferred_type, null_if_missing, parse_text
 
@@ -15,7 +14,7 @@ def scan_csv(
     location: str,
     *,
     text_columns: Collection[str] = (),
-    null_texts: tuple[str, ...] = NULL_TEXTS,
+    null_texts: Sequence[str] = NULL_TEXTS,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read UTF-8 CSV files that share one header.
@@ -30,14 +29,13 @@ def scan_csv(
     )
     # Header names may hold dots or backticks, so the columns are addressed by position.
     slots = [f"_c{position}" for position in range(len(raw.columns))]
-    texts = raw.toDF(*slots).select(
-        *[null_if_missing(F.col(slot), null_texts).alias(slot) for slot in slots]
+    texts = raw.toDF(*slots).selectExpr(
+        *[f"{null_if_missing(slot, null_texts)} AS {slot}" for slot in slots]
     )
-    types = texts.agg(*[inferred_type(F.col(slot)) for slot in slots]).first()
+    types = texts.selectExpr(*[f"{inferred_type(slot)} AS {slot}" for slot in slots]).first()
     keep_as_text = {name.lower() for name in text_columns}
-    return texts.select(
-        *[
-            parse_text(F.col(slot), "string" if name.lower() in keep_as_text else kind).alias(name)
-            for slot, name, kind in zip(slots, raw.columns, types, strict=True)
-        ]
-    )
+    values = [
+        slot if name.lower() in keep_as_text else parse_text(slot, data_type)
+        for slot, name, data_type in zip(slots, raw.columns, types, strict=True)
+    ]
+    return texts.selectExpr(*values).toDF(*raw.columns)

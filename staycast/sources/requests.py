@@ -9,13 +9,12 @@ can raise on a bad payload, so one request never affects another.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.names import quoted
 from staycast.functions.parsing import parse_text
 
 # Error codes, in the order in which they are checked, and what the caller is told.
@@ -31,37 +30,45 @@ ERROR_MESSAGES = {
 STANDARD_MEASURES = ("Tenure_Months", "Monthly_Charge", "Data_Usage_GB", "Account_Balance")
 
 
-def _identifier(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def _identifier(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
 
 
-def _number(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+def _number(value: str) -> str:
+    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"if({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), try_cast({value} AS DOUBLE), NULL)"
 
 
-def _flag(value: Column) -> Column:
-    number = value.try_cast("int")
-    return F.when(F.schema_of_variant(value).isin("BOOLEAN", "BIGINT") & number.isin(0, 1), number)
+def _flag(value: str) -> str:
+    zero_or_one = f"get(array(0, 1), try_cast({value} AS INT))"
+    return f"if(schema_of_variant({value}) IN ('BOOLEAN', 'BIGINT'), {zero_or_one}, NULL)"
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _text(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS STRING), NULL)"
 
 
-def _timestamp(value: Column) -> Column:
+def _timestamp(value: str) -> str:
     # No JSON value but a string is spelled like a date, so the kind needs no check.
-    return parse_text(value.try_cast("string"), "timestamp_ntz")
+    return parse_text(f"try_cast({value} AS STRING)", "timestamp_ntz")
 
 
 class _Key(NamedTuple):
-    """A payload key. ``read`` gives its typed value, or null for a value of the wrong kind."""
+    """A payload key. ``read`` gives SQL for its typed value, which is null for the wrong kind."""
 
     name: str
-    read: Callable[[Column], Column]
+    read: Callable[[str], str]
     required: bool = True
     nullable: bool = True
 
+    @property
+    def field(self) -> str:
+        return quoted(self.name)
+
+    @property
+    def column(self) -> str:
+        return quoted(self.name.lower())
+
 
 _CUSTOMER_KEYS = (
     _Key("CustomerID", _identifier),
@@ -108,26 +115,23 @@ def decode_requests(
     # Each step is its own projection, so that its result is computed once per request.
     decoded = _parse_payload(requests)
     for step in (_read_both_forms, _to_records, _convert_values):
-        decoded = decoded.withColumns(
-            {name: step(F.col(name), keys) for name, keys in tables.items()}
-        )
+        decoded = decoded.withColumns({name: F.expr(step(name, tables[name])) for name in tables})
 
-    def either_table(check: Callable[[Column, Sequence[_Key]], Column]) -> Column:
-        return reduce(or_, [check(F.col(name), keys) for name, keys in tables.items()])
+    def in_either_table(check: Callable[[str, Sequence[_Key]], str]) -> str:
+        return " OR ".join(check(name, keys) for name, keys in tables.items())
 
-    no_table = F.isnull("crm.length") | F.isnull("tickets.length") | (F.col("crm.length") == 0)
-    error = (
-        F.when(~F.col("_is_object"), "bad_json")
-        .when(no_table, "bad_table")
-        .when(either_table(_lacks_required_key), "missing_column")
-        .when(either_table(_has_bad_value), "bad_value")
-    )
-    outcome = F.struct(
-        "error", *[F.when(F.isnull("error"), F.col(name).typed).alias(name) for name in tables]
-    )
+    error = f"""CASE
+        WHEN NOT _is_object THEN 'bad_json'
+        WHEN crm.length IS NULL OR tickets.length IS NULL OR crm.length = 0 THEN 'bad_table'
+        WHEN {in_either_table(_lacks_required_key)} THEN 'missing_column'
+        WHEN {in_either_table(_has_bad_value)} THEN 'bad_value' END"""
     # Filters are not pushed through a generator. Through the projections they would be, and
     # would parse the payload again for every value that they check.
-    return decoded.withColumn("error", error).select(*requests.columns, F.inline(F.array(outcome)))
+    outcome = """inline(array(struct(
+        error,
+        if(error IS NULL, crm.typed, NULL) AS crm,
+        if(error IS NULL, tickets.typed, NULL) AS tickets)))"""
+    return decoded.withColumn("error", F.expr(error)).select(*requests.columns, F.expr(outcome))
 
 
 def request_rows(decoded: DataFrame, table: str) -> DataFrame:
@@ -166,70 +170,62 @@ def _parse_payload(requests: DataFrame) -> DataFrame:
     """Add ``_is_object`` and the payload's ``crm`` and ``tickets`` members."""
     # Spark stops reading after the first JSON value. Parsing ``[<payload>,<its hash>]`` instead
     # shows trailing text: the hash is the second element only if the payload is exactly one value.
-    seal = F.xxhash64("payload")
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    body = F.when(
-        F.try_variant_get("_sealed", "$[1]", "bigint") == seal,
-        F.try_variant_get("_sealed", "$[0]", "struct<crm: variant, tickets: variant>"),
-    )
+    sealed = "try_parse_json(concat('[', payload, ',', string(xxhash64(payload)), ']'))"
+    body = """if(
+        try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload),
+        try_variant_get(_sealed, '$[0]', 'struct<crm: variant, tickets: variant>'),
+        NULL)"""
     return (
-        requests.withColumn("_sealed", sealed)
-        .withColumn("_body", body)
-        .select(*requests.columns, F.isnotnull("_body").alias("_is_object"), "_body.*")
+        requests.withColumn("_sealed", F.expr(sealed))
+        .withColumn("_body", F.expr(body))
+        .select(*requests.columns, F.expr("_body IS NOT NULL AS _is_object"), "_body.*")
     )
 
 
 def _records_type(keys: Sequence[_Key]) -> str:
-    fields = ", ".join(f"`{key.name}`: variant" for key in keys)
+    fields = ", ".join(f"{key.field}: variant" for key in keys)
     return f"array<struct<{fields}>>"
 
 
-def _read_both_forms(table: Column, keys: Sequence[_Key]) -> Column:
-    """The table read as records and as columns; the form that does not fit is null."""
-    return F.struct(
-        table.try_cast(_records_type(keys)).alias("records"),
-        table.try_cast("map<string, array<variant>>").alias("columns"),
-    )
+def _read_both_forms(table: str, keys: Sequence[_Key]) -> str:
+    """The table read as records and as lists; the form that does not fit is null."""
+    return f"""struct(
+        try_cast({table} AS {_records_type(keys)}) AS records,
+        try_cast({table} AS map<string, array<variant>>) AS lists)"""
 
 
-def _to_records(table: Column, keys: Sequence[_Key]) -> Column:
+def _to_records(table: str, keys: Sequence[_Key]) -> str:
     """Untyped ``records`` from either form, and a ``length`` that is null for a malformed table."""
-    lengths = F.array_distinct(F.transform(F.map_values(table.columns), F.array_size))
-    length = (
-        F.when(F.forall(table.records, F.isnotnull), F.array_size(table.records))
-        .when(F.array_size(lengths) == 0, 0)
-        .when(F.array_size(lengths) == 1, F.get(lengths, 0))
-    )
-    absent = F.array().cast("array<variant>")
-    zipped = F.arrays_zip(*[F.coalesce(table.columns[key.name], absent) for key in keys])
-    records = F.coalesce(table.records, zipped.cast(_records_type(keys)))
-    return F.struct(length.alias("length"), records.alias("records"))
-
-
-def _convert_values(table: Column, keys: Sequence[_Key]) -> Column:
+    lengths = f"array_distinct(transform(map_values({table}.lists), list -> array_size(list)))"
+    lists = ", ".join(f"coalesce({table}.lists[r'{key.name}'], array())" for key in keys)
+    return f"""struct(
+        CASE
+            WHEN forall({table}.records, raw -> raw IS NOT NULL) THEN array_size({table}.records)
+            WHEN array_size({lengths}) = 0 THEN 0
+            WHEN array_size({lengths}) = 1 THEN get({lengths}, 0)
+        END AS length,
+        coalesce({table}.records, cast(arrays_zip({lists}) AS {_records_type(keys)})) AS records)"""
+
+
+def _convert_values(table: str, keys: Sequence[_Key]) -> str:
     """The table with its ``typed`` records added."""
+    values = ", ".join(f"{key.read(f'raw.{key.field}')} AS {key.column}" for key in keys)
+    return f"struct({table}.*, transform({table}.records, raw -> struct({values})) AS typed)"
 
-    def convert(record: Column) -> Column:
-        return F.struct(*[key.read(record[key.name]).alias(key.name.lower()) for key in keys])
 
-    return table.withField("typed", F.transform(table.records, convert))
-
-
-def _lacks_required_key(table: Column, keys: Sequence[_Key]) -> Column:
+def _lacks_required_key(table: str, keys: Sequence[_Key]) -> str:
     # An absent key is a SQL null here, whereas a JSON null is a value.
-    lacking = [F.forall(table.records[key.name], F.isnull) for key in keys if key.required]
-    return (table.length > 0) & reduce(or_, lacking)
+    lacking = " OR ".join(
+        f"forall({table}.records, raw -> raw.{key.field} IS NULL)" for key in keys if key.required
+    )
+    return f"({table}.length > 0 AND ({lacking}))"
 
 
-def _has_bad_value(table: Column, keys: Sequence[_Key]) -> Column:
-    def is_bad(raw: Column, typed: Column) -> Column:
-        faults = []
-        for key in keys:
-            unread = F.isnull(typed[key.name.lower()])
-            given = F.isnotnull(raw[key.name]) & ~F.is_variant_null(raw[key.name])
-            faults.append(unread & given if key.nullable else unread)
-        return reduce(or_, faults)
+def _has_bad_value(table: str, keys: Sequence[_Key]) -> str:
+    def is_bad(key: _Key) -> str:
+        given = f"raw.{key.field} IS NOT NULL AND NOT is_variant_null(raw.{key.field})"
+        return f"(typed.{key.column} IS NULL AND {given if key.nullable else 'true'})"
 
-    return F.array_contains(F.zip_with(table.records, table.typed, is_bad), True)
+    faults = " OR ".join(map(is_bad, keys))
+    verdicts = f"zip_with({table}.records, {table}.typed, (raw, typed) -> {faults})"
+    return f"array_contains({verdicts}, true)"

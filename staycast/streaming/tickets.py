@@ -23,7 +23,7 @@ class TicketSummaryStream(StreamJob):
         self, spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
     ) -> None:
         super().__init__(spark, folder)
-        self.summary = TicketSummaryTable(spark, f"{folder}/summary", lookback)
+        self.summary = TicketSummaryTable(spark, f"{folder}/summary", lookback, by_category=True)
 
     def plan(self, source: DataFrame) -> DataFrame:
         return source.select(*TICKET_COLUMNS)

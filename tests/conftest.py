@@ -9,11 +9,7 @@ from staycast.plans.inputs import labelled_data
 from staycast.session import build_session
 from tests.comparison import data_dir
 
-SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast import FeatureSchema, Lookback, build_features
+from staycast.functions.names import safe_column_names
 from staycast.jobs.features import write_feature_table
-from staycast.operators.feature_schema import learn_levels, safe_column_names
+from staycast.operators.feature_schema import learn_levels
 from staycast.operators.features import pack_levels, screen_for_training, with_row_ids
 from staycast.operators.tickets import summarise_tickets, typed_tickets
 from staycast.plans import features, steps
@@ -145,7 +146,7 @@ def test_levels_are_verbatim_and_in_code_point_order(spark):
 
 def test_column_names_made_from_levels_are_distinct_and_plain():
     names = ["count_Billing", "count_billing", "count_billing_2", "count_Add.Ons", "churned"]
-    assert safe_column_names(names) == [
+    assert safe_column_names(names, reserved=["churned"]) == [
         "count_billing",
         "count_billing_2",
         "count_billing_2_2",

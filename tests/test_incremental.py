@@ -9,18 +9,21 @@ from tests.builders import by, ticket, tickets_table
 
 
 def test_loads_merge_once_and_weigh_every_ticket_equally(spark, tmp_path):
+    def open_table(**settings):
+        return TicketSummaryTable(spark, str(tmp_path), by_category=True, **settings)
+
+    old_ticket = ticket(3, 1, "2020-01-01", "Add.Ons", 5.0)
     first = tickets_table(spark, ticket(1, 1, hours=1.0), ticket(2, 2, category=None, hours=None))
-    second = tickets_table(spark, *[ticket(3, 1, "2020-01-01", "Add.Ons", 5.0)] * 3, ticket(4, None))
+    second = tickets_table(spark, old_ticket, old_ticket, old_ticket, ticket(4, None))
     for load_no, load in ((1, first), (2, second), (2, second), (1, first)):
-        TicketSummaryTable(spark, str(tmp_path)).merge(load, load_no)
-    summary = TicketSummaryTable(spark, str(tmp_path))
-    assert sorted(summary.read().collect()) == [
-        (1, 4, 4.0, 0, 1, 1, ["Add.Ons", "Billing"], [3, 1], 2),
-        (2, 1, None, 0, 1, 1, [], [], 1),
+        open_table().merge(load, load_no)
+    assert sorted(open_table().read().collect()) == [
+        (1, 4, 4.0, 0, 1, ["Add.Ons", "Billing"], [3, 1], 1, 2),
+        (2, 1, None, 0, 1, [], [], 1, 1),
     ]
-    assert summary.table.applied() == [1, 2]
+    assert open_table().table.applied() == [1, 2]
     with pytest.raises(ValueError, match="was built with"):
-        TicketSummaryTable(spark, str(tmp_path), Lookback(date(2025, 9, 1))).merge(second, 3)
+        open_table(lookback=Lookback(date(2025, 9, 1))).merge(second, 3)
 
 
 def test_a_refresh_rescores_only_customers_with_new_tickets(spark, small_dir, model, tmp_path):
