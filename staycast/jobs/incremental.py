@@ -90,9 +90,10 @@ class TicketSummaryTable:
         stored = self.table.read()
         merged = {name: add(load[name], stored[name]) for name in self._amounts}
         if self.by_category:
-            merged["category_rows"] = F.map_zip_with(
+            both = F.map_zip_with(
                 load.category_rows, stored.category_rows, lambda _, new, old: add(new, old)
             )
+            merged["category_rows"] = F.coalesce(both, load.category_rows)
         merged["first_load"] = F.least(load.first_load, stored.first_load)
         return load.join(stored, "customerid", "left").select(
             "customerid", *[value.alias(name) for name, value in merged.items()], load.last_load

@@ -14,12 +14,13 @@ def test_loads_merge_once_and_weigh_every_ticket_equally(spark, tmp_path):
 
     old_ticket = ticket(3, 1, "2020-01-01", "Add.Ons", 5.0)
     first = tickets_table(spark, ticket(1, 1, hours=1.0), ticket(2, 2, category=None, hours=None))
-    second = tickets_table(spark, old_ticket, old_ticket, old_ticket, ticket(4, None))
+    second = tickets_table(spark, old_ticket, old_ticket, old_ticket, ticket(4, None), ticket(5, 3))
     for load_no, load in ((1, first), (2, second), (2, second), (1, first)):
         open_table().merge(load, load_no)
     assert sorted(open_table().read().collect()) == [
         (1, 4, 4.0, 0, 1, ["Add.Ons", "Billing"], [3, 1], 1, 2),
         (2, 1, None, 0, 1, [], [], 1, 1),
+        (3, 1, 1.0, 0, 1, ["Billing"], [1], 2, 2),
     ]
     assert open_table().table.applied() == [1, 2]
     with pytest.raises(ValueError, match="was built with"):
