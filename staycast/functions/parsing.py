@@ -67,16 +67,17 @@ def inferred_type(text: str) -> str:
 
     Only the words make a boolean; 1 and 0 are numbers. A column without values is a double.
     """
-    # Numbered so that the smallest and the largest kind in a column decide its type.
-    integer, decimal, truth_word, other = range(4)
+    # One bit per kind of text, so that a single aggregate tells which kinds occur.
+    integer, decimal, truth_word, other = 1, 2, 4, 8
     kind = f"""CASE
         WHEN {text} IS NULL THEN NULL
         WHEN {parse_text(text, "bigint")} IS NOT NULL THEN {integer}
         WHEN {parse_text(text, "double")} IS NOT NULL THEN {decimal}
         WHEN {parse_text(text, "boolean")} IS NOT NULL THEN {truth_word}
         ELSE {other} END"""
-    return f"""CASE coalesce(max({kind}), {decimal})
+    return f"""CASE coalesce(bit_or({kind}), {decimal})
         WHEN {integer} THEN 'bigint'
         WHEN {decimal} THEN 'double'
-        WHEN {truth_word} THEN if(min({kind}) = {truth_word}, 'boolean', 'string')
+        WHEN {integer | decimal} THEN 'double'
+        WHEN {truth_word} THEN 'boolean'
         ELSE 'string' END"""

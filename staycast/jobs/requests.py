@@ -16,7 +16,7 @@ from staycast.sources.requests import (
     request_rows,
 )
 from staycast.sources.tables import write_table
-from staycast.sources.workspace import cached
+from staycast.sources.workspace import cached, spread
 
 
 def decode_for(requests: DataFrame, schema: FeatureSchema) -> DataFrame:
@@ -48,6 +48,6 @@ def respond(model: ChurnModel, decoded: DataFrame) -> DataFrame:
 def answer_request_log(requests: DataFrame, model_location: str, output: str) -> DataFrame:
     """Write one row per distinct request to ``responses``, and the bad ones to ``quarantine``."""
     model = ChurnModel.load(requests.sparkSession, model_location)
-    with cached(decode_for(first_deliveries(requests), model.schema)) as decoded:
+    with cached(first_deliveries(decode_for(spread(requests), model.schema))) as decoded:
         write_table(failed_requests(decoded), f"{output}/quarantine")
         return write_table(respond(model, decoded), f"{output}/responses")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +17,7 @@ from staycast.learning.learners import (
     Learner,
     TrainingSet,
     fit,
+    fit_each,
     side_by_side,
 )
 from staycast.learning.training import Holdout
@@ -29,7 +30,7 @@ from staycast.sources.workspace import materialize
 
 REBALANCING_STRATEGIES = {
     "none": lambda train: train,
-    "smote": oversample,
+    "smote": lambda train: materialize(oversample(train)),
     "weights": with_class_weights,
 }
 
@@ -43,10 +44,10 @@ def out_of_fold_scores(matrix: DataFrame, learner: Learner, folds: int = DEFAULT
     folded = stratified_folds(materialize(matrix), folds)
 
     def score_fold(fold: int) -> DataFrame:
-        classifier = fit(oversample(folded.where(F.col("fold") != fold).drop("fold")), learner)
-        return classifier.score(folded.where(F.col("fold") == fold))
+        balanced = materialize(oversample(folded.where(F.col("fold") != fold).drop("fold")))
+        return fit(balanced, learner).score(folded.where(F.col("fold") == fold))
 
-    parts = side_by_side(matrix.sparkSession, score_fold, range(folds))
+    parts = side_by_side(matrix.sparkSession, [partial(score_fold, n) for n in range(folds)])
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -80,8 +81,7 @@ def compare_classifiers(test: DataFrame, classifiers: Mapping[str, Classifier])
 
 def compare_model_types(holdout: Holdout, learners: Sequence[Learner]) -> DataFrame:
     """Fit each model type on the same oversampled rows; the best F1 wins, the earlier on a tie."""
-    training = TrainingSet.of(oversample(holdout.train))
-    fitted = side_by_side(holdout.rows.sparkSession, training.fit, learners)
+    fitted = fit_each(materialize(oversample(holdout.train)), learners)
     classifiers = {classifier.learner.model_type: classifier for classifier in fitted}
     order = F.array_position(F.lit(list(classifiers)), F.col("model_type"))
     return (
@@ -96,10 +96,11 @@ def compare_rebalancing(holdout: Holdout, learner: Learner) -> DataFrame:
     spark = holdout.rows.sparkSession
 
     def run(strategy: str) -> tuple[Classifier, int]:
-        training = TrainingSet.of(REBALANCING_STRATEGIES[strategy](holdout.train))
-        return training.fit(learner), training.rows.count()
+        rows = REBALANCING_STRATEGIES[strategy](holdout.train)
+        return fit(rows, learner), rows.count()
 
-    classifiers, sizes = zip(*side_by_side(spark, run, REBALANCING_STRATEGIES))
+    runs = [partial(run, strategy) for strategy in REBALANCING_STRATEGIES]
+    classifiers, sizes = zip(*side_by_side(spark, runs))
     quality = compare_classifiers(holdout.test, dict(zip(REBALANCING_STRATEGIES, classifiers)))
     fitted = small_table(
         spark, zip(REBALANCING_STRATEGIES, sizes), "strategy string, fitted_rows bigint"
@@ -109,7 +110,7 @@ def compare_rebalancing(holdout: Holdout, learner: Learner) -> DataFrame:
 
 def boosting_curve(holdout: Holdout, learner: BoostedTrees) -> DataFrame:
     """Training and test log loss after each tree; the lowest test loss marks when to stop."""
-    train, test = TrainingSet.of(holdout.train), TrainingSet.of(holdout.test)
+    train, test = TrainingSet.of(holdout.train, learner), TrainingSet.of(holdout.test, learner)
     ensemble = train.fit(learner).ensemble
     # MLlib defines its logistic loss as twice the log loss.
     train_losses, test_losses = (

@@ -18,7 +18,7 @@ from staycast.operators.metrics import ranking_quality
 from staycast.operators.ordering import number_rows
 from staycast.operators.profiling import feature_quantiles
 from staycast.sources.tables import small_table
-from staycast.sources.workspace import materialize
+from staycast.sources.workspace import materialize, spread
 
 # Percentiles that trace a feature's effect, and the few that stand in for its whole spread.
 CURVE_PERCENTILES = (1, 10, 20, 30, 40, 50, 60, 70, 80, 90, 99)
@@ -52,7 +52,7 @@ def permutation_importance(
         return number_rows(test, [random_key(seed, purpose, "row_id"), "row_id"], "position")
 
     donors = shuffled("donor").select("position", F.col("features").alias("donated"))
-    paired = _spread(materialize(shuffled("recipient").join(donors, "position")))
+    paired = spread(materialize(shuffled("recipient").join(donors, "position")))
     variants = paired.select(
         "features", "churned", F.posexplode("donated").alias("feature_no", "value")
     ).withColumn("features", overwrite("features", F.col("feature_no"), F.array("value")))
@@ -117,7 +117,7 @@ def partial_dependence(model: ChurnModel, rows: DataFrame) -> DataFrame:
     """
     rows = materialize(rows.select("features", *CATEGORICAL_COLUMNS))
     settings = observed_settings(rows, model.schema, CURVE_PERCENTILES)
-    scored = materialize(_spread(model.classifier.score(rows).select("features", "probability")))
+    scored = materialize(spread(model.classifier.score(rows).select("features", "probability")))
     return (
         _rescore(model, scored, settings)
         .groupBy("feature", F.col("value").alias("feature_value"), F.col("level").alias("level_value"))
@@ -152,7 +152,7 @@ def prediction_reasons(
     effect = F.sum(F.col("weight") * (F.col("actual") - F.col("probability")))
     strongest_first = F.sort_array(F.collect_list(F.struct("effect", "feature", "position")), False)
     found = (
-        _rescore(model, _spread(scored.select("row_id", "features", "probability")), settings)
+        _rescore(model, spread(scored.select("row_id", "features", "probability")), settings)
         .groupBy("row_id", "feature", "position")
         .agg(effect.alias("effect"))
         .where(F.col("effect") > 0)
@@ -194,9 +194,3 @@ def _rescore(model: ChurnModel, scored: DataFrame, settings: Sequence[Setting])
         .withColumn("features", overwrite("features", F.col("position"), F.col("entries")))
     )
     return model.classifier.score(variants)
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of materialized rows that are about to be scored many times over."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

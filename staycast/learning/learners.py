@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, ClassVar, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,14 +25,14 @@ from staycast.operators.metrics import predicts_churn
 from staycast.sources.workspace import materialize
 
 Ensemble = GBTClassificationModel | RandomForestClassificationModel
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_PARALLEL_FITS = 12
 
-# Every tree level is a Spark job, so tasks must be worth starting, yet fit in executor memory.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 500_000
+# Every tree level is a Spark job, so a task must be worth starting. A fit gets up to this many
+# tasks of its learner's ``min_task_rows``, and more only once those have grown to full size.
+_SMALL_TASKS = 8
+_FULL_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class BoostedTrees:
     model_type: ClassVar[str] = "boosted"
     ensemble_type: ClassVar[type] = GBTClassificationModel
     size_param: ClassVar[str] = "maxIter"
+    min_task_rows: ClassVar[int] = 20_000
 
     trees: int = 100
     max_depth: int = 3
@@ -57,24 +59,26 @@ class BoostedTrees:
 class RandomForest:
     """Trees on bootstrap samples, with Gini splits among a square-root share of the features.
 
-    Each leaf holds at least ``min_leaf_share`` of the rows. That bounds the size of the model,
-    which is sent to every scoring task, however many rows it was fitted on.
+    The model is sent to every scoring task, so its size must not grow with the data. Where the
+    depth would allow over ``max_leaves`` leaves, each must hold that fraction of the rows.
     """
 
     model_type: ClassVar[str] = "forest"
     ensemble_type: ClassVar[type] = RandomForestClassificationModel
     size_param: ClassVar[str] = "numTrees"
+    min_task_rows: ClassVar[int] = 4_000
 
     trees: int = 100
     max_depth: int = 10
-    min_leaf_share: float = 0.001
+    max_leaves: int = 4096
     seed: int = DEFAULT_SEED
 
     def estimator(self) -> RandomForestClassifier:
+        min_leaf_share = 1 / self.max_leaves if 2**self.max_depth > self.max_leaves else 0.0
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=self.min_leaf_share,
+            minWeightFractionPerNode=min_leaf_share,
             impurity="gini",
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
@@ -143,21 +147,22 @@ class TrainingSet:
     rows: DataFrame
 
     @classmethod
-    def of(cls, matrix: DataFrame) -> TrainingSet:
-        """Take ``features``, ``churned`` and, if present, ``weight`` and ``fold``.
+    def of(cls, matrix: DataFrame, learner: Learner) -> TrainingSet:
+        """Take ``features``, ``churned`` and any ``weight`` and ``fold`` of materialized rows.
 
         MLlib draws its bootstrap and binning samples by position. The rows are therefore dealt
-        and sorted by their content and ids, so that reruns and retried tasks fit the same model.
+        and sorted by their content and ids, into a number of tasks that depends on their count
+        alone, so that reruns, retried tasks and other clusters fit the same model.
         """
         ids = [name for name in ("row_id", "synthetic_no") if name in matrix.columns]
         extras = [name for name in ("weight", "fold") if name in matrix.columns]
-        rows = materialize(matrix.select(*ids, "features", "churned", *extras))
+        rows = matrix.select(*ids, "features", "churned", *extras)
         size, width = rows.agg(F.count("*"), F.max(F.size("features"))).first()
         if not size:
             raise ValueError("There are no usable rows to fit a model on.")
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
         tasks = max(
-            min(math.ceil(size / _MIN_ROWS_PER_TASK), cores), math.ceil(size / _MAX_ROWS_PER_TASK)
+            min(math.ceil(size / learner.min_task_rows), _SMALL_TASKS),
+            math.ceil(size / _FULL_TASK_ROWS),
         )
         place = F.xxhash64(*ids, "features")
         # The metadata spares MLlib the jobs that find the vector size and the number of classes.
@@ -188,18 +193,20 @@ class TrainingSet:
 
 
 def fit(matrix: DataFrame, learner: Learner) -> Classifier:
-    """Fit one classifier on a training matrix."""
-    return TrainingSet.of(matrix).fit(learner)
+    """Fit one classifier on a materialized training matrix."""
+    return TrainingSet.of(matrix, learner).fit(learner)
 
 
 def side_by_side(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    at_once: int = DEFAULT_PARALLEL_FITS,
+    spark: SparkSession, fits: Iterable[Callable[[], Result]], at_once: int = DEFAULT_PARALLEL_FITS
 ) -> list[Result]:
     """Run independent fits concurrently: one alone leaves the cluster idle between tree levels."""
     with ThreadPoolExecutor(at_once) as pool:
-        # Wrapped per item, since each thread needs its own copy of the job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Wrapped one by one, since each thread needs its own copy of the job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work)) for work in fits]
         return [future.result() for future in running]
+
+
+def fit_each(matrix: DataFrame, learners: Iterable[Learner]) -> list[Classifier]:
+    """Fit several classifiers side by side on the same materialized training matrix."""
+    return side_by_side(matrix.sparkSession, [partial(fit, matrix, each) for each in learners])

@@ -114,7 +114,7 @@ def train_untuned(
     The classes keep their real shares, so the probabilities can be summed to expected leavers.
     """
     data = training_data(customers, tickets, lookback)
-    return ChurnModel(data.schema, fit(data.matrix, learner))
+    return ChurnModel(data.schema, fit(materialize(data.matrix), learner))
 
 
 def retrain_with_outcomes(
@@ -146,6 +146,6 @@ def retrain_with_outcomes(
     ]
     combined = materialize(reduce(DataFrame.unionByName, parts))
     holdout = Holdout.of(number_rows(combined, ["source", "source_row"], "row_id"))
-    classifier = fit(oversample(holdout.train), learner)
+    classifier = fit(materialize(oversample(holdout.train)), learner)
     rows = holdout.rows.drop("row_id").withColumnRenamed("source_row", "row_id")
     return ChurnModel(schema, classifier), classifier.score(rows)

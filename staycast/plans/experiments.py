@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.learning import experiments, explanations
-from staycast.learning.learners import BoostedTrees, RandomForest, TrainingSet, fit, side_by_side
+from staycast.learning.learners import BoostedTrees, RandomForest, fit, fit_each
 from staycast.learning.model import ChurnModel
 from staycast.plans.inputs import SCORING_LEARNER, labelled_data, labelled_holdout, new_tables
 from staycast.sources.workspace import materialize
@@ -47,10 +47,9 @@ def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the split gain, in both model types."""
     holdout, schema = labelled_holdout(spark, data_dir)
-    training = TrainingSet.of(holdout.train)
     boosted, forest = (
         explanations.split_importance(spark, ChurnModel(schema, classifier))
-        for classifier in side_by_side(spark, training.fit, [BoostedTrees(), RandomForest()])
+        for classifier in fit_each(holdout.train, [BoostedTrees(), RandomForest()])
     )
     return boosted.union(forest)
 

@@ -9,32 +9,32 @@ from staycast.operators.feature_schema import FeatureSchema
 from staycast.plans.inputs import labelled_tables, publish_scoring_model
 from staycast.sources.requests import decode_requests, first_deliveries, request_rows
 from staycast.sources.tables import read_table, write_table
-from staycast.sources.workspace import materialize, run_folder
+from staycast.sources.workspace import materialize, run_folder, spread
 
 
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error code of each invalid request; the requests themselves are quarantined."""
-    log = first_deliveries(read_table(spark, data_dir, "api_requests"))
-    failed = requests.failed_requests(decode_requests(log))
+    log = spread(read_table(spark, data_dir, "api_requests"))
+    failed = first_deliveries(requests.failed_requests(decode_requests(log)))
     quarantine = write_table(failed, f"{run_folder(spark, 'request_errors')}/quarantine")
     return quarantine.select("request_id", "error")
 
 
 def request_decode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers inside the valid requests, typed and with their position."""
-    return request_rows(decode_requests(_payloads(spark, data_dir)), "crm")
+    return _unpack(spark, data_dir, "crm")
 
 
 def request_decode_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets inside the valid requests, typed and with their position."""
-    return request_rows(decode_requests(_payloads(spark, data_dir)), "tickets")
+    return _unpack(spark, data_dir, "tickets")
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of each customer in each request, from that request's tickets alone."""
     schema = FeatureSchema.learn(*labelled_tables(spark, data_dir))
-    decoded = materialize(requests.decode_for(_payloads(spark, data_dir), schema).drop("payload"))
-    features = requests.request_features(decoded, schema)
+    decoded = requests.decode_for(_payloads(spark, data_dir), schema).drop("payload")
+    features = requests.request_features(materialize(first_deliveries(decoded)), schema)
     return features.select("request_id", "pos", "customerid", "features")
 
 
@@ -48,5 +48,10 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "api_requests")
-    return first_deliveries(log.select("request_id", "payload"))
+    return spread(read_table(spark, data_dir, "api_requests").select("request_id", "payload"))
+
+
+def _unpack(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Redeliveries are dropped after decoding, so only the one table is shuffled."""
+    decoded = decode_requests(_payloads(spark, data_dir)).select("request_id", table)
+    return request_rows(first_deliveries(decoded), table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from staycast.functions.timeframe import moment
 from staycast.jobs.incremental import ScoreTable
 from staycast.jobs.scoring import score_tables
-from staycast.learning.learners import Learner, RandomForest, TrainingSet, side_by_side
+from staycast.learning.learners import Learner, RandomForest, fit, side_by_side
 from staycast.learning.model import ChurnModel
 from staycast.operators import retention
 from staycast.plans.inputs import SCORING_LEARNER, labelled_data, new_tables, publish_scoring_model
 from staycast.sources.tables import read_table, table_path, write_table
-from staycast.sources.workspace import run_folder
+from staycast.sources.workspace import materialize, run_folder
 
 LAST_FULL_SCORING = date(2025, 8, 18)
 
@@ -62,12 +63,12 @@ def score_table_upsert(
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from each model type before saving and after restoring it, which must agree."""
     data = labelled_data(spark, data_dir)
-    training = TrainingSet.of(data.matrix)
+    matrix = materialize(data.matrix)
     batch = new_tables(spark, data_dir)
 
     def save_and_restore(learner: Learner) -> DataFrame:
         location = run_folder(spark, "model")
-        fitted = ChurnModel(data.schema, training.fit(learner)).save(spark, location)
+        fitted = ChurnModel(data.schema, fit(matrix, learner)).save(spark, location)
         restored = ChurnModel.load(spark, location)
         before, after = (
             model.score(*batch).select("row_id", F.col("probability").alias(name))
@@ -82,7 +83,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     learners = [SCORING_LEARNER, RandomForest(trees=30, max_depth=8)]
-    boosted, forest = side_by_side(spark, save_and_restore, learners)
+    boosted, forest = side_by_side(spark, [partial(save_and_restore, each) for each in learners])
     return boosted.union(forest)
 
 

@@ -102,7 +102,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Headers and blank lines are dropped. ``reason`` is null for a good line, or else the first
     that applies of ``surplus_fields``, ``bad_value`` (unreadable as its type) and ``null_flag``
-    (a required field is null). ``field_name`` is the leftmost field with that fault.
+    (a required field is null). ``field_name`` is the leftmost field with that fault. Only bad
+    lines keep their ``raw_line``.
     """
     values = [f"{parse_text(_text(f), f.data_type)} AS {f.column}" for f in layout.fields]
     faults = ["WHEN _surplus THEN ('surplus_fields', string(NULL))"]
@@ -118,11 +119,12 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ]
     # Filters are not pushed through a generator. Through a projection they would be, and would
     # split the line again for every field that they mention.
-    verdict = f"inline(array(CASE {' '.join(faults)} ELSE (NULL, NULL) END)) AS (reason, field_name)"
+    verdict = f"inline(array(CASE {' '.join(faults)} ELSE (NULL, NULL) END))"
     return (
         _split_lines(lines, layout)
         .selectExpr("*", *values)
-        .selectExpr(*lines.columns, *layout.columns, verdict)
+        .selectExpr(*lines.columns, *layout.columns, f"{verdict} AS (reason, field_name)")
+        .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
     )
 
 

@@ -30,34 +30,11 @@ ERROR_MESSAGES = {
 STANDARD_MEASURES = ("Tenure_Months", "Monthly_Charge", "Data_Usage_GB", "Account_Balance")
 
 
-def _identifier(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
-
-
-def _number(value: str) -> str:
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"if({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), try_cast({value} AS DOUBLE), NULL)"
-
-
-def _flag(value: str) -> str:
-    zero_or_one = f"get(array(0, 1), try_cast({value} AS INT))"
-    return f"if(schema_of_variant({value}) IN ('BOOLEAN', 'BIGINT'), {zero_or_one}, NULL)"
-
-
-def _text(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS STRING), NULL)"
-
-
-def _timestamp(value: str) -> str:
-    # No JSON value but a string is spelled like a date, so the kind needs no check.
-    return parse_text(f"try_cast({value} AS STRING)", "timestamp_ntz")
-
-
 class _Key(NamedTuple):
-    """A payload key. ``read`` gives SQL for its typed value, which is null for the wrong kind."""
+    """A payload key and the type of its column. Flags have the type ``int``, as 0 or 1."""
 
     name: str
-    read: Callable[[str], str]
+    data_type: str
     required: bool = True
     nullable: bool = True
 
@@ -65,24 +42,20 @@ class _Key(NamedTuple):
     def field(self) -> str:
         return quoted(self.name)
 
-    @property
-    def column(self) -> str:
-        return quoted(self.name.lower())
-
 
 _CUSTOMER_KEYS = (
-    _Key("CustomerID", _identifier),
-    _Key("Contract_Type", _text),
-    _Key("Recent_Plan_Change", _text),
-    _Key("Has_Bundled_Services", _flag, nullable=False),
+    _Key("CustomerID", "bigint"),
+    _Key("Contract_Type", "string"),
+    _Key("Recent_Plan_Change", "string"),
+    _Key("Has_Bundled_Services", "int", nullable=False),
 )
 _TICKET_KEYS = (
-    _Key("TicketID", _identifier),
-    _Key("CustomerID", _identifier),
-    _Key("Date_Created", _timestamp),
-    _Key("Ticket_Category", _text),
-    _Key("Resolution_Time_Hours", _number),
-    _Key("Was_Reopened", _flag),
+    _Key("TicketID", "bigint"),
+    _Key("CustomerID", "bigint"),
+    _Key("Date_Created", "timestamp_ntz"),
+    _Key("Ticket_Category", "string"),
+    _Key("Resolution_Time_Hours", "double"),
+    _Key("Was_Reopened", "int"),
 )
 
 
@@ -109,12 +82,12 @@ def decode_requests(
     # A repeated key's last value counts. Spark offers this only as a session setting.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     tables = {
-        "crm": (*_CUSTOMER_KEYS, *[_Key(name, _number, required=False) for name in measures]),
+        "crm": (*_CUSTOMER_KEYS, *[_Key(name, "double", required=False) for name in measures]),
         "tickets": _TICKET_KEYS,
     }
     # Each step is its own projection, so that its result is computed once per request.
     decoded = _parse_payload(requests)
-    for step in (_read_both_forms, _to_records, _convert_values):
+    for step in (_read_both_forms, _to_records):
         decoded = decoded.withColumns({name: F.expr(step(name, tables[name])) for name in tables})
 
     def in_either_table(check: Callable[[str, Sequence[_Key]], str]) -> str:
@@ -127,17 +100,16 @@ def decode_requests(
         WHEN {in_either_table(_has_bad_value)} THEN 'bad_value' END"""
     # Filters are not pushed through a generator. Through the projections they would be, and
     # would parse the payload again for every value that they check.
-    outcome = """inline(array(struct(
-        error,
-        if(error IS NULL, crm.typed, NULL) AS crm,
-        if(error IS NULL, tickets.typed, NULL) AS tickets)))"""
-    return decoded.withColumn("error", F.expr(error)).select(*requests.columns, F.expr(outcome))
+    verdict = F.expr(f"explode(array({error}))").alias("error")
+    typed = [F.expr(_typed_if_valid(name, keys)).alias(name) for name, keys in tables.items()]
+    return decoded.select("*", verdict).select(*requests.columns, "error", *typed)
 
 
 def request_rows(decoded: DataFrame, table: str) -> DataFrame:
     """The ``crm`` or ``tickets`` rows of all valid requests, with ``request_id`` and ``pos``."""
-    exploded = decoded.select("request_id", F.posexplode(table).alias("pos", "record"))
-    return exploded.select("request_id", "pos", "record.*")
+    # An inner explode would add a filter on the array's size, which converts it a second time.
+    exploded = decoded.select("request_id", F.posexplode_outer(table).alias("pos", "record"))
+    return exploded.where(F.isnotnull("pos")).select("request_id", "pos", "record.*")
 
 
 def encode_responses(decoded: DataFrame, scores: DataFrame) -> DataFrame:
@@ -207,10 +179,10 @@ def _to_records(table: str, keys: Sequence[_Key]) -> str:
         coalesce({table}.records, cast(arrays_zip({lists}) AS {_records_type(keys)})) AS records)"""
 
 
-def _convert_values(table: str, keys: Sequence[_Key]) -> str:
-    """The table with its ``typed`` records added."""
-    values = ", ".join(f"{key.read(f'raw.{key.field}')} AS {key.column}" for key in keys)
-    return f"struct({table}.*, transform({table}.records, raw -> struct({values})) AS typed)"
+def _typed_if_valid(table: str, keys: Sequence[_Key]) -> str:
+    """The typed records. This is the dearest step, and is pruned for a table that is not used."""
+    columns = ", ".join(f"{quoted(key.name.lower())}: {key.data_type}" for key in keys)
+    return f"if(error IS NULL, try_cast({table}.records AS array<struct<{columns}>>), NULL)"
 
 
 def _lacks_required_key(table: str, keys: Sequence[_Key]) -> str:
@@ -223,9 +195,22 @@ def _lacks_required_key(table: str, keys: Sequence[_Key]) -> str:
 
 def _has_bad_value(table: str, keys: Sequence[_Key]) -> str:
     def is_bad(key: _Key) -> str:
-        given = f"raw.{key.field} IS NOT NULL AND NOT is_variant_null(raw.{key.field})"
-        return f"(typed.{key.column} IS NULL AND {given if key.nullable else 'true'})"
-
-    faults = " OR ".join(map(is_bad, keys))
-    verdicts = f"zip_with({table}.records, {table}.typed, (raw, typed) -> {faults})"
-    return f"array_contains({verdicts}, true)"
+        value = f"raw.{key.field}"
+        given = f"{value} IS NOT NULL AND NOT is_variant_null({value})" if key.nullable else "true"
+        return f"(({_fits(value, key.data_type)}) IS NOT TRUE AND {given})"
+
+    return f"exists({table}.records, raw -> {' OR '.join(map(is_bad, keys))})"
+
+
+def _fits(value: str, data_type: str) -> str:
+    """Whether a JSON value is of a kind that the type accepts."""
+    kind = f"schema_of_variant({value})"
+    # No JSON value but a string is spelled like a date, so a date's kind needs no check.
+    is_date = f"text -> {parse_text('text', 'timestamp_ntz')} IS NOT NULL"
+    return {
+        "bigint": f"{kind} = 'BIGINT'",
+        "double": f"substring_index({kind}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')",
+        "int": f"{kind} = 'BOOLEAN' OR ({kind} = 'BIGINT' AND try_cast({value} AS INT) IN (0, 1))",
+        "string": f"{kind} = 'STRING'",
+        "timestamp_ntz": f"exists(array(try_cast({value} AS STRING)), {is_date})",
+    }[data_type]

@@ -48,3 +48,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan, or of materialized rows, ahead of costly work per row.
+
+    Only an input with fewer partitions than there are cores is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

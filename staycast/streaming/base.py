@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,9 @@ class StreamJob(ABC):
     tables ignore a number that they have seen.
     """
 
+    # Whether :meth:`plan` aggregates or deduplicates, and so uses Spark's state store.
+    stateful: ClassVar[bool] = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -60,7 +64,7 @@ class StreamJob(ABC):
         return (
             self.plan(source)
             .writeStream.outputMode("update")
-            .foreachBatch(self._deliver)
+            .foreachBatch(self._compute_and_write if self.stateful else self.write)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -70,7 +74,7 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(source).awaitTermination()
 
-    def _deliver(self, batch: DataFrame, batch_no: int) -> None:
+    def _compute_and_write(self, batch: DataFrame, batch_no: int) -> None:
         # Stateful operators save their state as the batch is computed. That has to happen once
         # and in full, whether ``write`` then reads the batch several times or skips a repeat.
         with cached(batch):

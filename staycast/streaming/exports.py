@@ -18,6 +18,8 @@ class TicketExportStream(StreamJob):
     The source is :func:`staycast.sources.csv_exports.stream_lines`.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.tickets = AppendTable(spark, f"{folder}/tickets")

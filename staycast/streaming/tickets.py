@@ -19,6 +19,8 @@ from staycast.streaming.base import StreamJob
 class TicketSummaryStream(StreamJob):
     """Keeps the per-customer ticket summary current. The stored table is its only state."""
 
+    stateful = False
+
     def __init__(
         self, spark: SparkSession, folder: str, lookback: Lookback = DEFAULT_LOOKBACK
     ) -> None:

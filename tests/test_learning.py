@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from staycast import BoostedTrees, ChurnModel, ModelNotFoundError, RandomForest
 from staycast.learning import experiments
-from staycast.learning.learners import TrainingSet, fit
+from staycast.learning.learners import fit
 from staycast.learning.training import Holdout, retrain_with_outcomes
 from staycast.learning.tuning import grid_search, parameter_grid
 from staycast.operators.splits import stratified_folds
@@ -71,7 +71,7 @@ def test_fitting_on_one_class_or_none(spark):
     retained = matrix_table(spark, [[1.0], [2.0]], [0, 0])
     assert fit(retained, RandomForest(2, 2)).score(retained).first().probability == 0
     with pytest.raises(ValueError, match="no usable rows"):
-        TrainingSet.of(matrix_table(spark, []))
+        fit(matrix_table(spark, []), QUICK)
 
 
 def test_grid_search_picks_the_first_candidate_that_can_learn_the_label(spark):
