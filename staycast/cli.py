@@ -2,241 +2,153 @@
 
 from __future__ import annotations
 
-import argparse
 import json
 import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
-from staycast.jobs.evaluation import evaluate_scores
-from staycast.jobs.features import write_feature_table
-from staycast.jobs.ingest import ingest_export, ingest_exports
-from staycast.jobs.requests import answer_request_log
-from staycast.jobs.scoring import write_scores
-from staycast.jobs.training import train_from_exports, train_from_tables
+from staycast import commands
+from staycast.functions.timeframe import DEFAULT_LOOKBACK
 from staycast.learning.learners import LEARNER_TYPES
-from staycast.learning.model import ChurnModel, ModelNotFoundError
-from staycast.learning.training import DEFAULT_OPTIONS, TrainingOptions
-from staycast.operators.neighbours import APPROXIMATE, EXACT
-from staycast.operators.retention import with_outcomes
-from staycast.operators.tickets import typed_tickets
+from staycast.learning.model import ModelNotFoundError
+from staycast.learning.training import DEFAULT_OPTIONS
 from staycast.plans.catalog import available_queries
 from staycast.session import build_session
-from staycast.sources.csv_exports import (
-    CRM_EXPORT,
-    TICKETS_EXPORT,
-    UNLABELLED_CRM_EXPORT,
-    stream_lines,
-)
-from staycast.sources.csv_scan import scan_csv
-from staycast.sources.tables import write_table
-from staycast.streaming.base import StreamJob, stream_requests, stream_tickets
-from staycast.streaming.exports import TicketExportStream
-from staycast.streaming.requests import RequestHealthStream, RequestScoringStream
-from staycast.streaming.tickets import DailyTicketStream, LiveRescoreStream, TicketSummaryStream
-
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], None]
-
-_LAYOUTS = {"crm": CRM_EXPORT, "crm-unlabelled": UNLABELLED_CRM_EXPORT, "tickets": TICKETS_EXPORT}
+
+Command = Callable[[SparkSession, Namespace], None]
+AddCommand = Callable[..., ArgumentParser]
 
 _LOCATIONS = {
     "customers": "the customer table",
     "tickets": "the ticket table",
+    "new-customers": "the customers who were scored since",
+    "new-tickets": "their tickets",
+    "outcomes": "status checks with customerid and churned",
     "requests": "a Parquet table with request_id and payload",
     "scores": "a Parquet table with probability",
     "model": "the location that holds the model's versions",
+    "candidate": "the location of the model to try or to register",
     "source": "the files to read, or the folder in which they land",
     "output": "a new folder for the results",
+    "table": "the stored table to update; created by the first run",
     "folder": "the stream's own folder, for its checkpoint and tables",
 }
 
 
-def ingest(spark: SparkSession, args: Arguments) -> None:
-    """Load a CSV export into a typed table, setting bad lines aside."""
-    ingest_export(spark, args.source, _LAYOUTS[args.layout], args.output)
-
-
-def features(spark: SparkSession, args: Arguments) -> None:
-    """Write the feature table of labelled customers."""
-    write_feature_table(*_read_inputs(spark, args), args.output, _lookback(args))
-
-
-def train(spark: SparkSession, args: Arguments) -> None:
-    """Train and tune a model, report its hold-out quality and save it as the next version."""
-    options = TrainingOptions(
-        model_type=args.model_type,
-        grid=args.grid,
-        lookback=_lookback(args),
-        neighbour_slack=APPROXIMATE if args.approximate_neighbours else EXACT,
-        parallel_fits=args.parallel_fits,
-        seed=args.seed,
-    )
-    if args.format == "export":
-        run = train_from_exports(spark, args.customers, args.tickets, args.model, options)
-    else:
-        run = train_from_tables(*_read_inputs(spark, args), args.model, options)
-    print(f"Saved version {run.model.version} with {run.model.parameters}")
-    run.report().show()
-
-
-def score(spark: SparkSession, args: Arguments) -> None:
-    """Score customers with the latest model."""
-    write_scores(ChurnModel.load(spark, args.model), *_read_inputs(spark, args), args.output)
-
-
-def answer(spark: SparkSession, args: Arguments) -> None:
-    """Answer a log of JSON scoring requests."""
-    answer_request_log(spark.read.parquet(args.requests), args.model, args.output)
-
-
-def evaluate(spark: SparkSession, args: Arguments) -> None:
-    """Write quality reports and a calibration for scores whose outcomes are known."""
-    scores = spark.read.parquet(args.scores)
-    if args.outcomes:
-        scores = with_outcomes(scores, spark.read.parquet(args.outcomes))
-    evaluate_scores(scores, args.output)["classification_report"].show()
-
-
-def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a folder of Parquet tables."""
-    result = available_queries()[args.name](spark, args.data)
-    if args.output:
-        write_table(result, args.output)
-    else:
-        result.show(truncate=60)
-
-
-def stream_responses(spark: SparkSession, args: Arguments) -> None:
-    """Answer scoring requests as they land, each exactly once."""
-    job = RequestScoringStream(spark, args.model, args.folder)
-    _run_stream(job, stream_requests(spark, args.source), args)
-
-
-def stream_health(spark: SparkSession, args: Arguments) -> None:
-    """Count requests, errors and unseen levels per day and caller."""
-    job = RequestHealthStream(spark, ChurnModel.load(spark, args.model).schema.levels, args.folder)
-    _run_stream(job, stream_requests(spark, args.source), args)
-
-
-def stream_summary(spark: SparkSession, args: Arguments) -> None:
-    """Keep the per-customer ticket summary current."""
-    job = TicketSummaryStream(spark, args.folder, _lookback(args))
-    _run_stream(job, stream_tickets(spark, args.source), args)
-
-
-def stream_daily(spark: SparkSession, args: Arguments) -> None:
-    """Keep ticket volume per day and category current."""
-    _run_stream(DailyTicketStream(spark, args.folder), stream_tickets(spark, args.source), args)
-
-
-def stream_scores(spark: SparkSession, args: Arguments) -> None:
-    """Rescore customers as their tickets land."""
-    job = LiveRescoreStream(spark.read.parquet(args.customers), args.model, args.folder)
-    _run_stream(job, stream_tickets(spark, args.source), args)
-
-
-def stream_exports(spark: SparkSession, args: Arguments) -> None:
-    """Load ticket CSV files as they land, each exactly once."""
-    _run_stream(TicketExportStream(spark, args.folder), stream_lines(spark, args.source), args)
-
-
-def _run_stream(job: StreamJob, source: DataFrame, args: Arguments) -> None:
-    job.start(source, args.every).awaitTermination()
-
-
-def _lookback(args: Arguments) -> Lookback:
-    return Lookback(args.as_of, args.lookback_days)
-
-
-def _read_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    if args.format == "export":
-        layout = UNLABELLED_CRM_EXPORT if getattr(args, "unlabelled", False) else CRM_EXPORT
-        return ingest_exports(spark, args.customers, args.tickets, f"{args.output}/input", layout)
-    customers, tickets = (
-        scan_csv(spark, location, text_columns=["customer_location_postcode"])
-        if args.format == "csv"
-        else spark.read.parquet(location)
-        for location in (args.customers, args.tickets)
-    )
-    return customers, typed_tickets(tickets, args.date_format)
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("staycast").setLevel(logging.INFO)
+    try:
+        args.run(build_session(args.master), args)
+    except (ModelNotFoundError, ValueError) as error:
+        parser.exit(1, f"staycast: {error}\n")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("staycast", description="Customer-churn jobs on Spark.")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("staycast", description="Customer-churn jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default left to spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(
-        command: Command, locations: Sequence[str], *shared: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(
+        command: Command, locations: Sequence[str], *groups: Callable[[ArgumentParser], None]
+    ) -> ArgumentParser:
+        subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"),
             help=command.__doc__,
             description=command.__doc__,
-            parents=shared,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(run=command)
         for name in locations:
             subparser.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
+        for add_options in groups:
+            add_options(subparser)
         return subparser
 
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument(
+    for add_commands in (_add_data, _add_training, _add_scoring, _add_streams, _add_queries):
+        add_commands(add)
+    return parser
+
+
+def _add_data(add: AddCommand) -> None:
+    ingest = add(commands.ingest, ["source", "output"])
+    ingest.add_argument("--layout", choices=commands.LAYOUTS, required=True)
+    add(commands.features, ["customers", "tickets", "output"], _formats, _lookback)
+    merge = add(commands.merge, ["tickets", "table"], _lookback)
+    merge.add_argument("--load-no", type=int, required=True, help="rising; a repeat is skipped")
+    backfill = add(commands.backfill, ["tickets", "table"], _lookback)
+    backfill.add_argument("--months", type=int, default=12, help="how many dates to store")
+
+
+def _add_training(add: AddCommand) -> None:
+    add(commands.prepare, ["customers", "tickets", "output"], _formats, _lookback, _sampling)
+    train = add(commands.train, ["customers", "tickets", "model"], _formats, _lookback, _sampling)
+    train.add_argument("--model-type", choices=LEARNER_TYPES, default=DEFAULT_OPTIONS.model_type)
+    train.add_argument("--grid", type=json.loads, help='such as \'{"trees": [50, 100]}\'')
+    train.add_argument("--parallel-fits", type=int, default=DEFAULT_OPTIONS.parallel_fits)
+    tables = ["customers", "tickets", "new-customers", "new-tickets", "outcomes"]
+    add(commands.retrain, [*tables, "model"])
+    add(commands.versions, ["model"])
+    add(commands.preview, ["model", "candidate", "requests", "output"])
+    promote = add(commands.promote, ["candidate", "model"])
+    promote.add_argument("--version", type=int, help="of the candidate; by default its latest")
+
+
+def _add_scoring(add: AddCommand) -> None:
+    score = add(commands.score, ["model", "customers", "tickets", "output"], _formats)
+    score.add_argument("--unlabelled", action="store_true", help="the export has no Churned")
+    score.add_argument("--as-of", type=date.fromisoformat, help="by default that of the training")
+    score.add_argument("--calibrator", help="one stored by evaluate; adds the column calibrated")
+    refresh = add(commands.refresh, ["model", "customers", "tickets", "table"])
+    refresh.add_argument("--run-no", type=int, required=True, help="rising; a repeat is skipped")
+    refresh.add_argument("--since", type=date.fromisoformat, help="first day of the new loads")
+    add(commands.answer, ["model", "requests", "output"])
+    evaluate = add(commands.evaluate, ["scores", "output"])
+    evaluate.add_argument("--outcomes", help="status checks, if the scores have no churned")
+
+
+def _add_streams(add: AddCommand) -> None:
+    add(commands.stream_responses, ["model", "source", "folder"], _polling)
+    add(commands.stream_health, ["model", "source", "folder"], _polling)
+    add(commands.stream_summary, ["source", "folder"], _polling, _lookback)
+    add(commands.stream_daily, ["source", "folder"], _polling)
+    add(commands.stream_scores, ["model", "customers", "source", "folder"], _polling)
+    add(commands.stream_exports, ["source", "folder"], _polling)
+
+
+def _add_queries(add: AddCommand) -> None:
+    queries = available_queries()
+    query = add(commands.query, [])
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    query.add_argument("--data", required=True, help="the folder of <table>.parquet")
+    query.add_argument("--output", help="a new folder for the result; by default show it")
+
+
+def _formats(command: ArgumentParser) -> None:
+    command.add_argument(
         "--format",
         choices=["export", "csv", "parquet"],
         default="export",
         help="export: the standard CSV layouts, validated; csv: any columns, types inferred",
     )
-    inputs.add_argument("--date-format", help="Spark pattern for dates in csv or parquet text")
-    window = argparse.ArgumentParser(add_help=False)
-    window.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_LOOKBACK.as_of)
-    window.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK.days)
-    polling = argparse.ArgumentParser(add_help=False)
-    polling.add_argument("--every", help="such as '1 minute'; by default stop when caught up")
-
-    add(ingest, ["source", "output"]).add_argument("--layout", choices=_LAYOUTS, required=True)
-    add(features, ["customers", "tickets", "output"], inputs, window)
-
-    training = add(train, ["customers", "tickets", "model"], inputs, window)
-    training.add_argument("--model-type", choices=LEARNER_TYPES, default=DEFAULT_OPTIONS.model_type)
-    training.add_argument("--grid", type=json.loads, help='such as \'{"trees": [50, 100]}\'')
-    training.add_argument("--approximate-neighbours", action="store_true")
-    training.add_argument("--parallel-fits", type=int, default=DEFAULT_OPTIONS.parallel_fits)
-    training.add_argument("--seed", type=int, default=DEFAULT_OPTIONS.seed)
-
-    scoring = add(score, ["model", "customers", "tickets", "output"], inputs)
-    scoring.add_argument("--unlabelled", action="store_true", help="the export has no Churned")
-    add(answer, ["model", "requests", "output"])
-    evaluation = add(evaluate, ["scores", "output"])
-    evaluation.add_argument("--outcomes", help="status checks, if the scores have no churned")
-
-    add(stream_responses, ["model", "source", "folder"], polling)
-    add(stream_health, ["model", "source", "folder"], polling)
-    add(stream_summary, ["source", "folder"], polling, window)
-    add(stream_daily, ["source", "folder"], polling)
-    add(stream_scores, ["model", "customers", "source", "folder"], polling)
-    add(stream_exports, ["source", "folder"], polling)
+    command.add_argument("--date-format", help="Spark pattern for dates in csv or parquet text")
 
-    queries = available_queries()
-    ready_made = add(query, [])
-    ready_made.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
-    ready_made.add_argument("name", choices=queries, metavar="name", help="one of those below")
-    ready_made.add_argument("--data", required=True, help="the folder of <table>.parquet")
-    ready_made.add_argument("--output", help="a new folder for the result; by default show it")
-    return parser
 
+def _lookback(command: ArgumentParser) -> None:
+    command.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_LOOKBACK.as_of)
+    command.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK.days)
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("staycast").setLevel(logging.INFO)
-    try:
-        args.run(build_session(args.master), args)
-    except (ModelNotFoundError, ValueError) as error:
-        parser.exit(1, f"staycast: {error}\n")
+
+def _sampling(command: ArgumentParser) -> None:
+    command.add_argument("--approximate-neighbours", action="store_true")
+    command.add_argument("--seed", type=int, default=DEFAULT_OPTIONS.seed)
+
+
+def _polling(command: ArgumentParser) -> None:
+    command.add_argument("--every", help="such as '1 minute'; by default stop when caught up")

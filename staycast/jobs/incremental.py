@@ -14,7 +14,7 @@ from staycast.operators.history import summary_snapshots
 from staycast.operators.joins import lookup_join
 from staycast.operators.tickets import PARTIAL_TOTALS, partial_totals, recent_count, typed_tickets
 from staycast.sources.stored_tables import SnapshotTable, UpsertTable
-from staycast.sources.workspace import cached
+from staycast.sources.workspace import cached, materialize
 
 
 class TicketSummaryTable:
@@ -46,7 +46,7 @@ class TicketSummaryTable:
             "*", F.lit(load_no).alias("first_load"), F.lit(load_no).alias("last_load")
         )
         if self.table.exists():
-            changed = self._add_stored(changed)
+            changed = self._add_stored(materialize(changed))
         self.table.upsert(changed, load_no)
 
     def read(self) -> DataFrame:
@@ -87,7 +87,7 @@ class TicketSummaryTable:
         def add(new: Column, old: Column) -> Column:
             return F.zeroifnull(new) + F.zeroifnull(old)
 
-        stored = self.table.read()
+        stored = self.table.matching(load)
         merged = {name: add(load[name], stored[name]) for name in self._amounts}
         if self.by_category:
             both = F.map_zip_with(
@@ -114,8 +114,10 @@ class ScoreTable:
         """Score every customer, noting any earlier score as ``previous_probability``."""
         scores = self.model.score(customers, tickets).drop("features")
         if self.table.exists():
-            previous = F.col("probability").alias("previous_probability")
-            scores = scores.join(self.table.read().select("row_id", previous), "row_id", "left")
+            previous = self.table.matching(customers).select(
+                "row_id", F.col("probability").alias("previous_probability")
+            )
+            scores = scores.join(previous, "row_id", "left")
         else:
             scores = scores.withColumn("previous_probability", F.lit(None).cast("double"))
         self.table.upsert(scores.withColumn("run_no", F.lit(run_no)), run_no)

@@ -16,12 +16,12 @@ from staycast.sources.requests import (
     request_rows,
 )
 from staycast.sources.tables import write_table
-from staycast.sources.workspace import cached, spread
+from staycast.sources.workspace import cached, materialize, spread
 
 
-def decode_for(requests: DataFrame, schema: FeatureSchema) -> DataFrame:
-    """Decode the customer columns that a schema needs. Only failed requests keep their payload."""
-    decoded = decode_requests(requests, measure_keys(schema.attributes))
+def decode_for(requests: DataFrame, *schemas: FeatureSchema) -> DataFrame:
+    """Decode the customer columns that the schemas need. Only failed requests keep a payload."""
+    decoded = decode_requests(requests, measure_keys([a for s in schemas for a in s.attributes]))
     return decoded.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
 
 
@@ -51,3 +51,37 @@ def answer_request_log(requests: DataFrame, model_location: str, output: str) ->
     with cached(first_deliveries(decode_for(spread(requests), model.schema))) as decoded:
         write_table(failed_requests(decoded), f"{output}/quarantine")
         return write_table(respond(model, decoded), f"{output}/responses")
+
+
+def compare_on_requests(
+    requests: DataFrame, current: ChurnModel, candidate: ChurnModel, per: str = "caller"
+) -> DataFrame:
+    """Replay logged requests against two models: what would a rollout change for each caller?
+
+    Counts the customers whom the candidate newly flags or no longer flags, and measures how far
+    their probabilities move. Each model builds features by its own list.
+    """
+    log = spread(requests.select("request_id", per, "payload"))
+    decoded = decode_for(log, current.schema, candidate.schema).drop("payload")
+    valid = materialize(first_deliveries(decoded.where(F.isnull("error"))))
+    old, new = (
+        model.classifier.score(request_features(valid, model.schema)).select(
+            "request_id", "pos", F.struct("prediction", "probability").alias(name)
+        )
+        for name, model in (("old", current), ("new", candidate))
+    )
+    flip = F.col("new.prediction") - F.col("old.prediction")
+    change = F.col("new.probability") - F.col("old.probability")
+    return (
+        old.join(new, ["request_id", "pos"])
+        .join(valid.select("request_id", per), "request_id")
+        .groupBy(per)
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(F.col("old.prediction") == 1).alias("flagged"),
+            F.count_if(flip > 0).alias("newly_flagged"),
+            F.count_if(flip < 0).alias("no_longer_flagged"),
+            F.avg(change).alias("mean_change"),
+            F.max(F.abs(change)).alias("largest_change"),
+        )
+    )

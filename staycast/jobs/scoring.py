@@ -7,15 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.jobs.features import conform_batch
 from staycast.jobs.ingest import ingest_exports
 from staycast.learning.model import ChurnModel
+from staycast.operators.calibration import Calibrator
 from staycast.sources.csv_exports import CRM_EXPORT, Layout
 from staycast.sources.tables import write_table
 
 
 def write_scores(
-    model: ChurnModel, customers: DataFrame, tickets: DataFrame, output: str
+    model: ChurnModel,
+    customers: DataFrame,
+    tickets: DataFrame,
+    output: str,
+    calibrator: Calibrator | None = None,
 ) -> DataFrame:
-    """Write ``scores``: each customer row with its features, ``prediction`` and ``probability``."""
+    """Write ``scores``: each customer row with its features, ``prediction`` and ``probability``.
+
+    Rows without a bundle flag cannot be scored and go to ``quarantine``.
+    """
     scores = model.classifier.score(conform_batch(customers, tickets, model.schema, output))
+    if calibrator:
+        scores = calibrator.apply(scores)
     return write_table(scores.drop("features"), f"{output}/scores")
 
 

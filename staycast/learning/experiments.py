@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.draws import random_fraction
 from staycast.functions.vectors import pick
 from staycast.learning.learners import (
     BoostedTrees,
@@ -34,8 +35,12 @@ REBALANCING_STRATEGIES = {
     "weights": with_class_weights,
 }
 
+TRAINING_SHARES = (0.125, 0.25, 0.5, 1.0)
 
-def out_of_fold_scores(matrix: DataFrame, learner: Learner, folds: int = DEFAULT_FOLDS) -> DataFrame:
+
+def out_of_fold_scores(
+    matrix: DataFrame, learner: Learner, folds: int = DEFAULT_FOLDS
+) -> DataFrame:
     """Score every row with a model fitted on the other folds.
 
     Oversampling happens after a fold is set aside, so no row is even the parent of a synthetic
@@ -91,26 +96,49 @@ def compare_model_types(holdout: Holdout, learners: Sequence[Learner]) -> DataFr
     )
 
 
-def compare_rebalancing(holdout: Holdout, learner: Learner) -> DataFrame:
-    """Fit the same settings without balancing, with oversampling and with class weights."""
+def compare_training_sets(
+    holdout: Holdout, learner: Learner, variants: Mapping[str, Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Fit the same settings on each named variant of the training rows; adds ``fitted_rows``."""
     spark = holdout.rows.sparkSession
 
-    def run(strategy: str) -> tuple[Classifier, int]:
-        rows = REBALANCING_STRATEGIES[strategy](holdout.train)
+    def run(name: str) -> tuple[Classifier, int]:
+        rows = variants[name](holdout.train)
         return fit(rows, learner), rows.count()
 
-    runs = [partial(run, strategy) for strategy in REBALANCING_STRATEGIES]
-    classifiers, sizes = zip(*side_by_side(spark, runs))
-    quality = compare_classifiers(holdout.test, dict(zip(REBALANCING_STRATEGIES, classifiers)))
-    fitted = small_table(
-        spark, zip(REBALANCING_STRATEGIES, sizes), "strategy string, fitted_rows bigint"
-    )
-    return fitted.join(quality.withColumnRenamed("name", "strategy"), "strategy")
+    classifiers, sizes = zip(*side_by_side(spark, [partial(run, name) for name in variants]))
+    quality = compare_classifiers(holdout.test, dict(zip(variants, classifiers)))
+    fitted = small_table(spark, zip(variants, sizes), "name string, fitted_rows bigint")
+    return fitted.join(quality, "name")
+
+
+def compare_rebalancing(holdout: Holdout, learner: Learner) -> DataFrame:
+    """Fit the same settings without balancing, with oversampling and with class weights."""
+    comparison = compare_training_sets(holdout, learner, REBALANCING_STRATEGIES)
+    return comparison.withColumnRenamed("name", "strategy")
+
+
+def learning_curve(
+    holdout: Holdout, learner: Learner, shares: Sequence[float] = TRAINING_SHARES
+) -> DataFrame:
+    """Quality on all test rows after fitting on growing random shares of the training rows.
+
+    Each share contains the smaller ones. A curve that still rises at the end asks for more
+    labelled customers; a flat one for better features.
+    """
+    draw = random_fraction(learner.seed, "learning-curve", "row_id")
+
+    def sample(share: float, train: DataFrame) -> DataFrame:
+        return train.where(draw < share)
+
+    variants = {str(share): partial(sample, share) for share in shares}
+    curve = compare_training_sets(holdout, learner, variants)
+    return curve.select(F.col("name").cast("double").alias("share"), *curve.drop("name").columns)
 
 
 def boosting_curve(holdout: Holdout, learner: BoostedTrees) -> DataFrame:
     """Training and test log loss after each tree; the lowest test loss marks when to stop."""
-    train, test = TrainingSet.of(holdout.train, learner), TrainingSet.of(holdout.test, learner)
+    train, test = (TrainingSet.of(part, learner) for part in (holdout.train, holdout.test))
     ensemble = train.fit(learner).ensemble
     # MLlib defines its logistic loss as twice the log loss.
     train_losses, test_losses = (

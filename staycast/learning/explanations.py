@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.draws import DEFAULT_SEED, random_key
@@ -27,12 +27,12 @@ TYPICAL_PERCENTILES = (10, 30, 50, 70, 90)
 
 def split_importance(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """Each feature's share of the gain of the model's splits, with its rank."""
-    importances = model.classifier.importances()
+    importances, names = model.classifier.importances(), model.schema.names
     ranked = sorted(range(len(importances)), key=lambda number: (-importances[number], number))
     return small_table(
         spark,
         [
-            (model.model_type, number, model.schema.features[number].name, importances[number], rank)
+            (model.model_type, number, names[number], importances[number], rank)
             for rank, number in enumerate(ranked, start=1)
         ],
         "model_type string, feature_no int, feature string, importance double, importance_rank int",
@@ -120,7 +120,8 @@ def partial_dependence(model: ChurnModel, rows: DataFrame) -> DataFrame:
     scored = materialize(spread(model.classifier.score(rows).select("features", "probability")))
     return (
         _rescore(model, scored, settings)
-        .groupBy("feature", F.col("value").alias("feature_value"), F.col("level").alias("level_value"))
+        .withColumnsRenamed({"value": "feature_value", "level": "level_value"})
+        .groupBy("feature", "feature_value", "level_value")
         .agg(
             F.count("*").alias("customers"),
             F.avg("probability").alias("mean_probability"),
@@ -138,50 +139,48 @@ def prediction_reasons(
     values typical of the ``background`` rows instead of their own. ``reasons``, ``reason_values``
     and ``reason_effects`` run in step, strongest first, and are empty if nothing raised it.
     """
-    schema = model.schema
     background = materialize(background.select("features", *CATEGORICAL_COLUMNS))
     importances = model.classifier.importances()
-    settings = [
-        setting
-        for setting in observed_settings(background, schema, TYPICAL_PERCENTILES)
-        if any(importances[setting.position : setting.position + len(setting.entries)])
-    ]
-    scored = materialize(
-        scored.select("row_id", "customerid", "features", "probability", *CATEGORICAL_COLUMNS)
+    typical = observed_settings(background, model.schema, TYPICAL_PERCENTILES)
+    used = [s for s in typical if any(importances[s.position : s.position + len(s.entries)])]
+    # A model without splits has no reasons to give, but its customers are still listed.
+    settings = used or typical[:1]
+    shown = ("row_id", "customerid", "actual")
+    own_value = F.when(F.isnull("level"), F.col("own")[F.col("position")])
+    own_level = F.coalesce(
+        *[F.when(F.col("feature") == source, F.col(source)) for source in CATEGORICAL_COLUMNS]
     )
     effect = F.sum(F.col("weight") * (F.col("actual") - F.col("probability")))
-    strongest_first = F.sort_array(F.collect_list(F.struct("effect", "feature", "position")), False)
-    found = (
-        _rescore(model, spread(scored.select("row_id", "features", "probability")), settings)
-        .groupBy("row_id", "feature", "position")
-        .agg(effect.alias("effect"))
-        .where(F.col("effect") > 0)
-        .groupBy("row_id")
-        .agg(F.slice(strongest_first, 1, count).alias("found"))
+    value = F.coalesce(F.col("own_value").cast("string"), own_level).alias("value")
+    raised = F.when(F.col("effect") > 0, F.struct("effect", "feature", value))
+    # Partitioned by row beforehand, a row's many variants are summed where they are scored.
+    customers = scored.select(
+        "row_id", "customerid", "features", "probability", *CATEGORICAL_COLUMNS
+    ).repartition(_shuffle_partitions(scored), "row_id")
+    return (
+        _rescore(model, customers, settings)
+        .groupBy(*shown, *CATEGORICAL_COLUMNS, "feature")
+        .agg(effect.alias("effect"), F.max(own_value).alias("own_value"))
+        .groupBy(*shown)
+        .agg(F.slice(F.sort_array(F.collect_list(raised), asc=False), 1, count).alias("found"))
+        .select(
+            "row_id",
+            "customerid",
+            F.col("actual").alias("probability"),
+            F.col("found.feature").alias("reasons"),
+            F.col("found.value").alias("reason_values"),
+            F.col("found.effect").alias("reason_effects"),
+        )
     )
 
-    def own_value(reason: Column) -> Column:
-        number = F.col("features")[reason.position].cast("string")
-        value = F.when(~reason.feature.isin(*CATEGORICAL_COLUMNS), number)
-        for source in CATEGORICAL_COLUMNS:
-            value = value.when(reason.feature == source, F.col(source))
-        return value
-
-    lists = {
-        "reasons": F.col("found.feature"),
-        "reason_values": F.transform("found", own_value),
-        "reason_effects": F.col("found.effect"),
-    }
-    return scored.join(found, "row_id", "left").select(
-        "row_id",
-        "customerid",
-        "probability",
-        *[F.coalesce(values, F.array()).alias(name) for name, values in lists.items()],
-    )
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    """Asking for these by number stops Spark from merging partitions that are small but costly."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _rescore(model: ChurnModel, scored: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-    """Score each row under each setting, keeping its real probability as ``actual``."""
+    """Score each row under each setting, keeping its ``own`` vector and ``actual`` score."""
     as_json = json.dumps([setting._asdict() for setting in settings])
     listed = F.from_json(
         F.lit(as_json),
@@ -189,8 +188,8 @@ def _rescore(model: ChurnModel, scored: DataFrame, settings: Sequence[Setting])
         "position: int, entries: array<double>>>",
     )
     variants = (
-        scored.withColumnRenamed("probability", "actual")
+        scored.withColumnsRenamed({"features": "own", "probability": "actual"})
         .select("*", F.inline(listed))
-        .withColumn("features", overwrite("features", F.col("position"), F.col("entries")))
+        .withColumn("features", overwrite("own", F.col("position"), F.col("entries")))
     )
     return model.classifier.score(variants)

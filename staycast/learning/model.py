@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -36,6 +38,14 @@ class ChurnModel:
     def parameters(self) -> dict[str, float]:
         return asdict(self.classifier.learner)
 
+    def as_of(self, day: date) -> ChurnModel:
+        """The same model, counting recent tickets back from ``day`` instead of its training date.
+
+        Use this on later data, or the span of recent tickets grows as the model ages.
+        """
+        lookback = replace(self.schema.lookback, as_of=day)
+        return replace(self, schema=replace(self.schema, lookback=lookback))
+
     def score(
         self, customers: DataFrame, tickets: DataFrame, keys: Sequence[str] = ("customerid",)
     ) -> DataFrame:
@@ -79,3 +89,11 @@ class ChurnModel:
         if ensemble.numFeatures != len(schema.features):
             raise ModelNotFoundError(f"The model at {saved.path} does not fit its feature list.")
         return cls(schema, Classifier(learner, ensemble), saved.number)
+
+
+def model_versions(spark: SparkSession, location: str) -> dict[int, dict[str, Any]]:
+    """The ``model_type`` and ``parameters`` of each saved version, newest first."""
+    return {
+        version.number: files.read_json(spark, f"{version.path}/model.json")
+        for version in VersionedFolder(spark, location).newest_first()
+    }

@@ -139,9 +139,9 @@ def retrain_with_outcomes(
         "crm_new": (screen_labelled(with_outcomes(scored[0], checks)).usable, scored[1]),
     }
     parts = [
-        build_features(customers, tickets, schema).select(
-            F.lit(source).alias("source"), F.col("row_id").alias("source_row"), "features", "churned"
-        )
+        build_features(customers, tickets, schema)
+        .withColumnRenamed("row_id", "source_row")
+        .select(F.lit(source).alias("source"), "source_row", "features", "churned")
         for source, (customers, tickets) in cohorts.items()
     ]
     combined = materialize(reduce(DataFrame.unionByName, parts))

@@ -6,14 +6,20 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.names import quoted
 from staycast.functions.numeric import finite, is_finite, total
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback, moment
 from staycast.operators.feature_schema import CATEGORICAL_COLUMNS, level_values
 from staycast.operators.joins import lookup_join
-from staycast.operators.tickets import recent_count, typed_tickets
+from staycast.operators.tickets import (
+    TICKET_COLUMNS,
+    recent_count,
+    summarise_tickets,
+    typed_tickets,
+)
 from staycast.sources.tables import small_table
 
 MEASURES = ("tenure_months", "monthly_charge", "data_usage_gb", "account_balance")
@@ -119,6 +125,55 @@ def tickets_of(tickets: DataFrame, holders: DataFrame) -> DataFrame:
     return lookup_join(tickets, holders.select("customerid"), ["customerid"], "left_semi")
 
 
+def repeated_customers(customers: DataFrame) -> DataFrame:
+    """The customers with several rows, and the ``differing_columns`` in which those disagree.
+
+    Each of the rows is trained on and scored separately, so such a customer can end up on both
+    sides of a split, with two labels or with two scores. Null counts as a value.
+    """
+    compared = [name for name in customers.columns if name.lower() not in ("row_id", "customerid")]
+    # Hashes have a fixed width and are never null, so text columns need no sorting aggregate.
+    hashes = {name: F.xxhash64(quoted(name)) for name in compared}
+    differing = [F.when(F.min(value) != F.max(value), name) for name, value in hashes.items()]
+    return (
+        customers.where(F.isnotnull("customerid"))
+        .groupBy("customerid")
+        .agg(
+            F.count("*").alias("customer_rows"),
+            F.array_compact(F.array(*differing)).alias("differing_columns"),
+        )
+        .where(F.col("customer_rows") > 1)
+    )
+
+
+def latest_tickets(tickets: DataFrame) -> DataFrame:
+    """Each ticket as it was last loaded. Rows without an id cannot be matched, and all stay.
+
+    Rows loaded together are told apart by their values, so the choice is repeatable. Spark applies
+    the rank limit before the shuffle too, so a ticket may be resent any number of times.
+    """
+    newest_first = [F.desc(name) for name in ("loaded_at", *TICKET_COLUMNS)]
+    age = F.row_number().over(Window.partitionBy("ticketid").orderBy(*newest_first))
+    latest = tickets.where(F.isnotnull("ticketid")).withColumn("_age", age).where("_age = 1")
+    return latest.drop("_age").unionByName(tickets.where(F.isnull("ticketid")))
+
+
+def resent_ticket_impact(tickets: DataFrame, lookback: Lookback = DEFAULT_LOOKBACK) -> DataFrame:
+    """The customers whose features count a ticket more than once.
+
+    Each measure of the ticket summary comes with a ``corrected_`` twin over
+    :func:`latest_tickets`. Train on those if the differences matter.
+    """
+    counted = summarise_tickets(tickets, lookback)
+    twins = {name: f"corrected_{name}" for name in counted.columns if name != "customerid"}
+    corrected = summarise_tickets(latest_tickets(tickets), lookback).withColumnsRenamed(twins)
+    return (
+        counted.join(corrected, "customerid", "left")
+        .fillna(0, subset=[twin for name, twin in twins.items() if name != "avg_res_time"])
+        .where(F.col("corrected_total_tickets") < F.col("total_tickets"))
+    )
+
+
 def alignment_report(
     training: tuple[DataFrame, DataFrame], scoring: tuple[DataFrame, DataFrame]
 ) -> DataFrame:

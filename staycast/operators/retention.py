@@ -19,7 +19,8 @@ def top_risk_customers(
     ``count`` rows of a group from each other task, however large the group is.
     """
     copy_no = F.row_number().over(Window.partitionBy("customerid").orderBy("row_id"))
-    risk_rank = F.row_number().over(Window.partitionBy(per).orderBy(F.desc("probability"), "row_id"))
+    riskiest_first = Window.partitionBy(per).orderBy(F.desc("probability"), "row_id")
+    risk_rank = F.row_number().over(riskiest_first)
     return (
         scores.where(F.isnotnull("customerid"))
         .withColumn("copy_no", copy_no)
@@ -42,7 +43,7 @@ def expected_churn(scores: DataFrame, per: str = "customer_location_postcode") -
 
 
 def with_outcomes(customers: DataFrame, checks: DataFrame) -> DataFrame:
-    """Set ``churned`` from later status checks: 1 if any saw the customer gone, null if none saw."""
+    """Set ``churned`` from later status checks: 1 if any saw the customer gone, null if unknown."""
     outcomes = (
         checks.where(F.isnotnull("customerid"))
         .groupBy("customerid")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.numeric import total
@@ -67,6 +67,26 @@ def churn_by_ticket_category(customers: DataFrame, tickets: DataFrame) -> DataFr
     )
 
 
+def tenure_survival(customers: DataFrame, per: str = "contract_type") -> DataFrame:
+    """The share of each group that outlasts each month of tenure (Kaplan and Meier, 1958).
+
+    A churned customer counts as having left at their tenure, and any other as observed up to it.
+    Customers are counted per month first, so the windows see one row per month of a group.
+    """
+    months = (
+        customers.where(F.isnotnull("churned") & (F.col("tenure_months") >= 0))
+        .groupBy(per, "tenure_months")
+        .agg(*_churn_counts())
+    )
+    so_far = Window.partitionBy(per).orderBy("tenure_months")
+    from_here_on = Window.partitionBy(per).orderBy(F.desc("tenure_months"))
+    return (
+        months.withColumn("at_risk", F.sum("customers").over(from_here_on))
+        .withColumn("hazard", F.col("churners") / F.col("at_risk"))
+        .withColumn("survival", F.product(1 - F.col("hazard")).over(so_far))
+    )
+
+
 def _churn_counts() -> list[Column]:
     churned = F.col("churned").cast("boolean")
     return [F.count("*").alias("customers"), F.count_if(churned).alias("churners")]

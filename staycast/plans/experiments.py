@@ -39,6 +39,13 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.boosting_curve(holdout, BoostedTrees(trees=200))
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test quality against the number of training rows: would more labelled customers help?"""
+    holdout, _ = labelled_holdout(spark, data_dir)
+    curve = experiments.learning_curve(holdout, SCORING_LEARNER)
+    return curve.select("share", "fitted_rows", *_QUALITY)
+
+
 def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test quality as the feature list is halved again and again by importance."""
     return experiments.eliminate_features(*labelled_holdout(spark, data_dir), BoostedTrees())

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.learning.learners import BoostedTrees, Learner
+from staycast.learning.learners import BoostedTrees, Learner, fit_each
+from staycast.learning.model import ChurnModel
 from staycast.learning.training import Holdout, train_untuned
 from staycast.operators.feature_schema import FeatureSchema
 from staycast.operators.features import TrainingData, training_data
 from staycast.sources.tables import read_table
-from staycast.sources.workspace import run_folder
+from staycast.sources.workspace import materialize, run_folder
 
 # The model behind the scoring queries. A few trees with a large step rank customers almost as
 # well as a hundred with a small one, and take an eighth of the passes over the data.
 SCORING_LEARNER = BoostedTrees(trees=12, max_depth=3, learning_rate=0.4)
 
+# Its would-be successor in the rollout queries: more trees, each with fewer interactions.
+CANDIDATE_LEARNER = BoostedTrees(trees=18, max_depth=2, learning_rate=0.4)
+
 
 def labelled_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The customers to learn from, and their tickets."""
@@ -42,3 +46,10 @@ def publish_scoring_model(
     location = run_folder(spark, "model")
     train_untuned(*labelled_tables(spark, data_dir), learner).save(spark, location)
     return location
+
+
+def current_and_candidate(spark: SparkSession, data_dir: str) -> list[ChurnModel]:
+    """The scoring model and its would-be successor, both trained on all labelled customers."""
+    data = labelled_data(spark, data_dir)
+    fitted = fit_each(materialize(data.matrix), [SCORING_LEARNER, CANDIDATE_LEARNER])
+    return [ChurnModel(data.schema, classifier) for classifier in fitted]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.operators import profiling, segments
 from staycast.operators.features import build_features, screen_for_scoring, screen_labelled
 from staycast.plans.inputs import labelled_data, labelled_tables, new_tables
+from staycast.sources.tables import read_table
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,8 @@ def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_by_ticket_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of the customers who raised each kind of ticket, against that of the rest."""
     return segments.churn_by_ticket_category(*labelled_tables(spark, data_dir))
+
+
+def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention curve of each contract type: when in their tenure customers leave."""
+    return segments.tenure_survival(read_table(spark, data_dir, "crm"))

@@ -93,3 +93,16 @@ SELECT ticket_category, count(churned) FILTER (raised) AS customers,
        churn_rate / nullif(other_churn_rate, 0) AS relative_risk
 FROM flagged GROUP BY ticket_category
 """
+
+TENURE_SURVIVAL_SQL = """
+WITH months AS (
+    SELECT contract_type, tenure_months, count(*) AS customers,
+           count(*) FILTER (churned) AS churners,
+           (sum(count(*)) OVER (PARTITION BY contract_type ORDER BY tenure_months DESC))::BIGINT
+               AS at_risk
+    FROM crm WHERE churned IS NOT NULL AND tenure_months >= 0 GROUP BY 1, 2)
+SELECT *, churners / at_risk AS hazard,
+       product(1 - churners / at_risk) OVER (PARTITION BY contract_type ORDER BY tenure_months)
+           AS survival
+FROM months
+"""

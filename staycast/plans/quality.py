@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.jobs.features import write_orphans
-from staycast.operators.quality import alignment_report, quality_report
+from staycast.operators import quality
 from staycast.plans.inputs import labelled_tables, new_tables
 from staycast.sources.csv_exports import (
     CRM_EXPORT,
@@ -24,8 +24,8 @@ from staycast.sources.workspace import run_folder
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many input rows would be rejected, dropped or would silently distort features."""
-    labelled = quality_report(*labelled_tables(spark, data_dir), names=("crm", "tickets"))
-    new = quality_report(*new_tables(spark, data_dir), names=("crm_new", "tickets_new"))
+    labelled = quality.quality_report(*labelled_tables(spark, data_dir), names=("crm", "tickets"))
+    new = quality.quality_report(*new_tables(spark, data_dir), names=("crm_new", "tickets_new"))
     return labelled.union(new)
 
 
@@ -34,9 +34,19 @@ def orphan_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_orphans(*labelled_tables(spark, data_dir), run_folder(spark, "orphans"))
 
 
+def repeated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that the export lists more than once, and the columns in which it disagrees."""
+    return quality.repeated_customers(read_table(spark, data_dir, "crm"))
+
+
+def resent_ticket_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose ticket features are inflated by resent tickets, with corrected values."""
+    return quality.resent_ticket_impact(read_table(spark, data_dir, "tickets"))
+
+
 def schema_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and levels that scoring the new customers would silently fill or drop."""
-    return alignment_report(labelled_tables(spark, data_dir), new_tables(spark, data_dir))
+    return quality.alignment_report(labelled_tables(spark, data_dir), new_tables(spark, data_dir))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

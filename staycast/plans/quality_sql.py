@@ -1,6 +1,7 @@
 """The results of :mod:`staycast.plans.quality`, stated in DuckDB SQL."""
 
 from staycast.functions.parsing import NULL_TEXTS
+from staycast.plans.features_sql import TICKET_MEASURES, TICKET_SUMMARY_SQL
 from staycast.sources.csv_exports import CRM_EXPORT, TICKETS_EXPORT, Layout
 
 DATE_PATTERN = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
@@ -57,6 +58,34 @@ SELECT customerid, count(*) AS ticket_rows,
 FROM tickets ANTI JOIN crm USING (customerid) GROUP BY customerid
 """
 
+REPEATED_CUSTOMERS_SQL = """
+WITH variety AS (
+    SELECT customerid, count(*) AS customer_rows,
+           count(DISTINCT [COLUMNS(* EXCLUDE (row_id, customerid))])
+    FROM crm WHERE customerid IS NOT NULL GROUP BY customerid HAVING count(*) > 1),
+places AS (SELECT column_name, row_number() OVER () AS place FROM (DESCRIBE crm))
+SELECT customerid, customer_rows,
+       coalesce(list(column_name ORDER BY place) FILTER (n > 1), []) AS differing_columns
+FROM (UNPIVOT variety ON COLUMNS(* EXCLUDE (customerid, customer_rows))
+      INTO NAME column_name VALUE n) JOIN places USING (column_name)
+GROUP BY customerid, customer_rows
+"""
+
+RESENT_TICKET_IMPACT_SQL = f"""
+WITH latest AS (
+    FROM tickets QUALIFY ticketid IS NULL OR 1 = row_number() OVER (
+        PARTITION BY ticketid
+        ORDER BY loaded_at DESC, customerid DESC, date_created DESC, ticket_category DESC,
+                 resolution_time_hours DESC, was_reopened DESC))
+SELECT s.*, coalesce(c.total_tickets, 0) AS corrected_total_tickets,
+       c.avg_res_time AS corrected_avg_res_time,
+       coalesce(c.reopened_tkt_count, 0) AS corrected_reopened_tkt_count,
+       coalesce(c.tickets_last_90_days, 0) AS corrected_tickets_last_90_days
+FROM ({TICKET_SUMMARY_SQL}) s
+LEFT JOIN (SELECT customerid, {TICKET_MEASURES} FROM latest GROUP BY ALL) c USING (customerid)
+WHERE s.total_tickets <> corrected_total_tickets
+"""
+
 
 def _level_counts(customers: str, tickets: str) -> str:
     return f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.jobs import requests
 from staycast.operators.feature_schema import FeatureSchema
-from staycast.plans.inputs import labelled_tables, publish_scoring_model
+from staycast.plans.inputs import current_and_candidate, labelled_tables, publish_scoring_model
 from staycast.sources.requests import decode_requests, first_deliveries, request_rows
 from staycast.sources.tables import read_table, write_table
 from staycast.sources.workspace import materialize, run_folder, spread
@@ -47,6 +47,12 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rollout_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller, how the logged requests' answers would change under a candidate model."""
+    log = read_table(spark, data_dir, "api_requests")
+    return requests.compare_on_requests(log, *current_and_candidate(spark, data_dir))
+
+
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "api_requests").select("request_id", "payload"))
 

@@ -65,10 +65,10 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 
 def measure_keys(attributes: Sequence[str]) -> list[str]:
-    """The payload keys that carry a model's numeric customer columns."""
-    spelling = {key.lower(): key for key in STANDARD_MEASURES}
-    fixed = {key.name.lower() for key in _CUSTOMER_KEYS}
-    return [spelling.get(name.lower(), name) for name in attributes if name.lower() not in fixed]
+    """The distinct payload keys that carry the given numeric customer columns."""
+    spelling = {key.lower(): key for key in (*attributes, *STANDARD_MEASURES)}
+    wanted = {name.lower() for name in attributes} - {key.name.lower() for key in _CUSTOMER_KEYS}
+    return [key for name, key in spelling.items() if name in wanted]
 
 
 def decode_requests(

@@ -11,7 +11,7 @@ from datetime import date
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,6 +100,18 @@ class UpsertTable(_StoredTable):
         self._require_written()
         return self._merge(*self._live_versions())
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``.
+
+        Join a load to these rather than to :meth:`read`. An outer join would shuffle the whole
+        table for every load; here Spark broadcasts the keys of a small one, and only scans.
+        """
+        stored, wanted = self.read(), rows.select(*self.keys)
+        return stored.join(wanted, self._same_key(stored, wanted), "left_semi")
+
+    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
+        return [left[key].eqNullSafe(right[key]) for key in self.keys]
+
     def _live_versions(self) -> tuple[Version | None, list[Version]]:
         """The last snapshot and the changes written since."""
         changes = []
@@ -125,8 +137,8 @@ class UpsertTable(_StoredTable):
             .where(F.col("_age") == 1)
             .drop("_version", "_age")
         )
-        same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
-        return stored.join(changed, same_key, "left_anti").unionByName(changed)
+        unchanged = stored.join(changed, self._same_key(stored, changed), "left_anti")
+        return unchanged.unionByName(changed)
 
 
 class SnapshotTable(_StoredTable):

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from staycast.functions.numeric import total
 from staycast.sources.csv_exports import TICKETS_EXPORT, accepted_rows, parse_lines, rejected_lines
 from staycast.sources.stored_tables import AppendTable
+from staycast.sources.tables import small_table
 from staycast.sources.workspace import cached
 from staycast.streaming.base import StreamJob
 
+LOAD_LOG_SCHEMA = (
+    "file_name string, accepted bigint, rejected bigint, "
+    "first_created timestamp_ntz, last_created timestamp_ntz"
+)
+
 
 class TicketExportStream(StreamJob):
     """Appends each file's good lines to ``tickets`` and its bad ones to ``quarantine``, once.
@@ -37,6 +43,8 @@ class TicketExportStream(StreamJob):
 
     def read(self) -> DataFrame:
         """The load log: per file, its accepted and rejected lines and the dates that it covers."""
+        if not self.load_log.exists():
+            return small_table(self.spark, [], LOAD_LOG_SCHEMA)
         return self.load_log.read()
 
 

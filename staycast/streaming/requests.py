@@ -39,8 +39,8 @@ class RequestScoringStream(StreamJob):
         return decode_for(requests, self.model.schema).drop("payload")
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        responses = respond(self.model, batch).withColumn("model_version", F.lit(self.model.version))
-        self.responses.append(responses, batch_no)
+        version = F.lit(self.model.version).alias("model_version")
+        self.responses.append(respond(self.model, batch).select("*", version), batch_no)
 
     def read(self) -> DataFrame:
         return self.responses.read()
@@ -68,12 +68,12 @@ class RequestHealthStream(StreamJob):
             "customers": F.array_size("crm"),
             "unseen_level_customers": F.array_size(F.filter("crm", self._has_unseen_level)),
         }
-        requests = decode_requests(first_deliveries(source)).select(
-            *keys, *[count.alias(name) for name, count in per_request.items()]
+        counted = decode_requests(source).select(
+            "request_id", *keys, *[count.alias(name) for name, count in per_request.items()]
         )
         return (
             source.select(*keys, F.lit(1).alias("deliveries"))
-            .unionByName(requests, allowMissingColumns=True)
+            .unionByName(first_deliveries(counted), allowMissingColumns=True)
             .groupBy(*self.counts.keys)
             .agg(*[total(name).alias(name) for name in ("deliveries", *per_request)])
         )

@@ -14,15 +14,32 @@ CUSTOMERS_SCHEMA = (
 )
 
 
-def customer(row_id, customerid, contract="Monthly", plan="Same", bundled=True, charge=10.0, **rest):
-    postcode, churned = rest.get("postcode", "0800"), rest.get("churned", False)
+def customer(
+    row_id,
+    customerid,
+    contract="Monthly",
+    plan="Same",
+    bundled=True,
+    charge=10.0,
+    *,
+    postcode="0800",
+    churned=False,
+):
     return (row_id, customerid, postcode, contract, plan, bundled, charge, churned)
 
 
-def ticket(ticketid, customerid, created="2025-08-01", category="Billing", hours=1.0, **rest):
-    loaded = datetime.fromisoformat(rest.get("loaded", "2025-08-02"))
-    created = created and datetime.fromisoformat(created)
-    return (ticketid, customerid, created, category, hours, rest.get("reopened"), "note", loaded)
+def ticket(
+    ticketid,
+    customerid,
+    created="2025-08-01",
+    category="Billing",
+    hours=1.0,
+    *,
+    reopened=None,
+    loaded="2025-08-02",
+):
+    created, loaded = (text and datetime.fromisoformat(text) for text in (created, loaded))
+    return (ticketid, customerid, created, category, hours, reopened, "note", loaded)
 
 
 def request(request_id, payload, received="2025-08-26", caller="desk"):

@@ -8,6 +8,7 @@ from staycast.learning.training import Holdout
 from staycast.plans.inputs import labelled_data
 from staycast.session import build_session
 from tests.comparison import data_dir
+from tests.odd_tables import write_odd_tables
 
 SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
@@ -34,6 +35,22 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_table_plans(configure):
+    """Plan small tables as large ones would be: in many partitions and without broadcasts."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return data_dir("sf0.001")
@@ -44,6 +61,11 @@ def medium_dir():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def labelled(spark, medium_dir):
     return labelled_data(spark, medium_dir)

@@ -1,12 +1,23 @@
 """The jobs end to end, as a user runs them. The grids are small ones given on the command line."""
 
+import os
+import subprocess
+import sys
+from dataclasses import replace
+from datetime import date
+from pathlib import Path
+
 import pytest
 
+import staycast
 from staycast import ChurnModel
 from staycast.cli import main
-from staycast.sources.tables import table_path
+from staycast.operators.tickets import summarise_tickets
+from staycast.plans.inputs import new_tables
+from staycast.sources.stored_tables import SnapshotTable, UpsertTable
+from staycast.sources.tables import read_table, table_path
 from tests import brute_force
-from tests.comparison import run_sql
+from tests.comparison import assert_same_frames, run_sql
 
 
 def run(command, **options):
@@ -14,6 +25,10 @@ def run(command, **options):
     main([*command.split(), *flags])
 
 
+def paths(folder, **tables):
+    return {option: table_path(folder, table) for option, table in tables.items()}
+
+
 @pytest.fixture(scope="module")
 def exports(medium_dir, tmp_path_factory):
     """The two CSV exports as folders of files."""
@@ -48,6 +63,11 @@ def test_train_score_and_evaluate_exports(spark, exports, tmp_path, capsys):
     quality = spark.read.parquet(f"{tmp_path}/reports/ranking_quality").first()
     assert quality.roc_auc == pytest.approx(brute_force.scored_auc(scores))
 
+    options = {"model": tmp_path / "model", "calibrator": tmp_path / "reports/calibrator"}
+    run("score", **exports, **options, output=tmp_path / "again")
+    again = spark.read.parquet(f"{tmp_path}/again/scores").collect()
+    assert sum(row.calibrated for row in again) == pytest.approx(sum(r.churned for r in scores))
+
 
 def test_train_a_forest_on_csv_files_with_their_own_columns(spark, tmp_path):
     # Made-up customers with text ids, a numeric column of their own and day-first dates.
@@ -93,3 +113,71 @@ def test_scoring_without_a_model_says_so(spark, small_dir, tmp_path, capsys):
         )
     assert "no trained model" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
+
+
+def test_scoring_at_a_later_date_moves_the_recent_span(spark, small_dir, model_location, tmp_path):
+    tables = paths(small_dir, customers="crm_new", tickets="tickets_new")
+    options = {"format": "parquet", "as_of": "2030-01-01", "model": model_location}
+    run("score", **tables, **options, output=tmp_path)
+    scores = spark.read.parquet(f"{tmp_path}/scores").collect()
+    assert any(row.total_tickets for row in scores)
+    assert not any(row.tickets_last_90_days for row in scores)
+
+
+def test_retrain_preview_promote_and_roll_back(spark, odd_dir, model, tmp_path, capsys):
+    live, trial = str(tmp_path / "live"), str(tmp_path / "trial")
+    first = replace(model, classifier=model.classifier.first_trees(2)).save(spark, live)
+    run("promote", candidate=live, model=trial)
+    tables = paths(odd_dir, customers="crm", tickets="tickets", outcomes="churn_outcomes")
+    added = paths(odd_dir, new_customers="crm_new", new_tickets="tickets_new")
+    run("retrain", **tables, **added, model=trial)
+    log = paths(odd_dir, requests="api_requests")
+    run("preview", **log, model=live, candidate=trial, output=tmp_path / "changes")
+    assert spark.read.parquet(f"{tmp_path}/changes").where("largest_change > 0").count() > 0
+
+    run("promote", candidate=trial, model=live)
+    assert "count_a.b" in ChurnModel.load(spark, live).schema.names
+    run("promote", candidate=live, version=1, model=live)
+    assert ChurnModel.load(spark, live).schema == first.schema
+    capsys.readouterr()
+    run("versions", model=live)
+    assert [line[:9] for line in capsys.readouterr().out.splitlines()] == [
+        f"{number} boosted" for number in (3, 2, 1)
+    ]
+
+
+def test_stored_tables_are_kept_by_numbered_runs(spark, small_dir, model, model_location, tmp_path):
+    tickets = paths(small_dir, tickets="tickets_new")
+    for _ in range(2):
+        run("merge --load-no 1", **tickets, table=tmp_path / "summary")
+    counts = ["customerid", "total_tickets"]
+    assert_same_frames(
+        UpsertTable(spark, f"{tmp_path}/summary", ["customerid"]).read().select(counts),
+        summarise_tickets(read_table(spark, small_dir, "tickets_new")).select(counts),
+    )
+
+    run("backfill --as-of 2025-03-31 --months 2", **tickets, table=tmp_path / "past")
+    days = SnapshotTable(spark, f"{tmp_path}/past").read().select("as_of").distinct()
+    assert sorted(days.collect()) == [(date(2025, 2, 28),), (date(2025, 3, 31),)]
+
+    inputs = {**tickets, **paths(small_dir, customers="crm_new"), "model": model_location}
+    run("refresh --run-no 1", **inputs, table=tmp_path / "scores")
+    run("refresh --run-no 2 --since 2025-08-18", **inputs, table=tmp_path / "scores")
+    assert_same_frames(
+        UpsertTable(spark, f"{tmp_path}/scores", ["row_id"]).read().select("row_id", "probability"),
+        model.score(*new_tables(spark, small_dir)).select("row_id", "probability"),
+    )
+
+
+def test_executors_do_not_need_the_package(large_dir, tmp_path):
+    """Started from another folder, only the submitting process can import the package."""
+    home = str(Path(staycast.__file__).parents[1])
+    script = f"import sys; sys.path.insert(0, {home!r}); from staycast.cli import main; main()"
+    tables = paths(large_dir, customers="crm", tickets="tickets")
+    arguments = ["--master=local[4]", "prepare", "--format=parquet", f"--output={tmp_path}/set"]
+    arguments += [f"--{option}={path}" for option, path in tables.items()]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", script, *arguments]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+    _, rows = run_sql(f"SELECT avg(churned) FROM '{tmp_path}/set/train/*.parquet'", str(tmp_path))
+    assert rows == [(0.5,)]

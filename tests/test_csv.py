@@ -24,7 +24,8 @@ BAD = object()
 
 
 def parse(spark, lines, layout):
-    rows = by(parse_lines(small_table(spark, enumerate(lines), "n int, raw_line string"), layout), "n")
+    numbered = small_table(spark, enumerate(lines), "n int, raw_line string")
+    rows = by(parse_lines(numbered, layout), "n")
     return [rows.get(number) for number in range(len(lines))]
 
 
@@ -47,7 +48,8 @@ def test_fields_are_split_as_by_pythons_csv_module(spark):
     ("data_type", "cases"),
     [
         ("int", {" +07 ": 7, "-2147483648": -(2**31), "2147483648": BAD, "1.0": BAD, "٣": BAD}),
-        ("bigint", {"0" * 30 + "5": 5, "9223372036854775808": BAD, "1L": BAD, " ": BAD, "\t1": BAD}),
+        ("bigint", {"0" * 30 + "5": 5, "9223372036854775808": BAD, "1L": BAD}),
+        ("bigint", {" ": BAD, "\t1": BAD}),
         ("double", {"1e3": 1e3, ".5": 0.5, "5.": 5.0, '"59,90"': BAD, "1e999": BAD, "1d": BAD}),
         ("double", {"inf": BAD, "0x10": BAD, " nan": BAD, ".": BAD, '" -1.5E-2 "': -0.015}),
         ("boolean", {"tRuE": True, " 0 ": False, "yes": BAD, "t": BAD, "01": BAD, "falſe": BAD}),
@@ -74,7 +76,8 @@ def test_fields_are_split_as_by_pythons_csv_module(spark):
 )
 def test_values_are_read_strictly(spark, data_type, cases):
     layout = Layout("values", (Field("Id", "int"), Field("Value", data_type)))
-    for (text, expected), row in zip(cases.items(), parse(spark, [f"1,{t}" for t in cases], layout)):
+    rows = parse(spark, [f"1,{text}" for text in cases], layout)
+    for (text, expected), row in zip(cases.items(), rows):
         wanted = (None, "bad_value", "Value") if expected is BAD else (expected, None, None)
         assert (row.value, row.reason, row.field_name) == wanted, text
 
@@ -123,8 +126,8 @@ def test_types_are_inferred_per_file_from_all_values(spark):
 
 
 def test_any_csv_is_scanned_with_inferred_types(spark, tmp_path):
-    text = 'Id,Zip,Price.Net,Flag,Note\n1,0800,N/A,True,"two\nlines, ""quoted"""\n2,0900,2.5,FALSE,None\n'
-    (tmp_path / "any.csv").write_text(text)
+    records = '1,0800,N/A,True,"two\nlines, ""quoted"""\n2,0900,2.5,FALSE,None\n'
+    (tmp_path / "any.csv").write_text(f"Id,Zip,Price.Net,Flag,Note\n{records}")
     rows = scan_csv(spark, str(tmp_path), text_columns=["zip"], multi_line=True)
     assert rows.dtypes == [
         ("Id", "bigint"),

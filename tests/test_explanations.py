@@ -59,10 +59,12 @@ def test_partial_dependence_traces_the_rule(known):
 def test_reasons_name_both_causes_for_churners_and_none_for_the_rest(known):
     model, rows = known
     customers = by(rows, "row_id")
-    explained = by(explanations.prediction_reasons(model, model.classifier.score(rows), rows), "row_id")
+    scored = model.classifier.score(rows)
+    explained = by(explanations.prediction_reasons(model, scored, rows), "row_id")
     assert explained.keys() == customers.keys()
     for row_id, row in explained.items():
-        causes = {"contract_type": "Monthly", "monthly_charge": str(customers[row_id].monthly_charge)}
+        charge = str(customers[row_id].monthly_charge)
+        causes = {"contract_type": "Monthly", "monthly_charge": charge}
         expected = causes if customers[row_id].churned else {}
         assert list(zip(row.reasons, row.reason_values)) == list(expected.items())
         assert row.reason_effects == sorted(row.reason_effects, reverse=True)

@@ -116,7 +116,7 @@ def test_unusable_rows_are_rejected_with_their_first_fault(customers):
     ]
 
 
-def test_feature_table_is_written_with_its_schema_and_quarantine(spark, customers, tickets, tmp_path):
+def test_feature_table_is_written_with_schema_and_quarantine(spark, customers, tickets, tmp_path):
     table, schema = write_feature_table(customers, tickets, str(tmp_path))
     assert table.columns == ["row_id", "customerid", *schema.columns, "churned"]
     assert table.count() + spark.read.parquet(f"{tmp_path}/quarantine").count() == 6

@@ -41,5 +41,6 @@ def test_a_refresh_rescores_only_customers_with_new_tickets(spark, small_dir, mo
     assert {row.run_no for row in after.values()} == {1, 2}
     for row_id, row in after.items():
         assert row.probability == full[row_id].probability
-        expected = (2, before[row_id].probability) if row.customerid in changed - {None} else (1, None)
+        rescored = row.customerid in changed - {None}
+        expected = (2, before[row_id].probability) if rescored else (1, None)
         assert (row.run_no, row.previous_probability) == expected

@@ -168,3 +168,25 @@ def test_retraining_adds_observed_customers_and_their_levels(spark, medium_dir,
         part = rows.where(F.col("source") == source).select("row_id", "churned")
         assert sorted(part.collect()) == sorted(expected)
     assert brute_force.scored_auc(rows.where("subset = 'test'").collect()) > 0.75
+
+
+def test_learning_curve_fits_nested_shares_and_tests_on_everything(holdout):
+    curve = sorted(experiments.learning_curve(holdout, QUICK, shares=(0.03, 1)).collect())
+    assert [row.share for row in curve] == [0.03, 1]
+    assert curve[1].fitted_rows == holdout.train.count()
+    assert curve[0].fitted_rows == pytest.approx(0.03 * curve[1].fitted_rows, rel=0.4)
+    assert {row.positives + row.negatives for row in curve} == {holdout.test.count()}
+    whole = brute_force.scored_auc(fit(holdout.train, QUICK).score(holdout.test).collect())
+    assert curve[0].roc_auc < curve[1].roc_auc == pytest.approx(whole)
+
+
+def test_a_deep_forest_keeps_to_its_leaf_bound(spark):
+    random = np.random.default_rng(8)
+    noise = matrix_table(spark, random.normal(size=(600, 4)), random.random(600) < 0.5)
+    bounded, free = (
+        fit(noise, RandomForest(trees=3, max_depth=10, max_leaves=leaves)).ensemble.trees
+        for leaves in (16, 1024)
+    )
+    assert all(1 < tree.numNodes < 2 * 16 for tree in bounded)
+    assert all(tree.numNodes > 2 * 16 for tree in free)
+    assert RandomForest(max_depth=10).estimator().getMinWeightFractionPerNode() == 0

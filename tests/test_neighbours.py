@@ -31,7 +31,8 @@ def awkward_rows():
 @pytest.mark.parametrize("cell_size", [48, 5000])
 def test_exact_neighbours_equal_brute_force(spark, awkward_rows, cell_size):
     row_ids, vectors = awkward_rows
-    found = nearest_neighbours(matrix_table(spark, vectors, row_ids=row_ids), 5, cell_size=cell_size)
+    rows = matrix_table(spark, vectors, row_ids=row_ids)
+    found = nearest_neighbours(rows, 5, cell_size=cell_size)
     assert_same_rows(found.collect(), brute_force.neighbours(row_ids, vectors, 5))
 
 

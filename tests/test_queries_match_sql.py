@@ -1,22 +1,70 @@
 """Every ready-made query that SQL can state gives the rows that DuckDB computes from that SQL."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from staycast.plans.catalog import available_queries
+from staycast.plans import (
+    features,
+    features_sql,
+    history,
+    history_sql,
+    profiling,
+    profiling_sql,
+    quality,
+    quality_sql,
+    requests,
+    requests_sql,
+    sampling,
+    sampling_sql,
+    steps,
+    steps_sql,
+)
 from tests.comparison import assert_matches_sql
 
+STATED = {
+    features.ticket_summary: features_sql.TICKET_SUMMARY_SQL,
+    features.category_counts: features_sql.CATEGORY_COUNTS_SQL,
+    features.feature_schema: features_sql.FEATURE_SCHEMA_SQL,
+    features.customer_features: features_sql.CUSTOMER_FEATURES_SQL,
+    features.training_matrix: features_sql.TRAINING_MATRIX_SQL,
+    features.scoring_features: features_sql.SCORING_FEATURES_SQL,
+    steps.recent_filter: steps_sql.RECENT_FILTER_SQL,
+    steps.join_customers: steps_sql.JOIN_CUSTOMERS_SQL,
+    sampling.class_balance: sampling_sql.CLASS_BALANCE_SQL,
+    sampling.minority_knn: sampling_sql.MINORITY_KNN_SQL,
+    requests.request_errors: requests_sql.REQUEST_ERRORS_SQL,
+    requests.request_decode_customers: requests_sql.REQUEST_DECODE_CUSTOMERS_SQL,
+    requests.request_decode_tickets: requests_sql.REQUEST_DECODE_TICKETS_SQL,
+    requests.request_features: requests_sql.REQUEST_FEATURES_SQL,
+    quality.input_quality_report: quality_sql.INPUT_QUALITY_REPORT_SQL,
+    quality.orphan_tickets: quality_sql.ORPHAN_TICKETS_SQL,
+    quality.repeated_customers: quality_sql.REPEATED_CUSTOMERS_SQL,
+    quality.resent_ticket_impact: quality_sql.RESENT_TICKET_IMPACT_SQL,
+    quality.schema_alignment_report: quality_sql.SCHEMA_ALIGNMENT_REPORT_SQL,
+    quality.csv_rejects: quality_sql.CSV_REJECTS_SQL,
+    quality.csv_schema_inference: quality_sql.CSV_SCHEMA_INFERENCE_SQL,
+    profiling.feature_profile: profiling_sql.FEATURE_PROFILE_SQL,
+    profiling.feature_correlation: profiling_sql.FEATURE_CORRELATION_SQL,
+    profiling.feature_auc: profiling_sql.FEATURE_AUC_SQL,
+    profiling.feature_drift: profiling_sql.FEATURE_DRIFT_SQL,
+    profiling.churn_by_segment: profiling_sql.CHURN_BY_SEGMENT_SQL,
+    profiling.churn_by_ticket_category: profiling_sql.CHURN_BY_TICKET_CATEGORY_SQL,
+    profiling.tenure_survival: profiling_sql.TENURE_SURVIVAL_SQL,
+    history.lookback_counts: history_sql.LOOKBACK_COUNTS_SQL,
+    history.rolling_90_day_counts: history_sql.ROLLING_90_DAY_COUNTS_SQL,
+    history.feature_backfill: history_sql.FEATURE_BACKFILL_SQL,
+    history.ticket_summary_merge: history_sql.TICKET_SUMMARY_MERGE_SQL,
+}
+
+each_query = pytest.mark.parametrize("query", STATED)
+
 
-def stated_queries():
-    for name, query in available_queries().items():
-        module = f"{query.__module__}_sql"
-        if importlib.util.find_spec(module):
-            if sql := getattr(importlib.import_module(module), f"{name.upper()}_SQL", None):
-                yield pytest.param(query, sql, id=name)
+@each_query
+def test_on_ordinary_tables(spark, medium_dir, query):
+    assert_matches_sql(query(spark, medium_dir), STATED[query], medium_dir)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, medium_dir, query, sql):
-    assert_matches_sql(query(spark, medium_dir), sql, medium_dir)
+@each_query
+@pytest.mark.usefixtures("large_table_plans")
+def test_on_odd_tables(spark, odd_dir, configure, query):
+    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
+    assert_matches_sql(query(spark, odd_dir), STATED[query], odd_dir)

@@ -51,7 +51,8 @@ def scores(spark):
 def test_call_list_has_each_customer_once_and_is_trimmed_before_the_shuffle(scores):
     calls = retention.top_risk_customers(scores, count=2)
     assert_same_rows(
-        calls.collect(), [("Monthly", 1, 3, 11, 0.8), ("Monthly", 2, 4, 12, 0.8), (None, 1, 6, 13, 0.5)]
+        calls.collect(),
+        [("Monthly", 1, 3, 11, 0.8), ("Monthly", 2, 4, 12, 0.8), (None, 1, 6, 13, 0.5)],
     )
     assert executed_plan(calls).count(", Partial") == 2
 
@@ -59,12 +60,17 @@ def test_call_list_has_each_customer_once_and_is_trimmed_before_the_shuffle(scor
 def test_expected_churn_keeps_null_and_empty_postcodes_apart(scores):
     assert_same_rows(
         retention.expected_churn(scores).collect(),
-        [("0800", 2, 1, 1.1, 50.0, 10.0), ("", 2, 2, 1.6, 20.0, 16.0), (None, 2, 1, 1.5, 20.0, 15.0)],
+        [
+            ("0800", 2, 1, 1.1, 50.0, 10.0),
+            ("", 2, 2, 1.6, 20.0, 16.0),
+            (None, 2, 1, 1.5, 20.0, 15.0),
+        ],
     )
 
 
 def test_backtest_takes_any_departure_as_the_outcome(spark, scores):
-    checks = [(10, False), (10, True), (10, True), (11, False), (11, None), (12, None), (None, True)]
+    checks = [(10, False), (10, True), (10, True), (11, False), (11, None)]
+    checks += [(12, None), (None, True)]
     scored = retention.with_outcomes(
         scores, small_table(spark, checks, "customerid bigint, churned boolean")
     )
@@ -130,7 +136,8 @@ def test_correlation_of_constant_tiny_and_huge_features(spark):
 
 
 def test_drift_against_itself_and_against_an_empty_side(spark):
-    rows, nothing = matrix_table(spark, [[n, n % 2, 0, 0] for n in range(20)]), matrix_table(spark, [])
+    rows = matrix_table(spark, [[n, n % 2, 0, 0] for n in range(20)])
+    nothing = matrix_table(spark, [])
     same = sorted(profiling.feature_drift(rows, rows, FOUR_FEATURES).collect())
     assert [(row.bins, row.psi) for row in same] == [(10, 0), (3, 0), (2, 0), (2, 0)]
     untrained = profiling.feature_drift(nothing, rows, FOUR_FEATURES).collect()

@@ -1,13 +1,15 @@
 """The payloads here are made up for the tests, and many are broken on purpose."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
+import numpy as np
 import pytest
 
-from staycast.jobs.requests import answer_request_log
+from staycast.jobs.requests import answer_request_log, compare_on_requests, decode_for, respond
 from staycast.sources.requests import decode_requests, measure_keys, request_rows
-from staycast.sources.tables import small_table
+from staycast.sources.tables import read_table, small_table
 from tests.builders import (
     by,
     customer_record,
@@ -132,7 +134,9 @@ def test_both_table_forms_decode_to_the_same_rows(spark):
         ticket_record(TicketID=2**63 - 1, Ticket_Category="None", Was_Reopened=None),
     ]
     log = requests_table(
-        spark, request(1, payload(tickets=tickets)), request(2, payload(tickets=as_columns(tickets)))
+        spark,
+        request(1, payload(tickets=tickets)),
+        request(2, payload(tickets=as_columns(tickets))),
     )
     expected = [
         (0, 1, 7, datetime(2025, 8, 1, 8, 30), 'Ré\n"seau', 60.25, 1),
@@ -176,3 +180,22 @@ def test_requests_are_answered_independently_and_in_order(spark, model, model_lo
     assert list(json.loads(responses[3].response)) == ["error"]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert quarantine.select("request_id", "payload").collect() == [(3, "{")]
+
+
+def test_a_rollout_preview_compares_the_answers_of_both_models(spark, model, odd_dir):
+    candidate = replace(model, classifier=model.classifier.first_trees(2))
+    log = read_table(spark, odd_dir, "api_requests")
+    decoded = decode_for(log.distinct(), model.schema)
+    old, new = (by(respond(each, decoded), "request_id") for each in (model, candidate))
+    pairs = {}
+    for key, caller in decoded.where("error IS NULL").select("request_id", "caller").collect():
+        pairs.setdefault(caller, []).extend(zip(old[key].probabilities, new[key].probabilities))
+
+    preview = by(compare_on_requests(log, model, candidate), "caller")
+    assert preview.keys() == pairs.keys()
+    for caller, row in preview.items():
+        before, after = np.array(pairs[caller]).T
+        was, now, change = before > 0.5, after > 0.5, after - before
+        assert row[1:5] == (len(was), was.sum(), (now & ~was).sum(), (was & ~now).sum())
+        assert row[5:] == pytest.approx((change.mean(), abs(change).max()))
+    assert sum(row.newly_flagged + row.no_longer_flagged for row in preview.values()) > 0

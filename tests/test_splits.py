@@ -5,7 +5,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staycast.operators.splits import holdout_quotas, stable_split, stratified_folds, stratified_split
+from staycast.operators.splits import (
+    holdout_quotas,
+    stable_split,
+    stratified_folds,
+    stratified_split,
+)
 from staycast.plans import sampling
 from tests.builders import by, executed_plan
 

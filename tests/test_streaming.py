@@ -84,7 +84,8 @@ def test_requests_are_answered_once_and_a_restart_rolls_out_a_new_model(spark, m
     landing, location, folder = (f"{tmp_path}/{name}" for name in ("in", "model", "job"))
     model.save(spark, location)
     land(requests_table(spark, request(1, GOOD), request(1, GOOD), request(2, None)), landing)
-    crash_after_writing(RequestScoringStream(spark, location, folder), stream_requests(spark, landing))
+    job = RequestScoringStream(spark, location, folder)
+    crash_after_writing(job, stream_requests(spark, landing))
 
     replace(model, classifier=model.classifier.first_trees(1)).save(spark, location)
     land(requests_table(spark, request(1, GOOD), request(3, GOOD)), landing)
@@ -107,7 +108,8 @@ def test_health_counts_each_request_once(spark, model, tmp_path):
     landing = f"{tmp_path}/in"
     land(requests_table(spark, request(1, GOOD), request(2, "", caller=None)), landing)
     crash_after_writing(new_job(), stream_requests(spark, landing))
-    land(requests_table(spark, request(1, GOOD), request(3, GOOD), request(2, "", caller=None)), landing)
+    later = [request(1, GOOD), request(3, GOOD), request(2, "", caller=None)]
+    land(requests_table(spark, *later), landing)
     new_job().catch_up(stream_requests(spark, landing))
     day = date(2025, 8, 26)
     assert_same_rows(
