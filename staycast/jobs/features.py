@@ -9,6 +9,7 @@ from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
 from staycast.learning.training import DEFAULT_OPTIONS, Holdout, TrainingOptions
 from staycast.operators.feature_schema import FeatureSchema, category_columns
 from staycast.operators.features import (
+    REJECTION_COLUMNS,
     build_features,
     screen_for_scoring,
     screen_labelled,
@@ -18,7 +19,7 @@ from staycast.operators.oversampling import balance_and_fold
 from staycast.operators.quality import orphan_holders, tickets_of
 from staycast.operators.tickets import summarise_tickets
 from staycast.sources import files
-from staycast.sources.tables import write_table
+from staycast.sources.tables import write_quarantine, write_table
 
 
 def write_feature_table(
@@ -28,7 +29,7 @@ def write_feature_table(
     usable, rejected = screen_labelled(customers)
     schema = FeatureSchema.learn(customers, tickets, lookback)
     schema.save(customers.sparkSession, output)
-    write_table(rejected, f"{output}/quarantine")
+    write_quarantine(rejected, output, REJECTION_COLUMNS)
     ids = ["row_id", "customerid"] if "row_id" in customers.columns else ["customerid"]
     features = build_features(usable, tickets, schema).select(*ids, *schema.columns, "churned")
     return write_table(features, f"{output}/features"), schema
@@ -50,7 +51,7 @@ def conform_batch(
 ) -> DataFrame:
     """Features of a scoring batch by a trained schema, quarantining rows that cannot have any."""
     usable, rejected = screen_for_scoring(customers)
-    write_table(rejected, f"{output}/quarantine")
+    write_quarantine(rejected, output, REJECTION_COLUMNS)
     return build_features(usable, tickets, schema)
 
 
@@ -65,7 +66,7 @@ def write_training_set(
     holdout = Holdout.of(data.matrix, options.test_share, options.seed)
     folded = balance_and_fold(holdout.train, options.folds, options.neighbour_slack, options.seed)
     data.schema.save(customers.sparkSession, output)
-    write_table(data.rejected, f"{output}/quarantine")
+    write_quarantine(data.rejected, output, REJECTION_COLUMNS)
     train = write_table(folded, f"{output}/train")
     test = write_table(holdout.test.withColumn("subset", F.lit("test")), f"{output}/test")
     return train.unionByName(test, allowMissingColumns=True)

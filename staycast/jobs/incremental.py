@@ -14,7 +14,7 @@ from staycast.operators.history import summary_snapshots
 from staycast.operators.joins import lookup_join
 from staycast.operators.tickets import PARTIAL_TOTALS, partial_totals, recent_count, typed_tickets
 from staycast.sources.stored_tables import SnapshotTable, UpsertTable
-from staycast.sources.workspace import cached, materialize
+from staycast.sources.workspace import cached
 
 
 class TicketSummaryTable:
@@ -42,12 +42,14 @@ class TicketSummaryTable:
             return
         cutoff = self.lookback.cutoff.isoformat()
         self.table.pin({"recent_from": cutoff, "by_category": self.by_category})
-        changed = self._totals(tickets).select(
+        load = self._totals(tickets).select(
             "*", F.lit(load_no).alias("first_load"), F.lit(load_no).alias("last_load")
         )
         if self.table.exists():
-            changed = self._add_stored(materialize(changed))
-        self.table.upsert(changed, load_no)
+            with cached(load):
+                self.table.upsert(self._add_stored(load), load_no)
+        else:
+            self.table.upsert(load, load_no)
 
     def read(self) -> DataFrame:
         """The summary with its first and last load, and any ``categories`` with their rows."""

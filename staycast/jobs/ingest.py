@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.sources.csv_exports import (
@@ -9,18 +11,23 @@ from staycast.sources.csv_exports import (
     TICKETS_EXPORT,
     Layout,
     accepted_rows,
+    foreign_headers,
     parse_lines,
     read_lines,
     rejected_lines,
 )
-from staycast.sources.tables import write_table
+from staycast.sources.tables import write_quarantine, write_table
 from staycast.sources.workspace import cached
 
+log = logging.getLogger(__name__)
+
 
 def ingest_export(spark: SparkSession, location: str, layout: Layout, output: str) -> DataFrame:
     """Write an export's good lines to ``typed`` and its bad ones to ``quarantine``."""
     with cached(parse_lines(read_lines(spark, location), layout)) as parsed:
-        write_table(rejected_lines(parsed, layout), f"{output}/quarantine")
+        rejects = write_quarantine(rejected_lines(parsed, layout), output, ["reason", "field_name"])
+        if line := foreign_headers(rejects, layout).first():
+            log.warning("%s may be misread; its header is %s", line.file_name, line.raw_line)
         return write_table(accepted_rows(parsed, layout), f"{output}/typed")
 
 

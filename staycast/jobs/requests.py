@@ -15,7 +15,7 @@ from staycast.sources.requests import (
     measure_keys,
     request_rows,
 )
-from staycast.sources.tables import write_table
+from staycast.sources.tables import write_quarantine, write_table
 from staycast.sources.workspace import cached, materialize, spread
 
 
@@ -49,7 +49,7 @@ def answer_request_log(requests: DataFrame, model_location: str, output: str) ->
     """Write one row per distinct request to ``responses``, and the bad ones to ``quarantine``."""
     model = ChurnModel.load(requests.sparkSession, model_location)
     with cached(first_deliveries(decode_for(spread(requests), model.schema))) as decoded:
-        write_table(failed_requests(decoded), f"{output}/quarantine")
+        write_quarantine(failed_requests(decoded), output, ["error"])
         return write_table(respond(model, decoded), f"{output}/responses")
 
 

@@ -26,9 +26,11 @@ from staycast.operators.tickets import summarise_tickets
 from staycast.sources.tables import require_columns
 from staycast.sources.workspace import materialize
 
+REJECTION_COLUMNS = ("reason", "column_name")
+
 
 class Screened(NamedTuple):
-    """Customers sorted into usable and not. ``rejected`` adds ``reason`` and ``column_name``."""
+    """Customers sorted into usable and not. ``rejected`` adds the :data:`REJECTION_COLUMNS`."""
 
     usable: DataFrame
     rejected: DataFrame

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from staycast.jobs.features import conform_batch, write_category_table, write_feature_table
 from staycast.operators.feature_schema import FeatureSchema
-from staycast.operators.features import pack_levels
+from staycast.operators.features import REJECTION_COLUMNS, pack_levels
 from staycast.operators.tickets import summarise_tickets
 from staycast.plans.inputs import labelled_data, labelled_tables, new_tables
-from staycast.sources.tables import read_table, write_table
+from staycast.sources.tables import read_table, write_quarantine
 from staycast.sources.workspace import run_folder
 
 
@@ -47,7 +47,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete feature vectors and labels to learn from; other customers are quarantined."""
     data = labelled_data(spark, data_dir)
-    write_table(data.rejected, f"{run_folder(spark, 'training_matrix')}/quarantine")
+    write_quarantine(data.rejected, run_folder(spark, "training_matrix"), REJECTION_COLUMNS)
     return data.matrix
 
 

@@ -8,7 +8,7 @@ from staycast.jobs import requests
 from staycast.operators.feature_schema import FeatureSchema
 from staycast.plans.inputs import current_and_candidate, labelled_tables, publish_scoring_model
 from staycast.sources.requests import decode_requests, first_deliveries, request_rows
-from staycast.sources.tables import read_table, write_table
+from staycast.sources.tables import read_table, write_quarantine
 from staycast.sources.workspace import materialize, run_folder, spread
 
 
@@ -16,7 +16,7 @@ def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error code of each invalid request; the requests themselves are quarantined."""
     log = spread(read_table(spark, data_dir, "api_requests"))
     failed = first_deliveries(requests.failed_requests(decode_requests(log)))
-    quarantine = write_table(failed, f"{run_folder(spark, 'request_errors')}/quarantine")
+    quarantine = write_quarantine(failed, run_folder(spark, "request_errors"), ["error"])
     return quarantine.select("request_id", "error")
 
 

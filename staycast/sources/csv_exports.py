@@ -106,7 +106,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     lines keep their ``raw_line``.
     """
     values = [f"{parse_text(_text(f), f.data_type)} AS {f.column}" for f in layout.fields]
-    faults = ["WHEN _surplus THEN ('surplus_fields', string(NULL))"]
+    faults = [f"WHEN size(_fields) > {len(layout.fields)} THEN ('surplus_fields', string(NULL))"]
     faults += [
         f"WHEN {_text(f)} IS NOT NULL AND {f.column} IS NULL THEN ('bad_value', '{f.header}')"
         for f in layout.fields
@@ -121,7 +121,9 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     # split the line again for every field that they mention.
     verdict = f"inline(array(CASE {' '.join(faults)} ELSE (NULL, NULL) END))"
     return (
-        _split_lines(lines, layout)
+        lines.where(_holds_data(layout))
+        .withColumn("_fields", _split_fields(F.col("raw_line")))
+        .transform(_with_texts, layout)
         .selectExpr("*", *values)
         .selectExpr(*lines.columns, *layout.columns, f"{verdict} AS (reason, field_name)")
         .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
@@ -138,6 +140,12 @@ def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).drop(*layout.columns)
 
 
+def foreign_headers(rejected: DataFrame, layout: Layout) -> DataFrame:
+    """The rejected lines that name most of the layout's fields: headers of another layout."""
+    named = F.array_intersect(_split_fields(F.lower("raw_line")), F.lit(layout.columns))
+    return rejected.where(2 * F.array_size(named) > len(layout.fields))
+
+
 def infer_field_types(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file and field, the type that all its values fit and how many are null or filled.
 
@@ -149,48 +157,48 @@ def infer_field_types(lines: DataFrame, layout: Layout) -> DataFrame:
             f"""struct(
                 '{field.header}' AS field_name,
                 {inferred_type(_text(field))} AS inferred_type,
-                count(raw_line) - count({_text(field)}) AS null_values,
+                count(_fields) - count({_text(field)}) AS null_values,
                 count({_text(field)}) AS filled_values)"""
         )
         for field in layout.fields
     ]
-    # One all-null row per file keeps files without data lines in the report.
+    # Other lines are blanked rather than dropped, which keeps files without data in the report.
+    counted = _holds_data(layout) & (F.array_size("_fields") <= len(layout.fields))
     return (
-        _split_lines(lines, layout)
-        .where(~F.col("_surplus"))
-        .unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
+        lines.withColumn("_fields", _split_fields(F.col("raw_line")))
+        .withColumn("_fields", F.when(counted, F.col("_fields")))
+        .transform(_with_texts, layout)
         .groupBy("file_name")
         .agg(F.array(*profiles).alias("profiles"))
         .select("file_name", F.inline("profiles"))
     )
 
 
-def _split_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The data lines with one nullable text column per field, and a ``_surplus`` flag."""
-    line = F.col("raw_line")
-    texts = [
-        f"{null_if_missing(f'get(_fields, {position})')} AS {_text(field)}"
-        for position, field in enumerate(layout.fields)
-    ]
-    return (
-        lines.where((line != layout.header) & (F.trim(line) != ""))
-        .withColumn("_fields", _split_fields(line))
-        .selectExpr(*lines.columns, *texts, f"size(_fields) > {len(layout.fields)} AS _surplus")
-    )
+def _holds_data(layout: Layout) -> Column:
+    return (F.col("raw_line") != layout.header) & (F.trim("raw_line") != "")
 
 
 def _split_fields(line: Column) -> Column:
-    """The unquoted fields of a line. An unclosed quote ends with the line."""
+    """The fields of a line, still with their quotes. An unclosed quote ends with the line."""
     field = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+
+
+def _with_texts(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add a column for each of the ``_fields``: its unquoted text, or null if it is missing."""
+    names = [_text(field) for field in layout.fields]
+    lines = lines.selectExpr("*", *[f"get(_fields, {n}) AS {name}" for n, name in enumerate(names)])
+    for step in (_unquote, null_if_missing):
+        lines = lines.withColumns({name: F.expr(step(name)) for name in names})
+    return lines
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(text: str) -> str:
     parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    inside, after = (f"regexp_extract({text}, r'{parts}', {group})" for group in (1, 2))
+    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
+    return f"""if(startswith({text}, '"'), {unquoted}, {text})"""
 
 
 def _text(field: Field) -> str:

@@ -130,15 +130,15 @@ class UpsertTable(_StoredTable):
             reader.parquet(f"{version.path}/changes").withColumn("_version", F.lit(version.number))
             for version in changes
         ]
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        changed = (
-            reduce(DataFrame.unionByName, parts)
-            .withColumn("_age", F.row_number().over(newest))
+        changed = reduce(DataFrame.unionByName, parts)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        newest = (
+            changed.withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_version", "_age")
         )
         unchanged = stored.join(changed, self._same_key(stored, changed), "left_anti")
-        return unchanged.unionByName(changed)
+        return unchanged.unionByName(newest)
 
 
 class SnapshotTable(_StoredTable):

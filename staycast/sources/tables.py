@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 TICKETS_SCHEMA = (
     "ticketid bigint, customerid bigint, date_created timestamp_ntz, ticket_category string, "
     "resolution_time_hours double, was_reopened boolean, notes string, loaded_at timestamp_ntz"
@@ -31,6 +34,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_quarantine(rejected: DataFrame, output: str, causes: Sequence[str]) -> DataFrame:
+    """Set rejected input aside in a job's ``output`` folder, and log how much for each cause."""
+    path = f"{output}/quarantine"
+    quarantine = write_table(rejected, path)
+    if log.isEnabledFor(logging.INFO):
+        for *cause, rows in quarantine.groupBy(*causes).count().collect():
+            log.info("%s: %d rows with %s", path, rows, " in ".join(filter(None, cause)))
+    return quarantine
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

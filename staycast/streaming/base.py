@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.sources.tables import REQUESTS_SCHEMA, TICKETS_SCHEMA
@@ -32,6 +33,22 @@ def _stream_parquet(spark: SparkSession, location: str, schema: str, files: int)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(location)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each micro-batch that no earlier one held. All stay in the state.
+
+    On a stream ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregation
+    combines them first. The current time tells batches apart: Spark fixes it for each batch, and
+    keeps it when the batch is repeated after a failure.
+    """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class StreamJob(ABC):
     """A streaming plan whose micro-batches are written under their batch numbers.
 
@@ -39,7 +56,7 @@ class StreamJob(ABC):
     tables ignore a number that they have seen.
     """
 
-    # Whether :meth:`plan` aggregates or deduplicates, and so uses Spark's state store.
+    # Whether :meth:`plan` aggregates, and so uses Spark's state store.
     stateful: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

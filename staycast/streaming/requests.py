@@ -19,7 +19,10 @@ from staycast.learning.model import ChurnModel
 from staycast.operators.feature_schema import CATEGORICAL_COLUMNS
 from staycast.sources.requests import decode_requests, first_deliveries
 from staycast.sources.stored_tables import AppendTable, UpsertTable
-from staycast.streaming.base import StreamJob
+from staycast.sources.workspace import cached
+from staycast.streaming.base import StreamJob, first_arrivals
+
+_HEALTH_COUNTS = ("deliveries", "requests", "failed", "customers", "unseen_level_customers")
 
 
 class RequestScoringStream(StreamJob):
@@ -35,12 +38,17 @@ class RequestScoringStream(StreamJob):
         self.responses = AppendTable(spark, f"{folder}/responses")
 
     def plan(self, source: DataFrame) -> DataFrame:
-        requests = first_deliveries(source.select("request_id", "payload"))
-        return decode_for(requests, self.model.schema).drop("payload")
+        """Every delivery, decoded, and apart from those the ids that are ``unanswered`` so far."""
+        deliveries = decode_for(source.select("request_id", "payload"), self.model.schema)
+        new_ids = first_arrivals(source.select("request_id")).withColumn("unanswered", F.lit(True))
+        return deliveries.drop("payload").unionByName(new_ids, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
+        requests = first_deliveries(batch.where(F.isnull("unanswered")))
+        new_ids = batch.where("unanswered").select("request_id")
         version = F.lit(self.model.version).alias("model_version")
-        self.responses.append(respond(self.model, batch).select("*", version), batch_no)
+        with cached(requests.join(new_ids, "request_id")) as unanswered:
+            self.responses.append(respond(self.model, unanswered).select("*", version), batch_no)
 
     def read(self) -> DataFrame:
         return self.responses.read()
@@ -61,29 +69,32 @@ class RequestHealthStream(StreamJob):
         self.counts = UpsertTable(spark, f"{folder}/counts", ["request_day", "caller"])
 
     def plan(self, source: DataFrame) -> DataFrame:
+        """What each delivery, and each request not seen before, adds to the counts."""
         keys = [F.col("received_at").cast("date").alias("request_day"), "caller"]
-        per_request = {
-            "requests": F.lit(1),
-            "failed": F.isnotnull("error").cast("int"),
-            "customers": F.array_size("crm"),
-            "unseen_level_customers": F.array_size(F.filter("crm", self._has_unseen_level)),
-        }
-        counted = decode_requests(source).select(
-            "request_id", *keys, *[count.alias(name) for name, count in per_request.items()]
-        )
-        return (
-            source.select(*keys, F.lit(1).alias("deliveries"))
-            .unionByName(first_deliveries(counted), allowMissingColumns=True)
-            .groupBy(*self.counts.keys)
-            .agg(*[total(name).alias(name) for name in ("deliveries", *per_request)])
+        requests = decode_requests(source).select(
+            "request_id",
+            *keys,
+            F.lit(1).alias("requests"),
+            F.isnotnull("error").cast("int").alias("failed"),
+            F.array_size("crm").alias("customers"),
+            F.array_size(F.filter("crm", self._has_unseen_level)).alias("unseen_level_customers"),
         )
+        deliveries = source.select(*keys, F.lit(1).alias("deliveries"))
+        return deliveries.unionByName(first_arrivals(requests), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        self.counts.upsert(batch, batch_no)
+        counts = self._add_up(batch)
+        if self.counts.exists():
+            counts = self._add_up(self.counts.matching(counts).unionByName(counts))
+        self.counts.upsert(counts, batch_no)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        totals = [total(name).alias(name) for name in _HEALTH_COUNTS]
+        return rows.groupBy(*self.counts.keys).agg(*totals)
+
     def _has_unseen_level(self, customer: Column) -> Column:
         unseen = [
             customer[name].isNotNull() & ~customer[name].isin(list(self.levels[name]))

@@ -107,6 +107,15 @@ def test_ingest_reads_windows_files_and_quarantines_bad_lines(spark, tmp_path):
     assert rejected[1:] == (lines[2], "bad_value", "Date_Created")
 
 
+def test_ingest_logs_its_rejects_and_warns_of_a_reordered_header(spark, tmp_path, caplog):
+    header = ",".join(sorted(field.header for field in CRM_EXPORT.fields))
+    (tmp_path / "crm.csv").write_text(f"{header}\n1,0800,Monthly,Same,1,5,2.5,60,0\n")
+    with caplog.at_level("INFO", "staycast"):
+        ingest_export(spark, f"{tmp_path}/crm.csv", CRM_EXPORT, f"{tmp_path}/out")
+    assert "quarantine: 1 rows with bad_value in CustomerID" in caplog.text
+    assert f"crm.csv may be misread; its header is {header}" in caplog.text
+
+
 def test_types_are_inferred_per_file_from_all_values(spark):
     layout = Layout("mixed", tuple(Field(name, "string") for name in "ABCDE"))
     lines = [

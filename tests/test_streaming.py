@@ -117,6 +117,23 @@ def test_health_counts_each_request_once(spark, model, tmp_path):
     )
 
 
+def test_a_batch_that_failed_before_its_write_still_tells_new_from_old(spark, model, tmp_path):
+    def new_job():
+        return RequestHealthStream(spark, model.schema.levels, f"{tmp_path}/job")
+
+    landing = f"{tmp_path}/in"
+    land(requests_table(spark, request(1, GOOD)), landing)
+    new_job().catch_up(stream_requests(spark, landing))
+    for request_id in (2, 3):
+        land(requests_table(spark, request(1, GOOD), request(request_id, GOOD)), landing)
+    idle = new_job()
+    idle.write = lambda batch, batch_no: None
+    crash_after_writing(idle, stream_requests(spark, landing, files_per_batch=1))
+    new_job().catch_up(stream_requests(spark, landing, files_per_batch=1))
+    assert new_job().counts.applied() == [0, 1, 2]
+    assert new_job().read().collect() == [(date(2025, 8, 26), "desk", 5, 3, 0, 6, 3)]
+
+
 def test_each_export_file_is_loaded_once(spark, tmp_path):
     def land_file(name, *lines):
         (landing / name).write_text("\n".join([TICKETS_EXPORT.header, *lines]))
