@@ -21,6 +21,9 @@ _MARGIN = 1e-11
 # Size of the distance matrix worked on at a time; small enough to stay in the CPU cache.
 _BLOCK_ENTRIES = 2**17
 
+# The targets are scanned in this many runs per neighbour wanted; see ``_shortlist``.
+_RUNS_PER_MATCH = 3
+
 
 @dataclass(frozen=True)
 class CellTree:
@@ -82,21 +85,32 @@ class CellTree:
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell, with the indexes of the vectors that are no farther from it than ``reach``."""
         limit = reach**2 * (1 + _MARGIN)
-        # ``outside`` holds, per vector and axis, how far it lies outside the node's box.
-        pending = [(0, np.arange(len(vectors)), np.zeros_like(vectors))]
+        # Per node: its box, the vectors within reach of it, and their squared distances to it.
+        everywhere = np.tile([-np.inf, np.inf], (vectors.shape[1], 1))
+        pending = [(0, everywhere, np.arange(len(vectors)), np.zeros(len(vectors)))]
         while pending:
-            node, indexes, outside = pending.pop()
+            node, box, indexes, to_box = pending.pop()
             axis = self.axis[node]
             if axis == _LEAF:
                 yield node, indexes
                 continue
-            beyond = vectors[indexes, axis] - self.cut[node]
-            before = outside[:, axis].copy()
-            for child, overshoot in ((self.left[node], beyond), (self.left[node] + 1, -beyond)):
-                outside[:, axis] = np.maximum(before, overshoot)
-                near = _squared_norms(outside) <= limit[indexes]
+            values = vectors[indexes, axis]
+            along_axis = _squared_gaps(values, *box[axis])
+            for side in (0, 1):
+                half = box.copy()
+                half[axis, 1 - side] = self.cut[node]
+                to_half = to_box + (_squared_gaps(values, *half[axis]) - along_axis)
+                near = ~(to_half > limit[indexes])
                 if near.any():
-                    pending.append((child, indexes[near], outside[near]))
+                    pending.append((self.left[node] + side, half, indexes[near], to_half[near]))
+
+    def visits(self, vectors: np.ndarray, reach: np.ndarray, home: int) -> pa.ListArray:
+        """For each vector of the cell ``home``, the other cells within its ``reach``."""
+        cells, members = zip(*self.within_reach(vectors, reach))
+        visitors, hosts = np.concatenate(members), np.repeat(cells, list(map(len, members)))
+        order = np.argsort(visitors)
+        order = order[hosts[order] != home]
+        return _grouped(pa.array(hosts[order], pa.int32()), visitors[order], len(vectors))
 
 
 def _best_cut(vectors: np.ndarray) -> tuple[int, float]:
@@ -114,9 +128,9 @@ def _best_cut(vectors: np.ndarray) -> tuple[int, float]:
     return axis, float(middle if low <= middle < high else low)
 
 
-def vectors_of(points: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``features`` column of a non-empty table as a matrix."""
-    return pc.list_flatten(points["features"]).to_numpy().reshape(len(points), -1)
+def vectors_of(points: pa.Table | pa.RecordBatch, column: str = "features") -> np.ndarray:
+    """A vector column of a non-empty table as a matrix."""
+    return pc.list_flatten(points[column]).to_numpy().reshape(len(points), -1)
 
 
 def nearest_residents(
@@ -137,9 +151,8 @@ def nearest_residents(
         best = order[np.arange(len(source)) - np.searchsorted(source, source) < count]
         found.append((source[best], distance[best], row_ids[target[best]]))
     sources, distances, neighbours = (np.concatenate(parts) for parts in zip(*found))
-    offsets = np.searchsorted(sources, np.arange(len(vectors) + 1)).astype(np.int32)
     matches = pa.StructArray.from_arrays([distances, neighbours], ["distance", "row_id"])
-    return pa.ListArray.from_arrays(offsets, matches)
+    return _grouped(matches, sources, len(vectors))
 
 
 def _shortlist(
@@ -148,25 +161,37 @@ def _shortlist(
     """Index pairs, ordered by vector, that include every vector's nearest targets in reach.
 
     A matrix product estimates all distances quickly but with rounding error, so a pair is ruled
-    out only if it loses even with that error in its favour.
+    out only if it loses even with that error in its favour. The distance to beat is taken from the
+    minima of a few runs of targets, which is nearly as tight as ranking them all, and far cheaper.
     """
     centre = np.median(targets, axis=0)
     vectors, targets = vectors - centre, targets - centre
-    vector_norms, target_norms = _squared_norms(vectors), _squared_norms(targets)
-    last = min(count, len(targets)) - 1
+    norms = _squared_norms(vectors)
+    # |v - t|^2 = -2 v.t + |v|^2 + |t|^2
+    left = np.column_stack([-2 * vectors, norms, np.ones(len(vectors))])
+    right = np.vstack([targets.T, np.ones(len(targets)), _squared_norms(targets)])
+    runs = np.arange(0, len(targets), max(1, len(targets) // (count * _RUNS_PER_MATCH)))
+    last = min(count, len(runs)) - 1
     step = max(1, _BLOCK_ENTRIES // len(targets))
     for start in range(0, len(vectors), step):
         block = slice(start, start + step)
-        norms = vector_norms[block]
-        # The vector's own norm is the same along a row, so it is moved into the row's limit.
-        estimate = (-2 * vectors[block]) @ targets.T
-        estimate += target_norms * (1 + _MARGIN)
-        worst_kept = np.partition(estimate, last, axis=1)[:, last] + norms * (1 + _MARGIN)
-        limit = np.minimum(worst_kept, reach[block] ** 2) - norms * (1 - _MARGIN)
-        estimate -= target_norms * (2 * _MARGIN)
-        source, target = np.nonzero(~(estimate > limit[:, None]))
+        estimate = left[block] @ right
+        to_beat = np.sort(np.minimum.reduceat(estimate, runs, axis=1), axis=1)[:, last]
+        limit = np.minimum(to_beat, reach[block] ** 2)
+        limit += _MARGIN * (limit + norms[block])
+        source, target = divmod(np.flatnonzero(~(estimate > limit[:, None])), len(targets))
         yield source + start, target
 
 
+def _grouped(values: pa.Array, owners: np.ndarray, size: int) -> pa.ListArray:
+    """One list for each of ``size`` owners, from values that are sorted by their owner."""
+    offsets = np.searchsorted(owners, np.arange(size + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _squared_gaps(values: np.ndarray, low: float, high: float) -> np.ndarray:
+    return np.square(np.maximum(np.maximum(low - values, values - high), 0))
+
+
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)

@@ -1,11 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from staycast.operators import neighbours
-from staycast.operators.cell_search import CellTree
+from staycast.operators.cell_search import CellTree, nearest_residents
 from staycast.operators.neighbours import APPROXIMATE, nearest_neighbours
 from tests import brute_force
 from tests.builders import matrix_table
@@ -79,3 +80,17 @@ def test_every_vector_within_reach_lies_in_a_visited_cell(vectors, reach):
     }
     near = np.linalg.norm(vectors[:, None] - vectors[None, :], axis=2) <= reach
     assert {(source, cells[target]) for source, target in zip(*np.nonzero(near))} <= visited
+
+
+@settings(deadline=None)
+@given(
+    arrays(float, (60, 3), elements=st.integers(-3, 3), fill=st.nothing()),
+    arrays(float, (60, 1), elements=st.sampled_from([0, 0.1, -1e5, 1e9, 1e15]), fill=st.nothing()),
+)
+def test_rounding_never_costs_a_cell_its_nearest_rows(steps, offsets):
+    vectors = steps + offsets
+    cell = pa.table({"features": list(vectors), "row_ids": [[n] for n in range(len(vectors))]})
+    found = nearest_residents(vectors, np.full(len(vectors), np.inf), cell, 4).to_pylist()
+    distances = np.sqrt(np.square(vectors[:, None] - vectors[None, :]).sum(axis=2))
+    expected = np.argsort(distances, axis=1, kind="stable")[:, :4]
+    assert [[match["row_id"] for match in matches] for matches in found] == expected.tolist()
