@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.draws import DEFAULT_SEED, random_fraction, random_index
 from staycast.functions.vectors import interpolate
-from staycast.operators.neighbours import EXACT, nearest_neighbours
+from staycast.operators.neighbours import EXACT, nearest_neighbours, with_neighbours
 from staycast.operators.ordering import number_rows
 from staycast.operators.splits import (
     DEFAULT_FOLDS,
@@ -101,12 +101,13 @@ def synthesise(matrix: DataFrame, slack: float = EXACT, seed: int = DEFAULT_SEED
     ).select(
         F.col("id").alias("synthetic_no"),
         random_index(sizes[label], seed, "base", "id").alias("position"),
-        (random_index(k, seed, "neighbour", "id") + 1).cast("int").alias("neighbour_rank"),
+        random_index(k, seed, "neighbour", "id").cast("int").alias("choice"),
         random_fraction(seed, "gap", "id").alias("gap"),
     )
+    bases = with_neighbours(number_rows(minority, ["row_id"], "position"), k, slack, seed)
     return (
-        draws.join(number_rows(minority, ["row_id"], "position"), "position")
-        .join(nearest_neighbours(minority, k, slack, seed), ["row_id", "neighbour_rank"])
+        draws.join(bases, "position")
+        .withColumn("neighbour_row_id", F.col("neighbours")[F.col("choice")].row_id)
         .join(minority.toDF("neighbour_row_id", "neighbour_features"), "neighbour_row_id")
         .select(
             "synthetic_no",

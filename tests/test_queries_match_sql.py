@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the rows that DuckDB computes from that SQL."""
 
+import re
+
 import pytest
 
 from staycast.plans import (
@@ -18,6 +20,7 @@ from staycast.plans import (
     steps,
     steps_sql,
 )
+from tests.builders import executed_plan
 from tests.comparison import assert_matches_sql
 
 STATED = {
@@ -65,6 +68,8 @@ def test_on_ordinary_tables(spark, medium_dir, query):
 
 @each_query
 @pytest.mark.usefixtures("large_table_plans")
-def test_on_odd_tables(spark, odd_dir, configure, query):
+def test_on_odd_tables_without_cross_joins_or_broadcasts(spark, odd_dir, configure, query):
     configure({"spark.sql.session.timeZone": "Europe/Berlin"})
-    assert_matches_sql(query(spark, odd_dir), STATED[query], odd_dir)
+    result = query(spark, odd_dir)
+    assert_matches_sql(result, STATED[query], odd_dir)
+    assert not re.search("Cartesian|Broadcast|BatchEvalPython", executed_plan(result))
