@@ -14,7 +14,7 @@ from staycast.operators.history import summary_snapshots
 from staycast.operators.joins import lookup_join
 from staycast.operators.tickets import PARTIAL_TOTALS, partial_totals, recent_count, typed_tickets
 from staycast.sources.stored_tables import SnapshotTable, UpsertTable
-from staycast.sources.workspace import cached
+from staycast.sources.workspace import materialize
 
 
 class TicketSummaryTable:
@@ -46,10 +46,9 @@ class TicketSummaryTable:
             "*", F.lit(load_no).alias("first_load"), F.lit(load_no).alias("last_load")
         )
         if self.table.exists():
-            with cached(load):
-                self.table.upsert(self._add_stored(load), load_no)
-        else:
-            self.table.upsert(load, load_no)
+            stored = self.table.matching(tickets.select("customerid").distinct())
+            load = self._add(load, stored)
+        self.table.upsert(load, load_no)
 
     def read(self) -> DataFrame:
         """The summary with its first and last load, and any ``categories`` with their rows."""
@@ -85,11 +84,10 @@ class TicketSummaryTable:
             )
         )
 
-    def _add_stored(self, load: DataFrame) -> DataFrame:
+    def _add(self, load: DataFrame, stored: DataFrame) -> DataFrame:
         def add(new: Column, old: Column) -> Column:
             return F.zeroifnull(new) + F.zeroifnull(old)
 
-        stored = self.table.matching(load)
         merged = {name: add(load[name], stored[name]) for name in self._amounts}
         if self.by_category:
             both = F.map_zip_with(
@@ -127,12 +125,11 @@ class ScoreTable:
     def refresh(self, customers: DataFrame, tickets: DataFrame, since: date, run_no: int) -> None:
         """Rescore, from all their tickets, the customers with one loaded at or after ``since``."""
         is_new = (F.col("loaded_at") >= moment(since)) & F.isnotnull("customerid")
-        with cached(tickets.where(is_new).select("customerid").distinct()) as changed:
-            their_rows, their_tickets = (
-                lookup_join(rows, changed, ["customerid"], "left_semi")
-                for rows in (customers, tickets)
-            )
-            self.score_all(their_rows, their_tickets, run_no)
+        changed = materialize(tickets.where(is_new).select("customerid").distinct())
+        their_rows, their_tickets = (
+            lookup_join(rows, changed, ["customerid"], "left_semi") for rows in (customers, tickets)
+        )
+        self.score_all(their_rows, their_tickets, run_no)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -16,7 +16,7 @@ from staycast.sources.requests import (
     request_rows,
 )
 from staycast.sources.tables import write_quarantine, write_table
-from staycast.sources.workspace import cached, materialize, spread
+from staycast.sources.workspace import materialize, spread
 
 
 def decode_for(requests: DataFrame, *schemas: FeatureSchema) -> DataFrame:
@@ -48,9 +48,9 @@ def respond(model: ChurnModel, decoded: DataFrame) -> DataFrame:
 def answer_request_log(requests: DataFrame, model_location: str, output: str) -> DataFrame:
     """Write one row per distinct request to ``responses``, and the bad ones to ``quarantine``."""
     model = ChurnModel.load(requests.sparkSession, model_location)
-    with cached(first_deliveries(decode_for(spread(requests), model.schema))) as decoded:
-        write_quarantine(failed_requests(decoded), output, ["error"])
-        return write_table(respond(model, decoded), f"{output}/responses")
+    decoded = materialize(first_deliveries(decode_for(spread(requests), model.schema)))
+    write_quarantine(failed_requests(decoded), output, ["error"])
+    return write_table(respond(model, decoded), f"{output}/responses")
 
 
 def compare_on_requests(

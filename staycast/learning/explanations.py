@@ -144,39 +144,41 @@ def prediction_reasons(
     typical = observed_settings(background, model.schema, TYPICAL_PERCENTILES)
     used = [s for s in typical if any(importances[s.position : s.position + len(s.entries)])]
     # A model without splits has no reasons to give, but its customers are still listed.
-    settings = used or typical[:1]
-    shown = ("row_id", "customerid", "actual")
-    own_value = F.when(F.isnull("level"), F.col("own")[F.col("position")])
-    own_level = F.coalesce(
-        *[F.when(F.col("feature") == source, F.col(source)) for source in CATEGORICAL_COLUMNS]
-    )
-    effect = F.sum(F.col("weight") * (F.col("actual") - F.col("probability")))
-    value = F.coalesce(F.col("own_value").cast("string"), own_level).alias("value")
-    raised = F.when(F.col("effect") > 0, F.struct("effect", "feature", value))
-    # Partitioned by row beforehand, a row's many variants are summed where they are scored.
-    customers = scored.select(
-        "row_id", "customerid", "features", "probability", *CATEGORICAL_COLUMNS
-    ).repartition(_shuffle_partitions(scored), "row_id")
+    effects = _feature_effects(model, scored, used or typical[:1])
+    raised = F.when(F.col("effect") > 0, F.struct("effect", "feature", "own_value"))
     return (
-        _rescore(model, customers, settings)
-        .groupBy(*shown, *CATEGORICAL_COLUMNS, "feature")
-        .agg(effect.alias("effect"), F.max(own_value).alias("own_value"))
-        .groupBy(*shown)
+        effects.groupBy("row_id", "customerid", F.col("actual").alias("probability"))
         .agg(F.slice(F.sort_array(F.collect_list(raised), asc=False), 1, count).alias("found"))
         .select(
             "row_id",
             "customerid",
-            F.col("actual").alias("probability"),
+            "probability",
             F.col("found.feature").alias("reasons"),
-            F.col("found.value").alias("reason_values"),
+            F.col("found.own_value").alias("reason_values"),
             F.col("found.effect").alias("reason_effects"),
         )
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Asking for these by number stops Spark from merging partitions that are small but costly."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _feature_effects(
+    model: ChurnModel, scored: DataFrame, settings: Sequence[Setting]
+) -> DataFrame:
+    """Per row and feature, the row's ``own_value`` as text and its ``effect`` on the score."""
+    kept = ("row_id", "customerid", *CATEGORICAL_COLUMNS)
+    # Partitioned by row beforehand, a row's many variants are summed where they are scored.
+    # Giving the number stops Spark from merging partitions that are small but costly.
+    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    customers = scored.select(*kept, "features", "probability").repartition(partitions, "row_id")
+    own_levels = [F.when(F.col("feature") == name, F.col(name)) for name in CATEGORICAL_COLUMNS]
+    return (
+        _rescore(model, customers, settings)
+        .groupBy(*kept, "actual", "feature")
+        .agg(
+            F.sum(F.col("weight") * (F.col("actual") - F.col("probability"))).alias("effect"),
+            F.max(F.when(F.isnull("level"), F.col("own")[F.col("position")])).alias("own_number"),
+        )
+        .withColumn("own_value", F.coalesce(F.col("own_number").cast("string"), *own_levels))
+    )
 
 
 def _rescore(model: ChurnModel, scored: DataFrame, settings: Sequence[Setting]) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 
@@ -55,3 +58,74 @@ def rank_error(ordered, estimate, share):
     assert first <= last, f"{estimate} does not occur"
     target = share * len(ordered)
     return max(first - target, target - last, 0)
+
+
+def _kind(*types, read=None, accept=lambda value: True):
+    def convert(value):
+        if type(value) not in types or not accept(value):
+            raise ValueError(value)
+        return (read or types[0])(value)
+
+    return convert
+
+
+_ID = _kind(int, accept=lambda value: -(2**63) <= value < 2**63)
+_FLAG = _kind(int, bool, accept=lambda value: value in (0, 1))
+_NUMBER, _TEXT = _kind(float, int), _kind(str)
+_DATE = _kind(
+    str,
+    read=lambda text: datetime.fromisoformat(text.strip()),
+    accept=re.compile(r" *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d)? *").fullmatch,
+)
+_MEASURES = ("Tenure_Months", "Monthly_Charge", "Data_Usage_GB", "Account_Balance")
+_REQUEST_KEYS = {
+    "crm": {
+        "CustomerID": _ID,
+        "Contract_Type": _TEXT,
+        "Recent_Plan_Change": _TEXT,
+        "Has_Bundled_Services": _FLAG,
+        **dict.fromkeys(_MEASURES, _NUMBER),
+    },
+    "tickets": {
+        "TicketID": _ID,
+        "CustomerID": _ID,
+        "Date_Created": _DATE,
+        "Ticket_Category": _TEXT,
+        "Resolution_Time_Hours": _NUMBER,
+        "Was_Reopened": _FLAG,
+    },
+}
+
+
+def decode_request(payload):
+    """``(error, crm, tickets)`` of one payload, by way of Python's own JSON parser."""
+    try:
+        body = _kind(dict)(json.loads(payload, parse_constant=int))
+    except (TypeError, ValueError):
+        return "bad_json", None, None
+    tables = {name: _records(body.get(name)) for name in _REQUEST_KEYS}
+    if None in tables.values() or not tables["crm"]:
+        return "bad_table", None, None
+    for name, keys in _REQUEST_KEYS.items():
+        if tables[name] and keys.keys() - set(_MEASURES).union(*tables[name]):
+            return "missing_column", None, None
+    try:
+        return None, *[[_typed(r, _REQUEST_KEYS[name]) for r in tables[name]] for name in tables]
+    except ValueError:
+        return "bad_value", None, None
+
+
+def _records(table):
+    if isinstance(table, list) and all(isinstance(record, dict) for record in table):
+        return table
+    if isinstance(table, dict) and all(isinstance(column, list) for column in table.values()):
+        if len(set(map(len, table.values()))) <= 1:
+            return [dict(zip(table, values)) for values in zip(*table.values())]
+    return None
+
+
+def _typed(record, keys):
+    return tuple(
+        None if record.get(key) is None and key != "Has_Bundled_Services" else read(record.get(key))
+        for key, read in keys.items()
+    )

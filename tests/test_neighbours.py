@@ -9,7 +9,7 @@ from staycast.operators import neighbours
 from staycast.operators.cell_search import CellTree, nearest_residents
 from staycast.operators.neighbours import APPROXIMATE, nearest_neighbours
 from tests import brute_force
-from tests.builders import matrix_table
+from tests.builders import executed_plan, matrix_table
 from tests.comparison import assert_same_rows
 
 
@@ -46,6 +46,13 @@ def test_nested_cells_and_crowded_cells_stay_exact(spark, awkward_rows, monkeypa
     assert_same_rows(found.collect(), brute_force.neighbours(row_ids, vectors, 5))
 
 
+def test_copies_are_thinned_out_before_their_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: plans.append(rows) or rows)
+    nearest_neighbours(matrix_table(spark, [[1.0]] * 50), 5)
+    assert "row_number(), 6, Partial" in executed_plan(plans[0])
+
+
 @pytest.mark.parametrize("vectors", [[], [[1.0]], [[1.0], [1.0], [4.0]]])
 def test_fewer_rows_than_neighbours(spark, vectors):
     found = nearest_neighbours(matrix_table(spark, vectors), 5)

@@ -1,6 +1,8 @@
 """The payloads here are made up for the tests, and many are broken on purpose."""
 
 import json
+import random
+import re
 from dataclasses import replace
 from datetime import datetime
 
@@ -10,6 +12,7 @@ import pytest
 from staycast.jobs.requests import answer_request_log, compare_on_requests, decode_for, respond
 from staycast.sources.requests import decode_requests, measure_keys, request_rows
 from staycast.sources.tables import read_table, small_table
+from tests import brute_force
 from tests.builders import (
     by,
     customer_record,
@@ -128,6 +131,31 @@ def test_each_payload_gets_its_first_error(spark, configure, ansi):
         assert (decoded[number].crm is None) == (error is not None)
 
 
+def test_damaged_payloads_are_read_as_by_pythons_json_module(spark):
+    chance = random.Random(9)
+    numbers = "0 1 -0 2 1.0 1e0 1E5 1e999 1e-999 0.1234567890123456789 4294967297 01 +1 .5 NaN"
+    limits = [2**63 - 1, 2**63, -(2**63), 2**53 + 1, 10**38, 0.1 + 0.2]
+    texts = ["", "1", "true", "NaN", "📞\x00", " 2025-05-27 ", "2025-05-27T08:30:00", "2025-5-27"]
+    wide = {f"é{number}": [number] for number in range(40)}
+    values = [*limits, *texts, None, True, [], {}, [None], wide]
+    values += ["crm", "tickets", *customer_record(), *ticket_record()]
+    splinters = [*numbers.split(), *map(json.dumps, values), *'[]{},:"\\\t\ufeff', ""]
+    records = payload([customer_record()] * 2, [ticket_record()] * 2)
+    bodies = [payload(), records, {name: as_columns(table) for name, table in records.items()}]
+
+    def damaged():
+        tokens = re.findall(r'"[^"]*"|[\w.]+|\S', json.dumps(chance.choice(bodies)))
+        for _ in range(chance.choice([1, 1, 2])):
+            tokens[chance.randrange(len(tokens))] = chance.choice(splinters)
+        return "".join(tokens)
+
+    log = requests_table(spark, *[request(number, damaged()) for number in range(20_000)])
+    decoded = decode_requests(log).collect()
+    assert {row.error for row in decoded} == set(CASES)
+    for row in decoded:
+        assert (row.error, row.crm, row.tickets) == brute_force.decode_request(row.payload), row
+
+
 def test_both_table_forms_decode_to_the_same_rows(spark):
     tickets = [
         ticket_record(Ticket_Category='Ré\n"seau', Date_Created="2025-08-01T08:30:00"),
