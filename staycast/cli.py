@@ -17,6 +17,7 @@ from staycast.learning.model import ModelNotFoundError
 from staycast.learning.training import DEFAULT_OPTIONS
 from staycast.plans.catalog import available_queries
 from staycast.session import build_session
+from staycast.sources import files
 
 Command = Callable[[SparkSession, Namespace], None]
 AddCommand = Callable[..., ArgumentParser]
@@ -43,8 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staycast").setLevel(logging.INFO)
+    spark = build_session(args.master)
+    if getattr(args, "output", None) and any(files.glob_descending(spark, f"{args.output}/*")):
+        parser.exit(1, f"staycast: {args.output} is not empty; name a new output folder.\n")
     try:
-        args.run(build_session(args.master), args)
+        args.run(spark, args)
     except (ModelNotFoundError, ValueError) as error:
         parser.exit(1, f"staycast: {error}\n")
 

@@ -96,8 +96,11 @@ def test_train_a_forest_on_csv_files_with_their_own_columns(spark, tmp_path):
     assert brute_force.scored_auc(scores.collect()) == 1
 
 
-def test_a_ready_made_query_writes_its_result(spark, small_dir, tmp_path):
+def test_a_ready_made_query_writes_its_result_once(spark, small_dir, tmp_path, capsys):
     run("query class_balance", data=small_dir, output=tmp_path / "out")
+    with pytest.raises(SystemExit):
+        run("query ticket_summary", data=small_dir, output=tmp_path / "out")
+    assert "name a new output folder" in capsys.readouterr().err
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
