@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staycast.functions.numeric import f1_score, ratio_or_zero, total
 from staycast.operators.ordering import number_rows, running_totals
 from staycast.sources.tables import small_table
+from staycast.sources.workspace import materialize
 
 DECISION_THRESHOLD = 0.5
 
@@ -156,7 +157,7 @@ def ranking_quality(
     half towards the AUC. The three metrics are null if a class is empty.
     """
     steps = scored.groupBy(*by, score).agg(*_class_counts())
-    curve = running_totals(steps, ["positives", "negatives"], [F.desc(score)], within=by)
+    curve = running_totals(materialize(steps), ["positives", "negatives"], [-F.col(score)], by)
     tp, fp = F.col("running_positives"), F.col("running_negatives")
     positives, negatives = total("positives"), total("negatives")
 

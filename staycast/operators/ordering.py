@@ -18,6 +18,35 @@ from staycast.sources.workspace import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
+_SAMPLES_PER_BLOCK = 32
+
+
+def block_bounds(rows: DataFrame, key: Column) -> Column:
+    """A constant, sorted array of values of ``key`` that cut the rows into even blocks.
+
+    There is one block per shuffle partition. The bounds only balance the work, so they are taken
+    from a sample. The rows are scanned twice, for the key alone.
+    """
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(key.alias("key"))
+    draw = F.pmod(F.xxhash64("key"), F.lit(max(keys.count(), 1)))
+    sample = keys.where(draw < blocks * _SAMPLES_PER_BLOCK).agg(
+        F.sort_array(F.collect_set("key")).alias("keys")
+    )
+    step = F.ceil(F.size("keys") / blocks)
+    bounds = sample.select(F.to_json(F.filter("keys", lambda _, i: (i + 1) % step == 0))).first()
+    return F.from_json(F.lit(bounds[0]), sample.schema["keys"].dataType)
+
+
+def block_of(key: Column, bounds: Column) -> Column:
+    """How many of the sorted ``bounds`` are smaller than ``key``, by binary search."""
+
+    def advance(passed: Column, power: Column) -> Column:
+        ahead = passed + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(bounds, ahead - 1) < key, ahead).otherwise(passed)
+
+    powers = F.sequence(F.log2(F.size(bounds) + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -48,24 +77,26 @@ def running_totals(
     """Add ``running_<amount>``, up to and including each row, and ``total_<amount>``.
 
     Totals restart for each group of the non-null columns ``within``. The groups may be of any
-    size but must be few, such as one per feature or model. ``order_by`` must be unique within a
-    group: aggregate equal values first, which also disposes of hot values.
+    size but must be few, such as one per feature or model. ``order_by`` is ascending and must be
+    unique within a group: aggregate equal values first, which also disposes of hot values.
+    The rows are scanned several times and shuffled once, so they should be materialized.
     """
-    blocks = materialize(
-        rows.repartitionByRange(*within, *order_by).withColumn("_block", F.spark_partition_id())
-    )
+    key = F.struct(*within, *order_by)
+    blocks = rows.withColumn("_block", block_of(key, block_bounds(rows, key)))
     so_far = (
         Window.partitionBy(*within, "_block")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    inside = {f"_inside_{amount}": F.sum(amount).over(so_far) for amount in amounts}
     running = [
-        (F.col(f"_before_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}")
+        (F.col(f"_before_{amount}") + F.col(f"_inside_{amount}")).alias(f"running_{amount}")
         for amount in amounts
     ]
     totals = [F.col(f"_total_{amount}").alias(f"total_{amount}") for amount in amounts]
     offsets = _block_offsets(blocks, within, amounts)
-    return blocks.join(offsets, [*within, "_block"]).select(*rows.columns, *running, *totals)
+    placed = blocks.withColumns(inside).join(offsets, [*within, "_block"], "left")
+    return placed.select(*rows.columns, *running, *totals)
 
 
 def _block_offsets(blocks: DataFrame, within: Sequence[str], amounts: Sequence[str]) -> DataFrame:

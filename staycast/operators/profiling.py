@@ -41,7 +41,9 @@ def feature_profile(matrix: DataFrame, schema: FeatureSchema) -> DataFrame:
         .agg(F.count("*").alias("rows"))
         .withColumn("mass", value * rows)
     )
-    ordered = running_totals(counts, ["rows", "mass"], ["value"], ["feature_no", "churned"])
+    ordered = running_totals(
+        materialize(counts), ["rows", "mass"], ["value"], ["feature_no", "churned"]
+    )
     size, last_position = F.col("total_rows"), F.col("running_rows")
     mean = F.col("total_mass") / size
 
@@ -132,7 +134,7 @@ def feature_drift(
     # The share of training rows strictly below a value tells how many edges lie below it.
     below, size = F.col("running_train") - F.col("train"), F.col("total_train")
     edges_below = F.when(below < size, F.call_function("div", below * bins, size))
-    binned = running_totals(counts, ["train"], ["value"], ["feature_no"]).withColumn(
+    binned = running_totals(materialize(counts), ["train"], ["value"], ["feature_no"]).withColumn(
         "bin", edges_below.otherwise(bins - 1)
     )
     # Every other bin holds its own edge, so only the top one can be empty.

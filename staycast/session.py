@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import shutil
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -17,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_SHIPPING = Lock()
 
 
 def build_session(
@@ -27,3 +33,30 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings during the block, and put the caller's own back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that it need not be installed on them."""
+    package = Path(__file__).parent
+    context = spark.sparkContext
+    with _SHIPPING:
+        shipped = any(path.endswith(f"/{package.name}.zip") for path in context.listFiles)
+        if package.is_dir() and not shipped:
+            target = Path(SparkFiles.getRootDirectory(), "outgoing", package.name)
+            context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))

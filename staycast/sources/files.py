@@ -10,31 +10,38 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a pattern, last in name order first."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     for status in reversed(file_system.globStatus(location) or []):
         yield status.getPath().toString()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file and its parent folders. An existing file is an error."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(bytearray(json.dumps(content, indent=2), "utf-8"))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())

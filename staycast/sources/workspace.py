@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycast.session import session_settings
+from staycast.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A staged table replaces the shuffles that made it, so their disk space is given back at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
+    """The folder that the cluster names for checkpoints, or else one in the warehouse.
 
-    Only a local session may fall back to a temporary folder: on a cluster the executors could
+    A warehouse on the local disk does for a local session only: on a cluster the executors could
     not read each other's files.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="staycast-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,6 +44,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder, and scan that.
+
+    Unlike a checkpoint, the table can be read column by column and has a known size.
+    """
+    return _write_stage(rows, run_folder(rows.sparkSession, name))
+
+
+def _write_stage(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, mode="errorifexists", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder for the staged tables of one ``with`` block, removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._folder = run_folder(spark, name)
+        self._tables = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        self._tables += 1
+        return _write_stage(rows, f"{self._folder}/{self._tables}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during the block. Lost parts are recomputed."""

@@ -14,8 +14,9 @@ SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

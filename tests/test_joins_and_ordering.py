@@ -43,7 +43,7 @@ def test_running_totals_restart_per_group_across_blocks(spark, many_blocks):
     rows = spark.range(1000).select(
         "id", (F.col("id") % 10 > 6).cast("int").alias("group"), (F.col("id") % 7).alias("amount")
     )
-    result = running_totals(rows, ["amount"], [F.desc("id")], within=["group"]).collect()
+    result = running_totals(rows, ["amount"], [-F.col("id")], within=["group"]).collect()
     assert len(result) == 1000
     for group in (0, 1):
         members = sorted((row for row in result if row.group == group), reverse=True)

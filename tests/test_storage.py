@@ -72,7 +72,7 @@ def test_a_plain_table_is_never_overwritten(spark, tmp_path):
         write_table(spark.range(2), f"{tmp_path}/table")
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_the_shared_folder_is_never_a_temporary_one():
     def cluster(settings):
         context = SimpleNamespace(
             master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
@@ -80,5 +80,7 @@ def test_a_cluster_must_name_its_shared_folder():
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert shared_folder(cluster(warehouse)) == "hdfs:///warehouse/checkpoints"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(cluster({"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}))
