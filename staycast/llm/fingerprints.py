@@ -6,8 +6,8 @@ word and one level of its weight, using Gamma variates derived from the word's h
 agree in a sample with probability ``sum(min(weights)) / sum(max(weights))``, their generalised
 Jaccard similarity.
 
-Words are counted inside their row and the samples are reduced on the map side, so only one short
-row per document is shuffled.
+Words are counted inside their row and bids are reduced on the map side. At most one short row per
+document and sample is shuffled, and none if the input is partitioned by some of the keys.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 _SAMPLE_DIGITS = 4
 _SAMPLE_BITS = 4 * _SAMPLE_DIGITS
-_UNIFORM_BITS = 21
+_UNIFORM_BITS = 16
 _RANK_RESOLUTION = 2.0**36
+# The winning rank is exponentially distributed, with a mean of one over the number of words. It
+# exceeds this many means with a chance of 1e-7, which is finer than the draws themselves.
+_HOPELESS_RANK = 16
 
 
 def fingerprint_documents(
@@ -33,68 +36,83 @@ def fingerprint_documents(
     key is a key like any other. Rows that share a key count as one document, with the highest
     count of each word; repeated rows therefore change nothing. An empty table gives no rows.
     """
-    terms = _weighted_terms(docs.select(F.struct(*keys).alias("key"), "text"))
-    names = [f"sample_{number}" for number in range(samples)]
-    winners = terms.groupBy("key").agg(
-        *[F.min(_ranked_sample(number)).alias(name) for number, name in enumerate(names)]
-    )
-    digits = F.transform(
-        F.array(*names),
-        lambda winner: F.lpad(F.hex(_low_bits(winner, _SAMPLE_BITS)), _SAMPLE_DIGITS, "0"),
+    slots = [f"key_{position}" for position in range(len(keys))]
+    terms = _weighted_terms(docs.select(*keys, "text").toDF(*slots, "text"), slots)
+    bids = _bids(terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1)))))
+    winners = bids.groupBy(*slots, "sample").agg(_low_bits(F.min("bid"), _SAMPLE_BITS).alias("won"))
+    in_order = ", ".join(f"min(if(sample = {number}, won, NULL))" for number in range(samples))
+    digits = F.transform("won", lambda won: F.lpad(F.hex(F.zeroifnull(won)), _SAMPLE_DIGITS, "0"))
+    return (
+        winners.groupBy(*slots)
+        .agg(F.expr(f"array({in_order})").alias("won"))
+        .select(*slots, F.lower(F.array_join(digits, "")))
+        .toDF(*keys, "fingerprint")
     )
-    return winners.select("key.*", F.lower(F.array_join(digits, "")).alias("fingerprint"))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of equal samples in two fingerprints, which estimates their similarity."""
+    starts = F.sequence(F.lit(1), F.length(left), F.lit(_SAMPLE_DIGITS))
 
-    def split(fingerprint: Column | str) -> Column:
-        return F.regexp_extract_all(fingerprint, F.lit("." * _SAMPLE_DIGITS), 0)
+    def agree(start: Column) -> Column:
+        return F.substring(left, start, _SAMPLE_DIGITS) == F.substring(right, start, _SAMPLE_DIGITS)
 
-    equal = F.filter(F.zip_with(split(left), split(right), lambda a, b: a == b), lambda same: same)
-    return F.size(equal) * _SAMPLE_DIGITS / F.length(left)
+    return F.size(F.filter(starts, agree)) / F.size(starts)
 
 
-def _weighted_terms(docs: DataFrame) -> DataFrame:
-    """A row for each distinct word of a text: its hash ``term`` and its ``log_weight``."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
-    hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
-    # Exploding an array of one element has the hashes computed once, not once per use.
-    hashed = docs.select("key", F.explode(F.array(hashes)).alias("hashes"))
+def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each distinct word of a text: its hash ``term``, ``log_weight`` and ``share``."""
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s"), "")
+    hashes = F.sort_array(F.transform("words", lambda word: F.xxhash64(word)))
     size = F.greatest(F.size("hashes"), F.lit(1))
-    run_ends = F.filter(
-        F.sequence(F.lit(1), size),
-        lambda end: (end == size) | (F.get("hashes", end) != F.get("hashes", end - 1)),
-    )
-    counted = F.transform(
-        "ends",
-        lambda end, run: F.struct(
-            F.get("hashes", end - 1).alias("term"),
-            (end - F.coalesce(F.get("ends", run - 1), F.lit(0))).alias("weight"),
-        ),
+    changes = F.filter(
+        F.sequence(F.lit(1), size), lambda end, last: F.get("hashes", end) != F.get("hashes", last)
     )
+    weight = F.col("end") - F.zeroifnull(F.get("ends", F.col("run") - 1))
     return (
-        hashed.withColumn("ends", F.explode(F.array(run_ends)))
-        .select("key", F.inline(counted))
-        .select("key", F.coalesce("term", F.lit(0)).alias("term"), F.ln("weight").alias("log_weight"))
+        docs.select(*keys, F.explode(F.array(words)).alias("words"))
+        .select(*keys, hashes.alias("hashes"))
+        .withColumn("ends", F.concat(changes, F.array(size)))
+        # An inner explode would add a filter on the array's size, which computes it a second time.
+        .select("*", F.posexplode_outer("ends").alias("run", "end"))
+        .select(
+            *keys,
+            F.zeroifnull(F.get("hashes", F.col("end") - 1)).alias("term"),
+            F.ln(weight).alias("log_weight"),
+            (weight / size).alias("share"),
+        )
     )
 
 
-def _ranked_sample(number: int) -> Column:
-    """A term's bid for one sample: its rank in the high bits and its identity in the low ones."""
-    first = F.xxhash64(F.lit(number), "term")
+def _bids(terms: DataFrame) -> DataFrame:
+    """Add each term's ``bid`` for a sample: its rank in the high bits, its identity in the low.
+
+    The logarithms are most of the cost, so a term does not bid if a lower bound without them
+    shows its rank to be hopeless. For a weight of 1 the inequality of means gives a closer bound.
+    """
+    first = F.xxhash64(F.col("term").bitwiseXOR(F.col("sample")))
     second = F.xxhash64(first)
-    step = -F.ln(_uniform(first, 0) * _uniform(first, 1))
-    scale = -F.ln(_uniform(second, 0) * _uniform(second, 1))
-    phase = _uniform(first, 2)
-    level = F.floor(F.col("log_weight") / step + phase)
-    log_rank = F.ln(scale) - step * (level - phase + 1)
+    # The negative logarithm of a product of two uniform numbers is a Gamma(2, 1) variate.
+    step_draw, scale_draw = (_uniform(first, at) * _uniform(first, at + 1) for at in (0, 2))
+    step, scale, phase = F.col("step"), -F.ln(scale_draw), _uniform(second, 0)
+    log_weight, level = F.col("log_weight"), F.col("level")
+
+    least_rank = 2 * (1 - scale_draw) * step_draw
+    limit = _HOPELESS_RANK * F.col("share") * (1 + scale_draw)
+    hopeful = terms.where(least_rank < limit).where(
+        (log_weight > 0) | (least_rank < limit * (1 - phase * (1 - step_draw)))
+    )
+    rank = F.floor((F.ln(scale) - step * (level - phase + 1)) * _RANK_RESOLUTION)
     identity = _low_bits(F.xxhash64(second.bitwiseXOR(level)), _SAMPLE_BITS)
-    return F.shiftleft(F.floor(log_rank * _RANK_RESOLUTION), _SAMPLE_BITS).bitwiseOR(identity)
+    return (
+        hopeful.withColumn("step", -F.ln(step_draw))
+        .withColumn("level", F.floor(log_weight / step + phase))
+        .withColumn("bid", F.shiftleft(rank, _SAMPLE_BITS).bitwiseOR(identity))
+    )
 
 
 def _uniform(bits: Column, field: int) -> Column:
-    """One of three independent numbers strictly between 0 and 1 in a 64-bit hash."""
+    """One of four independent numbers strictly between 0 and 1 in a 64-bit hash."""
     draw = _low_bits(F.shiftright(bits, field * _UNIFORM_BITS), _UNIFORM_BITS)
     return (draw + 0.5) * 2.0**-_UNIFORM_BITS
 
