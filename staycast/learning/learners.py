@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.draws import DEFAULT_SEED
+from staycast.functions.draws import DEFAULT_SEED, random_index
 from staycast.operators.metrics import predicts_churn
 from staycast.sources.workspace import materialize
 
@@ -37,12 +37,13 @@ _FULL_TASK_ROWS = 250_000
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with logistic loss."""
+    """Gradient-boosted trees with logistic loss. They are shallow, so all rows are used."""
 
     model_type: ClassVar[str] = "boosted"
     ensemble_type: ClassVar[type] = GBTClassificationModel
     size_param: ClassVar[str] = "maxIter"
     min_task_rows: ClassVar[int] = 20_000
+    max_rows: ClassVar[None] = None
 
     trees: int = 100
     max_depth: int = 3
@@ -59,8 +60,9 @@ class BoostedTrees:
 class RandomForest:
     """Trees on bootstrap samples, with Gini splits among a square-root share of the features.
 
-    The model is sent to every scoring task, so its size must not grow with the data. Where the
-    depth would allow over ``max_leaves`` leaves, each must hold that fraction of the rows.
+    A deep forest grows with its rows, and is sent to every scoring task. A fit therefore uses a
+    seeded sample of about ``max_rows`` labelled rows if there are more; None uses all. Trees grow
+    freely on those rows, and every row is still scored.
     """
 
     model_type: ClassVar[str] = "forest"
@@ -70,15 +72,13 @@ class RandomForest:
 
     trees: int = 100
     max_depth: int = 10
-    max_leaves: int = 4096
+    max_rows: int | None = 200_000
     seed: int = DEFAULT_SEED
 
     def estimator(self) -> RandomForestClassifier:
-        min_leaf_share = 1 / self.max_leaves if 2**self.max_depth > self.max_leaves else 0.0
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=min_leaf_share,
             impurity="gini",
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
@@ -160,6 +160,9 @@ class TrainingSet:
         size, width = rows.agg(F.count("*"), F.max(F.size("features"))).first()
         if not size:
             raise ValueError("There are no usable rows to fit a model on.")
+        if learner.max_rows and size > learner.max_rows:
+            draw = random_index(size, learner.seed, "fit", *ids, "features")
+            rows, size = rows.where(draw < learner.max_rows), learner.max_rows
         tasks = max(
             min(math.ceil(size / learner.min_task_rows), _SMALL_TASKS),
             math.ceil(size / _FULL_TASK_ROWS),

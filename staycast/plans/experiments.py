@@ -42,7 +42,7 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test quality against the number of training rows: would more labelled customers help?"""
     holdout, _ = labelled_holdout(spark, data_dir)
-    curve = experiments.learning_curve(holdout, SCORING_LEARNER)
+    curve = experiments.learning_curve(holdout, BoostedTrees())
     return curve.select("share", "fitted_rows", *_QUALITY)
 
 

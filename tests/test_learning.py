@@ -2,6 +2,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from staycast import BoostedTrees, ChurnModel, ModelNotFoundError, RandomForest
@@ -180,13 +182,15 @@ def test_learning_curve_fits_nested_shares_and_tests_on_everything(holdout):
     assert curve[0].roc_auc < curve[1].roc_auc == pytest.approx(whole)
 
 
-def test_a_deep_forest_keeps_to_its_leaf_bound(spark):
+def test_a_deep_forest_grows_as_freely_as_plain_mllib(spark):
     random = np.random.default_rng(8)
-    noise = matrix_table(spark, random.normal(size=(600, 4)), random.random(600) < 0.5)
-    bounded, free = (
-        fit(noise, RandomForest(trees=3, max_depth=10, max_leaves=leaves)).ensemble.trees
-        for leaves in (16, 1024)
+    noise = matrix_table(spark, random.normal(size=(20_000, 4)), random.random(20_000) < 0.5)
+    plain = RandomForestClassifier(numTrees=2, maxDepth=20, labelCol="churned", seed=1).fit(
+        noise.withColumn("features", array_to_vector("features"))
     )
-    assert all(1 < tree.numNodes < 2 * 16 for tree in bounded)
-    assert all(tree.numNodes > 2 * 16 for tree in free)
-    assert RandomForest(max_depth=10).estimator().getMinWeightFractionPerNode() == 0
+    free, sampled = (
+        fit(noise, RandomForest(trees=2, max_depth=20, **rows)).ensemble.totalNumNodes
+        for rows in ({}, {"max_rows": 1000})
+    )
+    assert free == pytest.approx(plain.totalNumNodes, rel=0.25)
+    assert sampled < 2 * 1000 < free
