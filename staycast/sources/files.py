@@ -34,6 +34,18 @@ def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+        raise FileExistsError(f"Cannot rename {path} to {new_path}.")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file and its parent folders. An existing file is an error."""
     file_system, location = locate(spark, path)

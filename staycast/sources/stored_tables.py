@@ -6,7 +6,8 @@ nothing, which turns at-least-once execution into exactly-once results.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.sources import files
-from staycast.sources.versions import Version, VersionedFolder
+from staycast.sources.versions import VersionedFolder
+
+DEFAULT_MAX_PARTS = 16
 
 
 class _StoredTable:
@@ -54,51 +57,109 @@ class _StoredTable:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.location} yet.")
 
 
-class AppendTable(_StoredTable):
-    """A table that only grows."""
+class _PartsTable(_StoredTable, ABC):
+    """A table made of parts, where a write costs what its own rows cost.
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        if not self.has_applied(number):
-            with self.folder.commit(number) as version:
-                rows.write.parquet(f"{version.path}/rows")
+    Each write adds a part, and a manifest of the parts that are live. Beyond ``max_parts``, the
+    newest parts are combined, along with each older one of at most twice their total size.
+    A large part is therefore rewritten only once half as much again has been added.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, max_parts: int = DEFAULT_MAX_PARTS
+    ) -> None:
+        super().__init__(spark, location)
+        self.max_parts = max_parts
 
     def read(self) -> DataFrame:
         self._require_written()
-        return self.spark.read.parquet(*[f"{v.path}/rows" for v in self.folder.newest_first()])
+        return self._combine(self._scan(self._live_parts()))
 
+    def superseded(self) -> list[str]:
+        """The folders of old writes that no longer hold a live part, and may be deleted."""
+        live = {name.partition("/")[0] for name, _ in self._live_parts()}
+        return [v.path for v in self.folder.newest_first() if v.path.rpartition("/")[2] not in live]
 
-class UpsertTable(_StoredTable):
-    """A table with one row per key, where null is a key value like any other.
+    @abstractmethod
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows that some consecutive parts, oldest first, amount to."""
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        if self.has_applied(number):
+            return
+        parts = self._live_parts()
+        with self.folder.commit(number) as version:
+            parts.append(self._store(rows, f"{version.path}/rows"))
+            first = len(parts) - 1
+            while first > 0 and parts[first - 1][1] <= 2 * sum(size for _, size in parts[first:]):
+                first -= 1
+            if len(parts) > self.max_parts and first < len(parts) - 1:
+                combined = self._combine(self._scan(parts[first:])).hint("rebalance")
+                parts[first:] = [self._store(combined, f"{version.path}/combined")]
+            files.write_json(self.spark, f"{version.path}/parts.json", parts)
+
+    def _live_parts(self) -> list[tuple[str, int]]:
+        """The path below the location, and the size in bytes, of each part."""
+        latest = self.folder.latest()
+        return files.read_json(self.spark, f"{latest.path}/parts.json") if latest else []
+
+    def _store(self, rows: DataFrame, path: str) -> tuple[str, int]:
+        rows.write.parquet(path)
+        return path.removeprefix(f"{self.folder.location}/"), files.size_in_bytes(self.spark, path)
+
+    def _scan(self, parts: Sequence[tuple[str, int]]) -> list[DataFrame]:
+        paths = [f"{self.folder.location}/{name}" for name, _ in parts]
+        schema = self.spark.read.parquet(paths[0]).schema
+        return [self.spark.read.schema(schema).parquet(path) for path in paths]
+
+
+class AppendTable(_PartsTable):
+    """A table that only grows."""
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        self._write(rows, number)
+
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts)
 
-    An upsert writes only the changed rows, and reading lays them over the last full snapshot.
-    After ``max_changes`` such writes the next one makes a new snapshot, so reading never merges
-    more than that.
-    """
+
+class TotalsTable(_PartsTable):
+    """A table of amounts per key. Additions are stored as they come and summed by ``add_up``."""
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        location: str,
+        add_up: Callable[[DataFrame], DataFrame],
+        max_parts: int = DEFAULT_MAX_PARTS,
     ) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, location, max_parts)
+        self.add_up = add_up
+
+    def add(self, totals: DataFrame, number: int) -> None:
+        """Add ``totals``, which must hold each key at most once."""
+        self._write(totals, number)
+
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        return self.add_up(reduce(DataFrame.unionByName, parts)) if parts[1:] else parts[0]
+
+
+class UpsertTable(_PartsTable):
+    """A table with one row per key, where null is a key value like any other."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        max_parts: int = DEFAULT_MAX_PARTS,
+    ) -> None:
+        super().__init__(spark, location, max_parts)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert or replace ``rows``, which must hold each key at most once."""
-        if self.has_applied(number):
-            return
-        snapshot, changes = self._live_versions()
-        with self.folder.commit(number) as version:
-            if snapshot is None:
-                rows.write.parquet(f"{version.path}/snapshot")
-            else:
-                rows.write.parquet(f"{version.path}/changes")
-                if len(changes) >= self.max_changes:
-                    merged = self._merge(snapshot, [version, *changes])
-                    merged.write.parquet(f"{version.path}/snapshot")
-
-    def read(self) -> DataFrame:
-        self._require_written()
-        return self._merge(*self._live_versions())
+        self._write(rows, number)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``.
@@ -112,25 +173,13 @@ class UpsertTable(_StoredTable):
     def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
         return [left[key].eqNullSafe(right[key]) for key in self.keys]
 
-    def _live_versions(self) -> tuple[Version | None, list[Version]]:
-        """The last snapshot and the changes written since."""
-        changes = []
-        for version in self.folder.newest_first():
-            if files.exists(self.spark, f"{version.path}/snapshot"):
-                return version, changes
-            changes.append(version)
-        return None, changes
-
-    def _merge(self, snapshot: Version, changes: Sequence[Version]) -> DataFrame:
-        stored = self.spark.read.parquet(f"{snapshot.path}/snapshot")
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """Lay the newer parts over the oldest, which is the large one and need not be shuffled."""
+        stored, *changes = parts
         if not changes:
             return stored
-        reader = self.spark.read.schema(stored.schema)
-        parts = [
-            reader.parquet(f"{version.path}/changes").withColumn("_version", F.lit(version.number))
-            for version in changes
-        ]
-        changed = reduce(DataFrame.unionByName, parts)
+        numbered = [part.withColumn("_version", F.lit(age)) for age, part in enumerate(changes)]
+        changed = reduce(DataFrame.unionByName, numbered)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         newest = (
             changed.withColumn("_age", F.row_number().over(newest_first))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -11,8 +12,6 @@ from pyspark.sql import SparkSession
 
 from staycast.sources import files
 
-_MARKER = "_COMMITTED"
-
 
 class Version(NamedTuple):
     number: int
@@ -22,9 +21,10 @@ class Version(NamedTuple):
 class VersionedFolder:
     """A location with one subfolder per version, for one writer at a time.
 
-    A version becomes visible when its marker file is created, after everything else in it.
+    A version becomes visible when it is entered in the log, after everything in it is written.
     Every attempt writes to a subfolder of its own, so a stopped run leaves nothing that readers
-    see or that the next run must clear, and nothing relies on an atomic rename.
+    see or that the next run must clear. Log entries are numbered without gaps, so a binary search
+    finds any of them and no folder is ever listed.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -32,30 +32,47 @@ class VersionedFolder:
         self.location = location.rstrip("/")
 
     def newest_first(self) -> Iterator[Version]:
-        return self._matching("*")
+        return map(self._entry, reversed(range(self._log_length())))
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
 
     def find(self, number: int) -> Version | None:
-        return next(self._matching(f"{number:09d}"), None)
+        places = range(self._log_length())
+        place = bisect_left(places, number, key=lambda place: self._entry(place).number)
+        version = self._entry(place) if place in places else None
+        return version if version and version.number == number else None
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Version]:
         """Yield a version to fill, by default the next one, and publish it if the block ends."""
-        latest = self.latest()
+        place = self._log_length()
+        latest = self._entry(place - 1) if place else None
         if number is None:
             number = latest.number + 1 if latest else 1
         elif latest and number <= latest.number:
             raise ValueError(
                 f"Cannot write version {number} of {self.location} after version {latest.number}."
             )
-        version = Version(number, f"{self.location}/v{number:09d}-{uuid.uuid4().hex[:8]}")
-        yield version
-        files.write_json(self.spark, f"{version.path}/{_MARKER}", {"version": number})
-
-    def _matching(self, digits: str) -> Iterator[Version]:
-        for marker in files.glob_descending(self.spark, f"{self.location}/v{digits}-*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            name = path.rpartition("/")[2]
-            yield Version(int(name[1 : name.index("-")]), path)
+        name = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
+        yield Version(number, f"{self.location}/{name}")
+        # Written aside and then renamed, so that a reader never sees half an entry.
+        draft = f"{self.location}/_log/{name}.draft"
+        files.write_json(self.spark, draft, {"version": number, "folder": name})
+        files.rename(self.spark, draft, self._entry_path(place))
+
+    def _log_length(self) -> int:
+        def is_missing(place: int) -> bool:
+            return not files.exists(self.spark, self._entry_path(place))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing)
+
+    def _entry(self, place: int) -> Version:
+        entry = files.read_json(self.spark, self._entry_path(place))
+        return Version(entry["version"], f"{self.location}/{entry['folder']}")
+
+    def _entry_path(self, place: int) -> str:
+        return f"{self.location}/_log/{place:09d}.json"

@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from staycast.sources.stored_tables import AppendTable, SnapshotTable, UpsertTable
+from staycast.sources import files
+from staycast.sources.stored_tables import AppendTable, SnapshotTable, TotalsTable, UpsertTable
 from staycast.sources.tables import small_table, write_table
 from staycast.sources.versions import VersionedFolder
-from staycast.sources.workspace import shared_folder
+from staycast.sources.workspace import Scratch, shared_folder
 
 
 def pairs(spark, *rows):
@@ -30,19 +31,54 @@ def test_a_version_is_invisible_until_it_is_complete(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_parts=2)
     expected = {}
     for number, keys in enumerate([["a", None], ["b", None], [], ["a", "c"], [None]]):
         table.upsert(pairs(spark, *[(key, number) for key in keys]), number)
         expected.update(dict.fromkeys(keys, number))
         rows = table.read().collect()
         assert dict(rows) == expected and len(rows) == len(expected)
-    assert len(list(tmp_path.glob("v*/snapshot"))) == 2
+    assert len(list(tmp_path.glob("v*/combined"))) == 1
     table.upsert(pairs(spark, ("a", 99)), 3)
     assert dict(table.read().collect()) == expected
     assert table.applied() == [0, 1, 2, 3, 4]
 
 
+def test_small_loads_neither_read_nor_rewrite_the_bulk_of_a_table(spark, tmp_path):
+    read_files = []
+
+    def add_up(rows):
+        read_files.extend(rows.inputFiles())
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    table = TotalsTable(spark, str(tmp_path), add_up, max_parts=3)
+    table.add(spark.range(100_000).withColumn("amount", F.col("id")), 0)
+    for number in range(1, 6):
+        table.add(spark.range(1, 2, 1, 1).withColumn("amount", F.col("id")), number)
+    assert read_files and not any("v000000000" in path for path in read_files)
+    assert len(table.superseded()) == 4
+    assert sorted(table.read().where("id < 3").collect()) == [(0, 0), (1, 6), (2, 2)]
+
+
+def test_finding_a_version_lists_nothing_and_probes_few_files(spark, tmp_path, monkeypatch):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(0, 200, 2):
+        with folder.commit(number):
+            pass
+    touched, locate = [], files.locate
+    monkeypatch.setattr(files, "locate", lambda *args: touched.append(args[1]) or locate(*args))
+    assert folder.latest().number == 198 and len(touched) < 16
+    assert not any("*" in path for path in touched)
+    assert [bool(folder.find(number)) for number in (0, 71, 72, 199)] == [True, False, True, False]
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    with Scratch(spark, "test") as scratch:
+        (path, *_) = scratch.stage(spark.range(3)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_a_failed_write_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
