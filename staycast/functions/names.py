@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`{}`".format(name.replace("`", "``"))
 
 
+def literal(text: str) -> str:
+    """Any text as a SQL string."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{"))
+
+
 def safe_column_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
     """Distinct lower-case identifiers for names made from data.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from staycast.functions.names import literal
+
 # The texts that spreadsheets, databases and pandas write for a missing value.
 NULL_TEXTS = (
     "",
@@ -34,31 +36,66 @@ NULL_TEXTS = (
     "null",
 )
 
+# A spelling says how a value may be written: the name of its Spark type, or one of these.
+NUMBER_OR_FLAG = "number_or_flag"
+ANY_DATE = "any_date"
+DATE_PATTERN = "date_pattern:"
+# The entry of a column's metadata that holds the spelling it was read by.
+SPELLING_KEY = "spelling"
+
+# What stands between CSV quotes. Possessive quantifiers keep matching linear on long notes.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
 _INTEGER = r"[+-]?[0-9]+"
+_YEAR = r"(?!0000)\d{4}"
 _SPELLINGS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
     "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?",
     "boolean": r"(?i)true|false|1|0",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?",
+    ANY_DATE: rf"(?:{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR})"
+    r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?",
 }
 
 
+def split_fields(record: str) -> str:
+    """The fields of a CSV record, still with their quotes. An unclosed quote ends with it."""
+    field = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
+    fields = f"regexp_extract_all(concat(',', {record}), r'{field}')"
+    return f"""if(contains({record}, '"'), {fields}, split({record}, ','))"""
+
+
+def unquote(field: str) -> str:
+    parts = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
+    inside, after = (f"regexp_extract({field}, r'{parts}', {group})" for group in (1, 2))
+    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
+    return f"""if(startswith({field}, '"'), {unquoted}, {field})"""
+
+
 def null_if_missing(text: str, null_texts: Sequence[str] = NULL_TEXTS) -> str:
     """Null for a text that stands for a missing value; any other text verbatim."""
-    escaped = [null_text.replace("\\", "\\\\").replace("'", "\\'") for null_text in null_texts]
-    listed = ", ".join(f"'{null_text}'" for null_text in escaped)
+    listed = ", ".join(map(literal, null_texts))
     return f"if({text} IN ({listed}), NULL, {text})" if listed else text
 
 
-def parse_text(text: str, data_type: str) -> str:
-    """Read text as ``data_type``, ignoring spaces around it; null if it is spelled otherwise."""
-    if data_type == "string":
+def parse_text(text: str, spelling: str) -> str:
+    """Read text by a spelling, ignoring spaces around it; null if it is spelled otherwise."""
+    if spelling == "string":
         return text
-    readable = rf"{text} RLIKE r'\A *(?:{_SPELLINGS[data_type]}) *\z'"
-    value = f"try_cast(trim({text}) AS {data_type})"
-    if data_type == "double":
+    if spelling == NUMBER_OR_FLAG:
+        return f"coalesce({parse_text(text, 'double')}, double({parse_text(text, 'boolean')}))"
+    if spelling.startswith(DATE_PATTERN):
+        options = f"map('timestampNTZFormat', {literal(spelling.removeprefix(DATE_PATTERN))})"
+        # JSON is the one place where Spark reads a pattern without a time zone and without failing.
+        return f"from_json(to_json(struct({text} AS day)), 'day timestamp_ntz', {options}).day"
+    readable = rf"{text} RLIKE r'\A *(?:{_SPELLINGS[spelling]}) *\z'"
+    value = f"try_cast(trim({text}) AS {spelling})"
+    if spelling == "double":
         readable += f" AND abs({value}) < double('inf')"
+    if spelling == ANY_DATE:
+        year_first = rf"regexp_replace(trim({text}), r'\A(\d\d/\d\d)/(\d{{4}})', '$2/$1')"
+        value = f"try_cast(replace({year_first}, '/', '-') AS timestamp_ntz)"
     return f"if({readable}, {value}, NULL)"
 
 

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from staycast.sources import open_exports
 from staycast.sources.csv_exports import (
     CRM_EXPORT,
     TICKETS_EXPORT,
+    Field,
     Layout,
     accepted_rows,
-    foreign_headers,
-    parse_lines,
+    parsed_files,
     read_lines,
     rejected_lines,
 )
+from staycast.sources.csv_scan import TextTable, read_texts
 from staycast.sources.tables import write_quarantine, write_table
 from staycast.sources.workspace import cached
 
-log = logging.getLogger(__name__)
+_CAUSES = ("reason", "field_name")
 
 
 def ingest_export(spark: SparkSession, location: str, layout: Layout, output: str) -> DataFrame:
     """Write an export's good lines to ``typed`` and its bad ones to ``quarantine``."""
-    with cached(parse_lines(read_lines(spark, location), layout)) as parsed:
-        rejects = write_quarantine(rejected_lines(parsed, layout), output, ["reason", "field_name"])
-        if line := foreign_headers(rejects, layout).first():
-            log.warning("%s may be misread; its header is %s", line.file_name, line.raw_line)
+    with parsed_files(read_lines(spark, location), layout) as parsed:
+        write_quarantine(rejected_lines(parsed, layout), output, _CAUSES)
         return write_table(accepted_rows(parsed, layout), f"{output}/typed")
 
 
@@ -43,3 +41,26 @@ def ingest_exports(
         ingest_export(spark, customers_csv, customer_layout, f"{output}/crm"),
         ingest_export(spark, tickets_csv, TICKETS_EXPORT, f"{output}/tickets"),
     )
+
+
+def ingest_open_exports(
+    spark: SparkSession,
+    customers_csv: str,
+    tickets_csv: str,
+    output: str,
+    for_training: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`ingest_exports`, for files of any layout; see ``open_exports``."""
+    customers, tickets = read_texts(spark, customers_csv), read_texts(spark, tickets_csv)
+    customer_fields = open_exports.customer_fields(customers, for_training)
+    ticket_fields = open_exports.ticket_fields(tickets)
+    return (
+        _ingest_records(customers, customer_fields, f"{output}/crm"),
+        _ingest_records(tickets, ticket_fields, f"{output}/tickets"),
+    )
+
+
+def _ingest_records(table: TextTable, fields: dict[str, Field], output: str) -> DataFrame:
+    with cached(open_exports.parse_records(table, fields)) as parsed:
+        write_quarantine(open_exports.rejected_records(parsed), output, _CAUSES)
+        return write_table(open_exports.accepted_records(parsed, fields), f"{output}/typed")

@@ -8,16 +8,24 @@ records that span lines, see :mod:`staycast.sources.csv_scan`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.parsing import inferred_type, null_if_missing, parse_text
+from staycast.functions.parsing import (
+    inferred_type,
+    null_if_missing,
+    parse_text,
+    split_fields,
+    unquote,
+)
+from staycast.sources.workspace import cached, materialize
 
-# What stands between quotes. Possessive quantifiers keep matching linear on long notes.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELDS = split_fields("raw_line")
 
 
 class Field(NamedTuple):
@@ -97,6 +105,32 @@ def _name_lines(text: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def parsed_files(lines: DataFrame, layout: Layout) -> Iterator[DataFrame]:
+    """:func:`parse_lines` for whole files, cached during the block, each by its own header.
+
+    A header in another order shows up among the rejected lines. Only then are the files parsed
+    again, with their fields matched by name. If a file has headers that disagree, all its lines
+    are rejected as ``mixed_headers``.
+    """
+    with cached(parse_lines(lines, layout)) as parsed:
+        if _headers(rejected_lines(parsed, layout), layout).where("reordered").isEmpty():
+            yield parsed
+            return
+    own = _headers(lines, layout).groupBy("file_name").agg(
+        F.max("reordered").alias("reordered"),
+        F.struct(
+            F.min("raw_line").alias("line"),
+            F.min("places").alias("places"),
+            F.min("width").alias("width"),
+            (F.min("places") != F.max("places")).alias("mixed"),
+        ).alias("_header"),
+    )
+    own = materialize(own.where("reordered").drop("reordered"))
+    with cached(parse_lines(lines.join(own, "file_name", "left"), layout)) as parsed:
+        yield parsed
+
+
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed fields to each data line, and the ``reason`` and ``field_name`` of its fault.
 
@@ -107,6 +141,10 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     values = [f"{parse_text(_text(f), f.data_type)} AS {f.column}" for f in layout.fields]
     faults = [f"WHEN size(_fields) > {len(layout.fields)} THEN ('surplus_fields', string(NULL))"]
+    data = lines.where(_holds_data(layout)).withColumn("_fields", F.expr(_FIELDS))
+    if "_header" in lines.columns:
+        data = _in_layout_order(data)
+        faults.insert(0, "WHEN _header.mixed THEN ('mixed_headers', string(NULL))")
     faults += [
         f"WHEN {_text(f)} IS NOT NULL AND {f.column} IS NULL THEN ('bad_value', '{f.header}')"
         for f in layout.fields
@@ -121,12 +159,11 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     # split the line again for every field that they mention.
     verdict = f"inline(array(CASE {' '.join(faults)} ELSE (NULL, NULL) END))"
     return (
-        lines.where(_holds_data(layout))
-        .withColumn("_fields", _split_fields(F.col("raw_line")))
-        .transform(_with_texts, layout)
+        _with_texts(data, layout)
         .selectExpr("*", *values)
         .selectExpr(*lines.columns, *layout.columns, f"{verdict} AS (reason, field_name)")
         .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+        .drop("_header")
     )
 
 
@@ -140,12 +177,6 @@ def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).drop(*layout.columns)
 
 
-def foreign_headers(rejected: DataFrame, layout: Layout) -> DataFrame:
-    """The rejected lines that name most of the layout's fields: headers of another layout."""
-    named = F.array_intersect(_split_fields(F.lower("raw_line")), F.lit(layout.columns))
-    return rejected.where(2 * F.array_size(named) > len(layout.fields))
-
-
 def infer_field_types(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file and field, the type that all its values fit and how many are null or filled.
 
@@ -165,7 +196,7 @@ def infer_field_types(lines: DataFrame, layout: Layout) -> DataFrame:
     # Other lines are blanked rather than dropped, which keeps files without data in the report.
     counted = _holds_data(layout) & (F.array_size("_fields") <= len(layout.fields))
     return (
-        lines.withColumn("_fields", _split_fields(F.col("raw_line")))
+        lines.withColumn("_fields", F.expr(_FIELDS))
         .withColumn("_fields", F.when(counted, F.col("_fields")))
         .transform(_with_texts, layout)
         .groupBy("file_name")
@@ -178,28 +209,38 @@ def _holds_data(layout: Layout) -> Column:
     return (F.col("raw_line") != layout.header) & (F.trim("raw_line") != "")
 
 
-def _split_fields(line: Column) -> Column:
-    """The fields of a line, still with their quotes. An unclosed quote ends with the line."""
-    field = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field))
-    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that name most fields, with the ``places`` of those from 1, or 0 if absent."""
+    names = F.expr(f"transform({_FIELDS}, field -> lower({unquote('field')}))")
+    places = F.array(*[F.array_position("names", column) for column in layout.columns])
+    reordered = F.filter("places", lambda place, at: (place > 0) & (place != at + 1))
+    return (
+        lines.where(F.lower("raw_line").rlike("|".join(layout.columns)))
+        .select("file_name", "raw_line", names.alias("names"))
+        .withColumns({"places": places.cast("array<int>"), "width": F.size("names")})
+        .where(2 * F.size(F.array_remove("places", 0)) > len(layout.fields))
+        .withColumn("reordered", F.size(reordered) > 0)
+    )
+
+
+def _in_layout_order(lines: DataFrame) -> DataFrame:
+    """Rearrange the ``_fields`` of files that have a ``_header``. Surplus fields stay at the end."""
+    rearranged = """concat(
+        transform(_header.places, place -> get(_fields, place - 1)),
+        slice(_fields, _header.width + 1, 1))"""
+    return lines.where("NOT raw_line <=> _header.line").withColumn(
+        "_fields", F.expr(f"coalesce({rearranged}, _fields)")
+    )
 
 
 def _with_texts(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add a column for each of the ``_fields``: its unquoted text, or null if it is missing."""
     names = [_text(field) for field in layout.fields]
     lines = lines.selectExpr("*", *[f"get(_fields, {n}) AS {name}" for n, name in enumerate(names)])
-    for step in (_unquote, null_if_missing):
+    for step in (unquote, null_if_missing):
         lines = lines.withColumns({name: F.expr(step(name)) for name in names})
     return lines
 
 
-def _unquote(text: str) -> str:
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-    inside, after = (f"regexp_extract({text}, r'{parts}', {group})" for group in (1, 2))
-    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
-    return f"""if(startswith({text}, '"'), {unquoted}, {text})"""
-
-
 def _text(field: Field) -> str:
     return f"_text_{field.column}"

@@ -1,12 +1,75 @@
-"""CSV files of any layout, with column names from the header and types from the values."""
+"""CSV files of any layout, each read by its own header."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staycast.functions.parsing import NULL_TEXTS, inferred_type, null_if_missing, parse_text
+from staycast.functions.parsing import (
+    NULL_TEXTS,
+    inferred_type,
+    null_if_missing,
+    parse_text,
+    split_fields,
+    unquote,
+)
+from staycast.sources.csv_records import read_records
+
+PLACE_COLUMNS = ("file_name", "record_no")
+
+
+class TextTable(NamedTuple):
+    """The column ``names`` of some files, in order of first appearance, and their ``records``.
+
+    A record has its place, its ``raw_record``, a ``reason`` if it is malformed, and one text
+    column per name. Those are numbered, because a header may hold any characters.
+    """
+
+    names: list[str]
+    records: DataFrame
+
+    def slot(self, name: str) -> str | None:
+        """The text column for a name, ignoring case; None if no file has it."""
+        known = [known.lower() for known in self.names]
+        return f"_c{known.index(name.lower())}" if name.lower() in known else None
+
+
+class CsvScan(NamedTuple):
+    """The typed ``rows``, and the ``rejected`` records with their place, text and ``reason``."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def read_texts(
+    spark: SparkSession, location: str, null_texts: Sequence[str] = NULL_TEXTS
+) -> TextTable:
+    """Read UTF-8 CSV files, matching their fields by name.
+
+    A column that a file lacks is null there, as are missing trailing fields and ``null_texts``.
+    The reasons are ``surplus_fields`` and ``unclosed_quote``.
+    """
+    fields = f"transform({split_fields('raw_record')}, field -> {unquote('field')})"
+    records = read_records(spark, location).withColumn("fields", F.expr(fields))
+    headers = records.where("record_no = 0 AND NOT unclosed").select("file_name", "fields")
+    names = _column_names(headers)
+    own_names = F.transform("fields", lambda name: F.lower(name))
+    places = F.array(*[F.array_position(own_names, F.lower(F.lit(name))) - 1 for name in names])
+    layouts = headers.select(
+        "file_name", F.size("fields").alias("width"), places.cast("array<int>").alias("places")
+    )
+    reason = "CASE WHEN unclosed THEN 'unclosed_quote' WHEN size(fields) > width THEN 'surplus_fields' END"
+    texts = [
+        f"{null_if_missing(f'get(fields, places[{number}])', null_texts)} AS _c{number}"
+        for number in range(len(names))
+    ]
+    data = records.where("record_no > 0 OR unclosed").join(layouts, "file_name", "left")
+    return TextTable(
+        names, data.selectExpr(*PLACE_COLUMNS, "raw_record", f"{reason} AS reason", *texts)
+    )
 
 
 def scan_csv(
@@ -15,27 +78,34 @@ def scan_csv(
     *,
     text_columns: Collection[str] = (),
     null_texts: Sequence[str] = NULL_TEXTS,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read UTF-8 CSV files that share one header.
-
-    Types are inferred in one pass over all values, after ``null_texts`` have become null, so an
-    ``N/A`` does not turn a numeric column into text. ``text_columns`` stay text regardless, which
-    keeps leading zeros. Short lines are padded with nulls and surplus fields are ignored.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+) -> CsvScan:
+    """Like :func:`read_texts`, with types inferred from all values of the well-formed records.
+
+    Null texts are taken out first, so an ``N/A`` does not turn a numeric column into text.
+    ``text_columns`` stay text regardless, which keeps leading zeros.
     """
-    raw = spark.read.csv(
-        location, header=True, escape='"', enforceSchema=False, multiLine=multi_line
-    )
-    # Header names may hold dots or backticks, so the columns are addressed by position.
-    slots = [f"_c{position}" for position in range(len(raw.columns))]
-    texts = raw.toDF(*slots).selectExpr(
-        *[f"{null_if_missing(slot, null_texts)} AS {slot}" for slot in slots]
-    )
-    types = texts.selectExpr(*[f"{inferred_type(slot)} AS {slot}" for slot in slots]).first()
+    table = read_texts(spark, location, null_texts)
+    if not table.names:
+        raise ValueError(f"There is no CSV header at {location}.")
+    slots = [table.slot(name) for name in table.names]
+    accepted = table.records.where(F.isnull("reason"))
+    types = accepted.selectExpr(*[f"{inferred_type(slot)} AS {slot}" for slot in slots]).first()
     keep_as_text = {name.lower() for name in text_columns}
     values = [
         slot if name.lower() in keep_as_text else parse_text(slot, data_type)
-        for slot, name, data_type in zip(slots, raw.columns, types, strict=True)
+        for slot, name, data_type in zip(slots, table.names, types, strict=True)
     ]
-    return texts.selectExpr(*values).toDF(*raw.columns)
+    rejected = table.records.where(F.isnotnull("reason")).drop(*slots)
+    return CsvScan(accepted.selectExpr(*values).toDF(*table.names), rejected)
+
+
+def _column_names(headers: DataFrame) -> list[str]:
+    """The names of all files, by file name and then position. One row per layout is collected."""
+    names: dict[str, str] = {}
+    layouts = headers.groupBy("fields").agg(F.min("file_name").alias("file_name")).collect()
+    for header, file_name in sorted(layouts, key=lambda layout: layout.file_name):
+        if len({name.lower() for name in header}) < len(header):
+            raise ValueError(f"The header of {file_name} names a column twice.")
+        for name in header:
+            names.setdefault(name.lower(), name)
+    return list(names.values())

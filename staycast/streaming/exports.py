@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.numeric import total
-from staycast.sources.csv_exports import TICKETS_EXPORT, accepted_rows, parse_lines, rejected_lines
+from staycast.sources.csv_exports import TICKETS_EXPORT, accepted_rows, parsed_files, rejected_lines
 from staycast.sources.stored_tables import AppendTable
 from staycast.sources.tables import small_table
-from staycast.sources.workspace import cached
 from staycast.streaming.base import StreamJob
 
 LOAD_LOG_SCHEMA = (
@@ -36,7 +35,7 @@ class TicketExportStream(StreamJob):
         return source.select("file_name", "raw_line")
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(parse_lines(batch, TICKETS_EXPORT)) as parsed:
+        with parsed_files(batch, TICKETS_EXPORT) as parsed:
             self.tickets.append(accepted_rows(parsed, TICKETS_EXPORT), batch_no)
             self.quarantine.append(rejected_lines(parsed, TICKETS_EXPORT), batch_no)
             self.load_log.append(_log_files(batch, parsed), batch_no)

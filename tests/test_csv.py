@@ -1,6 +1,7 @@
 """The lines here are made up for the tests, and many are broken on purpose."""
 
 import csv
+import io
 import random
 from datetime import datetime
 
@@ -15,9 +16,11 @@ from staycast.sources.csv_exports import (
     Layout,
     infer_field_types,
     parse_lines,
+    stream_lines,
 )
-from staycast.sources.csv_scan import scan_csv
+from staycast.sources.csv_scan import read_texts, scan_csv
 from staycast.sources.tables import small_table
+from staycast.streaming.exports import TicketExportStream
 from tests.builders import by
 
 BAD = object()
@@ -107,13 +110,32 @@ def test_ingest_reads_windows_files_and_quarantines_bad_lines(spark, tmp_path):
     assert rejected[1:] == (lines[2], "bad_value", "Date_Created")
 
 
-def test_ingest_logs_its_rejects_and_warns_of_a_reordered_header(spark, tmp_path, caplog):
-    header = ",".join(sorted(field.header for field in CRM_EXPORT.fields))
-    (tmp_path / "crm.csv").write_text(f"{header}\n1,0800,Monthly,Same,1,5,2.5,60,0\n")
+def test_a_reordered_header_is_mapped_and_mixed_headers_are_refused(spark, tmp_path, caplog):
+    swapped = CRM_EXPORT.header.replace("Monthly_Charge,Data_Usage_GB", 'Data_Usage_GB,"Monthly_Charge"')
+    line = "{},0800,Monthly,Same,1,5,500,59.9,0,0"
+    contents = {
+        "usual": [CRM_EXPORT.header, line.format(1), line.format("x")],
+        "swapped": [swapped, line.format(2), line.format(3) + ",surplus"],
+        "mixed": [swapped, line.format(4), CRM_EXPORT.header, line.format(5)],
+    }
+    for name, lines in contents.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
     with caplog.at_level("INFO", "staycast"):
-        ingest_export(spark, f"{tmp_path}/crm.csv", CRM_EXPORT, f"{tmp_path}/out")
+        typed = ingest_export(spark, f"{tmp_path}/*.csv", CRM_EXPORT, f"{tmp_path}/out")
+    measures = typed.select("customerid", "monthly_charge", "data_usage_gb")
+    assert sorted(measures.collect()) == [(1, 500, 59.9), (2, 59.9, 500)]
     assert "quarantine: 1 rows with bad_value in CustomerID" in caplog.text
-    assert f"crm.csv may be misread; its header is {header}" in caplog.text
+    reasons = dict(spark.read.parquet(f"{tmp_path}/out/quarantine").select("raw_line", "reason").collect())
+    assert reasons[line.format(3) + ",surplus"] == "surplus_fields"
+    assert reasons[line.format(4)] == reasons[line.format(5)] == "mixed_headers"
+
+
+def test_a_stream_maps_a_reordered_header(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("CustomerID,TicketID,Ticket_Category,Was_Reopened\n7,1,Outage,1")
+    job = TicketExportStream(spark, f"{tmp_path}/job")
+    job.catch_up(stream_lines(spark, f"{tmp_path}/in"))
+    assert job.tickets.read().collect() == [(1, 7, None, "Outage", None, True, None)]
 
 
 def test_types_are_inferred_per_file_from_all_values(spark):
@@ -135,9 +157,10 @@ def test_types_are_inferred_per_file_from_all_values(spark):
 
 
 def test_any_csv_is_scanned_with_inferred_types(spark, tmp_path):
-    records = '1,0800,N/A,True,"two\nlines, ""quoted"""\n2,0900,2.5,FALSE,None\n'
+    records = '1,0800,N/A,True,"two\nlines, ""quoted"""\n2,0900,2.5,FALSE,None\n3,1,59,90,1,x'
     (tmp_path / "any.csv").write_text(f"Id,Zip,Price.Net,Flag,Note\n{records}")
-    rows = scan_csv(spark, str(tmp_path), text_columns=["zip"], multi_line=True)
+    rows, rejected = scan_csv(spark, str(tmp_path), text_columns=["zip"])
+    assert [row[1:] for row in rejected.collect()] == [(3, "3,1,59,90,1,x", "surplus_fields")]
     assert rows.dtypes == [
         ("Id", "bigint"),
         ("Zip", "string"),
@@ -145,7 +168,35 @@ def test_any_csv_is_scanned_with_inferred_types(spark, tmp_path):
         ("Flag", "boolean"),
         ("Note", "string"),
     ]
-    assert rows.collect() == [
+    assert sorted(rows.collect()) == [
         (1, "0800", None, True, 'two\nlines, "quoted"'),
         (2, "0900", 2.5, False, None),
     ]
+
+
+def test_records_that_span_lines_and_splits_are_read_as_by_pythons_csv_module(
+    spark, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
+    pieces = ['"', '""', ',"', '",', ",", "a", "é", "\n", "\n", "\r\n"]
+    content = "A,B,C\r\n" + "".join(random.Random(2).choices(pieces, k=6000))
+    records = [fields for fields in csv.reader(io.StringIO(content + "x\nx", newline="")) if fields]
+    (tmp_path / "any.csv").write_bytes(f"{content}x\nx".encode("utf-8-sig"))
+    found = {row.record_no: row for row in read_texts(spark, str(tmp_path)).records.collect()}
+    assert sorted(found) == list(range(1, len(records)))
+    for number, fields in enumerate(records[1:-1], 1):
+        if len(fields) > 3:
+            assert found[number].reason == "surplus_fields"
+        else:
+            assert list(found[number][3:]) == [None, *[f or None for f in fields + [""] * 3][:3]]
+
+
+def test_an_unclosed_quote_is_set_aside_line_by_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Id,Note\n1,fine\n2,"open\n3,swallowed\n')
+    (tmp_path / "b.csv").write_text("note,Extra,ID\nother,x,4\n")
+    rows, rejected = scan_csv(spark, str(tmp_path))
+    assert sorted(rows.collect()) == [(1, "fine", None), (4, "other", "x")]
+    assert sorted(row[1:] for row in rejected.collect()) == [
+        (2, '2,"open', "unclosed_quote"),
+        (2, "3,swallowed", "unclosed_quote"),
+    ]
