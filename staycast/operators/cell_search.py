@@ -1,7 +1,4 @@
-"""The NumPy steps of the neighbour search. Each sees one bounded group or batch inside a task.
-
-This module is sent to the Python workers by value, so it must import nothing from the package.
-"""
+"""The NumPy steps of the neighbour search. Each sees one bounded group or batch inside a task."""
 
 from __future__ import annotations
 

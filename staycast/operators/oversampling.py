@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.draws import DEFAULT_SEED, random_fraction, random_index
 from staycast.functions.vectors import interpolate
-from staycast.operators.neighbours import EXACT, nearest_neighbours, with_neighbours
+from staycast.operators.neighbours import APPROXIMATE, Search, nearest_neighbours, with_neighbours
 from staycast.operators.ordering import number_rows
 from staycast.operators.splits import (
     DEFAULT_FOLDS,
@@ -74,16 +74,18 @@ def class_balance(rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE) -> Da
 
 
 def minority_neighbours(
-    matrix: DataFrame, slack: float = EXACT, seed: int = DEFAULT_SEED
+    matrix: DataFrame, search: Search = APPROXIMATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each minority row's nearest minority rows; see :func:`nearest_neighbours`."""
     sizes = class_sizes(matrix)
     label = minority_label(sizes)
     minority = matrix.where(F.col("churned") == label)
-    return nearest_neighbours(minority, neighbour_count(sizes.get(label, 0)), slack, seed)
+    return nearest_neighbours(minority, neighbour_count(sizes.get(label, 0)), search, seed)
 
 
-def synthesise(matrix: DataFrame, slack: float = EXACT, seed: int = DEFAULT_SEED) -> DataFrame:
+def synthesise(
+    matrix: DataFrame, search: Search = APPROXIMATE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The synthetic minority rows that make both classes equally large.
 
     Each lies a random ``gap`` of the way from a random minority row to one of its neighbours.
@@ -104,7 +106,7 @@ def synthesise(matrix: DataFrame, slack: float = EXACT, seed: int = DEFAULT_SEED
         random_index(k, seed, "neighbour", "id").cast("int").alias("choice"),
         random_fraction(seed, "gap", "id").alias("gap"),
     )
-    bases = with_neighbours(number_rows(minority, ["row_id"], "position"), k, slack, seed)
+    bases = with_neighbours(number_rows(minority, ["row_id"], "position"), k, search, seed)
     return (
         draws.join(bases, "position")
         .withColumn("neighbour_row_id", F.col("neighbours")[F.col("choice")].row_id)
@@ -120,9 +122,11 @@ def synthesise(matrix: DataFrame, slack: float = EXACT, seed: int = DEFAULT_SEED
     )
 
 
-def oversample(matrix: DataFrame, slack: float = EXACT, seed: int = DEFAULT_SEED) -> DataFrame:
+def oversample(
+    matrix: DataFrame, search: Search = APPROXIMATE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The original rows unchanged, plus the synthetic ones, which have a null ``row_id``."""
-    return matrix.unionByName(synthesise(matrix, slack, seed), allowMissingColumns=True)
+    return matrix.unionByName(synthesise(matrix, search, seed), allowMissingColumns=True)
 
 
 def with_class_weights(matrix: DataFrame) -> DataFrame:
@@ -135,14 +139,17 @@ def with_class_weights(matrix: DataFrame) -> DataFrame:
 
 
 def balance_and_fold(
-    train: DataFrame, folds: int = DEFAULT_FOLDS, slack: float = EXACT, seed: int = DEFAULT_SEED
+    train: DataFrame,
+    folds: int = DEFAULT_FOLDS,
+    search: Search = APPROXIMATE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Oversample training rows and deal them into folds; ``subset`` is train or synthetic.
 
     Synthetic rows and their parents end up in different folds, which flatters cross-validation.
     Fold scores serve to choose between candidates; quote quality from the hold-out rows only.
     """
-    balanced = oversample(train.select("row_id", "features", "churned"), slack, seed).withColumn(
+    balanced = oversample(train.select("row_id", "features", "churned"), search, seed).withColumn(
         "subset", F.when(F.isnull("synthetic_no"), "train").otherwise("synthetic")
     )
     return stratified_folds(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staycast.jobs.features import write_training_set
 from staycast.operators import oversampling, splits
 from staycast.operators.features import screen_for_training
-from staycast.operators.neighbours import APPROXIMATE, EXACT
+from staycast.operators.neighbours import APPROXIMATE, EXACT, Search
 from staycast.plans.inputs import labelled_data, labelled_tables
 from staycast.sources.tables import read_table, write_table
 from staycast.sources.workspace import materialize, run_folder
@@ -40,7 +40,7 @@ def minority_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near neighbours within the rarer class, for a fraction of the exact search's shuffle."""
+    """Near neighbours within the rarer class, at a cost per row that does not grow with it."""
     return oversampling.minority_neighbours(_matrix(spark, data_dir), APPROXIMATE)
 
 
@@ -71,9 +71,9 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(labelled_data(spark, data_dir).matrix)
 
 
-def _synthetic_rows(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:
+def _synthetic_rows(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     balanced = write_table(
-        oversampling.oversample(_matrix(spark, data_dir), slack), run_folder(spark, "balanced")
+        oversampling.oversample(_matrix(spark, data_dir), search), run_folder(spark, "balanced")
     )
     return balanced.where(F.isnotnull("synthetic_no")).select(
         "synthetic_no", "base_row_id", "neighbour_row_id", "gap", "features", "churned"

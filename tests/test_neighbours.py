@@ -5,9 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from staycast.operators import neighbours
+from staycast.operators import approximate_neighbours, neighbours
 from staycast.operators.cell_search import CellTree, nearest_residents
-from staycast.operators.neighbours import APPROXIMATE, nearest_neighbours
+from staycast.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
 from tests import brute_force
 from tests.builders import executed_plan, matrix_table
 from tests.comparison import assert_same_rows
@@ -53,9 +53,10 @@ def test_copies_are_thinned_out_before_their_shuffle(spark, monkeypatch):
     assert "row_number(), 6, Partial" in executed_plan(plans[0])
 
 
+@pytest.mark.parametrize("search", [EXACT, APPROXIMATE])
 @pytest.mark.parametrize("vectors", [[], [[1.0]], [[1.0], [1.0], [4.0]]])
-def test_fewer_rows_than_neighbours(spark, vectors):
-    found = nearest_neighbours(matrix_table(spark, vectors), 5)
+def test_fewer_rows_than_neighbours(spark, vectors, search):
+    found = nearest_neighbours(matrix_table(spark, vectors), 5, search)
     assert_same_rows(found.collect(), brute_force.neighbours(range(len(vectors)), vectors, 5))
 
 
@@ -71,10 +72,36 @@ def test_approximate_neighbours_are_complete_and_nearly_all_exact(spark, holdout
     for row_id, rank, neighbour, distance in found:
         assert neighbour != row_id
         assert abs(distance - np.linalg.norm(vectors[row_id] - vectors[neighbour])) < 1e-6
-        assert distance <= (1 + APPROXIMATE) * true_distance[row_id, rank] + 1e-9
+        assert distance <= 2 * true_distance[row_id, rank] + 1e-9
     assert np.mean([row.distance <= true_distance[row.row_id, 5] + 1e-9 for row in found]) > 0.95
 
 
+def test_approximate_search_copes_with_copies_ties_and_nested_cells(spark, awkward_rows, monkeypatch):
+    monkeypatch.setattr(approximate_neighbours, "_FANOUT", 4)
+    monkeypatch.setattr(approximate_neighbours, "_TASK_ROWS", 300)
+    row_ids, vectors = awkward_rows
+    rows = matrix_table(spark, vectors, row_ids=row_ids)
+    found = sorted(nearest_neighbours(rows, 5, APPROXIMATE, cell_size=64).collect())
+    exact = sorted(brute_force.neighbours(row_ids, vectors, 5))
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert np.mean([got[3] <= wanted[3] + 1e-9 for got, wanted in zip(found, exact)]) > 0.95
+
+
+def test_approximate_work_per_point_stays_flat_among_22_equal_features(spark):
+    for size in (4000, 16_000):
+        vectors = np.random.default_rng(size).normal(size=(size, 22))
+        rows = matrix_table(spark, vectors)
+        found = nearest_neighbours(rows, 5, APPROXIMATE, cell_size=256).where("row_id < 300")
+        fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:300]]
+        recall = np.mean([row.distance <= fifth[row.row_id] + 1e-9 for row in found.collect()])
+        print("RECALL", recall)
+        assert recall > 0.9
+        points = rows.withColumnRenamed("row_id", "point")
+        cells = approximate_neighbours._plant(points, 1, size, 256, 42).groupBy("cell").count()
+        comparisons_per_point = sum(count**2 for _, count in cells.collect()) / size
+        assert comparisons_per_point < 1.25 * 256
+
+
 @settings(deadline=None)
 @given(arrays(float, (40, 3), elements=st.integers(-5, 5)), st.floats(0, 8))
 def test_every_vector_within_reach_lies_in_a_visited_cell(vectors, reach):
