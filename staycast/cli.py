@@ -137,9 +137,10 @@ def _add_queries(add: AddCommand) -> None:
 def _formats(command: ArgumentParser) -> None:
     command.add_argument(
         "--format",
-        choices=["export", "csv", "parquet"],
+        choices=["export", "open", "csv", "parquet"],
         default="export",
-        help="export: the standard CSV layouts, validated; csv: any columns, types inferred",
+        help="export: the standard CSV columns, validated; open: validated too, with text ids, "
+        "other dates and further attributes; csv: any columns, types inferred",
     )
     command.add_argument("--date-format", help="Spark pattern for dates in csv or parquet text")
 
@@ -150,7 +151,7 @@ def _lookback(command: ArgumentParser) -> None:
 
 
 def _sampling(command: ArgumentParser) -> None:
-    command.add_argument("--approximate-neighbours", action="store_true")
+    command.add_argument("--exact-neighbours", action="store_true", help="slow on large tables")
     command.add_argument("--seed", type=int, default=DEFAULT_OPTIONS.seed)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace as Arguments
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +11,10 @@ from staycast.functions.timeframe import Lookback, monthly_dates
 from staycast.jobs.evaluation import evaluate_scores
 from staycast.jobs.features import write_feature_table, write_training_set
 from staycast.jobs.incremental import ScoreTable, TicketSummaryTable, backfill_summaries
-from staycast.jobs.ingest import ingest_export, ingest_exports
+from staycast.jobs.ingest import ingest_export, ingest_exports, ingest_open_exports
 from staycast.jobs.requests import answer_request_log, compare_on_requests
 from staycast.jobs.scoring import write_scores
-from staycast.jobs.training import retrain_into, train_from_exports, train_from_tables
+from staycast.jobs.training import retrain_into, train_from_input
 from staycast.learning.model import ChurnModel, model_versions
 from staycast.learning.training import TrainingOptions
 from staycast.operators.calibration import Calibrator
@@ -29,7 +30,7 @@ from staycast.sources.csv_exports import (
     stream_lines,
 )
 from staycast.sources.csv_scan import scan_csv
-from staycast.sources.tables import write_table
+from staycast.sources.tables import write_quarantine, write_table
 from staycast.streaming.base import StreamJob, stream_requests, stream_tickets
 from staycast.streaming.exports import TicketExportStream
 from staycast.streaming.requests import RequestHealthStream, RequestScoringStream
@@ -45,12 +46,12 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def features(spark: SparkSession, args: Arguments) -> None:
     """Write the feature table of labelled customers."""
-    write_feature_table(*_read_inputs(spark, args), args.output, _lookback(args))
+    write_feature_table(*_read_inputs(spark, args, args.output), args.output, _lookback(args))
 
 
 def prepare(spark: SparkSession, args: Arguments) -> None:
     """Write a split, oversampled and folded training set, for reuse by many fits."""
-    write_training_set(*_read_inputs(spark, args), args.output, _options(args))
+    write_training_set(*_read_inputs(spark, args, args.output), args.output, _options(args))
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -58,10 +59,7 @@ def train(spark: SparkSession, args: Arguments) -> None:
     options = _options(
         args, model_type=args.model_type, grid=args.grid, parallel_fits=args.parallel_fits
     )
-    if args.format == "export":
-        run = train_from_exports(spark, args.customers, args.tickets, args.model, options)
-    else:
-        run = train_from_tables(*_read_inputs(spark, args), args.model, options)
+    run = train_from_input(spark, partial(_read_inputs, spark, args), args.model, options)
     print(f"Saved version {run.model.version} with {run.model.parameters}")
     run.report().show()
 
@@ -106,12 +104,12 @@ def score(spark: SparkSession, args: Arguments) -> None:
     if args.as_of:
         model = model.as_of(args.as_of)
     calibrator = Calibrator.load(args.calibrator) if args.calibrator else None
-    write_scores(model, *_read_inputs(spark, args), args.output, calibrator)
+    write_scores(model, *_read_inputs(spark, args, args.output), args.output, calibrator)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Update a stored score table, for everybody or for the customers with new tickets."""
-    table = ScoreTable(spark, args.table, ChurnModel.load(spark, args.model))
+    table = ScoreTable(spark, args.table, args.model)
     customers, tickets = spark.read.parquet(args.customers), spark.read.parquet(args.tickets)
     if args.since:
         table.refresh(customers, tickets, args.since, args.run_no)
@@ -161,7 +159,7 @@ def stream_responses(spark: SparkSession, args: Arguments) -> None:
 
 def stream_health(spark: SparkSession, args: Arguments) -> None:
     """Count requests, errors and unseen levels per day and caller."""
-    job = RequestHealthStream(spark, ChurnModel.load(spark, args.model).schema.levels, args.folder)
+    job = RequestHealthStream(spark, ChurnModel.load(spark, args.model).schema, args.folder)
     _run_stream(job, stream_requests(spark, args.source), args)
 
 
@@ -196,20 +194,26 @@ def _lookback(args: Arguments) -> Lookback:
 
 
 def _options(args: Arguments, **tuning) -> TrainingOptions:
-    slack = APPROXIMATE if args.approximate_neighbours else EXACT
+    search = EXACT if args.exact_neighbours else APPROXIMATE
     return TrainingOptions(
-        lookback=_lookback(args), neighbour_slack=slack, seed=args.seed, **tuning
+        lookback=_lookback(args), neighbour_search=search, seed=args.seed, **tuning
     )
 
 
-def _read_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+def _read_inputs(spark: SparkSession, args: Arguments, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The customers and tickets. What a CSV format rejects is kept under ``input`` in the folder."""
+    locations, kept = (args.customers, args.tickets), f"{folder}/input"
     if args.format == "export":
         layout = UNLABELLED_CRM_EXPORT if getattr(args, "unlabelled", False) else CRM_EXPORT
-        return ingest_exports(spark, args.customers, args.tickets, f"{args.output}/input", layout)
-    customers, tickets = (
-        scan_csv(spark, location, text_columns=["customer_location_postcode"])
-        if args.format == "csv"
-        else spark.read.parquet(location)
-        for location in (args.customers, args.tickets)
-    )
-    return customers, typed_tickets(tickets, args.date_format)
+        return ingest_exports(spark, *locations, kept, layout)
+    if args.format == "open":
+        return ingest_open_exports(spark, *locations, kept, for_training=args.run is not score)
+
+    def read(location: str, name: str) -> DataFrame:
+        if args.format == "parquet":
+            return spark.read.parquet(location)
+        rows, rejected = scan_csv(spark, location, text_columns=["customer_location_postcode"])
+        write_quarantine(rejected, f"{kept}/{name}", ["reason"])
+        return rows
+
+    return read(args.customers, "crm"), typed_tickets(read(args.tickets, "tickets"), args.date_format)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
+from staycast.jobs.ingest import ingest_open_exports
 from staycast.learning.training import DEFAULT_OPTIONS, Holdout, TrainingOptions
-from staycast.operators.feature_schema import FeatureSchema, category_columns
+from staycast.operators.feature_schema import ROW_IDENTITY, FeatureSchema, category_columns
 from staycast.operators.features import (
     REJECTION_COLUMNS,
     build_features,
@@ -15,10 +16,12 @@ from staycast.operators.features import (
     screen_labelled,
     training_data,
 )
+from staycast.operators.joins import lookup_join
 from staycast.operators.oversampling import balance_and_fold
 from staycast.operators.quality import orphan_holders, tickets_of
 from staycast.operators.tickets import summarise_tickets
 from staycast.sources import files
+from staycast.sources.csv_scan import PLACE_COLUMNS
 from staycast.sources.tables import write_quarantine, write_table
 
 
@@ -30,9 +33,36 @@ def write_feature_table(
     schema = FeatureSchema.learn(customers, tickets, lookback)
     schema.save(customers.sparkSession, output)
     write_quarantine(rejected, output, REJECTION_COLUMNS)
-    ids = ["row_id", "customerid"] if "row_id" in customers.columns else ["customerid"]
-    features = build_features(usable, tickets, schema).select(*ids, *schema.columns, "churned")
-    return write_table(features, f"{output}/features"), schema
+    ids = [name for name in ROW_IDENTITY if name in customers.columns]
+    features = build_features(usable, tickets, schema)
+    shown = features.select(*ids, "customerid", *schema.columns, "churned")
+    return write_table(shown, f"{output}/features"), schema
+
+
+def features_from_open_exports(
+    spark: SparkSession,
+    customers_csv: str,
+    tickets_csv: str,
+    output: str,
+    lookback: Lookback = DEFAULT_LOOKBACK,
+) -> tuple[DataFrame, FeatureSchema]:
+    """Go from exports of any layout to :func:`write_feature_table`, keeping them under ``input``.
+
+    Returns each customer record's place, its ``features`` as one vector, the date of the
+    customer's latest ticket as ``last_created``, and its label.
+    """
+    customers, tickets = ingest_open_exports(spark, customers_csv, tickets_csv, f"{output}/input")
+    table, schema = write_feature_table(customers, tickets, output, lookback)
+    known = tickets.where(F.isnotnull("customerid"))
+    latest = known.groupBy("customerid").agg(F.max("date_created").alias("_last_created"))
+    rows = lookup_join(table, latest, ["customerid"]).select(
+        *PLACE_COLUMNS,
+        "customerid",
+        F.array(*schema.columns).cast("array<double>").alias("features"),
+        F.col("_last_created").alias("last_created"),
+        "churned",
+    )
+    return rows, schema
 
 
 def write_category_table(tickets: DataFrame, output: str) -> tuple[DataFrame, dict[str, str]]:
@@ -64,7 +94,7 @@ def write_training_set(
     """Write ``train``, oversampled and folded, and ``test``, untouched, for reuse by many fits."""
     data = training_data(customers, tickets, options.lookback)
     holdout = Holdout.of(data.matrix, options.test_share, options.seed)
-    folded = balance_and_fold(holdout.train, options.folds, options.neighbour_slack, options.seed)
+    folded = balance_and_fold(holdout.train, options.folds, options.neighbour_search, options.seed)
     data.schema.save(customers.sparkSession, output)
     write_quarantine(data.rejected, output, REJECTION_COLUMNS)
     train = write_table(folded, f"{output}/train")

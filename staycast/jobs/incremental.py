@@ -12,15 +12,21 @@ from staycast.functions.timeframe import DEFAULT_LOOKBACK, DEFAULT_LOOKBACK_DAYS
 from staycast.learning.model import ChurnModel
 from staycast.operators.history import summary_snapshots
 from staycast.operators.joins import lookup_join
-from staycast.operators.tickets import PARTIAL_TOTALS, partial_totals, recent_count, typed_tickets
-from staycast.sources.stored_tables import SnapshotTable, UpsertTable
+from staycast.operators.tickets import (
+    PARTIAL_TOTALS,
+    category_totals,
+    partial_totals,
+    recent_count,
+    typed_tickets,
+)
+from staycast.sources.stored_tables import SnapshotTable, TotalsTable, UpsertTable
 from staycast.sources.workspace import materialize
 
 
 class TicketSummaryTable:
     """The per-customer ticket summary, updated from each load without rereading older tickets.
 
-    It is stored as sums and counts, to which a load can simply be added. With ``by_category`` it
+    It is stored as sums and counts, so a load is added without reading it. With ``by_category`` it
     also counts rows per category, in a map, so that new categories need no change of schema. The
     recent counts hold for one cutoff, so a table refuses loads with another.
     """
@@ -32,7 +38,7 @@ class TicketSummaryTable:
         lookback: Lookback = DEFAULT_LOOKBACK,
         by_category: bool = False,
     ) -> None:
-        self.table = UpsertTable(spark, location, ["customerid"])
+        self.table = TotalsTable(spark, location, self._add_up)
         self.lookback = lookback
         self.by_category = by_category
 
@@ -45,10 +51,7 @@ class TicketSummaryTable:
         load = self._totals(tickets).select(
             "*", F.lit(load_no).alias("first_load"), F.lit(load_no).alias("last_load")
         )
-        if self.table.exists():
-            stored = self.table.matching(tickets.select("customerid").distinct())
-            load = self._add(load, stored)
-        self.table.upsert(load, load_no)
+        self.table.add(load, load_no)
 
     def read(self) -> DataFrame:
         """The summary with its first and last load, and any ``categories`` with their rows."""
@@ -64,51 +67,38 @@ class TicketSummaryTable:
             shown += [entries["key"].alias("categories"), entries["value"].alias("category_rows")]
         return self.table.read().select(*shown, "first_load", "last_load")
 
-    @property
-    def _amounts(self) -> list[str]:
-        return [*PARTIAL_TOTALS, self.lookback.column]
-
     def _totals(self, tickets: DataFrame) -> DataFrame:
+        if self.by_category:
+            return category_totals(tickets, self.lookback)
         tickets = typed_tickets(tickets).where(F.isnotnull("customerid"))
-        totals = [*partial_totals(), recent_count(self.lookback)]
-        if not self.by_category:
-            return tickets.groupBy("customerid").agg(*totals)
-        entry = F.when(F.isnotnull("ticket_category"), F.struct("ticket_category", "ticket_rows"))
-        return (
-            tickets.groupBy("customerid", "ticket_category")
-            .agg(*totals, F.count("*").alias("ticket_rows"))
-            .groupBy("customerid")
-            .agg(
-                *[F.sum(name).alias(name) for name in self._amounts],
-                F.map_from_entries(F.collect_list(entry)).alias("category_rows"),
-            )
-        )
+        return tickets.groupBy("customerid").agg(*partial_totals(), recent_count(self.lookback))
 
-    def _add(self, load: DataFrame, stored: DataFrame) -> DataFrame:
-        def add(new: Column, old: Column) -> Column:
-            return F.zeroifnull(new) + F.zeroifnull(old)
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        """Sum the totals of several loads. A customer has one row in each of the few parts."""
 
-        merged = {name: add(load[name], stored[name]) for name in self._amounts}
+        def add_maps(left: Column, right: Column) -> Column:
+            return F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+        sums = [F.sum(name).alias(name) for name in (*PARTIAL_TOTALS, self.lookback.column)]
         if self.by_category:
-            both = F.map_zip_with(
-                load.category_rows, stored.category_rows, lambda _, new, old: add(new, old)
-            )
-            merged["category_rows"] = F.coalesce(both, load.category_rows)
-        merged["first_load"] = F.least(load.first_load, stored.first_load)
-        return load.join(stored, "customerid", "left").select(
-            "customerid", *[value.alias(name) for name, value in merged.items()], load.last_load
+            nothing = F.create_map().cast("map<string, bigint>")
+            maps = F.collect_list("category_rows")
+            sums.append(F.aggregate(maps, nothing, add_maps).alias("category_rows"))
+        return totals.groupBy("customerid").agg(
+            *sums, F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
         )
 
 
 class ScoreTable:
     """Scores by ``row_id``, refreshed by rescoring only the customers with new tickets.
 
-    Run numbers must rise, and a run that has been applied is skipped.
+    Run numbers must rise, and a run that has been applied is skipped. A table stays with the model
+    version that it began with, so its scores are comparable; start a new table for a newer one.
     """
 
-    def __init__(self, spark: SparkSession, location: str, model: ChurnModel) -> None:
+    def __init__(self, spark: SparkSession, location: str, model_location: str) -> None:
         self.table = UpsertTable(spark, location, ["row_id"])
-        self.model = model
+        self.model = pinned_model(self.table, model_location)
 
     def score_all(self, customers: DataFrame, tickets: DataFrame, run_no: int) -> None:
         """Score every customer, noting any earlier score as ``previous_probability``."""
@@ -135,6 +125,13 @@ class ScoreTable:
         return self.table.read()
 
 
+def pinned_model(scores: UpsertTable, model_location: str) -> ChurnModel:
+    """The model version behind a score table: the latest when the table is first opened."""
+    model = ChurnModel.load(scores.spark, model_location, scores.settings().get("model_version"))
+    scores.pin({"model_version": model.version})
+    return model
+
+
 def backfill_summaries(
     tickets: DataFrame, dates: Sequence[date], location: str, days: int = DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:

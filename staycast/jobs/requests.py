@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.learning.model import ChurnModel
 from staycast.operators.feature_schema import FeatureSchema
-from staycast.operators.features import build_features
+from staycast.operators.features import encode_features
+from staycast.operators.tickets import summarise_ticket_list
+from staycast.session import JSON_SETTINGS, session_settings
 from staycast.sources.requests import (
     decode_requests,
     encode_responses,
     first_deliveries,
     measure_keys,
-    request_rows,
 )
 from staycast.sources.tables import write_quarantine, write_table
-from staycast.sources.workspace import materialize, spread
+from staycast.sources.workspace import Scratch, spread, stage
 
 
-def decode_for(requests: DataFrame, *schemas: FeatureSchema) -> DataFrame:
-    """Decode the customer columns that the schemas need. Only failed requests keep a payload."""
-    decoded = decode_requests(requests, measure_keys([a for s in schemas for a in s.attributes]))
+def decode_for(requests: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """Decode what the schema needs, as it was spelled in training. Only failures keep a payload."""
+    decoded = decode_requests(requests, measure_keys(schema.attributes), schema.spellings)
     return decoded.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
 
 
@@ -31,26 +34,67 @@ def failed_requests(decoded: DataFrame) -> DataFrame:
 
 
 def request_features(decoded: DataFrame, schema: FeatureSchema) -> DataFrame:
-    """Features of every customer in every valid request.
+    """The ``features`` of every customer in every request, by ``pos``, without a shuffle.
 
-    The request is part of the key, so two requests about one customer never pool their tickets.
+    Tickets are summarised inside the request's own row, so two requests about one customer never
+    pool them. They are sorted by customer first: a large request then visits each ticket for its
+    own customer only. A failed request gives one row, with its ``error`` and a null ``pos``.
     """
-    customers, tickets = request_rows(decoded, "crm"), request_rows(decoded, "tickets")
-    return build_features(customers, tickets, schema, keys=("request_id", "customerid"))
+    first = "int(array_position(_holders, customer.customerid))"
+    count = "size(_holders) - size(array_remove(_holders, customer.customerid))"
+    own_tickets = f"slice(tickets, greatest({first}, 1), {count})"
+    summary = summarise_ticket_list("own", schema.lookback, schema.level_columns("ticket_category"))
+    summarised = f"""transform(crm, customer ->
+        struct(customer AS record, transform(array({own_tickets}), own -> {summary})[0] AS summary))"""
+    by_holder = "transform(tickets, ticket -> struct(ticket.customerid AS holder, ticket AS ticket))"
+    request = decoded.drop("crm", "tickets", "payload").columns
+    customers = (
+        decoded.selectExpr(*request, "crm", f"sort_array({by_holder}) AS _sorted")
+        .selectExpr(*request, "crm", "_sorted.holder AS _holders", "_sorted.ticket AS tickets")
+        .selectExpr(*request, f"posexplode_outer({summarised}) AS (pos, _row)")
+        .select(F.struct(*request, "pos").alias("_request"), "_row.record.*", "_row.summary.*")
+    )
+    return encode_features(customers, schema).select("_request.*", "customerid", "features")
 
 
 def respond(model: ChurnModel, decoded: DataFrame) -> DataFrame:
-    """One response per request. Reads ``decoded`` three times, so cache or materialize it."""
-    scores = model.classifier.score(request_features(decoded, model.schema))
-    return encode_responses(decoded, scores)
+    """One response per request, however often it was delivered, with a single shuffle."""
+    return encode_responses(model.classifier.score(request_features(decoded, model.schema)))
 
 
 def answer_request_log(requests: DataFrame, model_location: str, output: str) -> DataFrame:
     """Write one row per distinct request to ``responses``, and the bad ones to ``quarantine``."""
-    model = ChurnModel.load(requests.sparkSession, model_location)
-    decoded = materialize(first_deliveries(decode_for(spread(requests), model.schema)))
-    write_quarantine(failed_requests(decoded), output, ["error"])
-    return write_table(respond(model, decoded), f"{output}/responses")
+    spark = requests.sparkSession
+    model = ChurnModel.load(spark, model_location)
+    with session_settings(spark, JSON_SETTINGS), Scratch(spark, "requests") as scratch:
+        decoded = scratch.stage(decode_for(spread(requests), model.schema))
+        write_quarantine(first_deliveries(failed_requests(decoded)), output, ["error"])
+        return write_table(respond(model, decoded), f"{output}/responses")
+
+
+def score_both_ways(
+    model_location: str,
+    customers: DataFrame,
+    tickets: DataFrame,
+    requests: DataFrame,
+    keys: Sequence[str],
+) -> DataFrame:
+    """Check serving against batch scoring, for requests that each hold one of the customers.
+
+    ``keys`` identify a customer row and its request. Adds the ``batch_probability``, and what the
+    request alone gave: ``request_features`` and ``request_probability``, or else its ``error``.
+    """
+    spark = requests.sparkSession
+    model = ChurnModel.load(spark, model_location)
+    with session_settings(spark, JSON_SETTINGS):
+        features = request_features(decode_for(requests, model.schema), model.schema)
+        answers = [
+            F.when(F.isnull("error"), F.col(name)).alias(f"request_{name}")
+            for name in ("features", "probability")
+        ]
+        served = stage(model.classifier.score(features).select(*keys, "error", *answers), "served")
+    batch = model.score(customers, tickets).withColumnRenamed("probability", "batch_probability")
+    return batch.join(served, list(keys), "left")
 
 
 def compare_on_requests(
@@ -59,22 +103,22 @@ def compare_on_requests(
     """Replay logged requests against two models: what would a rollout change for each caller?
 
     Counts the customers whom the candidate newly flags or no longer flags, and measures how far
-    their probabilities move. Each model builds features by its own list.
+    their probabilities move. Each model reads the requests by its own feature list.
     """
     log = spread(requests.select("request_id", per, "payload"))
-    decoded = decode_for(log, current.schema, candidate.schema).drop("payload")
-    valid = materialize(first_deliveries(decoded.where(F.isnull("error"))))
-    old, new = (
-        model.classifier.score(request_features(valid, model.schema)).select(
-            "request_id", "pos", F.struct("prediction", "probability").alias(name)
-        )
-        for name, model in (("old", current), ("new", candidate))
-    )
+
+    def replay(model: ChurnModel, name: str) -> DataFrame:
+        features = request_features(decode_for(log, model.schema), model.schema)
+        scores = model.classifier.score(features.where(F.isnull("error")))
+        answer = F.struct("prediction", "probability").alias(name)
+        return stage(scores.select("request_id", "pos", per, answer).distinct(), "replay")
+
+    with session_settings(requests.sparkSession, JSON_SETTINGS):
+        old, new = replay(current, "old"), replay(candidate, "new").drop(per)
     flip = F.col("new.prediction") - F.col("old.prediction")
     change = F.col("new.probability") - F.col("old.probability")
     return (
         old.join(new, ["request_id", "pos"])
-        .join(valid.select("request_id", per), "request_id")
         .groupBy(per)
         .agg(
             F.count("*").alias("customers"),

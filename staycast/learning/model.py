@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
@@ -46,12 +45,10 @@ class ChurnModel:
         lookback = replace(self.schema.lookback, as_of=day)
         return replace(self, schema=replace(self.schema, lookback=lookback))
 
-    def score(
-        self, customers: DataFrame, tickets: DataFrame, keys: Sequence[str] = ("customerid",)
-    ) -> DataFrame:
+    def score(self, customers: DataFrame, tickets: DataFrame) -> DataFrame:
         """The customers that can be scored, with features, ``prediction`` and ``probability``."""
         usable = screen_for_scoring(customers).usable.drop("prediction", "probability")
-        return self.classifier.score(build_features(usable, tickets, self.schema, keys))
+        return self.classifier.score(build_features(usable, tickets, self.schema))
 
     def save(self, spark: SparkSession, location: str) -> ChurnModel:
         """Store the model as the next version at ``location``, and return it with that version.
@@ -82,7 +79,7 @@ class ChurnModel:
             learner = learner_type(settings["model_type"])(**settings["parameters"])
             schema = FeatureSchema.load(spark, saved.path)
             ensemble = learner.ensemble_type.load(f"{saved.path}/ensemble")
-        except (Py4JJavaError, PySparkException, KeyError, ValueError) as error:
+        except (Py4JJavaError, PySparkException, KeyError, TypeError, ValueError) as error:
             raise ModelNotFoundError(
                 f"The model saved at {saved.path} is incomplete or unreadable."
             ) from error

@@ -19,6 +19,7 @@ from staycast.operators.feature_schema import (
     CATEGORICAL_COLUMNS,
     FeatureSchema,
     attribute_columns,
+    column_spellings,
     learn_levels,
 )
 from staycast.operators.features import (
@@ -28,7 +29,7 @@ from staycast.operators.features import (
     training_data,
 )
 from staycast.operators.metrics import classification_report
-from staycast.operators.neighbours import EXACT
+from staycast.operators.neighbours import APPROXIMATE, Search
 from staycast.operators.ordering import number_rows
 from staycast.operators.oversampling import balance_and_fold, oversample
 from staycast.operators.retention import with_outcomes
@@ -65,7 +66,7 @@ class TrainingOptions:
     lookback: Lookback = DEFAULT_LOOKBACK
     test_share: float = DEFAULT_TEST_SHARE
     folds: int = DEFAULT_FOLDS
-    neighbour_slack: float = EXACT
+    neighbour_search: Search = APPROXIMATE
     parallel_fits: int = DEFAULT_PARALLEL_FITS
     seed: int = DEFAULT_SEED
 
@@ -97,7 +98,7 @@ def train(
     candidates = options.candidates()
     data = training_data(customers, tickets, options.lookback)
     holdout = Holdout.of(data.rows, options.test_share, options.seed)
-    folded = balance_and_fold(holdout.train, options.folds, options.neighbour_slack, options.seed)
+    folded = balance_and_fold(holdout.train, options.folds, options.neighbour_search, options.seed)
     search = grid_search(folded, candidates, options.folds, options.parallel_fits)
     model = ChurnModel(data.schema, search.best)
     return TrainingRun(model, search, search.best.score(holdout.rows), data.rejected)
@@ -133,7 +134,8 @@ def retrain_with_outcomes(
         *[(customers, CATEGORICAL_COLUMNS) for customers, _ in (original, scored)],
         *[(tickets, ["ticket_category"]) for _, tickets in (original, scored)],
     )
-    schema = FeatureSchema(attribute_columns(original[0]), levels, lookback)
+    spellings = column_spellings(*original)
+    schema = FeatureSchema(attribute_columns(original[0]), levels, lookback, spellings)
     cohorts = {
         "crm": (screen_for_training(original[0]).usable, original[1]),
         "crm_new": (screen_labelled(with_outcomes(scored[0], checks)).usable, scored[1]),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, reduce
 from typing import Any, NamedTuple
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from staycast.functions.names import safe_column_names
+from staycast.functions.parsing import SPELLING_KEY
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
 from staycast.operators.tickets import TICKET_COLUMNS
 from staycast.sources import files
@@ -20,10 +21,8 @@ from staycast.sources.tables import require_columns, small_table
 
 CATEGORICAL_COLUMNS = ("contract_type", "recent_plan_change")
 CUSTOMER_COLUMNS = ("customerid", "has_bundled_services", *CATEGORICAL_COLUMNS)
-NEVER_FEATURES = ("row_id", "customerid", "customer_location_postcode", "churned")
-
-# Each level becomes a feature. More than this means that free text has got into a category.
-MAX_LEVELS = 5000
+ROW_IDENTITY = ("row_id", "file_name", "record_no")
+NEVER_FEATURES = (*ROW_IDENTITY, "customerid", "customer_location_postcode", "churned")
 
 
 class Feature(NamedTuple):
@@ -45,12 +44,14 @@ class FeatureSchema:
 
     ``attributes`` are the customer columns that pass through unchanged. ``levels`` holds the
     sorted values of the ticket category and of each categorical customer column. The first level
-    of a customer column is its baseline and gets no feature.
+    of a customer column is its baseline and gets no feature. ``spellings`` tells, by lower-case
+    column name, how training read ids, dates and attributes; requests may write them likewise.
     """
 
     attributes: tuple[str, ...]
     levels: Mapping[str, tuple[str, ...]]
     lookback: Lookback = DEFAULT_LOOKBACK
+    spellings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def learn(
@@ -61,7 +62,7 @@ class FeatureSchema:
         require_columns(tickets, TICKET_COLUMNS, "ticket")
         attributes = attribute_columns(customers)
         levels = learn_levels((customers, CATEGORICAL_COLUMNS), (tickets, ["ticket_category"]))
-        return cls(attributes, levels, lookback)
+        return cls(attributes, levels, lookback, column_spellings(customers, tickets))
 
     @cached_property
     def features(self) -> tuple[Feature, ...]:
@@ -109,6 +110,7 @@ class FeatureSchema:
             "levels": dict(self.levels),
             "as_of": self.lookback.as_of.isoformat(),
             "lookback_days": self.lookback.days,
+            "spellings": dict(self.spellings),
             "features": [feature._asdict() for feature in self.features],
         }
         files.write_json(spark, f"{folder}/features.json", content)
@@ -120,22 +122,26 @@ class FeatureSchema:
             tuple(content["attributes"]),
             {source: tuple(levels) for source, levels in content["levels"].items()},
             Lookback(date.fromisoformat(content["as_of"]), content["lookback_days"]),
+            content["spellings"],
         )
 
 
 def attribute_columns(customers: DataFrame) -> tuple[str, ...]:
     """The customer columns that become features as they are, in table order."""
-    fields = [
-        field
-        for field in customers.schema
-        if field.name.lower() not in (*NEVER_FEATURES, *CATEGORICAL_COLUMNS)
-    ]
+    others = (*NEVER_FEATURES, *CATEGORICAL_COLUMNS)
+    fields = [f for f in customers.schema if f.name.lower() not in others]
     unfit = [f.name for f in fields if not isinstance(f.dataType, NumericType | BooleanType)]
     if unfit:
         raise ValueError(
             f"Customer columns must be numeric or boolean to become features: {', '.join(unfit)}."
         )
-    return tuple(field.name for field in fields)
+    return tuple(f.name for f in fields)
+
+
+def column_spellings(customers: DataFrame, tickets: DataFrame) -> dict[str, str]:
+    """How ids, dates and attributes were read: as their columns note, or else by their types."""
+    read = [*tickets.select("ticketid", "date_created").schema, *customers.schema]
+    return {f.name.lower(): f.metadata.get(SPELLING_KEY, f.dataType.simpleString()) for f in read}
 
 
 def level_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -146,12 +152,15 @@ def level_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def learn_levels(
-    *tables: tuple[DataFrame, Sequence[str]], max_levels: int = MAX_LEVELS
+    *tables: tuple[DataFrame, Sequence[str]], max_levels: int | None = None
 ) -> dict[str, tuple[str, ...]]:
-    """The distinct non-null values of each table's columns, verbatim and sorted by code point."""
+    """The distinct non-null values of each table's columns, verbatim and sorted by code point.
+
+    Each becomes a feature. Give ``max_levels`` to stop early if free text has got into a category.
+    """
     cells = reduce(DataFrame.union, [level_values(rows, columns) for rows, columns in tables])
-    found = cells.distinct().take(max_levels + 1)
-    if len(found) > max_levels:
+    found = cells.distinct().take(max_levels + 1) if max_levels else cells.distinct().collect()
+    if max_levels and len(found) > max_levels:
         raise ValueError(f"The categorical columns have over {max_levels} levels between them.")
     return {
         column: tuple(sorted(level for source, level in found if source == column))

@@ -82,49 +82,39 @@ def screen_for_scoring(customers: DataFrame) -> Screened:
     return screen(customers, ["has_bundled_services"])
 
 
-def ticket_features(
-    tickets: DataFrame, schema: FeatureSchema, keys: Sequence[str] = ("customerid",)
-) -> DataFrame:
+def ticket_features(tickets: DataFrame, schema: FeatureSchema) -> DataFrame:
     """The schema's ticket features per customer. Unknown categories count only in the totals."""
-    categories = schema.level_columns("ticket_category")
-    return summarise_tickets(tickets, schema.lookback, categories, keys)
-
+    return summarise_tickets(tickets, schema.lookback, schema.level_columns("ticket_category"))
 
-def build_features(
-    customers: DataFrame,
-    tickets: DataFrame,
-    schema: FeatureSchema,
-    keys: Sequence[str] = ("customerid",),
-) -> DataFrame:
-    """Every customer row, repeats included, with one column per feature and their vector.
 
-    Tickets match on ``keys``, which may add a scope to the customer, such as a request.
-    """
-    return attach_features(customers, ticket_features(tickets, schema, keys), schema, keys)
+def build_features(customers: DataFrame, tickets: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """Every customer row, repeats included, with one column per feature and their vector."""
+    return attach_features(customers, ticket_features(tickets, schema), schema)
 
 
 def attach_features(
-    customers: DataFrame,
-    summary: DataFrame,
-    schema: FeatureSchema,
-    keys: Sequence[str] = ("customerid",),
-    how: str = "left",
+    customers: DataFrame, summary: DataFrame, schema: FeatureSchema, how: str = "left"
 ) -> DataFrame:
-    """Join customers to their :func:`ticket_features` and encode the result.
+    """Join customers to their :func:`ticket_features` and encode the result."""
+    require_columns(customers, CUSTOMER_COLUMNS, "customer")
+    customers = customers.drop(*summary.drop("customerid").columns)
+    return encode_features(lookup_join(customers, summary, ["customerid"], how), schema)
+
+
+def encode_features(summarised: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """Turn customers who carry their ticket measures into feature columns and ``features``.
 
     Levels come from the schema and never from the batch, so a row gets the same features alone
     or among others. An unknown level gives all-zero flags and a missing column gives 0. Gaps in
     attributes stay null in their columns but are 0 in ``features``. Other columns are kept.
     """
-    require_columns(customers, CUSTOMER_COLUMNS, "customer")
-    types = {name.lower(): data_type for name, data_type in customers.dtypes}
+    types = {name.lower(): data_type for name, data_type in summarised.dtypes}
     encodings = {feature.column: _encode(feature, types) for feature in schema.features}
     columns = {name: shown for name, (shown, _) in encodings.items() if shown is not None}
     columns["features"] = F.array(*[entry for _, entry in encodings.values()])
     if "churned" in types:
         columns["churned"] = F.col("churned").cast("int")
-    joined = lookup_join(customers.drop(*summary.drop(*keys).columns), summary, keys, how)
-    return joined.withColumns(columns)
+    return summarised.withColumns(columns)
 
 
 def has_level(column: str, level: str) -> Column:

@@ -8,8 +8,8 @@ the first shuffle and no feature is ever gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -95,7 +95,7 @@ def feature_correlation(matrix: DataFrame, schema: FeatureSchema) -> DataFrame:
     variables = materialize(
         matrix.select(F.array_append("features", F.col("churned").cast("double")).alias("values"))
     )
-    widths, correlations = [0.0] * len(names), None
+    widths, correlations = [0.0] * len(names), np.zeros((len(names), len(names)))
     if variables.count() > 1:
         ranges = Summarizer.metrics("min", "max").summary(array_to_vector("values"))
         low, high = (ends.toArray().tolist() for ends in variables.select(ranges).first()[0])
@@ -108,12 +108,21 @@ def feature_correlation(matrix: DataFrame, schema: FeatureSchema) -> DataFrame:
         ]
         vectors = variables.select(array_to_vector(F.array(*scaled)).alias("vector"))
         correlations = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1, 1)
-    pairs = [
-        (names[a], names[b], float(correlations[a, b]) if widths[a] and widths[b] else None)
-        for a, b in combinations(range(len(names)), 2)
-    ]
-    return small_table(
-        matrix.sparkSession, pairs, "feature_a string, feature_b string, correlation double"
+    is_constant = np.array(widths) == 0
+    correlations[is_constant, :] = correlations[:, is_constant] = np.nan
+    lines = small_table(
+        matrix.sparkSession,
+        zip(range(len(names)), names, correlations),
+        "a int, feature_a string, line array<double>",
+    )
+    return (
+        lines.select("a", "feature_a", F.posexplode("line").alias("b", "value"))
+        .where("a < b")
+        .select(
+            "feature_a",
+            F.lit(names)[F.col("b")].alias("feature_b"),
+            F.expr("nanvl(value, NULL) AS correlation"),
+        )
     )
 
 

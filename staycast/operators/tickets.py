@@ -1,17 +1,20 @@
 """Rolling support tickets up per customer.
 
 Every measure is a conditional aggregate, so any mix of them takes one scan and one shuffle, and
-a customer with a huge share of the tickets is combined before that shuffle.
+a customer with a huge share of the tickets is combined before that shuffle. Only where there are
+many categories are they counted in a step of their own, so that a ticket is not tested for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.names import literal
 from staycast.functions.numeric import finite
+from staycast.functions.parsing import DATE_PATTERN, SPELLING_KEY
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
 from staycast.sources.tables import require_columns
 
@@ -27,6 +30,9 @@ TICKET_COLUMNS = (
 # The columns of :func:`partial_totals`, which can be added up across loads.
 PARTIAL_TOTALS = ("total_tickets", "hours_sum", "hours_count", "reopened_tkt_count")
 
+# Up to about this many, testing every ticket for each category is cheaper than a second shuffle.
+_FEW_CATEGORIES = 24
+
 _TYPES = {"date_created": "timestamp_ntz", "ticket_category": "string", "was_reopened": "boolean"}
 
 
@@ -39,7 +45,8 @@ def typed_tickets(tickets: DataFrame, date_format: str | None = None) -> DataFra
     require_columns(tickets, TICKET_COLUMNS, "ticket")
     if date_format:
         created = F.to_timestamp_ntz(F.col("date_created").cast("string"), F.lit(date_format))
-        tickets = tickets.withColumn("date_created", created)
+        spelling = {SPELLING_KEY: DATE_PATTERN + date_format}
+        tickets = tickets.withColumn("date_created", created).withMetadata("date_created", spelling)
     types = dict(tickets.dtypes)
     casts = {name: F.col(name).cast(to) for name, to in _TYPES.items() if types.get(name) != to}
     return tickets.withColumns(casts) if casts else tickets
@@ -49,7 +56,6 @@ def summarise_tickets(
     tickets: DataFrame,
     lookback: Lookback = DEFAULT_LOOKBACK,
     categories: Mapping[str, str] | None = None,
-    keys: Sequence[str] = ("customerid",),
 ) -> DataFrame:
     """One row per customer with tickets. Works on batches and streams alike.
 
@@ -57,14 +63,27 @@ def summarise_tickets(
     name to category) count rows, so either can exceed it. ``avg_res_time`` is null for a
     customer without a finite resolution time. Tickets without a customer are left out.
     """
+    categories = categories or {}
+    if len(categories) > _FEW_CATEGORIES and not tickets.isStreaming:
+        return category_totals(tickets, lookback).selectExpr(
+            "customerid",
+            "total_tickets",
+            "try_divide(hours_sum, hours_count) AS avg_res_time",
+            "reopened_tkt_count",
+            lookback.column,
+            *[
+                f"coalesce(category_rows[{literal(category)}], 0) AS {column}"
+                for column, category in categories.items()
+            ],
+        )
     per_category = [
         F.count_if(F.equal_null("ticket_category", F.lit(category))).alias(column)
-        for column, category in (categories or {}).items()
+        for column, category in categories.items()
     ]
     return (
         typed_tickets(tickets)
         .where(F.isnotnull("customerid"))
-        .groupBy(*keys)
+        .groupBy("customerid")
         .agg(
             F.count("ticketid").alias("total_tickets"),
             F.avg(finite("resolution_time_hours")).alias("avg_res_time"),
@@ -75,6 +94,42 @@ def summarise_tickets(
     )
 
 
+def category_totals(tickets: DataFrame, lookback: Lookback) -> DataFrame:
+    """Per customer, :func:`partial_totals`, the recent count, and the map ``category_rows``."""
+    entry = F.when(F.isnotnull("ticket_category"), F.struct("ticket_category", "ticket_rows"))
+    return (
+        typed_tickets(tickets)
+        .where(F.isnotnull("customerid"))
+        .groupBy("customerid", "ticket_category")
+        .agg(*partial_totals(), recent_count(lookback), F.count("*").alias("ticket_rows"))
+        .groupBy("customerid")
+        .agg(
+            *[F.sum(name).alias(name) for name in (*PARTIAL_TOTALS, lookback.column)],
+            F.map_from_entries(F.collect_list(entry)).alias("category_rows"),
+        )
+    )
+
+
+def summarise_ticket_list(tickets: str, lookback: Lookback, categories: Mapping[str, str]) -> str:
+    """SQL for the measures of :func:`summarise_tickets`, as a struct, from an array of tickets."""
+
+    def count(condition: str) -> str:
+        return f"bigint(array_size(filter({tickets}, ticket -> {condition})))"
+
+    cutoff = f"timestamp_ntz '{lookback.cutoff.isoformat()}'"
+    hours = f"filter({tickets}.resolution_time_hours, spent -> abs(spent) < double('inf'))"
+    hours_sum = f"aggregate({hours}, 0D, (so_far, spent) -> so_far + spent)"
+    measures = {
+        "total_tickets": count("ticket.ticketid IS NOT NULL"),
+        "avg_res_time": f"try_divide({hours_sum}, array_size({hours}))",
+        "reopened_tkt_count": count("boolean(ticket.was_reopened)"),
+        lookback.column: count(f"ticket.date_created >= {cutoff}"),
+    }
+    for column, category in categories.items():
+        measures[column] = count(f"ticket.ticket_category = {literal(category)}")
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in measures.items())})"
+
+
 def recent_count(lookback: Lookback) -> Column:
     """Aggregate: the ticket rows inside the lookback."""
     return F.count_if(lookback.covers("date_created")).alias(lookback.column)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.jobs import requests
 from staycast.operators.feature_schema import FeatureSchema
 from staycast.plans.inputs import current_and_candidate, labelled_tables, publish_scoring_model
+from staycast.session import JSON_SETTINGS, session_settings
 from staycast.sources.requests import decode_requests, first_deliveries, request_rows
 from staycast.sources.tables import read_table, write_quarantine
 from staycast.sources.workspace import materialize, run_folder, spread
@@ -15,8 +16,9 @@ from staycast.sources.workspace import materialize, run_folder, spread
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error code of each invalid request; the requests themselves are quarantined."""
     log = spread(read_table(spark, data_dir, "api_requests"))
-    failed = first_deliveries(requests.failed_requests(decode_requests(log)))
-    quarantine = write_quarantine(failed, run_folder(spark, "request_errors"), ["error"])
+    with session_settings(spark, JSON_SETTINGS):
+        failed = first_deliveries(requests.failed_requests(decode_requests(log)))
+        quarantine = write_quarantine(failed, run_folder(spark, "request_errors"), ["error"])
     return quarantine.select("request_id", "error")
 
 
@@ -33,9 +35,10 @@ def request_decode_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector of each customer in each request, from that request's tickets alone."""
     schema = FeatureSchema.learn(*labelled_tables(spark, data_dir))
-    decoded = requests.decode_for(_payloads(spark, data_dir), schema).drop("payload")
-    features = requests.request_features(materialize(first_deliveries(decoded)), schema)
-    return features.select("request_id", "pos", "customerid", "features")
+    with session_settings(spark, JSON_SETTINGS):
+        decoded = requests.decode_for(_payloads(spark, data_dir), schema)
+        features = requests.request_features(decoded.where("error IS NULL"), schema)
+        return materialize(features.select("request_id", "pos", "customerid", "features").distinct())
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +62,6 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpack(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Redeliveries are dropped after decoding, so only the one table is shuffled."""
-    decoded = decode_requests(_payloads(spark, data_dir)).select("request_id", table)
-    return request_rows(first_deliveries(decoded), table)
+    with session_settings(spark, JSON_SETTINGS):
+        decoded = decode_requests(_payloads(spark, data_dir)).select("request_id", table)
+        return materialize(request_rows(first_deliveries(decoded), table))

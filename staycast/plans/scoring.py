@@ -51,8 +51,8 @@ def score_table_upsert(
 ) -> DataFrame:
     """A stored score table after a refresh of only those customers who have new tickets."""
     customers, tickets = new_tables(spark, data_dir)
-    model = ChurnModel.load(spark, publish_scoring_model(spark, data_dir))
-    scores = ScoreTable(spark, run_folder(spark, "score_table"), model)
+    model_location = publish_scoring_model(spark, data_dir)
+    scores = ScoreTable(spark, run_folder(spark, "score_table"), model_location)
     scores.score_all(customers, tickets.where(F.col("loaded_at") < moment(since)), run_no=1)
     scores.refresh(customers, tickets, since, run_no=2)
     return scores.read().select(

@@ -11,7 +11,11 @@ from threading import Lock
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+# In a request, a repeated key's last value counts. Spark offers this only as a session setting.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_SETTINGS = {
+    **JSON_SETTINGS,
     # Lets Spark drop its own checkpoints of intermediate rows once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operator doubles the time to build a plan.
@@ -19,6 +23,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The request streams remember every id, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,14 +8,15 @@ can raise on a bad payload, so one request never affects another.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.names import quoted
-from staycast.functions.parsing import parse_text
+from staycast.functions.names import literal, quoted
+from staycast.functions.parsing import ANY_DATE, DATE_PATTERN, NUMBER_OR_FLAG, parse_text
+from staycast.session import JSON_SETTINGS
 
 # Error codes, in the order in which they are checked, and what the caller is told.
 ERROR_MESSAGES = {
@@ -29,12 +30,17 @@ ERROR_MESSAGES = {
 # The optional numeric customer columns, as payloads spell them.
 STANDARD_MEASURES = ("Tenure_Months", "Monthly_Charge", "Data_Usage_GB", "Account_Balance")
 
+# Two spellings that only JSON has: a string or an integer, and a boolean or 0/1.
+_TEXT_ID, _FLAG = "text_id", "flag"
+_READ_AS = {"bigint": "bigint", "double": "double", NUMBER_OR_FLAG: "double", _FLAG: "int"}
+_FIXED_CUSTOMER_KEYS = ("customerid", "contract_type", "recent_plan_change", "has_bundled_services")
+
 
 class _Key(NamedTuple):
-    """A payload key and the type of its column. Flags have the type ``int``, as 0 or 1."""
+    """A payload key and how its values are spelled."""
 
     name: str
-    data_type: str
+    spelling: str
     required: bool = True
     nullable: bool = True
 
@@ -42,21 +48,45 @@ class _Key(NamedTuple):
     def field(self) -> str:
         return quoted(self.name)
 
+    @property
+    def column(self) -> str:
+        return quoted(self.name.lower())
+
+
+def _is_date(spelling: str) -> bool:
+    return spelling.startswith(("timestamp_ntz", ANY_DATE, DATE_PATTERN))
 
-_CUSTOMER_KEYS = (
-    _Key("CustomerID", "bigint"),
-    _Key("Contract_Type", "string"),
-    _Key("Recent_Plan_Change", "string"),
-    _Key("Has_Bundled_Services", "int", nullable=False),
-)
-_TICKET_KEYS = (
-    _Key("TicketID", "bigint"),
-    _Key("CustomerID", "bigint"),
-    _Key("Date_Created", "timestamp_ntz"),
-    _Key("Ticket_Category", "string"),
-    _Key("Resolution_Time_Hours", "double"),
-    _Key("Was_Reopened", "int"),
-)
+
+def _payload_keys(
+    measures: Sequence[str], spellings: Mapping[str, str]
+) -> dict[str, tuple[_Key, ...]]:
+    """The keys of both tables. Each accepts its standard form, and whatever training accepted."""
+
+    def identifier(name: str) -> _Key:
+        return _Key(name, _TEXT_ID if spellings.get(name.lower()) == "string" else "bigint")
+
+    def measure(name: str) -> _Key:
+        takes_flags = spellings.get(name.lower()) in ("boolean", NUMBER_OR_FLAG)
+        return _Key(name, NUMBER_OR_FLAG if takes_flags else "double", required=False)
+
+    bundle, date = spellings.get("has_bundled_services"), spellings.get("date_created", "")
+    return {
+        "crm": (
+            identifier("CustomerID"),
+            _Key("Contract_Type", "string"),
+            _Key("Recent_Plan_Change", "string"),
+            _Key("Has_Bundled_Services", bundle if bundle == NUMBER_OR_FLAG else _FLAG, True, False),
+            *map(measure, measures),
+        ),
+        "tickets": (
+            identifier("TicketID"),
+            identifier("CustomerID"),
+            _Key("Date_Created", date if _is_date(date) else "timestamp_ntz"),
+            _Key("Ticket_Category", "string"),
+            _Key("Resolution_Time_Hours", "double"),
+            _Key("Was_Reopened", _FLAG),
+        ),
+    }
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
@@ -67,24 +97,26 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 def measure_keys(attributes: Sequence[str]) -> list[str]:
     """The distinct payload keys that carry the given numeric customer columns."""
     spelling = {key.lower(): key for key in (*attributes, *STANDARD_MEASURES)}
-    wanted = {name.lower() for name in attributes} - {key.name.lower() for key in _CUSTOMER_KEYS}
+    wanted = {name.lower() for name in attributes} - set(_FIXED_CUSTOMER_KEYS)
     return [key for name, key in spelling.items() if name in wanted]
 
 
 def decode_requests(
-    requests: DataFrame, measures: Sequence[str] = STANDARD_MEASURES
+    requests: DataFrame,
+    measures: Sequence[str] = STANDARD_MEASURES,
+    spellings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Validate and unpack the ``payload`` column, row by row and without a shuffle.
 
     Adds ``error``, a key of :data:`ERROR_MESSAGES` or null, and for valid requests ``crm`` and
     ``tickets``, arrays of typed records in payload order. The other columns are kept.
+    ``spellings`` are those of a feature schema. The session needs ``JSON_SETTINGS`` until the
+    result has been computed.
     """
-    # A repeated key's last value counts. Spark offers this only as a session setting.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    tables = {
-        "crm": (*_CUSTOMER_KEYS, *[_Key(name, "double", required=False) for name in measures]),
-        "tickets": _TICKET_KEYS,
-    }
+    for name, value in JSON_SETTINGS.items():
+        if requests.sparkSession.conf.get(name) != value:
+            raise ValueError(f"Decoding requests needs the session setting {name}={value}.")
+    tables = _payload_keys(measures, spellings or {})
     # Each step is its own projection, so that its result is computed once per request.
     decoded = _parse_payload(requests)
     for step in (_read_both_forms, _to_records):
@@ -112,30 +144,29 @@ def request_rows(decoded: DataFrame, table: str) -> DataFrame:
     return exploded.where(F.isnotnull("pos")).select("request_id", "pos", "record.*")
 
 
-def encode_responses(decoded: DataFrame, scores: DataFrame) -> DataFrame:
-    """One response per request, from the ``scores`` of its customer rows or from its error.
+def encode_responses(scores: DataFrame) -> DataFrame:
+    """One response per ``request_id``, from its customers' scores by ``pos``, or its ``error``.
 
     A request's lists are as long as its ``crm`` table, which already fitted in one payload.
+    Redeliveries have the same scores and collapse, within each task before the shuffle.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "prediction", "probability")))
-    answered = (
-        scores.groupBy("request_id")
-        .agg(in_order.alias("scores"))
+    in_order = F.sort_array(F.collect_set(F.struct("pos", "prediction", "probability")))
+    messages = F.map_from_arrays(F.lit(list(ERROR_MESSAGES)), F.lit(list(ERROR_MESSAGES.values())))
+    message = F.concat_ws(": ", "error", messages[F.col("error")]).alias("error")
+    answer, refusal = F.struct("predictions", "probabilities"), F.struct(message)
+    is_valid = F.isnull("error")
+    return (
+        scores.groupBy("request_id", "error")
+        .agg(F.when(is_valid, in_order).alias("scores"))
         .select(
             "request_id",
-            F.lit(None).cast("string").alias("error"),
-            F.size("scores").alias("customers"),
+            "error",
+            F.array_size("scores").alias("customers"),
             F.col("scores.prediction").alias("predictions"),
             F.col("scores.probability").alias("probabilities"),
         )
-        .withColumn("response", F.to_json(F.struct("predictions", "probabilities")))
-    )
-    messages = F.map_from_arrays(F.lit(list(ERROR_MESSAGES)), F.lit(list(ERROR_MESSAGES.values())))
-    message = F.concat_ws(": ", "error", messages[F.col("error")])
-    failed = decoded.where(F.isnotnull("error")).select(
-        "request_id", "error", F.to_json(F.struct(message.alias("error"))).alias("response")
+        .withColumn("response", F.when(is_valid, F.to_json(answer)).otherwise(F.to_json(refusal)))
     )
-    return answered.unionByName(failed, allowMissingColumns=True)
 
 
 def _parse_payload(requests: DataFrame) -> DataFrame:
@@ -169,7 +200,7 @@ def _read_both_forms(table: str, keys: Sequence[_Key]) -> str:
 def _to_records(table: str, keys: Sequence[_Key]) -> str:
     """Untyped ``records`` from either form, and a ``length`` that is null for a malformed table."""
     lengths = f"array_distinct(transform(map_values({table}.lists), list -> array_size(list)))"
-    lists = ", ".join(f"coalesce({table}.lists[r'{key.name}'], array())" for key in keys)
+    lists = ", ".join(f"coalesce({table}.lists[{literal(key.name)}], array())" for key in keys)
     return f"""struct(
         CASE
             WHEN forall({table}.records, raw -> raw IS NOT NULL) THEN array_size({table}.records)
@@ -181,8 +212,24 @@ def _to_records(table: str, keys: Sequence[_Key]) -> str:
 
 def _typed_if_valid(table: str, keys: Sequence[_Key]) -> str:
     """The typed records. This is the dearest step, and is pruned for a table that is not used."""
-    columns = ", ".join(f"{quoted(key.name.lower())}: {key.data_type}" for key in keys)
-    return f"if(error IS NULL, try_cast({table}.records AS array<struct<{columns}>>), NULL)"
+    spelled = {key: key.spelling != "timestamp_ntz" and _is_date(key.spelling) for key in keys}
+    types = _READ_AS | {"timestamp_ntz": "timestamp_ntz"}
+    columns = ", ".join(f"{key.column}: {types.get(key.spelling, 'string')}" for key in keys)
+    records = f"try_cast({table}.records AS array<struct<{columns}>>)"
+    if any(spelled.values()):
+        values = [
+            f"{_read_date(f'record.{key.column}', key.spelling)} AS {key.column}"
+            if spelled[key]
+            else f"record.{key.column} AS {key.column}"
+            for key in keys
+        ]
+        records = f"transform({records}, record -> struct({', '.join(values)}))"
+    return f"if(error IS NULL, {records}, NULL)"
+
+
+def _read_date(text: str, spelling: str) -> str:
+    ways = [parse_text(text, way) for way in dict.fromkeys([spelling, "timestamp_ntz"])]
+    return f"coalesce({', '.join(ways)})"
 
 
 def _lacks_required_key(table: str, keys: Sequence[_Key]) -> str:
@@ -197,20 +244,23 @@ def _has_bad_value(table: str, keys: Sequence[_Key]) -> str:
     def is_bad(key: _Key) -> str:
         value = f"raw.{key.field}"
         given = f"{value} IS NOT NULL AND NOT is_variant_null({value})" if key.nullable else "true"
-        return f"(({_fits(value, key.data_type)}) IS NOT TRUE AND {given})"
+        return f"(({_fits(value, key.spelling)}) IS NOT TRUE AND {given})"
 
     return f"exists({table}.records, raw -> {' OR '.join(map(is_bad, keys))})"
 
 
-def _fits(value: str, data_type: str) -> str:
-    """Whether a JSON value is of a kind that the type accepts."""
+def _fits(value: str, spelling: str) -> str:
+    """Whether a JSON value is of a kind that the spelling accepts."""
+    if _is_date(spelling):
+        is_readable = f"text -> {_read_date('text', spelling)} IS NOT NULL"
+        return f"exists(array(try_cast({value} AS STRING)), {is_readable})"
     kind = f"schema_of_variant({value})"
-    # No JSON value but a string is spelled like a date, so a date's kind needs no check.
-    is_date = f"text -> {parse_text('text', 'timestamp_ntz')} IS NOT NULL"
+    family = f"substring_index({kind}, '(', 1)"
     return {
         "bigint": f"{kind} = 'BIGINT'",
-        "double": f"substring_index({kind}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')",
-        "int": f"{kind} = 'BOOLEAN' OR ({kind} = 'BIGINT' AND try_cast({value} AS INT) IN (0, 1))",
+        "double": f"{family} IN ('DECIMAL', 'BIGINT', 'DOUBLE')",
         "string": f"{kind} = 'STRING'",
-        "timestamp_ntz": f"exists(array(try_cast({value} AS STRING)), {is_date})",
-    }[data_type]
+        NUMBER_OR_FLAG: f"{family} IN ('DECIMAL', 'BIGINT', 'DOUBLE', 'BOOLEAN')",
+        _FLAG: f"{kind} = 'BOOLEAN' OR ({kind} = 'BIGINT' AND try_cast({value} AS INT) IN (0, 1))",
+        _TEXT_ID: f"{kind} IN ('STRING', 'BIGINT')",
+    }[spelling]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staycast.session import JSON_SETTINGS, session_settings
 from staycast.sources.tables import REQUESTS_SCHEMA, TICKETS_SCHEMA
 from staycast.sources.workspace import cached
 
@@ -78,14 +79,16 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as ``"1 minute"``, or without one stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.plan(source)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._compute_and_write if self.stateful else self.write)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        # A stream runs on a copy of the session that it takes when it starts.
+        with session_settings(self.spark, JSON_SETTINGS):
+            return (
+                self.plan(source)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._compute_and_write if self.stateful else self.write)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, source: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

@@ -1,12 +1,11 @@
 """Jobs over the stream of scoring requests.
 
 To recognise a redelivery however late it comes, both keep every request id in the state store.
-For large volumes, select Spark's RocksDB state store before the first start.
+That should be RocksDB, which :func:`staycast.session.build_session` selects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,10 +15,8 @@ from pyspark.sql import functions as F
 from staycast.functions.numeric import total
 from staycast.jobs.requests import decode_for, respond
 from staycast.learning.model import ChurnModel
-from staycast.operators.feature_schema import CATEGORICAL_COLUMNS
-from staycast.sources.requests import decode_requests, first_deliveries
-from staycast.sources.stored_tables import AppendTable, UpsertTable
-from staycast.sources.workspace import cached
+from staycast.operators.feature_schema import CATEGORICAL_COLUMNS, FeatureSchema
+from staycast.sources.stored_tables import AppendTable, TotalsTable
 from staycast.streaming.base import StreamJob, first_arrivals
 
 _HEALTH_COUNTS = ("deliveries", "requests", "failed", "customers", "unseen_level_customers")
@@ -44,11 +41,9 @@ class RequestScoringStream(StreamJob):
         return deliveries.drop("payload").unionByName(new_ids, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        requests = first_deliveries(batch.where(F.isnull("unanswered")))
-        new_ids = batch.where("unanswered").select("request_id")
-        version = F.lit(self.model.version).alias("model_version")
-        with cached(requests.join(new_ids, "request_id")) as unanswered:
-            self.responses.append(respond(self.model, unanswered).select("*", version), batch_no)
+        responses = respond(self.model, batch.where(F.isnull("unanswered")))
+        new = responses.join(batch.where("unanswered").select("request_id"), "request_id", "semi")
+        self.responses.append(new.withColumn("model_version", F.lit(self.model.version)), batch_no)
 
     def read(self) -> DataFrame:
         return self.responses.read()
@@ -57,21 +52,19 @@ class RequestScoringStream(StreamJob):
 class RequestHealthStream(StreamJob):
     """Counts traffic per day and caller: deliveries, requests, failures and customers.
 
-    ``unseen_level_customers`` have a contract or plan change outside ``levels``. They are scored
+    ``unseen_level_customers`` have a contract or plan change outside the schema. They are scored
     as if they had the baseline level, so a rising count is a reason to retrain.
     """
 
-    def __init__(
-        self, spark: SparkSession, levels: Mapping[str, Sequence[str]], folder: str
-    ) -> None:
+    def __init__(self, spark: SparkSession, schema: FeatureSchema, folder: str) -> None:
         super().__init__(spark, folder)
-        self.levels = levels
-        self.counts = UpsertTable(spark, f"{folder}/counts", ["request_day", "caller"])
+        self.schema = schema
+        self.counts = TotalsTable(spark, f"{folder}/counts", _add_up)
 
     def plan(self, source: DataFrame) -> DataFrame:
         """What each delivery, and each request not seen before, adds to the counts."""
         keys = [F.col("received_at").cast("date").alias("request_day"), "caller"]
-        requests = decode_requests(source).select(
+        requests = decode_for(source, self.schema).select(
             "request_id",
             *keys,
             F.lit(1).alias("requests"),
@@ -83,21 +76,19 @@ class RequestHealthStream(StreamJob):
         return deliveries.unionByName(first_arrivals(requests), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
-        counts = self._add_up(batch)
-        if self.counts.exists():
-            counts = self._add_up(self.counts.matching(counts).unionByName(counts))
-        self.counts.upsert(counts, batch_no)
+        self.counts.add(_add_up(batch), batch_no)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        totals = [total(name).alias(name) for name in _HEALTH_COUNTS]
-        return rows.groupBy(*self.counts.keys).agg(*totals)
-
     def _has_unseen_level(self, customer: Column) -> Column:
         unseen = [
-            customer[name].isNotNull() & ~customer[name].isin(list(self.levels[name]))
+            customer[name].isNotNull() & ~customer[name].isin(list(self.schema.levels[name]))
             for name in CATEGORICAL_COLUMNS
         ]
         return reduce(or_, unseen)
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    totals = [total(name).alias(name) for name in _HEALTH_COUNTS]
+    return rows.groupBy("request_day", "caller").agg(*totals)

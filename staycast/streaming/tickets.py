@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.functions.timeframe import DEFAULT_LOOKBACK, Lookback
-from staycast.jobs.incremental import TicketSummaryTable
-from staycast.learning.model import ChurnModel
+from staycast.jobs.incremental import TicketSummaryTable, pinned_model
 from staycast.operators.features import attach_features, screen_for_scoring, ticket_features
 from staycast.operators.history import daily_volume
 from staycast.operators.tickets import TICKET_COLUMNS
@@ -66,9 +65,7 @@ class LiveRescoreStream(StreamJob):
         super().__init__(customers.sparkSession, folder)
         self.customers = screen_for_scoring(customers).usable
         self.scores = UpsertTable(self.spark, f"{folder}/scores", ["row_id"])
-        version = self.scores.settings().get("model_version")
-        self.model = ChurnModel.load(self.spark, model_location, version)
-        self.scores.pin({"model_version": self.model.version})
+        self.model = pinned_model(self.scores, model_location)
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self.scores.exists():

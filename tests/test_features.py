@@ -13,7 +13,7 @@ from staycast.operators.tickets import summarise_tickets, typed_tickets
 from staycast.plans import features, steps
 from staycast.plans.inputs import new_tables
 from tests.builders import by, customer, customers_table, executed_plan, ticket, tickets_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_frames, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -195,3 +195,22 @@ def test_named_steps_agree_with_the_feature_vectors(spark, small_dir):
     assert "recent_plan_change_downgrade" not in flags.columns
     for row in flags.collect():
         assert row.contract_type_twoyear == (row.contract_type == "TwoYear")
+
+
+def test_many_categories_are_counted_in_two_steps_with_the_same_result(tickets):
+    few = {"count_billing": "Billing", "count_odd": "o'`${x}\\"}
+    many = few | {f"count_{number}": str(number) for number in range(500)}
+    tickets = tickets.replace("Outage", few["count_odd"])
+    expected, wide = (summarise_tickets(tickets, categories=levels) for levels in (few, many))
+    assert_same_frames(wide.select(expected.columns), expected)
+    assert executed_plan(wide).count("partial_count") < 10
+
+
+def test_there_is_no_limit_on_the_levels(spark, customers, tmp_path):
+    rows = [ticket(number, number % 2, category=f"c{number}") for number in range(5001)]
+    customers.write.parquet(f"{tmp_path}/crm.parquet")
+    tickets_table(spark, *rows).write.parquet(f"{tmp_path}/tickets.parquet")
+    assert features.feature_schema(spark, str(tmp_path)).count() == 5001 + 10
+    cells = features.category_counts(spark, str(tmp_path)).collect()
+    assert len(cells) == 2 * 5001
+    assert all(count == (int(name[7:]) % 2 == holder) for holder, name, count in cells)

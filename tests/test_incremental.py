@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -28,10 +29,15 @@ def test_loads_merge_once_and_weigh_every_ticket_equally(spark, tmp_path):
 
 
 def test_a_refresh_rescores_only_customers_with_new_tickets(spark, small_dir, model, tmp_path):
+    """A newer model that is saved in between stays out of the table."""
     customers, tickets = new_tables(spark, small_dir)
-    table = ScoreTable(spark, str(tmp_path), model)
+    locations = f"{tmp_path}/scores", f"{tmp_path}/model"
+    model.save(spark, locations[1])
+    table = ScoreTable(spark, *locations)
     table.score_all(customers, tickets.where("loaded_at < '2025-08-18'"), run_no=1)
     before = by(table.read(), "row_id")
+    replace(model, classifier=model.classifier.first_trees(1)).save(spark, locations[1])
+    table = ScoreTable(spark, *locations)
     for _ in range(2):
         table.refresh(customers, tickets, date(2025, 8, 18), run_no=2)
 

@@ -94,7 +94,6 @@ def test_approximate_work_per_point_stays_flat_among_22_equal_features(spark):
         found = nearest_neighbours(rows, 5, APPROXIMATE, cell_size=256).where("row_id < 300")
         fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:300]]
         recall = np.mean([row.distance <= fifth[row.row_id] + 1e-9 for row in found.collect()])
-        print("RECALL", recall)
         assert recall > 0.9
         points = rows.withColumnRenamed("row_id", "point")
         cells = approximate_neighbours._plant(points, 1, size, 256, 42).groupBy("cell").count()

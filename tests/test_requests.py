@@ -16,6 +16,7 @@ from tests import brute_force
 from tests.builders import (
     by,
     customer_record,
+    executed_plan,
     request,
     requests_table,
     ticket,
@@ -227,3 +228,20 @@ def test_a_rollout_preview_compares_the_answers_of_both_models(spark, model, odd
         assert row[1:5] == (len(was), was.sum(), (now & ~was).sum(), (was & ~now).sum())
         assert row[5:] == pytest.approx((change.mean(), abs(change).max()))
     assert sum(row.newly_flagged + row.no_longer_flagged for row in preview.values()) > 0
+
+
+def test_one_exchange_lies_between_payload_and_response(spark, model, large_table_plans):
+    log = requests_table(spark, request(1, VALID), request(1, VALID), request(2, "{"))
+    assert executed_plan(respond(model, decode_for(log, model.schema))).count("Exchange") == 1
+
+
+def test_decoding_checks_its_setting_and_jobs_leave_it_as_it_was(
+    spark, configure, model_location, tmp_path
+):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    configure({setting: "false"})
+    log = requests_table(spark, request(1, VALID.replace('{"crm"', '{"crm": 5, "crm"')))
+    with pytest.raises(ValueError, match=setting):
+        decode_requests(log)
+    assert answer_request_log(log, model_location, str(tmp_path)).first().customers == 1
+    assert spark.conf.get(setting) == "false"

@@ -103,7 +103,7 @@ def test_requests_are_answered_once_and_a_restart_rolls_out_a_new_model(spark, m
 
 def test_health_counts_each_request_once(spark, model, tmp_path):
     def new_job():
-        return RequestHealthStream(spark, model.schema.levels, f"{tmp_path}/job")
+        return RequestHealthStream(spark, model.schema, f"{tmp_path}/job")
 
     landing = f"{tmp_path}/in"
     land(requests_table(spark, request(1, GOOD), request(2, "", caller=None)), landing)
@@ -119,7 +119,7 @@ def test_health_counts_each_request_once(spark, model, tmp_path):
 
 def test_a_batch_that_failed_before_its_write_still_tells_new_from_old(spark, model, tmp_path):
     def new_job():
-        return RequestHealthStream(spark, model.schema.levels, f"{tmp_path}/job")
+        return RequestHealthStream(spark, model.schema, f"{tmp_path}/job")
 
     landing = f"{tmp_path}/in"
     land(requests_table(spark, request(1, GOOD)), landing)
