@@ -201,7 +201,7 @@ def _options(args: Arguments, **tuning) -> TrainingOptions:
 
 
 def _read_inputs(spark: SparkSession, args: Arguments, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The customers and tickets. What a CSV format rejects is kept under ``input`` in the folder."""
+    """The customers and tickets. Rejected CSV records are kept under ``input`` in the folder."""
     locations, kept = (args.customers, args.tickets), f"{folder}/input"
     if args.format == "export":
         layout = UNLABELLED_CRM_EXPORT if getattr(args, "unlabelled", False) else CRM_EXPORT
@@ -216,4 +216,5 @@ def _read_inputs(spark: SparkSession, args: Arguments, folder: str) -> tuple[Dat
         write_quarantine(rejected, f"{kept}/{name}", ["reason"])
         return rows
 
-    return read(args.customers, "crm"), typed_tickets(read(args.tickets, "tickets"), args.date_format)
+    customers, tickets = read(args.customers, "crm"), read(args.tickets, "tickets")
+    return customers, typed_tickets(tickets, args.date_format)

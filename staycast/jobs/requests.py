@@ -44,9 +44,9 @@ def request_features(decoded: DataFrame, schema: FeatureSchema) -> DataFrame:
     count = "size(_holders) - size(array_remove(_holders, customer.customerid))"
     own_tickets = f"slice(tickets, greatest({first}, 1), {count})"
     summary = summarise_ticket_list("own", schema.lookback, schema.level_columns("ticket_category"))
-    summarised = f"""transform(crm, customer ->
-        struct(customer AS record, transform(array({own_tickets}), own -> {summary})[0] AS summary))"""
-    by_holder = "transform(tickets, ticket -> struct(ticket.customerid AS holder, ticket AS ticket))"
+    own_summary = f"transform(array({own_tickets}), own -> {summary})[0]"
+    summarised = f"transform(crm, customer -> struct(customer AS record, {own_summary} AS summary))"
+    by_holder = "transform(tickets, entry -> struct(entry.customerid AS holder, entry AS ticket))"
     request = decoded.drop("crm", "tickets", "payload").columns
     customers = (
         decoded.selectExpr(*request, "crm", f"sort_array({by_holder}) AS _sorted")

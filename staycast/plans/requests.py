@@ -38,7 +38,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     with session_settings(spark, JSON_SETTINGS):
         decoded = requests.decode_for(_payloads(spark, data_dir), schema)
         features = requests.request_features(decoded.where("error IS NULL"), schema)
-        return materialize(features.select("request_id", "pos", "customerid", "features").distinct())
+        return materialize(features.drop("error").distinct())
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

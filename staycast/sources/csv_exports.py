@@ -224,7 +224,7 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _in_layout_order(lines: DataFrame) -> DataFrame:
-    """Rearrange the ``_fields`` of files that have a ``_header``. Surplus fields stay at the end."""
+    """Rearrange the ``_fields`` of files that have a ``_header``. Surplus fields stay last."""
     rearranged = """concat(
         transform(_header.places, place -> get(_fields, place - 1)),
         slice(_fields, _header.width + 1, 1))"""

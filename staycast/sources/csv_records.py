@@ -61,7 +61,8 @@ def _follow_quotes(lines: DataFrame) -> DataFrame:
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     begun = [F.count_if(~F.col("before")[start] & ~F.col("blank")).over(so_far) for start in (0, 1)]
     after = [F.col("effect")[F.col("before")[start].cast("int")] for start in (0, 1)]
-    return _compose(lines, in_split).withColumns({"records": F.array(begun), "after": F.array(after)})
+    added = {"records": F.array(begun), "after": F.array(after)}
+    return _compose(lines, in_split).withColumns(added)
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def read_texts(
     layouts = headers.select(
         "file_name", F.size("fields").alias("width"), places.cast("array<int>").alias("places")
     )
-    reason = "CASE WHEN unclosed THEN 'unclosed_quote' WHEN size(fields) > width THEN 'surplus_fields' END"
+    reason = """CASE
+        WHEN unclosed THEN 'unclosed_quote'
+        WHEN size(fields) > width THEN 'surplus_fields' END"""
     texts = [
         f"{null_if_missing(f'get(fields, places[{number}])', null_texts)} AS _c{number}"
         for number in range(len(names))

@@ -51,11 +51,12 @@ def parse_records(table: TextTable, fields: dict[str, Field]) -> DataFrame:
     """
     values, unreadable, missing = [], [], []
     for column, field in fields.items():
-        text, value, name = table.slot(field.header), f"typed.{quoted(column)}", literal(field.header)
+        text, name = table.slot(field.header), literal(field.header)
+        is_null = f"typed.{quoted(column)} IS NULL"
         values.append(f"{parse_text(text, field.data_type)} AS {quoted(column)}")
-        unreadable.append(f"WHEN {text} IS NOT NULL AND {value} IS NULL THEN struct('bad_value', {name})")
+        unreadable.append(f"WHEN {text} IS NOT NULL AND {is_null} THEN struct('bad_value', {name})")
         if field.required:
-            missing.append(f"WHEN {value} IS NULL THEN struct('null_value', {name})")
+            missing.append(f"WHEN {is_null} THEN struct('null_value', {name})")
     malformed = "WHEN malformed IS NOT NULL THEN struct(string(malformed) AS col1, NULL AS col2)"
     # Filters are not pushed through a generator, which keeps them from parsing every value again.
     verdict = f"inline(array(CASE {' '.join([malformed, *unreadable, *missing])} END))"

@@ -69,13 +69,14 @@ def _payload_keys(
         takes_flags = spellings.get(name.lower()) in ("boolean", NUMBER_OR_FLAG)
         return _Key(name, NUMBER_OR_FLAG if takes_flags else "double", required=False)
 
-    bundle, date = spellings.get("has_bundled_services"), spellings.get("date_created", "")
+    bundle = NUMBER_OR_FLAG if spellings.get("has_bundled_services") == NUMBER_OR_FLAG else _FLAG
+    date = spellings.get("date_created", "")
     return {
         "crm": (
             identifier("CustomerID"),
             _Key("Contract_Type", "string"),
             _Key("Recent_Plan_Change", "string"),
-            _Key("Has_Bundled_Services", bundle if bundle == NUMBER_OR_FLAG else _FLAG, True, False),
+            _Key("Has_Bundled_Services", bundle, nullable=False),
             *map(measure, measures),
         ),
         "tickets": (

@@ -111,7 +111,9 @@ def test_ingest_reads_windows_files_and_quarantines_bad_lines(spark, tmp_path):
 
 
 def test_a_reordered_header_is_mapped_and_mixed_headers_are_refused(spark, tmp_path, caplog):
-    swapped = CRM_EXPORT.header.replace("Monthly_Charge,Data_Usage_GB", 'Data_Usage_GB,"Monthly_Charge"')
+    swapped = CRM_EXPORT.header.replace(
+        "Monthly_Charge,Data_Usage_GB", 'Data_Usage_GB,"Monthly_Charge"'
+    )
     line = "{},0800,Monthly,Same,1,5,500,59.9,0,0"
     contents = {
         "usual": [CRM_EXPORT.header, line.format(1), line.format("x")],
@@ -125,14 +127,16 @@ def test_a_reordered_header_is_mapped_and_mixed_headers_are_refused(spark, tmp_p
     measures = typed.select("customerid", "monthly_charge", "data_usage_gb")
     assert sorted(measures.collect()) == [(1, 500, 59.9), (2, 59.9, 500)]
     assert "quarantine: 1 rows with bad_value in CustomerID" in caplog.text
-    reasons = dict(spark.read.parquet(f"{tmp_path}/out/quarantine").select("raw_line", "reason").collect())
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    reasons = dict(quarantine.select("raw_line", "reason").collect())
     assert reasons[line.format(3) + ",surplus"] == "surplus_fields"
     assert reasons[line.format(4)] == reasons[line.format(5)] == "mixed_headers"
 
 
 def test_a_stream_maps_a_reordered_header(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.csv").write_text("CustomerID,TicketID,Ticket_Category,Was_Reopened\n7,1,Outage,1")
+    header = "CustomerID,TicketID,Ticket_Category,Was_Reopened"
+    (tmp_path / "in/a.csv").write_text(f"{header}\n7,1,Outage,1")
     job = TicketExportStream(spark, f"{tmp_path}/job")
     job.catch_up(stream_lines(spark, f"{tmp_path}/in"))
     assert job.tickets.read().collect() == [(1, 7, None, "Outage", None, True, None)]

@@ -76,7 +76,7 @@ def test_approximate_neighbours_are_complete_and_nearly_all_exact(spark, holdout
     assert np.mean([row.distance <= true_distance[row.row_id, 5] + 1e-9 for row in found]) > 0.95
 
 
-def test_approximate_search_copes_with_copies_ties_and_nested_cells(spark, awkward_rows, monkeypatch):
+def test_approximate_search_with_copies_ties_and_nested_cells(spark, awkward_rows, monkeypatch):
     monkeypatch.setattr(approximate_neighbours, "_FANOUT", 4)
     monkeypatch.setattr(approximate_neighbours, "_TASK_ROWS", 300)
     row_ids, vectors = awkward_rows

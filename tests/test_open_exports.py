@@ -16,9 +16,10 @@ from staycast.sources.tables import small_table
 from tests import builders
 
 FILES = {
-    "crm/a.csv": "CustomerID,Contract_Type,Recent_Plan_Change,Has_Bundled_Services,Is_Senior,Churned\n"
+    "crm/a.csv": "CustomerID,Contract_Type,Recent_Plan_Change,Has_Bundled_Services,"
+    "Is_Senior,Churned\n"
     "C-1,Monthly,None,TRUE,true,1\n007,OneYear,,False,0,0\nC-3,Flexi,,1,,0\nC-4,Flexi,,1,maybe,0\n",
-    "crm/b.csv": '﻿Churned,"Is_Senior",CustomerID,Has_Bundled_Services,Contract_Type,'
+    "crm/b.csv": '\N{BOM}Churned,"Is_Senior",CustomerID,Has_Bundled_Services,Contract_Type,'
     "Recent_Plan_Change\r\n\r\n0,false,7,1,Monthly\r\n",
     "tickets/a.csv": "Notes,TicketID,CustomerID,Date_Created,Ticket_Category,Resolution_Time_Hours,"
     'Was_Reopened\n"two\nlines",T-1,C-1,05/27/2025 08:30,Billing,1.5e1,True\n'
