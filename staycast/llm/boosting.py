@@ -69,7 +69,8 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, options: BoostingOptions) ->
             in_heap = slice(2**level - 1, 2 ** (level + 1) - 1)
             features[tree, in_heap], thresholds[tree, in_heap] = feature, edges[feature, last_bin]
             node = 2 * node + (binned[feature[node], row] > last_bin[node])
-        gradient, curvature = (np.bincount(node, a, leaves.shape[1]) for a in (gradients, curvatures))
+        gradient = np.bincount(node, gradients, leaves.shape[1])
+        curvature = np.bincount(node, curvatures, leaves.shape[1])
         leaves[tree] = -options.learning_rate * gradient / (curvature + options.l2)
         margins += leaves[tree, node]
     return FlatTrees(base, features, thresholds, leaves)

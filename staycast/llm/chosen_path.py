@@ -58,7 +58,9 @@ def candidate_groups(
     members = sets.select("doc_id", F.explode("nodes").alias("node"))
     groups = []
     while True:
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("root"))
+        sizes = members.groupBy("node").agg(
+            F.count("*").alias("size"), F.min("doc_id").alias("root")
+        )
         shared = members.join(sizes.where("size > 1"), "node")
         level = scratch.stage(shared.join(sets.select("doc_id", "sketch"), "doc_id"))
         is_huge = F.col("size") > task_members

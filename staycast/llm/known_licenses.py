@@ -78,8 +78,8 @@ _HEADERS = {
     "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it
         under the terms of the GNU General Public License as published by the Free Software
         Foundation, either version 3 of the License, or (at your option) any later version.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-        If a copy of the MPL was not distributed with this file, You can obtain one at
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+        v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }

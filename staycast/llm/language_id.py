@@ -70,10 +70,11 @@ def fit_language_model(
         .sort_by([("lang", "ascending"), ("centroid", "ascending")])
     )
     vectors = from_binary(clustered["centroid"], np.float32)[0].reshape(-1, _FEATURES).copy()
-    model = LanguageModel(idf, vectors, tuple(clustered["lang"].to_pylist()), np.zeros(len(vectors)))
+    languages = tuple(clustered["lang"].to_pylist())
+    model = LanguageModel(idf, vectors, languages, np.zeros(len(vectors)))
     recognised = _predict(labelled, model).where("lang = lang_pred").groupBy("lang")
     limits = dict(recognised.agg(F.percentile(F.floor("score", 3), rejected_share)).collect())
-    least_scores = np.array([limits.get(language, 0.0) for language in model.languages])
+    least_scores = np.array([limits.get(language, 0.0) for language in languages])
     return replace(model, least_scores=least_scores)
 
 

@@ -8,8 +8,6 @@ finds the notice in a document that is not itself a licence.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +67,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     known = _known_digests(builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue)
     # Exploding an array of one element has the text cleaned once, not once per use.
-    cleaned = id_and_text(docs).select("doc_id", F.explode(F.array(_significant("text"))).alias("text"))
+    cleaned = id_and_text(docs).withColumn("text", F.explode(F.array(_significant("text"))))
     units = F.concat(F.array("text"), F.split("text", "\n\n"), F.split("text", "\n"))
     digests = F.transform(F.array_distinct(units), _digest)
     looked_up = (
@@ -101,6 +99,6 @@ def _significant(text: Column | str) -> Column:
 
 
 def _digest(significant: Column) -> Column:
-    replacements = {"\n": "", **EQUIVALENT_SPELLINGS}.items()
-    unified = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements, significant)
-    return F.sha2(unified, 256)
+    for spelling, canonical in {"\n": "", **EQUIVALENT_SPELLINGS}.items():
+        significant = F.replace(significant, F.lit(spelling), F.lit(canonical))
+    return F.sha2(significant, 256)

@@ -48,7 +48,8 @@ class Similarity:
         """How many it shares at least, with a chance of ``recall``."""
         share = self.percent / 100
         deviation = math.sqrt(TOKENS * share * (1 - share))
-        return math.floor(self.expected_agreement - NormalDist().inv_cdf(self.recall) * deviation) - 1
+        margin = math.ceil(NormalDist().inv_cdf(self.recall) * deviation) + 1
+        return self.expected_agreement - margin
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

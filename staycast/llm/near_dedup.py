@@ -150,7 +150,7 @@ class _Linker:
         return self._confirm(tiles.union(mirrored), F.xxhash64("product", "part", "opposite"))
 
     def _deal(self, members: DataFrame, key: str, budget: int) -> DataFrame:
-        """Deal the members of each key into ``parts`` of about ``budget``, adding their ``part``."""
+        """Deal the members of each key into ``parts`` of about ``budget``; add their ``part``."""
         members = members.join(self._weights, "doc_id")
         parts = members.groupBy(key).agg(F.ceil(F.sum("weight") / budget).alias("parts"))
         return members.join(parts, key).withColumn("part", group_of("doc_id", F.col("parts")))
@@ -175,16 +175,16 @@ def _every(count: Column) -> Column:
 def _describe(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch:
     shingles, offsets = shingle_sets(block["text"], similarity.shingle_words)
     tokens, rows = minwise_tokens(shingles, offsets), np.arange(block.num_rows + 1)
-    digests = [hashlib.sha256(members).digest()[:16] for members in np.split(shingles, offsets[1:-1])]
+    sets, trees = np.split(shingles, offsets[1:-1]), similarity.trees
     sizes = pc.binary_length(block["text"]).fill_null(0).to_numpy().astype(np.int64)
     return pa.record_batch(
         {
             "doc_id": block["doc_id"],
             "n_shingles": np.diff(offsets),
             "weight": sizes + _ROW_WEIGHT,
-            "digest": digests,
+            "digest": [hashlib.sha256(members).digest()[:16] for members in sets],
             "sketch": to_binary(sketches_of(tokens).ravel(), rows * TOKENS),
-            "nodes": to_lists(entry_nodes(tokens, similarity.trees).ravel(), rows * similarity.trees),
+            "nodes": to_lists(entry_nodes(tokens, trees).ravel(), rows * trees),
         }
     )
 

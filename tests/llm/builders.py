@@ -34,7 +34,7 @@ ODD_TEXTS: Texts = {
     -5: " \t\r\n\x0b\x0c ",
     -4: "One",
     -3: "oNE",
-    -2: "İß \x00 📞 x y " + "z" * 3000,
+    -2: "İß \x00 📞\u00a0x\u2028y " + "z" * 3000,
     -1: "again " * 2000,
     10**12: prose(2, 30_000),
     10**12 + 1: "again " * 700 + prose(2, 300),

@@ -15,7 +15,11 @@ from staycast.sources.tables import small_table
 from tests.builders import by
 from tests.llm.builders import ODD_TEXTS, prose, table, untidy_table
 
-SYLLABLES = {"latin": "ka lo mi tu ren", "cyrillic": "да но ви жу рок", "other": "zeb quo xy wuf gh"}
+SYLLABLES = {
+    "latin": "ka lo mi tu ren",
+    "cyrillic": "да но ви жу рок",
+    "other": "zeb quo xy wuf gh",
+}
 
 
 def spoken(script: str, seed: int) -> str:

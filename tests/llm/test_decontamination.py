@@ -31,7 +31,8 @@ def test_hits_equal_brute_force_on_untidy_rows(spark, block_bytes):
     chance, item = random.Random(6), words(40, 30)
     excerpts = [item[start : start + chance.randint(11, 16)] for start in range(20)]
     found = [chance.choice([" ", ", ", "_\n"]).join(text).replace("a", "A") for text in excerpts]
-    found += ["ends in two", "words go on", prose(41, 9), f"one {prose(7, 19)}", f"one {prose(7, 20)}"]
+    found += ["ends in two", "words go on", prose(41, 9)]
+    found += [f"one {prose(7, 19)}", f"one {prose(7, 20)}"]
     texts = ODD_TEXTS | dict(enumerate(found))
     docs = untidy_table(spark, texts)
     hits = find_contamination(docs, benchmark(spark, ITEMS), block_bytes=block_bytes)

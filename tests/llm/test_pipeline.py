@@ -37,7 +37,8 @@ def folder(spark, tmp_path_factory):
 
 def test_every_stages_decision_reaches_the_packed_sequences(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
-    kept = brute_force.token_ids(CLEAN | {92: prose(7, 70) + " "}, tokenizer_path(PACKING_TOKENIZER))
+    remaining = CLEAN | {92: prose(7, 70) + " "}
+    kept = brute_force.token_ids(remaining, tokenizer_path(PACKING_TOKENIZER))
     lengths = dict(pieces.groupBy("doc_id").sum("length").collect())
     assert lengths == {doc_id: len(ids) for doc_id, ids in kept.items()}
 
@@ -51,7 +52,11 @@ def test_stages_keep_the_columns_of_untidy_rows(spark, folder):
         cleaned = stage(clean(spark, cleaned, folder), "test")
         assert cleaned.dtypes == docs.dtypes
     gone = (-3, 10**12 + 1, 2**63 - 1)
-    expected = [(i, t, None if t is None else len(t)) for i, t in ODD_TEXTS.items() if i not in gone]
+    expected = [
+        (doc_id, text, None if text is None else len(text))
+        for doc_id, text in ODD_TEXTS.items()
+        if doc_id not in gone
+    ]
     assert sorted(cleaned.select("doc_id", "text", "n_chars").collect()) == expected
     assert pack(spark, cleaned, folder).where("start = 0").count() == len(expected)
 

@@ -63,7 +63,7 @@ def test_removed_words_equal_brute_force_on_untidy_rows(spark, texts, bounds):
 
 
 def test_a_common_phrase_does_not_crowd_one_shard(spark):
-    docs = table(spark, {seed: f"{prose(seed, 9)} {'x' * 60} {prose(-seed, 9)}" for seed in range(99)})
+    docs = table(spark, {n: f"{prose(n, 9)} {'x' * 60} {prose(n + 99, 9)}" for n in range(99)})
     with Scratch(spark, "test") as scratch:
         fragments = shared_fragments(docs, ByteWindows(50), 3, scratch, label_fragments=10)
         variety = fragments.select("label", "fragment").distinct().groupBy("label").count()
