@@ -20,19 +20,21 @@ from staycast.llm.words import NOT_SPACE
 
 # Large blocks repeat more of their words, and share the cost of searching the cache.
 ENCODE_BLOCK_BYTES = 2**22
-_CACHE_BYTES = 2**25
-_CALL_BYTES = 2**16
+_CACHE_BYTES = 2**26
+_CALL_BYTES = 2**12
+
+_IS_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
+_PUNCTUATION = bytes(value in b'!"#$%&)*,.:;?' for value in range(256))
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # The word pattern of CLIP-style vocabularies, which never matches white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Tokenizer steps known to end a token wherever white space follows another character.
+# Tokenizer steps known to end a token at all of the ``_piece_ends``.
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 # Normalizers that never look across such a place.
 _WORD_NORMALIZERS = (
@@ -77,15 +79,15 @@ class Vocabulary:
 class CachingEncoder:
     """Gives exactly the tokenizer's ids, but remembers those of the pieces it has seen.
 
-    A piece is a word with the white space before it. For a tokenizer that is not known to treat
-    such pieces independently, a piece is a whole text.
+    A piece is a word with the white space before it, or the punctuation after it. For a tokenizer
+    that is not known to treat such pieces independently, a piece is a whole text.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(json.loads(definition))
+        self._by_word = _treats_pieces_apart(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +95,7 @@ class CachingEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self._by_word:
-            is_cut[_word_ends(data)] = True
+            is_cut[_piece_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, cuts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
@@ -125,19 +127,26 @@ class CachingEncoder:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> CachingEncoder:
     """The encoder of this Python worker, whose cache serves one task after another."""
+    # Spark already runs one worker per core; threads within each would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return CachingEncoder(definition)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where ASCII white space follows a character that is certainly not white space."""
-    inside = np.frombuffer(data.tobytes().translate(NOT_SPACE), bool)
-    ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-    last = data[ends - 1]
-    doubtful = (last < 0x20) | ((last > 0x7F) & np.isin(data[ends - 2], _WIDE_SPACE_MARKS))
-    return ends[~doubtful]
+def _piece_ends(data: np.ndarray) -> np.ndarray:
+    """Where white space certainly begins, punctuation ends a word, or a word begins a line."""
+    raw = data.tobytes()
+    inside = np.frombuffer(raw.translate(NOT_SPACE), bool)
+    spaces = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    last = data[spaces - 1]
+    doubtful = (last < 0x20) | ((last > 0x7F) & np.isin(data[spaces - 2], _WIDE_SPACE_MARKS))
+    spaces = spaces[~doubtful]
+    lines = spaces[data[spaces] == ord("\n")] + 1
+    lines = lines[_IS_ALPHANUMERIC[data.take(lines, mode="clip")]]
+    marks = np.flatnonzero(np.frombuffer(raw.translate(_PUNCTUATION), bool))
+    return np.concatenate([spaces, lines, marks[_IS_ALPHANUMERIC[data[marks - 1]]]])
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _treats_pieces_apart(definition: dict) -> bool:
     def steps(part: str, sequence: str) -> list[dict]:
         step = definition.get(part)
         return step.get(sequence, [step]) if step else []
@@ -145,14 +154,16 @@ def _splits_at_spaces(definition: dict) -> bool:
     def among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(key) == kind[key] for key in kind) for kind in known)
 
+    def may_be_cut(token: dict) -> bool:
+        content = token["content"]
+        has_space = token["lstrip"] or token["rstrip"] or any(map(str.isspace, content))
+        return has_space or any(content.encode().translate(_PUNCTUATION))
+
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         bool(splitters)
         and among(splitters[0], _WORD_SPLITTERS)
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and all(among(step, _WORD_NORMALIZERS) for step in steps("normalizer", "normalizers"))
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", [])
-        )
+        and not any(map(may_be_cut, definition.get("added_tokens", [])))
     )

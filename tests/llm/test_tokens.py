@@ -16,7 +16,8 @@ from staycast.llm.tokenization import CachingEncoder, Vocabulary, tokenizer_path
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, prose, table, untidy_table, words
 
-AWKWARD = [*"aΣé́'sİ1.📞 \t\n\r\x0b\x1c\x85\xa0    　", " ", "<|endoftext|>"]
+WHITE_SPACE = " \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+AWKWARD = [*"aΣé\u0301'sİ1.📞", *WHITE_SPACE, *" .!\na", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_token_files_round_trip_untidy_rows(spark, path, vocabulary, tmp_path):
     (tmp_path / "new tokens/tokens-0-lost.arrows").write_bytes(b"cut off")
     stored = sorted(read_token_files(spark, folder).collect())
     assert {row.doc_id: ids_of(row) for row in stored} == expected and len(stored) == len(texts)
-    assert [row.start + row.n_tokens for row in stored] == [*accumulate(map(len, expected.values()))]
+    ends = list(accumulate(map(len, expected.values())))
+    assert [row.start + row.n_tokens for row in stored] == ends
 
     stream = [token for ids in expected.values() for token in ids]
     assert len(manifest) > 5
