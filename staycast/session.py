@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs repeat a few hundred plan fragments; by default Spark keeps the code of only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # The request streams remember every id, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
