@@ -7,6 +7,8 @@ whatever those are. ``sf_dir`` is a folder with the Parquet tables ``documents``
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from staycast.llm.quality import fit_quality_model, quality_score
 from staycast.llm.queries import END_ID, LEAST_QUALITY, PACKING_TOKENIZER
 from staycast.llm.substring_dedup import remove_repeated_passages
 from staycast.llm.tokenization import Vocabulary, tokenizer_path
-from staycast.sources.tables import read_table
+from staycast.session import build_session
+from staycast.sources.tables import read_table, write_table
 from staycast.sources.workspace import Scratch, stage
 
 
@@ -79,16 +82,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading the Parquet table of the one before."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each reading the Parquet table of the one before.
+
+    The pieces are written to the new folder ``output``, by default one in the shared folder.
+    """
     *cleaning, (_, pack) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark, "corpus-pipeline") as scratch:
         for _, clean in cleaning:
             docs = scratch.stage(clean(spark, docs, sf_dir))
-        return stage(pack(spark, docs, sf_dir), "packed-corpus")
+        return write_table(pack(spark, docs, sf_dir), output or run_folder(spark, "packed-corpus"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = broadcast_if_few(rejected.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "anti")
+
+
+if __name__ == "__main__":
+    main()
