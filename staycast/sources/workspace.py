@@ -63,19 +63,19 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self._spark = spark
-        self._folder = run_folder(spark, name)
+        self.folder = run_folder(spark, name)
         self._tables = 0
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, location = files.locate(self._spark, self._folder)
+        file_system, location = files.locate(self._spark, self.folder)
         file_system.delete(location, True)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         self._tables += 1
-        return _write_stage(rows, f"{self._folder}/{self._tables}")
+        return _write_stage(rows, f"{self.folder}/{self._tables}")
 
 
 @contextmanager
