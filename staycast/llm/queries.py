@@ -103,7 +103,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report what each document loses when 13-word passages of earlier documents are removed."""
     kept_words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).select(
+    cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return cut.fillna("", "text").select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 

@@ -16,10 +16,11 @@ from staycast.llm.tokenization import tokenizer_path
 from staycast.sources.tables import read_table, table_path
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
+from tests.llm.builders import ODD_TEXTS, table
 
 
-def pairs(folder: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(table_path(folder, table)).select(columns).to_pydict().values()))
+def pairs(folder: str, name: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(table_path(folder, name)).select(columns).to_pydict().values()))
 
 
 def sha256(content: bytes) -> str:
@@ -31,24 +32,35 @@ def crc32(ids: list[int]) -> int:
 
 
 @pytest.fixture(scope="module")
-def texts(medium_dir):
-    return dict(sorted(pairs(medium_dir, "documents", "doc_id", "text")))
+def folder(spark, medium_dir, tmp_path_factory):
+    """The ordinary tables, with the odd texts added."""
+    folder = str(tmp_path_factory.mktemp("corpus"))
+    docs, items = (read_table(spark, medium_dir, name) for name in ("documents", "benchmark"))
+    docs = docs.unionByName(table(spark, ODD_TEXTS), allowMissingColumns=True)
+    docs.write.parquet(table_path(folder, "documents"))
+    items.write.parquet(table_path(folder, "benchmark"))
+    return folder
 
 
-def test_near_duplicate_classes(spark, medium_dir, texts):
+@pytest.fixture(scope="module")
+def texts(folder):
+    return dict(sorted(pairs(folder, "documents", "doc_id", "text")))
+
+
+def test_near_duplicate_classes(spark, folder, texts):
     expected = brute_force.near_duplicates(texts, 4)
-    assert_same_rows(queries.near_duplicate_classes(spark, medium_dir).collect(), expected)
+    assert_same_rows(queries.near_duplicate_classes(spark, folder).collect(), expected)
 
 
-def test_languages_of_held_out_documents(spark, medium_dir, texts):
+def test_languages_of_held_out_documents(spark, folder, texts):
     rows = (
-        queries.document_languages(spark, medium_dir)
-        .join(read_table(spark, medium_dir, "documents").select("doc_id", "lang"), "doc_id")
+        queries.document_languages(spark, folder)
+        .join(read_table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
         .collect()
     )
     assert len(rows) == len(texts) and all(0 <= row.score <= 1 for row in rows)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
-    unseen = [row for row in rows if row.held_out]
+    unseen = [row for row in rows if row.held_out and row.lang]
     assert np.mean([row.lang_pred == row.lang for row in unseen]) > 0.97
     assert np.mean([row.rejected for row in unseen]) < 0.05
 
@@ -61,24 +73,24 @@ def test_quality_of_held_out_documents(spark, large_dir):
     assert dict(recall)[1] > 0.98 and dict(recall)[0] > 0.95
 
 
-def test_token_file_round_trip(spark, medium_dir, texts):
+def test_token_file_round_trip(spark, folder, texts):
     ids = brute_force.token_ids(texts, tokenizer_path(queries.TOKEN_FILE_TOKENIZER))
     starts = accumulate(map(len, ids.values()), initial=0)
     expected = [(i, start, len(ids[i]), crc32(ids[i])) for i, start in zip(ids, starts)]
-    assert_same_rows(queries.token_file_round_trip(spark, medium_dir).collect(), expected)
+    assert_same_rows(queries.token_file_round_trip(spark, folder).collect(), expected)
 
 
-def test_repeated_bytes(spark, medium_dir, texts):
+def test_repeated_bytes(spark, folder, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
         for doc_id, size, spans, kept in brute_force.repeated_bytes(texts, 50)
     ]
-    assert_same_rows(queries.repeated_bytes(spark, medium_dir).collect(), expected)
+    assert_same_rows(queries.repeated_bytes(spark, folder).collect(), expected)
 
 
-def test_packed_sequences(spark, medium_dir, texts):
+def test_packed_sequences(spark, folder, texts):
     ids = brute_force.token_ids(texts, tokenizer_path(queries.PACKING_TOKENIZER))
-    pieces = queries.packed_sequences(spark, medium_dir).collect()
+    pieces = queries.packed_sequences(spark, folder).collect()
     placed, done = 0, dict.fromkeys(ids, 0)
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         assert (piece.sequence_id, piece.offset) == divmod(placed, 2048)
@@ -90,25 +102,26 @@ def test_packed_sequences(spark, medium_dir, texts):
     assert done == {doc_id: len(tokens) for doc_id, tokens in ids.items()}
 
 
-def test_benchmark_contamination(spark, medium_dir, texts):
-    items = pairs(medium_dir, "benchmark", "item_id", "text")
+def test_benchmark_contamination(spark, folder, texts):
+    items = pairs(folder, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, len(hit), len(names), sha256(",".join(names).encode()), contaminated)
         for doc_id, words, hit, names, contaminated in brute_force.contamination(texts, items, 13)
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(queries.benchmark_contamination(spark, medium_dir).collect(), expected)
+    assert_same_rows(queries.benchmark_contamination(spark, folder).collect(), expected)
 
 
-def test_repeated_passages(spark, medium_dir, texts):
+def test_repeated_passages(spark, folder, texts):
     expected = [(*row[:3], sha256(row[3])) for row in brute_force.repeated_passages(texts, 13)]
-    assert_same_rows(queries.repeated_passages(spark, medium_dir).collect(), expected)
+    assert_same_rows(queries.repeated_passages(spark, folder).collect(), expected)
 
 
-def test_document_licenses(spark, medium_dir, texts):
-    found = {row.doc_id: row for row in queries.document_licenses(spark, medium_dir).collect()}
+def test_document_licenses(spark, folder, texts):
+    found = {row.doc_id: row for row in queries.document_licenses(spark, folder).collect()}
     assert found.keys() == texts.keys()
     for doc_id, text in texts.items():
+        text = text or ""
         states_mit = "Released under the MIT License." in text.split("\n")
         assert ("MIT" in found[doc_id].licenses.split(",")) >= states_mit
         assert found[doc_id].n_licenses == 0 or "licen" in text.lower() or "rights" in text.lower()
