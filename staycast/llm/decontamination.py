@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import (
@@ -36,6 +36,7 @@ from staycast.llm.arrays import (
 )
 from staycast.llm.corpus import group_of, id_and_text, map_blocks, sum_blocks, unique_documents
 from staycast.llm.words import ALPHANUMERIC, Words
+from staycast.sources.workspace import Scratch, stage
 
 _SHINGLE_WORDS = 3
 _PROBE_BYTES = 2**21
@@ -69,11 +70,11 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_blocks = math.ceil(size / block_bytes)
     block = group_of(F.struct("item_id", "text"), n_blocks)
-    hits = [
+    hits = (
         _join_block(docs, items.where((F.col("text") != "") & (block == number)).toArrow(), window)
         for number in range(n_blocks)
-    ]
-    found = hits[0] if n_blocks == 1 else _combine(hits)
+    )
+    found = next(hits) if n_blocks == 1 else _combine(docs.sparkSession, hits)
     n_hit = F.size("hit_words").cast("long")
     return found.select(
         "doc_id",
@@ -99,12 +100,16 @@ def _join_block(docs: DataFrame, items: pa.Table, window: int) -> DataFrame:
     return map_blocks(docs, partial(_probe, shared, prefixes), schema, max_bytes=_PROBE_BYTES)
 
 
-def _combine(hits: list[DataFrame]) -> DataFrame:
+def _combine(spark: SparkSession, hits: Iterator[DataFrame]) -> DataFrame:
+    """Unite the hits of several blocks, storing each so that one index at a time is in use."""
+
     def union(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
 
-    per_block = reduce(DataFrame.unionByName, hits)
-    return per_block.groupBy("doc_id", "n_words").agg(union("hit_words"), union("items"))
+    with Scratch(spark, "benchmark-blocks") as scratch:
+        per_block = reduce(DataFrame.unionByName, map(scratch.stage, hits))
+        united = per_block.groupBy("doc_id", "n_words").agg(union("hit_words"), union("items"))
+        return stage(united, "benchmark-hits")
 
 
 @dataclass(frozen=True)

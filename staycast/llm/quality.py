@@ -29,12 +29,10 @@ def fit_quality_model(
     """
     docs = unique_documents(id_and_text(docs))
     known = labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
-    chosen = (
-        known.dropna()
-        .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    usable = known.dropna().join(docs.select("doc_id"), "doc_id", "semi")
+    # Thinning first keeps every task from sending its own ``max_rows`` to the final choice.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
+    chosen = usable.where(draw < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows)
     chosen = docs.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema)
     described = map_blocks(
         docs.join(broadcast_if_few(chosen), "doc_id"),

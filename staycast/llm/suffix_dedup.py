@@ -26,7 +26,7 @@ from staycast.llm.collection_bwt import build_suffix_array
 from staycast.llm.corpus import group_count, id_and_text, map_blocks, unique_documents
 from staycast.llm.fragments import ByteWindows, map_shards, shared_fragments
 from staycast.sources.files import qualified
-from staycast.sources.workspace import Scratch, shared_folder, stage
+from staycast.sources.workspace import Scratch, stage
 
 _SHARD_BYTES = 2**20
 _RESULT_SCHEMA = (
@@ -56,9 +56,9 @@ def remove_repeated_bytes(
     """
     spark = docs.sparkSession
     docs = unique_documents(id_and_text(docs))
-    rounds = qualified(spark, work_folder or shared_folder(spark))
     groups = group_count(docs, F.octet_length("text"))
     with Scratch(spark, "suffix-dedup") as scratch:
+        rounds = qualified(spark, work_folder or scratch.folder)
         fragments = shared_fragments(docs, ByteWindows(min_bytes), groups, scratch, label_fragments)
         repeats = map_shards(
             fragments,
