@@ -22,7 +22,7 @@ from staycast.llm.substring_dedup import remove_repeated_passages
 from staycast.llm.tokenization import Vocabulary, tokenizer_path
 from staycast.session import build_session
 from staycast.sources.tables import read_table, write_table
-from staycast.sources.workspace import Scratch, stage
+from staycast.sources.workspace import Scratch, run_folder, stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
