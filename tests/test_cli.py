@@ -96,6 +96,25 @@ def test_train_a_forest_on_csv_files_with_their_own_columns(spark, tmp_path):
     assert brute_force.scored_auc(scores.collect()) == 1
 
 
+@pytest.mark.parametrize("csv_format", ["csv", "open"])
+def test_quoted_line_breaks_are_read_and_surplus_fields_set_aside(spark, tmp_path, csv_format):
+    # Made-up records; the second customer's charge has a decimal comma.
+    (tmp_path / "crm.csv").write_text(
+        "CustomerID,Contract_Type,Recent_Plan_Change,Has_Bundled_Services,Charge,Churned\n"
+        "C1,Monthly,Same,1,20.5,0\nC2,Monthly,Same,1,59,90,1\n"
+    )
+    (tmp_path / "tickets.csv").write_text(
+        "Notes,TicketID,CustomerID,Date_Created,Ticket_Category,Resolution_Time_Hours,"
+        'Was_Reopened\n"two\nlines",1,C1,2025-05-27,Billing,2.5,1\n'
+    )
+    files = {"customers": tmp_path / "crm.csv", "tickets": tmp_path / "tickets.csv"}
+    run("features", format=csv_format, **files, output=tmp_path / "out")
+    features = spark.read.parquet(f"{tmp_path}/out/features")
+    assert features.select("charge", "total_tickets", "avg_res_time").collect() == [(20.5, 1, 2.5)]
+    (rejected,) = spark.read.parquet(f"{tmp_path}/out/input/*/quarantine").collect()
+    assert (rejected.raw_record, rejected.reason) == ("C2,Monthly,Same,1,59,90,1", "surplus_fields")
+
+
 def test_a_ready_made_query_writes_its_result_once(spark, small_dir, tmp_path, capsys):
     run("query class_balance", data=small_dir, output=tmp_path / "out")
     with pytest.raises(SystemExit):
