@@ -13,7 +13,7 @@ from tests.odd_tables import write_odd_tables
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    # Thousands of tiny jobs would fill the JVM's default code cache, which stops its compiler.
+    # Thousands of tiny jobs can fill the JVM's default code cache, which stops its compiler.
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
 }
 
