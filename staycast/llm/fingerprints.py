@@ -6,8 +6,8 @@ word and one level of its weight, using Gamma variates derived from the word's h
 agree in a sample with probability ``sum(min(weights)) / sum(max(weights))``, their generalised
 Jaccard similarity.
 
-Words are counted inside their row and bids are reduced on the map side. At most one short row per
-document and sample is shuffled, and none if the input is partitioned by some of the keys.
+Words are counted inside their row and bids are reduced on the map side. A few short rows per
+document are shuffled, and none if the input is partitioned by some of the keys.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 _SAMPLE_DIGITS = 4
 _SAMPLE_BITS = 4 * _SAMPLE_DIGITS
+# Samples are reduced in bands: a row for each would fill memory, and one for all is slow to update.
+_BAND = 8
 _UNIFORM_BITS = 16
 _RANK_RESOLUTION = 2.0**36
 # The winning rank is exponentially distributed, with a mean of one over the number of words. It
@@ -39,25 +41,30 @@ def fingerprint_documents(
     slots = [f"key_{position}" for position in range(len(keys))]
     terms = _weighted_terms(docs.select(*keys, "text").toDF(*slots, "text"), slots)
     bids = _bids(terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1)))))
-    winners = bids.groupBy(*slots, "sample").agg(_low_bits(F.min("bid"), _SAMPLE_BITS).alias("won"))
-    in_order = ", ".join(f"min(if(sample = {number}, won, NULL))" for number in range(samples))
-    digits = F.transform("won", lambda won: F.lpad(F.hex(F.zeroifnull(won)), _SAMPLE_DIGITS, "0"))
+    band = F.expr(f"sample div {_BAND} AS band")
+    lowest = [F.min(F.when(F.col("sample") % _BAND == at, F.col("bid"))) for at in range(_BAND)]
+    digits = [
+        F.lpad(F.hex(_low_bits(F.zeroifnull(bid), _SAMPLE_BITS)), _SAMPLE_DIGITS, "0")
+        for bid in lowest
+    ]
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("band", "digits"))).digits, "")
     return (
-        winners.groupBy(*slots)
-        .agg(F.expr(f"array({in_order})").alias("won"))
-        .select(*slots, F.lower(F.array_join(digits, "")))
+        bids.groupBy(*slots, band)
+        .agg(F.concat(*digits).alias("digits"))
+        .groupBy(*slots)
+        .agg(F.lower(F.substring(in_order, 1, samples * _SAMPLE_DIGITS)))
         .toDF(*keys, "fingerprint")
     )
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of equal samples in two fingerprints, which estimates their similarity."""
-    starts = F.sequence(F.lit(1), F.length(left), F.lit(_SAMPLE_DIGITS))
 
-    def agree(start: Column) -> Column:
-        return F.substring(left, start, _SAMPLE_DIGITS) == F.substring(right, start, _SAMPLE_DIGITS)
+    def samples(fingerprint: Column | str) -> Column:
+        return F.regexp_extract_all(fingerprint, F.lit("." * _SAMPLE_DIGITS), 0)
 
-    return F.size(F.filter(starts, agree)) / F.size(starts)
+    agree = F.zip_with(samples(left), samples(right), lambda one, other: one == other)
+    return F.size(F.array_remove(agree, False)) * _SAMPLE_DIGITS / F.length(left)
 
 
 def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
