@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial
@@ -29,11 +29,16 @@ Result = TypeVar("Result")
 
 DEFAULT_PARALLEL_FITS = 12
 
-# Every tree level is a Spark job, so a task must be worth starting. A fit gets up to this many
-# tasks of its learner's ``min_task_rows``, and more only once those have grown to full size.
+# Every tree level is a Spark job that sends all nodes to each task, so a task must be worth
+# starting. A fit gets a few small tasks, and more only once those have grown to full size.
 _SMALL_TASKS = 8
+_SMALL_TASK_ROWS = 20_000
 _FULL_TASK_ROWS = 250_000
 
+_GROVE_TREES = 25
+# MLlib adds a task's number to the seed, so the seeds of two groves must lie far apart.
+_GROVE_SEED_STEP = 1_000_003
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -42,7 +47,6 @@ class BoostedTrees:
     model_type: ClassVar[str] = "boosted"
     ensemble_type: ClassVar[type] = GBTClassificationModel
     size_param: ClassVar[str] = "maxIter"
-    min_task_rows: ClassVar[int] = 20_000
     max_rows: ClassVar[None] = None
 
     trees: int = 100
@@ -68,7 +72,6 @@ class RandomForest:
     model_type: ClassVar[str] = "forest"
     ensemble_type: ClassVar[type] = RandomForestClassificationModel
     size_param: ClassVar[str] = "numTrees"
-    min_task_rows: ClassVar[int] = 4_000
 
     trees: int = 100
     max_depth: int = 10
@@ -85,6 +88,18 @@ class RandomForest:
             seed=self.seed,
         )
 
+    def groves(self) -> list[RandomForest]:
+        """The small, independently seeded forests that together are this one.
+
+        MLlib handles the nodes of one fit on one thread, which dominates a deep fit, whereas
+        groves can grow side by side. A larger forest starts with the full groves of a smaller one.
+        """
+        sizes = [min(_GROVE_TREES, left) for left in range(self.trees, 0, -_GROVE_TREES)]
+        return [
+            replace(self, trees=size, seed=self.seed + number * _GROVE_SEED_STEP)
+            for number, size in enumerate(sizes)
+        ]
+
 
 Learner = BoostedTrees | RandomForest
 
@@ -128,16 +143,23 @@ class Classifier:
             raise ValueError(f"Cannot take {count} of {self.learner.trees} trees.")
         if count == self.learner.trees:
             return self
+        return Classifier.assemble(replace(self.learner, trees=count), [self.ensemble])
+
+    @classmethod
+    def assemble(cls, learner: Learner, ensembles: Sequence[Ensemble]) -> Classifier:
+        """The model made of the first ``learner.trees`` trees of some fitted ensembles."""
         # The ensembles' constructors are not wrapped in Python, so they are called on the JVM.
-        whole = self.ensemble._java_obj
-        parts: list[Any] = [whole.uid(), whole.trees()[:count]]
-        if isinstance(self.learner, BoostedTrees):
-            parts.append(whole.treeWeights()[:count])
-        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        shorter = self.ensemble.copy({self.ensemble.getParam(self.learner.size_param): count})
-        shorter._java_obj = construct(*parts, whole.numFeatures(), whole.numClasses())
-        shorter._transfer_params_to_java()
-        return Classifier(replace(self.learner, trees=count), shorter)
+        jvm, first = SparkSession.active()._jvm, ensembles[0]._java_obj
+        trees = [tree for each in ensembles for tree in each._java_obj.trees()][: learner.trees]
+        tree_type = getattr(jvm, trees[0].getClass().getName())
+        parts: list[Any] = [first.uid(), learner.ensemble_type._new_java_array(trees, tree_type)]
+        if isinstance(learner, BoostedTrees):
+            parts.append(first.treeWeights()[: learner.trees])
+        construct = getattr(jvm, first.getClass().getName())
+        joined = learner.ensemble_type(construct(*parts, first.numFeatures(), first.numClasses()))
+        ensembles[0]._copyValues(joined, {ensembles[0].getParam(learner.size_param): learner.trees})
+        joined._transfer_params_to_java()
+        return cls(learner, joined)
 
 
 @dataclass(frozen=True)
@@ -164,7 +186,7 @@ class TrainingSet:
             draw = random_index(size, learner.seed, "fit", *ids, "features")
             rows, size = rows.where(draw < learner.max_rows), learner.max_rows
         tasks = max(
-            min(math.ceil(size / learner.min_task_rows), _SMALL_TASKS),
+            min(math.ceil(size / _SMALL_TASK_ROWS), _SMALL_TASKS),
             math.ceil(size / _FULL_TASK_ROWS),
         )
         place = F.xxhash64(*ids, "features")
@@ -184,6 +206,12 @@ class TrainingSet:
         return TrainingSet(self.rows.where(F.col("fold") != fold))
 
     def fit(self, learner: Learner) -> Classifier:
+        if isinstance(learner, RandomForest) and learner.trees > _GROVE_TREES:
+            fits = [partial(self._grow, grove) for grove in learner.groves()]
+            return Classifier.assemble(learner, side_by_side(self.rows.sparkSession, fits))
+        return Classifier(learner, self._grow(learner))
+
+    def _grow(self, learner: Learner) -> Ensemble:
         estimator = (
             learner.estimator()
             .setParams(featuresCol="_vector", labelCol="churned", predictionCol="_class")
@@ -192,7 +220,7 @@ class TrainingSet:
         )
         if "weight" in self.rows.columns:
             estimator.setWeightCol("weight")
-        return Classifier(learner, estimator.fit(self.rows))
+        return estimator.fit(self.rows)
 
 
 def fit(matrix: DataFrame, learner: Learner) -> Classifier:

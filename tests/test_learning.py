@@ -69,6 +69,23 @@ def test_a_forest_does_not_depend_on_the_order_of_its_input(holdout):
     assert_same_frames(first.score(holdout.test), second.score(holdout.test))
 
 
+def test_the_first_groves_are_the_smaller_forest(holdout):
+    larger, smaller = (fit(holdout.train, RandomForest(trees, max_depth=3)) for trees in (60, 50))
+    assert_same_frames(larger.first_trees(50).score(holdout.test), smaller.score(holdout.test))
+    splits = [tree.toDebugString.split("\n", 1)[1] for tree in larger.ensemble.trees]
+    assert len(splits) == 60 and splits[:25] != splits[25:50]
+
+
+def test_a_forest_gives_the_mean_probability_of_all_its_groves_trees(holdout):
+    forest = RandomForest(trees=26, max_depth=3)
+    whole, first, last = (
+        np.array(sorted(scored.select("row_id", "probability").collect()))[:, 1]
+        for learner in (forest, *forest.groves())
+        for scored in [fit(holdout.train, learner).score(holdout.test)]
+    )
+    assert whole == pytest.approx((25 * first + last) / 26)
+
+
 def test_fitting_on_one_class_or_none(spark):
     retained = matrix_table(spark, [[1.0], [2.0]], [0, 0])
     assert fit(retained, RandomForest(2, 2)).score(retained).first().probability == 0
@@ -89,7 +106,7 @@ def test_grid_search_picks_the_first_candidate_that_can_learn_the_label(spark):
 
 
 def test_saved_versions_restore_exactly(spark, small_dir, model, holdout, tmp_path):
-    forest = replace(model, classifier=fit(holdout.train, RandomForest(trees=3, max_depth=3)))
+    forest = replace(model, classifier=fit(holdout.train, RandomForest(trees=28, max_depth=3)))
     batch = new_tables(spark, small_dir)
     for number, original in enumerate((model, forest), start=1):
         assert original.save(spark, str(tmp_path)).version == number
