@@ -4,8 +4,10 @@
 2. Chosen-path trees over MinHash sketches give candidate groups (see ``chosen_path``). Groups
    that overlap are merged into *neighbourhoods*, so that a text is fetched once, not per tree.
 3. Each neighbourhood is a *tile*: one task confirms its links on the full sets. A neighbourhood
-   too large for that is cut into tiles that all include its first document. Whatever this leaves
-   apart within a candidate group is then compared block against block, so no link is given up.
+   too large for that is cut into tiles that all include its first document. The documents that
+   lead a component of such a tile then meet in new tiles, until one tile holds them all.
+4. Whatever this leaves apart within a candidate group is compared block against block, so no
+   link is given up.
 
 Only spanning links are ever emitted, never all pairs of a group.
 """
@@ -13,6 +15,7 @@ Only spanning links are ever emitted, never all pairs of a group.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -46,7 +49,7 @@ from staycast.sources.workspace import Scratch, stage
 _SET_SCHEMA = (
     "doc_id long, n_shingles long, weight long, digest binary, sketch binary, nodes array<long>"
 )
-# A document weighs its bytes and this much more, which also bounds the rows of a tile.
+# A document weighs its bytes and this much more, which also bounds the rows of a batch.
 _ROW_WEIGHT = 1024
 _BATCH_WEIGHT = 2**22
 
@@ -56,6 +59,7 @@ def near_duplicates(
     similarity: Similarity = Similarity(),
     tile_bytes: int = 2**23,
     task_members: int = 20_000,
+    tile_rows: int = 256,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -65,7 +69,9 @@ def near_duplicates(
 
     A text shorter than a shingle is one shingle. A null or wordless text has an empty set and is
     linked with nothing. Ids count as in ``unique_documents``. An empty table gives no rows.
-    ``tile_bytes`` and ``task_members`` bound the texts and the sketches compared in one task.
+
+    ``task_members`` bounds the sketches of a node that one task searches. ``tile_bytes`` bounds
+    the memory of a tile, and ``tile_rows`` its work, which is quadratic if nothing links.
     """
     docs = unique_documents(id_and_text(docs))
     with Scratch(docs.sparkSession, "near-dedup") as scratch:
@@ -74,7 +80,8 @@ def near_duplicates(
         copies = scratch.stage(filled.groupBy("digest").agg(F.min("doc_id").alias("original")))
         distinct = filled.join(copies.select(F.col("original").alias("doc_id")), "doc_id", "semi")
         groups = candidate_groups(distinct, similarity, task_members, scratch)
-        linker = _Linker(docs, sets.select("doc_id", "weight"), similarity, tile_bytes, scratch)
+        weights = sets.select("doc_id", "weight")
+        linker = _Linker(docs, weights, similarity, tile_bytes, tile_rows, scratch)
         roots = linker.components(groups).withColumnRenamed("doc_id", "original")
         component = F.coalesce("root", "original", "doc_id")
         classes = (
@@ -85,58 +92,85 @@ def near_duplicates(
         return stage(classes, "near-duplicates")
 
 
+@dataclass(frozen=True)
 class _Linker:
-    """Confirms the links within candidate groups, in tiles of bounded weight."""
-
-    def __init__(
-        self,
-        docs: DataFrame,
-        weights: DataFrame,
-        similarity: Similarity,
-        tile_bytes: int,
-        scratch: Scratch,
-    ) -> None:
-        self._docs, self._weights, self._similarity = docs, weights, similarity
-        self._tile_bytes, self._scratch = tile_bytes, scratch
+    """Confirms the links within candidate groups, in tiles of bounded weight and rows."""
+
+    docs: DataFrame
+    weights: DataFrame
+    similarity: Similarity
+    tile_bytes: int
+    tile_rows: int
+    scratch: Scratch
 
     def components(self, groups: DataFrame) -> DataFrame:
         """The ``root`` of every ``doc_id`` that confirmed links connect to a smaller one."""
-        below = connected_components(groups, self._scratch)
-        members = below.union(below.select("root", "root").distinct())
-        members = self._scratch.stage(self._deal(members, "root", self._tile_bytes))
-        own_parts = F.when(F.col("doc_id") == F.col("root"), _every(F.col("parts")))
-        tiles = members.withColumn("part", F.explode(own_parts.otherwise(F.array("part"))))
-        links = self._confirm(tiles, F.xxhash64("root", "part"))
-        cut = members.where("parts > 1")
+        below = connected_components(groups, self.scratch)
+        links, cut = self._link_neighbourhoods(below.union(below.select("root", "root").distinct()))
         if cut.isEmpty():
             return links
-        links = connected_components(links, self._scratch)
-        rest = self._remaining_links(groups.join(cut.select("doc_id"), "doc_id", "semi"), links)
-        return links if rest.isEmpty() else connected_components(links.union(rest), self._scratch)
+        links = connected_components(self._bridge_tiles(links, cut), self.scratch)
+        divided = self._divided_groups(groups.join(cut.select("doc_id"), "doc_id", "semi"), links)
+        if divided.isEmpty():
+            return links
+        rest = self._remaining_links(divided)
+        return links if rest.isEmpty() else connected_components(links.union(rest), self.scratch)
+
+    def _link_neighbourhoods(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links within the tiles of each ``root``, and the members of those with several."""
+        members = self._deal(members, "root", self.tile_bytes)
+        own_parts = F.when(F.col("doc_id") == F.col("root"), _every(F.col("parts")))
+        tiles = members.withColumn("part", F.explode(own_parts.otherwise(F.array("part"))))
+        return self._confirm(tiles, ["root"], "part"), members.where("parts > 1")
 
-    def _remaining_links(self, groups: DataFrame, known: DataFrame) -> DataFrame:
-        """Compare the core of each group with all its members in other components.
+    def _bridge_tiles(self, links: DataFrame, cut: DataFrame) -> DataFrame:
+        """Add the links among the tiles' leaders, which are at most half as many in every pass.
 
-        One side of such a pair lies outside the core's main component, so the work follows the
-        number of these outsiders and is nil for a group that is connected already.
+        This unites near copies at linear cost even if their neighbourhood's first is none of them.
         """
-        members = self._scratch.stage(
+        latest = links
+        while True:
+            leading = latest.select(F.col("root").alias("doc_id")).distinct()
+            leaders = cut.select("doc_id", "root").join(leading, "doc_id", "semi")
+            if leaders.where("doc_id != root").isEmpty():
+                return links
+            latest, cut = self._link_neighbourhoods(leaders)
+            links = links.union(latest)
+
+    def _divided_groups(self, groups: DataFrame, known: DataFrame) -> DataFrame:
+        """The members of the groups that span several components, by their core's ``main`` one.
+
+        Every tree finds much the same group again, and these repeats fall together here.
+        """
+        members = self.scratch.stage(
             groups.select(F.xxhash64("node", "root").alias("group"), "doc_id", "core")
             .join(known, "doc_id", "left")
             .withColumn("root", F.coalesce("root", "doc_id"))
         )
-        sizes = members.where("core").groupBy("group", "root").count()
-        main = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-        members = members.join(main, "group")
+        sizes = members.groupBy("group", "root").agg(F.count_if("core").alias("size"))
+        largest = F.max(F.struct("size", "root"))["root"]
+        mains = sizes.groupBy("group").agg(largest.alias("main"), F.count("*").alias("components"))
+        return self.scratch.stage(
+            members.join(mains.where("components > 1"), "group")
+            .selectExpr("main", "doc_id", "core", "root != main AS outside")
+            .distinct()
+        )
+
+    def _remaining_links(self, members: DataFrame) -> DataFrame:
+        """Compare the core of divided groups with all their members in other components.
+
+        One side of such a pair lies outside the main component, so the work follows the number
+        of these outsiders.
+        """
 
         def side(first: str, second: str) -> DataFrame:
             """One side of both products: outsiders with the core, outside core with the fringe."""
             products = [
-                members.where(condition).select(F.xxhash64("group", F.lit(number)), "doc_id")
+                members.where(condition).select(F.xxhash64("main", F.lit(number)), "doc_id")
                 for number, condition in enumerate((first, second))
             ]
             rows = products[0].union(products[1]).toDF("product", "doc_id")
-            return self._scratch.stage(self._deal(rows, "product", self._tile_bytes // 2))
+            return self._deal(rows, "product", self.tile_bytes // 2)
 
         def facing(own: DataFrame, other: DataFrame) -> DataFrame:
             opposite = other.select("product", F.col("parts").alias("opposite")).distinct()
@@ -144,25 +178,33 @@ class _Linker:
                 "opposite", F.explode(_every(F.col("opposite")))
             )
 
-        left, right = side("root != main", "root != main AND core"), side("core", "NOT core")
+        left, right = side("outside", "outside AND core"), side("core", "NOT core")
         tiles = facing(left, right).select("doc_id", "weight", "product", "part", "opposite")
         mirrored = facing(right, left).select("doc_id", "weight", "product", "opposite", "part")
-        return self._confirm(tiles.union(mirrored), F.xxhash64("product", "part", "opposite"))
+        both = self.scratch.stage(tiles.union(mirrored))
+        return self._confirm(both, ["product", "part"], "opposite")
 
     def _deal(self, members: DataFrame, key: str, budget: int) -> DataFrame:
         """Deal the members of each key into ``parts`` of about ``budget``; add their ``part``."""
-        members = members.join(self._weights, "doc_id")
-        parts = members.groupBy(key).agg(F.ceil(F.sum("weight") / budget).alias("parts"))
-        return members.join(parts, key).withColumn("part", group_of("doc_id", F.col("parts")))
+        members = members.join(self.weights, "doc_id")
+        needed = F.greatest(F.sum("weight") / budget, F.count("*") / self.tile_rows)
+        parts = members.groupBy(key).agg(F.ceil(needed).alias("parts"))
+        return self.scratch.stage(
+            members.join(parts, key).withColumn("part", group_of("doc_id", F.col("parts")))
+        )
 
-    def _confirm(self, members: DataFrame, tile: Column) -> DataFrame:
-        """Link each document to the smallest one that it reaches within each of its tiles."""
-        similarity = self._similarity
+    def _confirm(self, members: DataFrame, series: list[str], number: str) -> DataFrame:
+        """Link each document to the smallest one that it reaches within each of its tiles.
+
+        A tile is a ``number`` in a ``series``. The tiles of a series go to the batches in turn.
+        """
+        similarity = self.similarity
         batches = group_count(members, F.col("weight"), _BATCH_WEIGHT)
+        tile = F.shiftright(F.xxhash64(*series), 1) + F.col(number)
         wanted = broadcast_if_few(members.select("doc_id", tile.alias("tile")))
-        return self._scratch.stage(
-            self._docs.join(wanted, "doc_id")
-            .withColumn("batch", group_of("tile", batches))
+        return self.scratch.stage(
+            self.docs.join(wanted, "doc_id")
+            .withColumn("batch", F.pmod("tile", F.lit(batches)))
             .groupBy("batch")
             .applyInArrow(lambda batch: _link_tiles(batch, similarity), "doc_id long, root long")
         )
