@@ -97,20 +97,15 @@ class ScoreTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, model_location: str) -> None:
-        self.table = UpsertTable(spark, location, ["row_id"])
+        previous = {"previous_probability": "probability"}
+        self.table = UpsertTable(spark, location, ["row_id"], previous=previous)
         self.model = pinned_model(self.table, model_location)
 
     def score_all(self, customers: DataFrame, tickets: DataFrame, run_no: int) -> None:
-        """Score every customer, noting any earlier score as ``previous_probability``."""
+        """Score every customer. Readers see any earlier score as ``previous_probability``."""
         scores = self.model.score(customers, tickets).drop("features")
-        if self.table.exists():
-            previous = self.table.matching(customers).select(
-                "row_id", F.col("probability").alias("previous_probability")
-            )
-            scores = scores.join(previous, "row_id", "left")
-        else:
-            scores = scores.withColumn("previous_probability", F.lit(None).cast("double"))
-        self.table.upsert(scores.withColumn("run_no", F.lit(run_no)), run_no)
+        added = {"previous_probability": F.lit(None).cast("double"), "run_no": F.lit(run_no)}
+        self.table.upsert(scores.withColumns(added), run_no)
 
     def refresh(self, customers: DataFrame, tickets: DataFrame, since: date, run_no: int) -> None:
         """Rescore, from all their tickets, the customers with one loaded at or after ``since``."""

@@ -7,7 +7,7 @@ nothing, which turns at-least-once execution into exactly-once results.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -145,7 +145,11 @@ class TotalsTable(_PartsTable):
 
 
 class UpsertTable(_PartsTable):
-    """A table with one row per key, where null is a key value like any other."""
+    """A table with one row per key, where null is a key value like any other.
+
+    ``previous`` maps a column that is written as null to a non-null column, whose replaced value
+    it then shows. That is filled in where parts are combined, so a write looks nothing up.
+    """
 
     def __init__(
         self,
@@ -153,41 +157,33 @@ class UpsertTable(_PartsTable):
         location: str,
         keys: Sequence[str],
         max_parts: int = DEFAULT_MAX_PARTS,
+        previous: Mapping[str, str] | None = None,
     ) -> None:
         super().__init__(spark, location, max_parts)
         self.keys = list(keys)
+        self.previous = dict(previous or {})
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert or replace ``rows``, which must hold each key at most once."""
         self._write(rows, number)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of ``rows``.
-
-        Join a load to these rather than to :meth:`read`. An outer join would shuffle the whole
-        table for every load; here Spark broadcasts the keys of a small one, and only scans.
-        """
-        stored, wanted = self.read(), rows.select(*self.keys)
-        return stored.join(wanted, self._same_key(stored, wanted), "left_semi")
-
-    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
-        return [left[key].eqNullSafe(right[key]) for key in self.keys]
-
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
         """Lay the newer parts over the oldest, which is the large one and need not be shuffled."""
-        stored, *changes = parts
-        if not changes:
-            return stored
-        numbered = [part.withColumn("_version", F.lit(age)) for age, part in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
+        if len(parts) == 1:
+            return parts[0]
+        stored, *changes = (part.withColumn("_version", F.lit(at)) for at, part in enumerate(parts))
+        changed = reduce(DataFrame.unionByName, changes)
+        same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
+        unchanged = stored.join(changed, same_key, "left_anti")
+        if self.previous:
+            changed = changed.unionByName(stored.join(changed, same_key, "left_semi"))
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        newest = (
-            changed.withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_version", "_age")
-        )
-        unchanged = stored.join(changed, self._same_key(stored, changed), "left_anti")
-        return unchanged.unionByName(newest)
+        replaced = {
+            name: F.coalesce(name, F.lead(column).over(newest_first))
+            for name, column in self.previous.items()
+        }
+        aged = changed.withColumns({**replaced, "_age": F.row_number().over(newest_first)})
+        return unchanged.unionByName(aged.where("_age = 1").drop("_age")).drop("_version")
 
 
 class SnapshotTable(_StoredTable):

@@ -44,6 +44,21 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
     assert table.applied() == [0, 1, 2, 3, 4]
 
 
+def test_replaced_values_are_shown_without_a_write_reading_the_bulk(spark, tmp_path, monkeypatch):
+    def load(ids, value):
+        return ids.selectExpr("id", f"{value} AS value", "CAST(NULL AS INT) AS before")
+
+    table = UpsertTable(spark, str(tmp_path), ["id"], max_parts=2, previous={"before": "value"})
+    scanned, scan = [], table._scan
+    monkeypatch.setattr(table, "_scan", lambda parts: scanned.extend(parts) or scan(parts))
+    table.upsert(load(spark.range(100_000), 0), 0)
+    for number, ids in enumerate([(-1, 1, 2, 3), (2, 3), (3, 4)], start=1):
+        table.upsert(load(small_table(spark, zip(ids), "id long"), number), number)
+    assert scanned and not any(name.startswith("v000000000") for name, _ in scanned)
+    expected = [(-1, 1, None), (0, 0, None), (1, 1, 0), (2, 2, 1), (3, 3, 2), (4, 3, 0)]
+    assert sorted(table.read().where("id < 5").collect()) == expected
+
+
 def test_small_loads_neither_read_nor_rewrite_the_bulk_of_a_table(spark, tmp_path):
     read_files = []
 
