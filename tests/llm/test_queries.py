@@ -1,4 +1,4 @@
-"""Every report on a whole table, against brute force or held-out accuracy."""
+"""Every report on a whole table, against brute force, SQL or held-out accuracy."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm import queries
+from staycast.llm import queries, queries_sql
 from staycast.llm.tokenization import tokenizer_path
 from staycast.sources.tables import read_table, table_path
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, table
 
@@ -31,6 +32,13 @@ def crc32(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def assert_exact(report: DataFrame, expected: list[tuple], sql: str, folder: str) -> None:
+    rows, (columns, stated) = report.collect(), run_sql(sql, folder)
+    assert report.columns == columns
+    assert_same_rows(rows, expected)
+    assert_same_rows(rows, stated)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, medium_dir, tmp_path_factory):
     """The ordinary tables, with the odd texts added."""
@@ -49,7 +57,8 @@ def texts(folder):
 
 def test_near_duplicate_classes(spark, folder, texts):
     expected = brute_force.near_duplicates(texts, 4)
-    assert_same_rows(queries.near_duplicate_classes(spark, folder).collect(), expected)
+    report = queries.near_duplicate_classes(spark, folder)
+    assert_exact(report, expected, queries_sql.NEAR_DUPLICATE_CLASSES_SQL, folder)
 
 
 def test_languages_of_held_out_documents(spark, folder, texts):
@@ -85,7 +94,8 @@ def test_repeated_bytes(spark, folder, texts):
         (doc_id, size, size - len(kept), len(spans), sha256(kept))
         for doc_id, size, spans, kept in brute_force.repeated_bytes(texts, 50)
     ]
-    assert_same_rows(queries.repeated_bytes(spark, folder).collect(), expected)
+    report = queries.repeated_bytes(spark, folder)
+    assert_exact(report, expected, queries_sql.REPEATED_BYTES_SQL, folder)
 
 
 def test_packed_sequences(spark, folder, texts):
@@ -109,12 +119,14 @@ def test_benchmark_contamination(spark, folder, texts):
         for doc_id, words, hit, names, contaminated in brute_force.contamination(texts, items, 13)
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(queries.benchmark_contamination(spark, folder).collect(), expected)
+    report = queries.benchmark_contamination(spark, folder)
+    assert_exact(report, expected, queries_sql.BENCHMARK_CONTAMINATION_SQL, folder)
 
 
 def test_repeated_passages(spark, folder, texts):
     expected = [(*row[:3], sha256(row[3])) for row in brute_force.repeated_passages(texts, 13)]
-    assert_same_rows(queries.repeated_passages(spark, folder).collect(), expected)
+    report = queries.repeated_passages(spark, folder)
+    assert_exact(report, expected, queries_sql.REPEATED_PASSAGES_SQL, folder)
 
 
 def test_document_licenses(spark, folder, texts):
