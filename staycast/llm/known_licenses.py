@@ -1,4 +1,4 @@
-"""The built-in catalogue: full texts of short licences, and the usual one-line notices."""
+"""The built-in catalogue: texts of short licences, digests of long ones, and the usual notices."""
 
 from __future__ import annotations
 
@@ -69,6 +69,25 @@ FULL_TEXTS = {
     "MIT": _MIT,
 }
 
+# The ``canonical_digest`` of the published text of each long licence. A second digest is that of
+# the text without the instructions that follow "END OF TERMS AND CONDITIONS".
+LONG_TEXT_DIGESTS = {
+    "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
+    "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
+    "8fd4ff462883b2cc52f840794156f799cba3e6b3150dc1466f949e84a3e65bcb": "Artistic-1.0-Perl",
+    "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea": "CC0-1.0",
+    "bcea486508fbf96b3b475e252765c55517c226acf19898785425506be6025ad5": "GFDL-1.3-only",
+    "c25f1aa40770456fc98dbfa7d064727daed21edef7afc10f59a17a70df969555": "GPL-2.0-only",
+    "6a1cc948bfaa6c54df0b15d704665d8237f34928aaa87e00d1ff16af5784170b": "GPL-2.0-only",
+    "31bedd49f16039401f3ad608103043167a563d41e71018cfc2f4127ddcca13c8": "GPL-3.0-only",
+    "6d3231bc06405c772269de8e9ba8434aa13ce6dd3f2a39ffb37e84086df06da1": "GPL-3.0-only",
+    "b019b556e88606f931a93f67d2c8324fe4f040f8cff41a8759aa1b149299e5d5": "LGPL-2.1-only",
+    "f73a6f46a4c60e371c8b02eead4124237dae3707f9a0a49a58002d33a2f96ab9": "LGPL-2.1-only",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0-only",
+    "7b4b5986cd590b69d92932c3f21f1f7c8151049ecb91c9a582acdc349cf2c172": "MPL-1.1",
+    "dc9023fab55c2fc1e4aa99c12dcda1a4d13b0acbf2ba94f35685c3432eb2418a": "MPL-2.0",
+}
+
 # The opening paragraphs of the file headers that the longer licences recommend, and the notice
 # that grants nothing.
 _HEADERS = {

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.corpus import id_and_text
-from staycast.llm.known_licenses import known_texts
+from staycast.llm.known_licenses import LONG_TEXT_DIGESTS, known_texts
 from staycast.sources.tables import small_table
 
 _MARGIN = r"[^\p{L}\p{N}©(\n]*+"
@@ -59,13 +59,13 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     ``license`` is set if the entire text is a known licence. ``licenses`` lists, sorted, all that
     match the entire text or one of its paragraphs or lines. ``catalogue`` has ``license`` and
-    ``text``; the built-in one is small and broadcast, so that only matches are shuffled.
+    ``text``, and replaces the built-in digests, which are few and broadcast.
 
     Null and empty texts match nothing, and long ones are read whole. If several licences have the
     same text, ``license`` is the first by name. Rows with the same id, which may be null, and the
     same canonical text give one row. An empty table gives no rows.
     """
-    known = _known_digests(builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue)
+    known = _builtin_digests(docs.sparkSession) if catalogue is None else _known_digests(catalogue)
     # Exploding an array of one element has the text cleaned once, not once per use.
     cleaned = id_and_text(docs).withColumn("text", F.explode(F.array(_significant("text"))))
     units = F.concat(F.array("text"), F.split("text", "\n\n"), F.split("text", "\n"))
@@ -86,6 +86,11 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _builtin_digests(spark: SparkSession) -> DataFrame:
+    long_texts = small_table(spark, LONG_TEXT_DIGESTS.items(), "unit string, license string")
+    return _known_digests(builtin_catalogue(spark)).unionByName(long_texts)
+
+
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     digests = catalogue.select(canonical_digest("text").alias("unit"), "license")
     return digests.where(F.col("unit") != canonical_digest(F.lit(""))).distinct()

@@ -1,6 +1,9 @@
 """The copyright holders here are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from staycast.llm.known_licenses import FULL_TEXTS
 from staycast.llm.licenses import scan_licenses
@@ -31,6 +34,18 @@ def test_only_insignificant_differences_are_overlooked(spark):
     assert [rows[number][2:] for number in range(len(CASES))] == list(CASES.values())
 
 
+@pytest.mark.parametrize("file, name", [("Apache-2.0", "Apache-2.0"), ("GPL-3", "GPL-3.0-only")])
+def test_long_licences_are_known_with_and_without_their_appendix(spark, file, name):
+    path = Path("/usr/share/common-licenses", file)
+    if not path.exists():
+        pytest.skip("This system does not ship the licence texts.")
+    text = path.read_text(encoding="utf-8")
+    terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+    texts = [text, textwrap.indent(terms, "# "), text.replace("royalty-free", "paid")]
+    rows = sorted(scan_licenses(table(spark, dict(enumerate(texts)))).collect())
+    assert [row.license for row in rows] == [name, name, None]
+
+
 def test_untidy_rows_match_nothing_and_need_no_python(spark):
     result = scan_licenses(untidy_table(spark, ODD_TEXTS))
     rows = result.collect()
