@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import expand, from_binary, mix, owners, runs, slices
 from staycast.llm.components import local_components
-from staycast.llm.corpus import group_of, map_blocks
+from staycast.llm.corpus import broadcast_if_few, group_of, lookup_table, map_blocks
 from staycast.llm.minhash import TOKENS, Similarity, agreement
 from staycast.sources.workspace import Scratch
 
@@ -61,7 +61,7 @@ def candidate_groups(
         sizes = members.groupBy("node").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("root")
         )
-        shared = members.join(sizes.where("size > 1"), "node")
+        shared = members.join(broadcast_if_few(scratch.stage(sizes.where("size > 1"))), "node")
         level = scratch.stage(shared.join(sets.select("doc_id", "sketch"), "doc_id"))
         is_huge = F.col("size") > task_members
         n_members, n_huge = level.agg(F.count("*"), F.count_if(is_huge)).first()
@@ -71,7 +71,7 @@ def candidate_groups(
         compared = scratch.stage(_compare_with_roots(level.where(is_huge)))
         is_core = F.col("agreement") >= similarity.expected_agreement
         reach = compared.where(is_core).groupBy("node").agg(F.min("agreement").alias("reach"))
-        near = compared.join(reach, "node").where(
+        near = compared.join(lookup_table(reach, n_huge // task_members, scratch), "node").where(
             F.col("agreement") >= F.col("reach") + similarity.least_agreement - TOKENS
         )
         groups.append(near.select("node", "root", "doc_id", is_core.alias("core")))

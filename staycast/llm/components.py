@@ -6,36 +6,38 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.llm.corpus import lookup_table
 from staycast.sources.workspace import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Map each ``doc_id`` to its ``root``, the smallest id that it reaches. Roots get no row.
 
-    ``links`` has the columns ``doc_id`` and ``root``, the latter not greater. Every pass hangs
+    ``links`` are staged, with ``doc_id`` and ``root``, the latter not greater. Every pass hangs
     both ends of each link below the smallest id that either knows, so paths halve in length.
     There are only minima and joins, and no node's links are ever gathered in one row or task.
     """
-    links = scratch.stage(links.select("doc_id", "root").where("root < doc_id").distinct())
-    while True:
-        lowest = links.groupBy("doc_id").agg(F.min("root").alias("lowest"))
+    links = links.select("doc_id", "root").where("root < doc_id")
+    while not _are_stars(links):
+        minima = links.groupBy("doc_id").agg(F.min("root").alias("lowest"))
+        lowest = lookup_table(minima, links.count(), scratch)
         above = F.coalesce("above", "root")
         low, high = F.least("lowest", above), F.greatest("lowest", above)
-        hung = scratch.stage(
+        links = scratch.stage(
             links.join(lowest, "doc_id")
             .join(lowest.toDF("root", "above"), "root", "left")
-            .select(
-                F.explode(F.array("doc_id", high)).alias("doc_id"),
-                low.alias("root"),
-                (low < F.col("root")).alias("moved"),
-            )
+            .select(F.explode(F.array("doc_id", high)).alias("doc_id"), low.alias("root"))
             .where("root < doc_id")
-            .groupBy("doc_id", "root")
-            .agg(F.max("moved").alias("moved"))
+            .distinct()
         )
-        links = hung.drop("moved")
-        if hung.where("moved").isEmpty():
-            return links
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id is either a root or has exactly one link, to its root."""
+    ends = links.selectExpr("stack(2, doc_id, 1, 0, root, 0, 1) AS (id, below, above)")
+    roles = ends.groupBy("id").agg((F.sum("below") + F.max("above")).alias("roles"))
+    return roles.where("roles > 1").isEmpty()
 
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import slices
 from staycast.session import ship_package
+from staycast.sources.workspace import Scratch
 
 # Kernels hold a few dozen bytes per input byte; blocks of this size keep that in the CPU cache.
 BLOCK_BYTES = 2**19
@@ -98,3 +99,12 @@ def group_of(key: Column | str, groups: Column | int) -> Column:
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark staged rows of a few numbers for broadcast, unless they are many and must shuffle."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def lookup_table(rows: DataFrame, at_most: int, scratch: Scratch) -> DataFrame:
+    """Prepare ``at_most`` computed rows of a few numbers for a join with rows that have hot keys.
+
+    Few are broadcast. More are staged, because Spark cannot split a hot key of a join whose other
+    side comes straight from an aggregation on that key.
+    """
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else scratch.stage(rows)

@@ -33,6 +33,7 @@ from staycast.llm.corpus import (
     group_count,
     group_of,
     id_and_text,
+    lookup_table,
     map_blocks,
     unique_documents,
 )
@@ -106,19 +107,21 @@ class _Linker:
     def components(self, groups: DataFrame) -> DataFrame:
         """The ``root`` of every ``doc_id`` that confirmed links connect to a smaller one."""
         below = connected_components(groups, self.scratch)
-        links, cut = self._link_neighbourhoods(below.union(below.select("root", "root").distinct()))
+        members = below.union(below.select("root", "root").distinct())
+        links, cut = self._link_neighbourhoods(members, 2 * below.count())
         if cut.isEmpty():
             return links
         links = connected_components(self._bridge_tiles(links, cut), self.scratch)
-        divided = self._divided_groups(groups.join(cut.select("doc_id"), "doc_id", "semi"), links)
+        cut_groups = groups.join(broadcast_if_few(cut.select("doc_id")), "doc_id", "semi")
+        divided = self._divided_groups(cut_groups, links)
         if divided.isEmpty():
             return links
         rest = self._remaining_links(divided)
         return links if rest.isEmpty() else connected_components(links.union(rest), self.scratch)
 
-    def _link_neighbourhoods(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _link_neighbourhoods(self, members: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame]:
         """The links within the tiles of each ``root``, and the members of those with several."""
-        members = self._deal(members, "root", self.tile_bytes)
+        members = self._deal(members, at_most, "root", self.tile_bytes)
         own_parts = F.when(F.col("doc_id") == F.col("root"), _every(F.col("parts")))
         tiles = members.withColumn("part", F.explode(own_parts.otherwise(F.array("part"))))
         return self._confirm(tiles, ["root"], "part"), members.where("parts > 1")
@@ -130,11 +133,11 @@ class _Linker:
         """
         latest = links
         while True:
-            leading = latest.select(F.col("root").alias("doc_id")).distinct()
-            leaders = cut.select("doc_id", "root").join(leading, "doc_id", "semi")
+            leading = latest.select(F.col("root").alias("doc_id"))
+            leaders = leading.join(broadcast_if_few(cut.select("doc_id", "root")), "doc_id")
             if leaders.where("doc_id != root").isEmpty():
                 return links
-            latest, cut = self._link_neighbourhoods(leaders)
+            latest, cut = self._link_neighbourhoods(leaders.distinct(), latest.count())
             links = links.union(latest)
 
     def _divided_groups(self, groups: DataFrame, known: DataFrame) -> DataFrame:
@@ -144,14 +147,15 @@ class _Linker:
         """
         members = self.scratch.stage(
             groups.select(F.xxhash64("node", "root").alias("group"), "doc_id", "core")
-            .join(known, "doc_id", "left")
+            .join(broadcast_if_few(known), "doc_id", "left")
             .withColumn("root", F.coalesce("root", "doc_id"))
         )
         sizes = members.groupBy("group", "root").agg(F.count_if("core").alias("size"))
         largest = F.max(F.struct("size", "root"))["root"]
         mains = sizes.groupBy("group").agg(largest.alias("main"), F.count("*").alias("components"))
+        divided = lookup_table(mains.where("components > 1"), members.count() // 2, self.scratch)
         return self.scratch.stage(
-            members.join(mains.where("components > 1"), "group")
+            members.join(divided, "group")
             .selectExpr("main", "doc_id", "core", "root != main AS outside")
             .distinct()
         )
@@ -162,6 +166,7 @@ class _Linker:
         One side of such a pair lies outside the main component, so the work follows the number
         of these outsiders.
         """
+        at_most = 2 * members.count()
 
         def side(first: str, second: str) -> DataFrame:
             """One side of both products: outsiders with the core, outside core with the fringe."""
@@ -170,11 +175,11 @@ class _Linker:
                 for number, condition in enumerate((first, second))
             ]
             rows = products[0].union(products[1]).toDF("product", "doc_id")
-            return self._deal(rows, "product", self.tile_bytes // 2)
+            return self._deal(rows, at_most, "product", self.tile_bytes // 2)
 
         def facing(own: DataFrame, other: DataFrame) -> DataFrame:
             opposite = other.select("product", F.col("parts").alias("opposite")).distinct()
-            return own.join(opposite, "product").withColumn(
+            return own.join(lookup_table(opposite, at_most, self.scratch), "product").withColumn(
                 "opposite", F.explode(_every(F.col("opposite")))
             )
 
@@ -184,14 +189,13 @@ class _Linker:
         both = self.scratch.stage(tiles.union(mirrored))
         return self._confirm(both, ["product", "part"], "opposite")
 
-    def _deal(self, members: DataFrame, key: str, budget: int) -> DataFrame:
+    def _deal(self, members: DataFrame, at_most: int, key: str, budget: int) -> DataFrame:
         """Deal the members of each key into ``parts`` of about ``budget``; add their ``part``."""
-        members = members.join(self.weights, "doc_id")
+        members = self.weights.join(lookup_table(members, at_most, self.scratch), "doc_id")
         needed = F.greatest(F.sum("weight") / budget, F.count("*") / self.tile_rows)
         parts = members.groupBy(key).agg(F.ceil(needed).alias("parts"))
-        return self.scratch.stage(
-            members.join(parts, key).withColumn("part", group_of("doc_id", F.col("parts")))
-        )
+        dealt = members.join(lookup_table(parts, at_most, self.scratch), key)
+        return self.scratch.stage(dealt.withColumn("part", group_of("doc_id", F.col("parts"))))
 
     def _confirm(self, members: DataFrame, series: list[str], number: str) -> DataFrame:
         """Link each document to the smallest one that it reaches within each of its tiles.

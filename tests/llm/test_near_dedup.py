@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from staycast.llm import corpus, near_dedup
 from staycast.llm.components import connected_components, local_components
 from staycast.llm.minhash import Similarity
 from staycast.llm.near_dedup import near_duplicates
@@ -40,6 +41,24 @@ def test_no_link_is_lost_where_groups_exceed_a_task(spark, texts):
     assert_same_rows(found.collect(), brute_force.near_duplicates(texts, 5))
 
 
+def test_near_copies_behind_a_near_miss_cost_linear_work(spark, monkeypatch):
+    """Block against block, each text would be fetched 40 times. Lookups are staged, as at scale."""
+    base = words(13, 204)
+    copies = {number: " ".join([*base, f"own{number}"]) for number in range(1, 200)}
+    texts = {0: " ".join(base[:164]), **copies}
+    fetched, confirm = [], near_dedup._Linker._confirm
+
+    def count_fetched(linker, members, *tile):
+        fetched.append(members.count())
+        return confirm(linker, members, *tile)
+
+    monkeypatch.setattr(near_dedup._Linker, "_confirm", count_fetched)
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    found = near_duplicates(table(spark, texts), tile_rows=10)
+    assert_same_rows(found.collect(), brute_force.near_duplicates(texts, 5))
+    assert sum(fetched) < 4 * len(texts)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicates(table(spark, {})).collect() == []
 
