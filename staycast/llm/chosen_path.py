@@ -8,6 +8,8 @@ their token there, so two sets stay together with a chance equal to their simila
 - In a large one, the *core*, which is as similar to the node's first member as a link would be,
   would hardly ever branch apart. It leaves the tree in one group with the *fringe*: all members
   that the triangle inequality allows to be close to it. Everything but the core branches on.
+- Each level parts some similar pairs, so trees end at the depth that they were counted for. Those
+  members that would still branch there are *crowded*, and are handed back for an exact search.
 
 Nodes too large for one task take these steps as Spark joins; the others recurse inside a task.
 """
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from staycast.llm.arrays import expand, from_binary, mix, owners, runs, slices
 from staycast.llm.components import local_components
 from staycast.llm.corpus import broadcast_if_few, group_of, lookup_table, map_blocks
-from staycast.llm.minhash import TOKENS, Similarity, agreement
+from staycast.llm.minhash import TOKENS, TREE_DEPTH, Similarity, agreement
 from staycast.sources.workspace import Scratch
 
 # The top levels hold most of the corpus in any case, so every document walks them on its own.
@@ -35,7 +37,7 @@ _SMALL_NODE = 64
 _PAIRS_AT_ONCE = 2**15
 _BATCH_MEMBERS = 50_000
 
-_GROUP_SCHEMA = "node long, root long, doc_id long, core boolean"
+_GROUP_SCHEMA = "node long, root long, doc_id long, core boolean, crowded boolean"
 
 
 def entry_nodes(tokens: np.ndarray, trees: int) -> np.ndarray:
@@ -48,8 +50,10 @@ def entry_nodes(tokens: np.ndarray, trees: int) -> np.ndarray:
 
 def candidate_groups(
     sets: DataFrame, similarity: Similarity, task_members: int, scratch: Scratch
-) -> DataFrame:
-    """Groups such that, at the target recall, any two similar sets meet in one, one as ``core``.
+) -> tuple[DataFrame, DataFrame]:
+    """Groups of candidates, and the ``doc_id`` of the crowded sets.
+
+    At the target recall, two similar sets meet in a group, one as ``core``, or are both crowded.
 
     ``sets`` has ``doc_id``, ``sketch`` and the entry ``nodes``. A group is named by its ``node``
     and its smallest member ``root``, and has one row per member. No task recurses on a node of
@@ -57,7 +61,7 @@ def candidate_groups(
     """
     members = sets.select("doc_id", F.explode("nodes").alias("node"))
     groups = []
-    while True:
+    for depth in range(_ENTRY_DEPTH, TREE_DEPTH + 1):
         sizes = members.groupBy("node").agg(
             F.count("*").alias("size"), F.min("doc_id").alias("root")
         )
@@ -65,17 +69,24 @@ def candidate_groups(
         level = scratch.stage(shared.join(sets.select("doc_id", "sketch"), "doc_id"))
         is_huge = F.col("size") > task_members
         n_members, n_huge = level.agg(F.count("*"), F.count_if(is_huge)).first()
-        groups.append(_search_in_tasks(level.where(~is_huge), n_members - n_huge, similarity))
+        fitting = level.where(~is_huge)
+        groups.append(_search_in_tasks(fitting, n_members - n_huge, depth, similarity))
         if n_huge == 0:
-            return scratch.stage(reduce(DataFrame.unionByName, groups))
+            break
         compared = scratch.stage(_compare_with_roots(level.where(is_huge)))
         is_core = F.col("agreement") >= similarity.expected_agreement
         reach = compared.where(is_core).groupBy("node").agg(F.min("agreement").alias("reach"))
         near = compared.join(lookup_table(reach, n_huge // task_members, scratch), "node").where(
             F.col("agreement") >= F.col("reach") + similarity.least_agreement - TOKENS
         )
-        groups.append(near.select("node", "root", "doc_id", is_core.alias("core")))
+        columns = ["node", "root", "doc_id", is_core.alias("core")]
+        groups.append(near.select(*columns, F.lit(False).alias("crowded")))
+        if depth == TREE_DEPTH:
+            groups.append(compared.where(~is_core).select(*columns, F.lit(True).alias("crowded")))
         members = compared.where(~is_core).select("doc_id", F.col("child").alias("node"))
+    found = scratch.stage(reduce(DataFrame.unionByName, groups))
+    crowded = scratch.stage(found.where("crowded").select("doc_id").distinct())
+    return found.where("NOT crowded").drop("crowded"), crowded
 
 
 def _branch(nodes: np.ndarray, tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -104,18 +115,23 @@ def _compare_with_roots(members: DataFrame) -> DataFrame:
     return map_blocks(members.join(roots, "node"), compare, schema, column="sketch")
 
 
-def _search_in_tasks(members: DataFrame, n_members: int, similarity: Similarity) -> DataFrame:
+def _search_in_tasks(
+    members: DataFrame, n_members: int, depth: int, similarity: Similarity
+) -> DataFrame:
+    def search(nodes: pa.Table) -> pa.Table:
+        return pa.concat_tables(_descend(nodes, depth, similarity))
+
     cores = members.sparkSession.sparkContext.defaultParallelism
     batch = group_of("node", max(cores, math.ceil(n_members / _BATCH_MEMBERS)))
     return (
         members.select(batch.alias("batch"), "node", "doc_id", "sketch")
         .groupBy("batch")
-        .applyInArrow(lambda nodes: pa.concat_tables(_descend(nodes, similarity)), _GROUP_SCHEMA)
+        .applyInArrow(search, _GROUP_SCHEMA)
     )
 
 
-def _descend(members: pa.Table, similarity: Similarity) -> Iterator[pa.Table]:
-    """The groups below many nodes, one tree level at a time for all of them together."""
+def _descend(members: pa.Table, depth: int, similarity: Similarity) -> Iterator[pa.Table]:
+    """The groups and crowded members below many nodes at ``depth``, a whole level at a time."""
     doc_ids, sketches = members["doc_id"].to_numpy(), _sketches(members["sketch"])
     rows, nodes = np.arange(members.num_rows), members["node"].to_numpy().view(np.uint64)
     while len(rows):
@@ -140,9 +156,13 @@ def _descend(members: pa.Table, similarity: Similarity) -> Iterator[pa.Table]:
             "root": doc_ids[rows[root]],
             "doc_id": doc_ids[rows],
             "core": ends_here,
+            "crowded": np.zeros(len(rows), bool),
         }
         yield pa.table(groups).filter(np.bincount(root)[root] > 1)
-        rows = rows[~ends_here]
+        if depth == TREE_DEPTH:
+            yield pa.table(groups | {"crowded": ~ends_here}).filter(~ends_here)
+            return
+        rows, depth = rows[~ends_here], depth + 1
         nodes = _branch(nodes[~ends_here], sketches, rows)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
+from functools import cached_property
 from statistics import NormalDist
 
 import numpy as np
@@ -13,8 +15,8 @@ from staycast.llm.arrays import expand, mix, offsets_of, segment_sums, window_ha
 from staycast.llm.words import Words
 
 TOKENS = 128
-# Trees are counted as if a pair had to stay together this deep; most nodes end far earlier.
-_PLANNED_DEPTH = 4
+# No tree goes deeper, so the number of trees that a recall takes holds for any corpus.
+TREE_DEPTH = 4
 _PERMUTATIONS = (mix(np.arange(TOKENS)) | np.uint64(1)).astype(np.uint32)
 
 
@@ -33,10 +35,18 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or not 0 < self.recall < 1:
             raise ValueError(f"Not a usable similarity: {self}.")
 
-    @property
+    @cached_property
     def trees(self) -> int:
-        missed_per_tree = max(1 - (self.percent / 100) ** _PLANNED_DEPTH, 1 - self.recall)
-        return math.ceil(math.log(1 - self.recall, missed_per_tree))
+        """How many trees it takes for a pair at the threshold to reach the bottom of one.
+
+        All trees draw on the same tokens, so the chance of a miss is summed over how many of them
+        the pair shares. It gets half of what ``recall`` allows, as sketches can miss a pair too.
+        """
+        share, shared = self.percent / 100, np.arange(1, TOKENS + 1)
+        ways = np.array([math.comb(TOKENS, count) for count in shared], float)
+        chances = ways * share**shared * (1 - share) ** (TOKENS - shared)
+        parted, allowed = 1 - (shared / TOKENS) ** TREE_DEPTH, (1 - self.recall) / 2
+        return bisect_left(range(2**40), True, key=lambda trees: chances @ parted**trees <= allowed)
 
     @property
     def expected_agreement(self) -> int:

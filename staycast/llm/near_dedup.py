@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, by a chosen-path set similarity join.
 
 1. Documents with equal shingle sets are collapsed to one representative.
-2. Chosen-path trees over MinHash sketches give candidate groups (see ``chosen_path``). Groups
+2. Chosen-path trees over MinHash sketches give candidate groups (see ``chosen_path``). Where
+   they end in a crowd, its members are grouped without loss (see ``prefix_filter``). Groups
    that overlap are merged into *neighbourhoods*, so that a text is fetched once, not per tree.
 3. Each neighbourhood is a *tile*: one task confirms its links on the full sets. A neighbourhood
    too large for that is cut into tiles that all include its first document. The documents that
@@ -45,6 +46,7 @@ from staycast.llm.minhash import (
     shingle_sets,
     sketches_of,
 )
+from staycast.llm.prefix_filter import prefix_groups
 from staycast.sources.workspace import Scratch, stage
 
 _SET_SCHEMA = (
@@ -80,7 +82,10 @@ def near_duplicates(
         filled = sets.where("n_shingles > 0")
         copies = scratch.stage(filled.groupBy("digest").agg(F.min("doc_id").alias("original")))
         distinct = filled.join(copies.select(F.col("original").alias("doc_id")), "doc_id", "semi")
-        groups = candidate_groups(distinct, similarity, task_members, scratch)
+        groups, crowded = candidate_groups(distinct, similarity, task_members, scratch)
+        if not crowded.isEmpty():
+            crowd = scratch.stage(docs.join(broadcast_if_few(crowded), "doc_id", "semi"))
+            groups = groups.unionByName(prefix_groups(crowd, similarity, scratch))
         weights = sets.select("doc_id", "weight")
         linker = _Linker(docs, weights, similarity, tile_bytes, tile_rows, scratch)
         roots = linker.components(groups).withColumnRenamed("doc_id", "original")

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from staycast.llm import corpus, near_dedup
 from staycast.llm.components import connected_components, local_components
 from staycast.llm.minhash import Similarity
 from staycast.llm.near_dedup import near_duplicates
+from staycast.llm.prefix_filter import prefix_groups
 from staycast.sources.tables import small_table
 from staycast.sources.workspace import Scratch
 from tests.comparison import assert_same_rows
@@ -41,6 +43,47 @@ def test_no_link_is_lost_where_groups_exceed_a_task(spark, texts):
     assert_same_rows(found.collect(), brute_force.near_duplicates(texts, 5))
 
 
+@pytest.mark.parametrize("task_members", [20_000, 64])
+def test_pairs_at_the_threshold_link_in_a_crowd_that_shares_their_passage(spark, task_members):
+    """The endings are ones whose tokens differ in many trees before the crowd thins out."""
+
+    def text(passage, ending, length):
+        # Made up for the test: numbered words, 80 shingles in the passage.
+        parts = [(passage, 84), (ending, length)]
+        return " ".join(f"{name}x{place}" for name, count in parts for place in range(count))
+
+    texts, expected = [], {}
+    for passage, ending in {"a": 2476, "b": 165, "c": 2300}.items():
+        texts += [text(passage, f"{passage}{number}", 80) for number in range(4000)]
+        expected[len(texts) + 1] = len(texts)
+        texts += [text(passage, f"{side}{ending}", 10) for side in ("left", "right")]
+    found = near_duplicates(table(spark, dict(enumerate(texts))), task_members=task_members)
+    assert dict(found.where("NOT kept").select("doc_id", "component_id").collect()) == expected
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_every_similar_pair_meets_in_a_prefix_group(spark, percent):
+    chance, vocabulary = random.Random(5), words(14, 12)
+    sets = [set(chance.sample(vocabulary, chance.randint(1, 12))) for _ in range(150)]
+    docs = table(spark, dict(enumerate(map(" ".join, sets))))
+    with Scratch(spark, "test") as scratch:
+        groups = prefix_groups(docs, Similarity(1, percent), scratch).collect()
+    met = {(a.doc_id, b.doc_id) for a in groups for b in groups if a.node == b.node and a.core}
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+    assert similar and all((a, b) in met or (b, a) in met for a, b in similar)
+
+
+def test_a_crowd_just_under_the_threshold_forms_no_prefix_group(spark):
+    endings = [[f"{word}{number}" for word in words(16, 12)] for number in range(100)]
+    texts = {number: " ".join(words(15, 92) + ending) for number, ending in enumerate(endings)}
+    with Scratch(spark, "test") as scratch:
+        assert prefix_groups(table(spark, texts), Similarity(), scratch).isEmpty()
+
+
 def test_near_copies_behind_a_near_miss_cost_linear_work(spark, monkeypatch):
     """Block against block, each text would be fetched 40 times. Lookups are staged, as at scale."""
     base = words(13, 204)
