@@ -6,9 +6,10 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
-from staycast import BoostedTrees
+from staycast import BoostedTrees, RandomForest
 from staycast.learning.learners import TrainingSet
 from staycast.learning.tuning import grid_search, parameter_grid
+from staycast.operators.metrics import confusion_matrix
 from staycast.operators.splits import stratified_folds
 from staycast.sources.workspace import materialize
 from tests.builders import matrix_table
@@ -73,3 +74,25 @@ def test_the_folds_of_a_boosted_grid_share_their_jobs(spark, folded):
         search = grid_search(folded, grid)
     assert 15 * 4 <= len(jobs) < 3 * 15 * 4
     assert search.best.ensemble.getNumTrees == search.best.learner.trees
+
+
+def test_a_forest_grid_takes_no_job_per_level_and_scores_like_separate_fits(spark, folded):
+    grid = parameter_grid("forest", max_depth=[3, 20], trees=[2, 4])
+    with spark_jobs(spark) as jobs:
+        search = grid_search(folded, grid)
+    assert 0 < len(jobs) < 3 * 20
+    training = TrainingSet.of(folded, grid[0]).without_fold(2)
+    for learner, f1 in zip(grid, search.fold_f1):
+        scored = training.fit_packed(learner).score(folded.where("fold = 2"))
+        assert confusion_matrix(scored).first().f1 == f1[2]
+
+
+def test_a_packed_forest_grows_freely_and_agrees_with_mllib(folded):
+    learner = RandomForest(trees=25, max_depth=6)
+    training = TrainingSet.of(folded, learner)
+    packed, plain = training.fit_packed(learner), training.fit(learner)
+    assert np.abs(probabilities(packed, folded) - probabilities(plain, folded)).mean() < 0.06
+    assert packed.importances() == pytest.approx(plain.importances(), abs=0.1)
+    deep = training.fit_packed(RandomForest(trees=2, max_depth=20)).first_trees(1)
+    (tree,) = deep.ensemble.trees
+    assert len(tree.left) > 2**11
