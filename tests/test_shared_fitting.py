@@ -5,14 +5,19 @@ from contextlib import contextmanager
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from staycast import BoostedTrees, RandomForest
+from staycast import BoostedTrees, ChurnModel, RandomForest
+from staycast.jobs.training import train_from_tables
 from staycast.learning.learners import TrainingSet
+from staycast.learning.training import TrainingOptions
 from staycast.learning.tuning import grid_search, parameter_grid
 from staycast.operators.metrics import confusion_matrix
 from staycast.operators.splits import stratified_folds
+from staycast.plans.inputs import labelled_tables
 from staycast.sources.workspace import materialize
 from tests.builders import matrix_table
+from tests.comparison import assert_same_frames
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +101,25 @@ def test_a_packed_forest_grows_freely_and_agrees_with_mllib(folded):
     deep = training.fit_packed(RandomForest(trees=2, max_depth=20)).first_trees(1)
     (tree,) = deep.ensemble.trees
     assert len(tree.left) > 2**11
+
+
+def forbid_separate_fits(monkeypatch):
+    for estimator in (GBTClassifier, RandomForestClassifier):
+        monkeypatch.setattr(estimator, "fit", lambda *_: pytest.fail("MLlib was asked to fit."))
+
+
+def assert_training_delivers_its_model(spark, tables, location, model_type):
+    options = TrainingOptions(model_type, {"trees": (2, 3)})
+    run = train_from_tables(*tables, location, options)
+    restored = ChurnModel.load(spark, location)
+    assert (restored.schema, restored.parameters) == (run.model.schema, run.model.parameters)
+    assert restored.classifier.importances() == run.model.classifier.importances()
+    expected = run.scored.select("row_id", "prediction", "probability")
+    found = restored.score(*tables).join(expected.select("row_id"), "row_id")
+    assert_same_frames(found.select(expected.columns), expected)
+
+
+def test_boosted_training_needs_no_separate_fit(spark, small_dir, tmp_path, monkeypatch):
+    forbid_separate_fits(monkeypatch)
+    tables = labelled_tables(spark, small_dir)
+    assert_training_delivers_its_model(spark, tables, str(tmp_path), "boosted")
