@@ -123,3 +123,9 @@ def test_boosted_training_needs_no_separate_fit(spark, small_dir, tmp_path, monk
     forbid_separate_fits(monkeypatch)
     tables = labelled_tables(spark, small_dir)
     assert_training_delivers_its_model(spark, tables, str(tmp_path), "boosted")
+
+
+def test_forest_training_needs_no_separate_fit(spark, small_dir, tmp_path, monkeypatch):
+    forbid_separate_fits(monkeypatch)
+    tables = labelled_tables(spark, small_dir)
+    assert_training_delivers_its_model(spark, tables, str(tmp_path), "forest")
