@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import contextmanager
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from staycast import BoostedTrees, ChurnModel, RandomForest
 from staycast.jobs.training import train_from_tables
+from staycast.learning import learners
 from staycast.learning.learners import TrainingSet
 from staycast.learning.training import TrainingOptions
 from staycast.learning.tuning import grid_search, parameter_grid
@@ -129,3 +131,11 @@ def test_forest_training_needs_no_separate_fit(spark, small_dir, tmp_path, monke
     forbid_separate_fits(monkeypatch)
     tables = labelled_tables(spark, small_dir)
     assert_training_delivers_its_model(spark, tables, str(tmp_path), "forest")
+
+
+def test_a_boosted_grid_builds_only_the_winners_model(folded, monkeypatch):
+    built = Mock(wraps=learners.to_mllib)
+    monkeypatch.setattr(learners, "to_mllib", built)
+    search = grid_search(folded, parameter_grid("boosted", max_depth=[2], trees=[1, 3]))
+    assert built.call_count == 1
+    assert_same_model(search.best, learners.fit(folded, search.best.learner), folded)
