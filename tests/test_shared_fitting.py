@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from staycast import BoostedTrees, ChurnModel, RandomForest
 from staycast.jobs.training import train_from_tables
-from staycast.learning import learners
+from staycast.learning import boosting, learners
 from staycast.learning.learners import TrainingSet
 from staycast.learning.training import TrainingOptions
 from staycast.learning.tuning import grid_search, parameter_grid
@@ -139,3 +139,19 @@ def test_a_boosted_grid_builds_only_the_winners_model(folded, monkeypatch):
     search = grid_search(folded, parameter_grid("boosted", max_depth=[2], trees=[1, 3]))
     assert built.call_count == 1
     assert_same_model(search.best, learners.fit(folded, search.best.learner), folded)
+
+
+def test_a_large_fit_is_boosted_in_blocks_to_the_same_model(folded, monkeypatch):
+    learner, rows = BoostedTrees(trees=3), folded.drop("fold")
+    expected = learners.fit(rows, learner)
+    forbid_separate_fits(monkeypatch)
+    monkeypatch.setattr(learners, "_BLOCK_BOOSTING_ROWS", 10_000)
+    in_one_task = learners.fit(rows, learner)
+    assert_same_model(in_one_task, expected, rows)
+    vectors = TrainingSet.of(rows, learner).rows
+    losses = [each.ensemble.evaluateEachIteration(vectors) for each in (in_one_task, expected)]
+    assert list(losses[0]) == pytest.approx(list(losses[1]))
+    monkeypatch.setattr(boosting, "_TASK_START", 1000)
+    monkeypatch.setattr(boosting, "_DIRECT_TASKS", 1)
+    in_many_tasks = learners.fit(rows, learner)
+    assert np.array_equal(probabilities(in_many_tasks, rows), probabilities(in_one_task, rows))
