@@ -15,6 +15,7 @@ from staycast.learning.learners import TrainingSet
 from staycast.learning.training import TrainingOptions
 from staycast.learning.tuning import grid_search, parameter_grid
 from staycast.operators.metrics import confusion_matrix
+from staycast.operators.oversampling import with_class_weights
 from staycast.operators.splits import stratified_folds
 from staycast.plans.inputs import labelled_tables
 from staycast.sources.workspace import materialize
@@ -155,3 +156,11 @@ def test_a_large_fit_is_boosted_in_blocks_to_the_same_model(folded, monkeypatch)
     monkeypatch.setattr(boosting, "_DIRECT_TASKS", 1)
     in_many_tasks = learners.fit(rows, learner)
     assert np.array_equal(probabilities(in_many_tasks, rows), probabilities(in_one_task, rows))
+
+
+def test_boosting_in_blocks_honours_class_weights(folded, monkeypatch):
+    rows = with_class_weights(folded.where("churned = 0 OR fold = 0").drop("fold"))
+    expected = learners.fit(rows, BoostedTrees(trees=3))
+    forbid_separate_fits(monkeypatch)
+    monkeypatch.setattr(learners, "_BLOCK_BOOSTING_ROWS", 1000)
+    assert_same_model(learners.fit(rows, expected.learner), expected, rows)
