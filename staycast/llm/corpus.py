@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ BLOCK_BYTES = 2**19
 GROUP_BYTES = 2**23
 BROADCAST_ROWS = 500_000
 
+_TRIM_HEAP = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 Rows = pa.RecordBatch | pa.Table
 
 
@@ -49,6 +53,25 @@ def blocks(
     return (rows[part] for part in slices(sizes, max_bytes, max_rows))
 
 
+def release_memory() -> None:
+    """Hand the memory that kernels have freed back to the system.
+
+    Python workers outlive their tasks, and Arrow and the C library each keep freed pages for
+    themselves. A worker would otherwise carry the peaks of all earlier steps into the next.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM_HEAP:
+        _TRIM_HEAP(0)
+
+
+def task_blocks(batches: Iterable[pa.RecordBatch], **limits) -> Iterator[pa.RecordBatch]:
+    """The ``blocks`` of all batches. Freed memory is released around each batch."""
+    release_memory()
+    for batch in batches:
+        yield from blocks(batch, **limits)
+        release_memory()
+
+
 def map_blocks(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, **limits
 ) -> DataFrame:
@@ -56,8 +79,7 @@ def map_blocks(
     ship_package(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(kernel, blocks(batch, **limits))
+        yield from map(kernel, task_blocks(batches, **limits))
 
     return rows.mapInArrow(apply, schema)
 
@@ -73,9 +95,8 @@ def sum_blocks(
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for batch in batches:
-            for block in blocks(batch, **limits):
-                counts += kernel(block)
+        for block in task_blocks(batches, **limits):
+            counts += kernel(block)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"slot": seen, "count": counts[seen]})
 

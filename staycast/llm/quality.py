@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import from_binary, to_binary
 from staycast.llm.boosting import BoostingOptions, FlatTrees, fit_trees
-from staycast.llm.corpus import blocks, broadcast_if_few, id_and_text, map_blocks, unique_documents
+from staycast.llm.corpus import (
+    broadcast_if_few,
+    id_and_text,
+    map_blocks,
+    task_blocks,
+    unique_documents,
+)
 from staycast.llm.text_statistics import STATISTICS, text_statistics
 from staycast.session import ship_package
 
@@ -53,7 +59,7 @@ def quality_score(spark: SparkSession, model: FlatTrees, text: Column | str = "t
     ship_package(spark)
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = blocks(pa.record_batch({"text": texts}))
+        parts = task_blocks([pa.record_batch({"text": texts})])
         scores = [model.probabilities(text_statistics(part["text"])) for part in parts]
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
