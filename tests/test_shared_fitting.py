@@ -1,5 +1,6 @@
 """Many fits in few Spark jobs: the same models, at a cost that the tree levels alone decide."""
 
+import gc
 import uuid
 from contextlib import contextmanager
 from unittest.mock import Mock
@@ -164,3 +165,11 @@ def test_boosting_in_blocks_honours_class_weights(folded, monkeypatch):
     forbid_separate_fits(monkeypatch)
     monkeypatch.setattr(learners, "_BLOCK_BOOSTING_ROWS", 1000)
     assert_same_model(learners.fit(rows, expected.learner), expected, rows)
+
+
+def test_workers_do_not_walk_their_libraries_between_tree_levels(spark):
+    def count_a_level(blocks):
+        list(boosting._count({}, True, 1.0, blocks))
+        yield any(each is boosting.boost for each in gc.get_objects())
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(count_a_level).collect() == [False]
