@@ -3,6 +3,7 @@
 import gc
 import uuid
 from contextlib import contextmanager
+from threading import Barrier
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from staycast import BoostedTrees, ChurnModel, RandomForest
+from staycast.jobs import training as training_jobs
 from staycast.jobs.training import train_from_tables
 from staycast.learning import boosting, learners
 from staycast.learning.learners import TrainingSet
@@ -173,3 +175,19 @@ def test_workers_do_not_walk_their_libraries_between_tree_levels(spark):
         yield any(each is boosting.boost for each in gc.get_objects())
 
     assert spark.sparkContext.parallelize([], 1).mapPartitions(count_a_level).collect() == [False]
+
+
+def test_the_model_is_stored_while_its_evidence_is_written(spark, small_dir, tmp_path, monkeypatch):
+    both_begun = Barrier(2, timeout=60)
+
+    def with_the_other(write):
+        def wait_and_write(*arguments):
+            both_begun.wait()
+            return write(*arguments)
+
+        return wait_and_write
+
+    for owner, name in ((ChurnModel, "write_to"), (training_jobs, "write_quarantine")):
+        monkeypatch.setattr(owner, name, with_the_other(getattr(owner, name)))
+    tables = labelled_tables(spark, small_dir)
+    assert_training_delivers_its_model(spark, tables, str(tmp_path), "boosted")
