@@ -13,7 +13,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from staycast import BoostedTrees, ChurnModel, RandomForest
 from staycast.jobs import training as training_jobs
 from staycast.jobs.training import train_from_tables
-from staycast.learning import boosting, learners
+from staycast.learning import boosting, learners, tuning
 from staycast.learning.learners import TrainingSet
 from staycast.learning.training import TrainingOptions
 from staycast.learning.tuning import grid_search, parameter_grid
@@ -191,3 +191,17 @@ def test_the_model_is_stored_while_its_evidence_is_written(spark, small_dir, tmp
         monkeypatch.setattr(owner, name, with_the_other(getattr(owner, name)))
     tables = labelled_tables(spark, small_dir)
     assert_training_delivers_its_model(spark, tables, str(tmp_path), "boosted")
+
+
+def test_two_folds_of_a_forest_grid_overlap_and_score_as_in_turns(folded, monkeypatch):
+    grid = parameter_grid("forest", max_depth=[3, 6], trees=[2])
+    in_turns = grid_search(folded, grid, parallel_fits=1)
+    both_begun, forest_scores = Barrier(2, timeout=60), tuning._forest_scores
+
+    def with_the_other(training, candidates, fold):
+        if fold < 2:
+            both_begun.wait()
+        return forest_scores(training, candidates, fold)
+
+    monkeypatch.setattr(tuning, "_forest_scores", with_the_other)
+    assert grid_search(folded, grid).fold_f1 == in_turns.fold_f1
