@@ -127,3 +127,16 @@ def test_rounding_never_costs_a_cell_its_nearest_rows(steps, offsets):
     distances = np.sqrt(np.square(vectors[:, None] - vectors[None, :]).sum(axis=2))
     expected = np.argsort(distances, axis=1, kind="stable")[:, :4]
     assert [[match["row_id"] for match in matches] for matches in found] == expected.tolist()
+
+
+@pytest.mark.parametrize("listed, expected", [([1, 2, 3], {}), ([1, 3], {1: [1, 2, 3]})])
+def test_circles_report_only_the_points_that_meet_a_new_neighbour(listed, expected):
+    circle = {
+        "host": [3, 3, 3],
+        "point": [1, 2, 3],
+        "features": [[0.0], [1.0], [3.0]],
+        "reach": [9.0, 9.0, 9.0],
+        "listed": [listed, [2, 1, 3], [3, 2, 1, 7]],
+    }
+    found = approximate_neighbours._compare_circles(pa.table(circle), 4).to_pylist()
+    assert {row["point"]: [near["row_id"] for near in row["near"]] for row in found} == expected

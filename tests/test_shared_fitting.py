@@ -22,7 +22,7 @@ from staycast.operators.oversampling import with_class_weights
 from staycast.operators.splits import stratified_folds
 from staycast.plans.inputs import labelled_tables
 from staycast.sources.workspace import materialize
-from tests.builders import matrix_table
+from tests.builders import executed_plan, matrix_table
 from tests.comparison import assert_same_frames
 
 
@@ -205,3 +205,11 @@ def test_two_folds_of_a_forest_grid_overlap_and_score_as_in_turns(folded, monkey
 
     monkeypatch.setattr(tuning, "_forest_scores", with_the_other)
     assert grid_search(folded, grid).fold_f1 == in_turns.fold_f1
+
+
+@pytest.mark.parametrize("partitions, parts, shuffled", [(12, 4, 0), (5, 3, 0), (2, 4, 1)])
+def test_boosting_shuffles_only_rows_with_too_few_partitions(spark, partitions, parts, shuffled):
+    dealt = boosting._deal(spark.range(120, numPartitions=partitions), 4)
+    assert sorted(row.id for row in dealt.collect()) == list(range(120))
+    assert dealt.rdd.getNumPartitions() == parts
+    assert ("Exchange" in executed_plan(dealt)) == shuffled
